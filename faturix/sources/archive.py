@@ -1,0 +1,39 @@
+"""Turning an archive table of statement files back into a folder of files."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from faturix.runtime import files
+
+
+def unpack_archive(archive: DataFrame, folder: str) -> int:
+    """Write each row's ``conteudo`` as the file ``arquivo_origem`` in ``folder``; return how many.
+
+    The executors write, so ``folder`` must be shared. A file gets its name only once it is whole,
+    which makes a retried task harmless and lets a stream watch the folder meanwhile.
+    """
+    storage = files.FileSystem(archive.sparkSession, folder)
+    storage.make_folder(folder)
+    target = storage.qualified(folder)
+
+    # Nested and self-contained, so that executors need only pyarrow and not this package.
+    def write_files(batches):
+        import uuid
+        from urllib.parse import quote
+
+        import pyarrow
+        import pyarrow.fs
+
+        store, root = pyarrow.fs.FileSystem.from_uri(quote(target.replace("s3a://", "s3://", 1), safe="/:@"))
+        draft = f"{root}/.incoming-{uuid.uuid4().hex}"
+        for batch in batches:
+            for name, content in zip(batch["arquivo_origem"].to_pylist(), batch["conteudo"]):
+                if "/" in name or name in ("", ".", ".."):
+                    raise ValueError(f"Not a plain file name: {name!r}")
+                with store.open_output_stream(draft, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                store.move(draft, f"{root}/{name}")
+            yield pyarrow.record_batch({"written": [batch.num_rows]})
+
+    written = archive.select("arquivo_origem", "conteudo").mapInArrow(write_files, "written long")
+    return written.agg(F.sum("written")).first()[0] or 0
