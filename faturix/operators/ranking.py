@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faturix.operators.joins import lookup
 from faturix.runtime.scratch import materialize
 from faturix.runtime.session import shuffle_partitions
 

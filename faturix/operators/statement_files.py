@@ -31,18 +31,21 @@ def _line_columns() -> list[Column]:
 
 
 @cache
-def _values() -> Column:
-    too_long = F.size("fields") > F.col("width")
-    return (
-        F.when(too_long, malformed("a record has more fields than the header"))
-        .when(F.col("record").contains('"'), F.transform("fields", fmt.unquote))
-        .otherwise(F.col("fields"))
-    )
+def _field_steps() -> tuple[Column, Column, Column]:
+    record = F.col("record")
+    fits = F.when(F.size("fields") > F.col("width"), malformed("a record has more fields than the header"))
+    unquoted = F.when(record.contains('"'), F.transform("fields", fmt.unquote)).otherwise(F.col("fields"))
+    return F.explode(F.array(fmt.fields(record))), fits.otherwise(True), unquoted
 
 
 def lines_of_records(records: DataFrame) -> DataFrame:
-    """Raw lines from rows of ``arquivo_origem``, ``record`` and its file's :func:`header_columns`."""
-    split = records.withColumn("fields", fmt.fields(F.col("record"))).withColumn("fields", _values())
+    """Raw lines from rows of ``arquivo_origem``, ``record`` and its file's :func:`header_columns`.
+
+    The length check is a filter, so that it runs whichever columns are read. The fields come out of
+    a one-row explode, which keeps Spark from splitting the record once more for that filter.
+    """
+    fields, fits, unquoted = _field_steps()
+    split = records.withColumn("fields", fields).where(fits).withColumn("fields", unquoted)
     picked = [f"get(fields, places[{index}] - 1) AS {field}" for index, field in enumerate(STATEMENT_FIELDS)]
     return split.selectExpr("arquivo_origem", *picked).select("arquivo_origem", *_line_columns())
 

@@ -18,7 +18,7 @@ from faturix.operators.quality import load_summary
 from faturix.runtime import scratch
 from faturix.runtime.concurrency import run_together
 from faturix.schema import DIMENSIONS, FACTS, Dimension
-from faturix.sources.statements import StatementFolder, reading_errors
+from faturix.sources.statements import StatementFolder, StatementSource, reading_errors
 from faturix.sources.table_set import TableSet
 from faturix.sources.warehouse import Warehouse
 
@@ -129,39 +129,38 @@ def load_lines(
 
 
 def load_new_files(
-    folder: StatementFolder,
-    listing: DataFrame,
+    source: StatementSource,
+    names: DataFrame,
     location: str,
     *,
     fee_group: Sequence[str] = cleansing.FEE_GROUP,
     progress: Progress = _log_step,
 ) -> LoadResult:
-    """Add the files in ``listing`` that the warehouse has not loaded. No other file is opened."""
-    warehouse = Warehouse.open_or_start(folder.spark, location)
-    with scratch.workspace(folder.spark, "load") as workspace, reading_errors():
-        new_files = scratch.materialize(warehouse.not_loaded(listing), workspace)
-        if new_files.isEmpty():
-            log.info("No new statement in %s", folder.path)
-            return LoadResult(warehouse, changed=False)
-        raw = scratch.materialize(folder.read(new_files, workspace), workspace)
-        return _store(warehouse, _clean(raw, fee_group, workspace), new_files, progress)
-
-
-def _reload(folder: StatementFolder, location: str, fee_group: Sequence[str], progress: Progress) -> LoadResult:
-    warehouse = Warehouse.open_or_start(folder.spark, location)
-    with scratch.workspace(folder.spark, "load") as workspace, reading_errors():
-        raw = scratch.materialize(folder.read(workspace=workspace), workspace)
+    """Add those of the source's files in ``names`` that the warehouse has not loaded."""
+    warehouse = Warehouse.open_or_start(source.spark, location)
+    new_files = warehouse.not_loaded(names)
+    if new_files.isEmpty():
+        log.info("No statement is new")
+        return LoadResult(warehouse, changed=False)
+    with scratch.workspace(source.spark, "load") as workspace, reading_errors():
+        raw = scratch.materialize(source.read(new_files, workspace), workspace)
+        return _store(warehouse, _clean(raw, fee_group, workspace), names, progress)
+
+
+def _reload(source: StatementSource, location: str, fee_group: Sequence[str], progress: Progress) -> LoadResult:
+    warehouse = Warehouse.open_or_start(source.spark, location)
+    with scratch.workspace(source.spark, "load") as workspace, reading_errors():
+        raw = scratch.materialize(source.read(workspace=workspace), workspace)
         batch = _clean(raw, fee_group, workspace)
         if not batch.audit["rows_read"]:
-            log.warning("The statements in %s hold no line; the warehouse stays as it is", folder.path)
+            log.warning("The statements hold no line; the warehouse stays as it is")
             return LoadResult(warehouse, changed=False, audit=batch.audit)
         warehouse.clear()
-        return _store(warehouse, batch, folder.listing(), progress)
+        return _store(warehouse, batch, source.names(), progress)
 
 
-def load_statements(
-    spark: SparkSession,
-    folder: str,
+def load_source(
+    source: StatementSource,
     location: str,
     mode: str = FULL,
     *,
@@ -169,24 +168,27 @@ def load_statements(
     fee_group: Sequence[str] = cleansing.FEE_GROUP,
     progress: Progress = _log_step,
 ) -> LoadResult:
-    """Load the statement files of ``folder`` into the warehouse at ``location``.
+    """Load the statements of a folder or an archive table into the warehouse at ``location``.
 
     Mode ``full`` replaces the warehouse. Mode ``incremental`` keeps its rows and ids, and adds the
     files whose name it has not loaded; a changed file under an old name is skipped. The files read
-    are cleaned as one batch. A folder without statements or with a malformed one raises, and leaves
+    are cleaned as one batch. A source without statements or with a malformed one raises, and leaves
     the warehouse as it was.
     """
-    if mode not in (FULL, INCREMENTAL):
-        raise ValueError(f"The load mode is {FULL!r} or {INCREMENTAL!r}, not {mode!r}")
-    statements = StatementFolder(spark, folder)
     if mode == FULL:
-        result = _reload(statements, location, fee_group, progress)
+        result = _reload(source, location, fee_group, progress)
+    elif mode == INCREMENTAL:
+        result = load_new_files(source, source.names(), location, fee_group=fee_group, progress=progress)
     else:
-        statements.require_statements()
-        result = load_new_files(statements, statements.listing(), location, fee_group=fee_group, progress=progress)
+        raise ValueError(f"The load mode is {FULL!r} or {INCREMENTAL!r}, not {mode!r}")
     return _summarized(result) if result.changed and not skip_summary else result
 
 
+def load_statements(spark: SparkSession, folder: str, location: str, mode: str = FULL, **options) -> LoadResult:
+    """Load the ``Fatura_*.csv`` files of ``folder``, with the mode and options of :func:`load_source`."""
+    return load_source(StatementFolder(spark, folder), location, mode, **options)
+
+
 def merge_dimension(tables: TableSet, dimension: Dimension, transactions: DataFrame) -> DataFrame:
     """Add the unseen members of ``transactions`` to a dimension that is kept apart from any facts.
 

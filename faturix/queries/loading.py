@@ -82,7 +82,7 @@ def load_statements_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     folder = statement_folder(spark, data_dir)
     warehouse = loading.load_statements(spark, folder, warehouse_copy(spark, data_dir), loading.INCREMENTAL).warehouse
 
-    offered = StatementFolder(spark, folder).listing().selectExpr("arquivo_origem", "'loaded' AS status")
+    offered = StatementFolder(spark, folder).names().selectExpr("arquivo_origem", "'loaded' AS status")
     stored = read_table(spark, data_dir, FACTS).selectExpr("arquivo_origem", "'stored' AS status").dropna()
     status = F.expr("if(bool_and(status = 'loaded'), 'loaded', if(bool_or(status = 'loaded'), 'skipped', 'stored')) AS status")
     contents = warehouse.star().facts.groupBy("arquivo_origem").agg(

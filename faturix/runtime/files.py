@@ -6,8 +6,9 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COPY_BUFFER_BYTES = 1 << 16
 
@@ -17,9 +18,15 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def base_name(path: str) -> str:
-    """The last part of a path."""
-    return path.rsplit("/", 1)[-1]
+def from_uri(uri: str) -> str:
+    """The path behind one of the percent-encoded URIs by which Spark reports the files of a scan."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """The paths that Spark has listed for ``scan``, fetched in one call instead of one call each."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return [from_uri(uri) for uri in strings.join(" ", scan._jdf.inputFiles()).split(" ") if uri]
 
 
 def unique_name(label: str) -> str:
@@ -66,10 +73,6 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def matches_any(self, folder: str, pattern: str) -> bool:
-        """Whether some name directly inside ``folder`` fits the glob ``pattern``."""
-        return bool(self._fs.globStatus(self._path(join(literal(folder), pattern))))
-
     def read(self, path: str) -> bytes:
         """The content of a small file."""
         stream = self._fs.open(self._path(path))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faturix.functions import statement_format as fmt
+from faturix.functions.text import percent_decoded
 from faturix.operators.joins import lookup
 from faturix.operators.statement_files import header_columns, lines_of_records, malformed
 from faturix.runtime.scratch import materialize
@@ -35,7 +36,7 @@ def _effect_so_far(order: WindowSpec) -> dict[str, Column]:
 def _numbered_lines(text_lines: DataFrame) -> DataFrame:
     """Each line's place in its split, and the effect of the split up to and including it."""
     # Quotes and separators are ASCII, so Latin-1 finds them whatever the real encoding is.
-    text = F.decode("bytes", "ISO-8859-1")
+    text = F.rtrim(F.decode("bytes", "ISO-8859-1"), F.lit("\n"))
     effects = text_lines.withColumns(
         {
             "from_closed": fmt.ends_inside_quotes(text),
@@ -75,11 +76,10 @@ def _ends() -> Column:
     return F.when(F.col("starts_open"), F.col("ends_from_open")).otherwise(F.col("ends_from_closed"))
 
 
-def _text_lines(scan: DataFrame, folder: str | None) -> DataFrame:
-    """The bytes of every line, numbered within its split, and whether its whole file is UTF-8."""
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+def _text_lines(scan: DataFrame, names: DataFrame, folder: str | None) -> DataFrame:
+    """Every line's bytes, with its line end, its place in its split, and whether its whole file is UTF-8."""
     lines = scan.select(
-        name.alias("arquivo_origem"),
+        percent_decoded(F.col("_metadata.file_name")).alias("arquivo_origem"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_size"),
         F.monotonically_increasing_id().alias("line"),
@@ -88,30 +88,34 @@ def _text_lines(scan: DataFrame, folder: str | None) -> DataFrame:
     lines = materialize(lines, folder)
     per_file = lines.groupBy("arquivo_origem").agg(
         F.bool_and(fmt.is_utf8(F.col("bytes"))).alias("utf8"),
-        F.expr("max(file_size) > sum(length(bytes) + 1) AS had_bom"),
-        F.expr("min(line) FILTER (WHERE split = 0) AS first_line"),
+        F.expr("max(file_size) - sum(length(bytes) + 1) AS unaccounted"),
+        F.expr("min(struct(split, line)) AS first_place"),
+        F.expr("max(struct(split, line)) AS last_place"),
     )
-    # The text source drops a byte order mark, but in a Latin-1 file those bytes are characters.
-    lost_bom = F.expr("had_bom AND NOT utf8 AND line = first_line")
-    whole = F.when(lost_bom, F.concat(F.lit(fmt.BOM), "bytes")).otherwise(F.col("bytes"))
-    described = lookup(lines, materialize(per_file, folder), ["arquivo_origem"])
-    return described.select(*_SPLIT, "line", "utf8", whole.alias("bytes"))
+    per_file = materialize(per_file.join(names, "arquivo_origem", "left_semi"), folder)
 
+    # The text source hides a byte order mark, which in a Latin-1 file is three characters, and
+    # whether the last line has an end. The file's size reveals both: 3 bytes more, or 1 less.
+    mark = F.when(F.expr("unaccounted > 0 AND NOT utf8 AND struct(split, line) = first_place"), F.lit(fmt.BOM))
+    end = F.expr("if(unaccounted IN (-1, 2) AND struct(split, line) = last_place, X'', X'0A')")
+    whole = F.concat(mark.otherwise(F.lit(b"")), "bytes", end)
+    return lookup(lines, per_file, ["arquivo_origem"]).select(*_SPLIT, "line", "utf8", whole.alias("bytes"))
 
-def parse_in_splits(scan: DataFrame, folder: str | None = None) -> DataFrame:
-    """The raw lines of the files behind ``scan``, a text source that ends lines at LF only.
+
+def parse_in_splits(scan: DataFrame, names: DataFrame, folder: str | None = None) -> DataFrame:
+    """The raw lines of the files in ``names``, from ``scan``, a text source that ends lines at LF only.
 
     The result is that of reading each file whole, but no task sees more than a split or a record.
     Intermediate tables go to ``folder``.
     """
-    lines = materialize(_numbered_lines(_text_lines(scan, folder)), folder)
+    lines = materialize(_numbered_lines(_text_lines(scan, names, folder)), folder)
     placed = lookup(lines, materialize(_split_starts(lines), folder), _SPLIT).select(
         "arquivo_origem",
         (F.col("records_before") + _ends()).alias("number"),
         F.struct("split", "line", F.expr("if(utf8, string(bytes), decode(bytes, 'ISO-8859-1')) AS text")).alias("piece"),
     )
-    joined = F.array_join(F.array_sort(F.collect_list("piece"))["text"], "\n")
-    records = placed.groupBy("arquivo_origem", "number").agg(F.regexp_replace(joined, r"\r\z", "").alias("record"))
+    joined = F.array_join(F.array_sort(F.collect_list("piece"))["text"], "")
+    records = placed.groupBy("arquivo_origem", "number").agg(F.regexp_replace(joined, r"\r?\n\z", "").alias("record"))
     records = materialize(records.where(F.btrim("record", F.lit(" \t")) != ""), folder)
 
     headers = records.groupBy("arquivo_origem").agg(

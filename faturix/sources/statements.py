@@ -1,20 +1,24 @@
-"""A folder of statement files, each with its own encoding and header."""
+"""Statement files, each with its own encoding and header, in a folder or in an archive table."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
+from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from py4j.protocol import Py4JJavaError
 
-from faturix.functions.statement_format import NAME_PATTERN
-from faturix.operators.joins import lookup
+from faturix.functions.statement_format import NAME_PATTERN, is_statement_name
+from faturix.functions.text import percent_decoded
+from faturix.operators.joins import estimated_bytes
 from faturix.operators.statement_files import MALFORMED, parse_statements
 from faturix.runtime import files
+from faturix.runtime.frames import local_frame
 from faturix.sources.large_statements import parse_in_splits
 
 # A file up to this size is parsed by one task, without a shuffle; a larger one in splits.
@@ -23,11 +27,18 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 # Up to this many wanted names go into the scan as a filter, so that no other file is opened.
 MAX_PUSHED_NAMES = 100_000
 
+# Spark would give a task only 32 files, however small; statements are a few kB each.
+_FILES_PER_TASK = 1_000
+_BYTES_PER_TASK = 64 * 1024 * 1024
+
 _BINARY_FILE_LAYOUT = "path string, modificationTime timestamp, length long, content binary"
 
+# A recursive lookup is the only way to stop Spark from taking subfolders for partitions.
+_SCAN_OPTIONS = {"pathGlobFilter": NAME_PATTERN, "recursiveFileLookup": "true"}
+
 
 class NoStatementsError(FileNotFoundError):
-    """The folder holds no file with a statement's name."""
+    """There is no file with a statement's name."""
 
 
 class MalformedStatementError(ValueError):
@@ -46,89 +57,126 @@ def reading_errors() -> Iterator[None]:
         raise MalformedStatementError(found[1]) from error
 
 
-def _listing(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr(
-        "substring_index(path, '/', -1) AS arquivo_origem", "_metadata.file_name", "length", "modificationTime"
-    )
+class StatementSource(Protocol):
+    """Where a load finds its statements."""
+
+    spark: SparkSession
+
+    def names(self) -> DataFrame:
+        """The ``arquivo_origem`` of every statement, empty ones too. Raises if there is none."""
+
+    def read(self, wanted: DataFrame | None = None, workspace: str | None = None) -> DataFrame:
+        """The raw lines of all statements, or of those among :meth:`names` that are ``wanted``.
+
+        Every field is text. Intermediate tables, if any are needed, go to ``workspace``.
+        """
+
 
+def _file_name() -> Column:
+    return percent_decoded(F.col("_metadata.file_name"))
 
-class StatementFolder:
-    """The files named ``Fatura_*.csv`` directly inside ``path``."""
+
+class StatementFolder(StatementSource):
+    """The files named ``Fatura_*.csv`` directly inside ``path``.
+
+    The folder is listed once, so a file that arrives during a load is neither read nor recorded.
+    """
 
     def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self.spark = spark
-        self.path = str(path)
         self.whole_file_bytes = whole_file_bytes
-        self._whole_files: DataFrame | None = None
+        storage = files.FileSystem(spark, path)
+        self.path = storage.qualified(path)
+        if not storage.is_folder(self.path):
+            raise NoStatementsError(f"{path} is not a folder")
 
-    def _scan(self, kind: str, **options: str) -> DataFrame:
-        if not files.FileSystem(self.spark, self.path).is_folder(self.path):
-            raise NoStatementsError(f"{self.path} is not a folder")
-        return self.spark.read.load(files.literal(self.path), kind, pathGlobFilter=NAME_PATTERN, **options)
+    def _is_inside(self, path: Column) -> Column:
+        return path == F.concat(F.lit(files.join(self.path, "")), F.substring_index(path, "/", -1))
 
-    def _binary_scan(self) -> DataFrame:
-        """Listed once, so that a file which arrives meanwhile is neither read nor recorded."""
-        if self._whole_files is None:
-            self._whole_files = self._scan("binaryFile")
-        return self._whole_files
+    def _scan(self, kind: str, **options: str) -> DataFrame:
+        scan = self.spark.read.load(files.literal(self.path), kind, **_SCAN_OPTIONS, **options)
+        return scan.where(self._is_inside(percent_decoded(F.col("_metadata.file_path"))))
+
+    @cached_property
+    def _whole_files(self) -> DataFrame:
+        return self._scan("binaryFile")
+
+    @cached_property
+    def _listed(self) -> list[str]:
+        """The names in Spark's own listing, which unlike a scan includes the empty files."""
+        inside = (path.removeprefix(files.join(self.path, "")) for path in files.input_files(self._whole_files))
+        names = [name for name in inside if "/" not in name]
+        if not names:
+            raise NoStatementsError(f"No file named {NAME_PATTERN} in {self.path}")
+        return names
 
-    def listing(self) -> DataFrame:
-        """One row per statement, with ``arquivo_origem`` and ``length``. No file is opened."""
-        return _listing(self._binary_scan())
+    def names(self) -> DataFrame:
+        return local_frame(self.spark, zip(self._listed), "arquivo_origem string")
 
     def arrivals(self, max_files: int | None = None) -> DataFrame:
-        """The :meth:`listing` as a stream, ``max_files`` at a time. No file is too old to count."""
+        """The names as a stream, ``max_files`` at a time. No file is too old to count."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_LAYOUT)
-        reader = reader.options(pathGlobFilter=NAME_PATTERN, maxFileAge="36500d")
+        reader = reader.options(**_SCAN_OPTIONS, maxFileAge="36500d")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return _listing(reader.load(files.literal(self.path)))
-
-    def require_statements(self) -> None:
-        """Raise :class:`NoStatementsError` unless some file, even an empty one, has a statement's name."""
-        if not files.FileSystem(self.spark, self.path).matches_any(self.path, NAME_PATTERN):
-            raise NoStatementsError(f"No file named {NAME_PATTERN} in {self.path}")
+        arrived = reader.load(files.literal(self.path)).where(self._is_inside(F.col("path")))
+        return arrived.selectExpr("substring_index(path, '/', -1) AS arquivo_origem")
 
     def read(self, wanted: DataFrame | None = None, workspace: str | None = None) -> DataFrame:
-        """The raw lines of all statements, or of those in ``wanted``, a part of the :meth:`listing`.
-
-        Every field is text, and ``arquivo_origem`` is the file's name. Large files need intermediate
-        tables, which go to ``workspace``.
-        """
-        self.require_statements()
-        listed = self.listing() if wanted is None else wanted
-        count, largest, oldest = listed.agg(F.count("*"), F.max("length"), F.min(F.unix_micros("modificationTime"))).first()
+        tasks = max(
+            self.spark.sparkContext.defaultParallelism,
+            len(self._listed) // _FILES_PER_TASK,
+            estimated_bytes(self._whole_files) // _BYTES_PER_TASK,
+        )
+        pushed, is_exact = (F.lit(True), True) if wanted is None else _name_filter(wanted)
+        candidates = self._whole_files.where(pushed)
         is_large = F.col("_metadata.file_size") > self.whole_file_bytes
-        pushed = F.lit(True) if wanted is None else _scan_filter(wanted, count, oldest)
 
-        def chosen(scan: DataFrame) -> DataFrame:
-            scan = scan.where(pushed)
-            if wanted is None or count <= MAX_PUSHED_NAMES:
-                return scan
-            named = scan.select("*", "_metadata", "_metadata.file_name")
-            return lookup(named, wanted.select("file_name"), ["file_name"], "left_semi")
+        small = candidates.where(~is_large).select(_file_name().alias("arquivo_origem"), F.col("content").alias("conteudo"))
+        small = small.coalesce(tasks)
+        lines = parse_statements(small if is_exact else small.join(wanted, "arquivo_origem", "left_semi"))
+        if candidates.where(is_large).isEmpty():
+            return lines
+        large = self._scan("text", lineSep="\n").where(pushed & is_large)
+        with reading_errors():
+            return lines.unionByName(parse_in_splits(large, self.names() if wanted is None else wanted, workspace))
 
-        small = chosen(self._binary_scan().where(~is_large))
-        lines = parse_statements(small.selectExpr("substring_index(path, '/', -1) AS arquivo_origem", "content AS conteudo"))
-        if count and largest > self.whole_file_bytes:
-            large = chosen(self._scan("text", lineSep="\n").where(is_large))
-            with reading_errors():
-                lines = lines.unionByName(parse_in_splits(large, workspace))
-        return lines
 
+def _name_filter(wanted: DataFrame) -> tuple[Column, bool]:
+    """A filter that Spark applies before it opens any file, and whether it passes only ``wanted``.
+
+    Up to :data:`MAX_PUSHED_NAMES` names are listed. More are narrowed down to their range, which
+    helps as names begin with a date, and a join has to do the rest.
+    """
+    literal = """concat("X'", hex({}), "'")""".format
+    listed = f"concat_ws(',', collect_list({literal('arquivo_origem')}))"
+    name = "binary(url_decode(replace(_metadata.file_name, '+', '%2B')))"
+    count, names = wanted.limit(MAX_PUSHED_NAMES + 1).selectExpr("count(*)", listed).first()
+    if count <= MAX_PUSHED_NAMES:
+        return F.expr(f"{name} IN ({names})" if count else "false"), True
+    first, last = wanted.selectExpr(literal("min(arquivo_origem)"), literal("max(arquivo_origem)")).first()
+    return F.expr(f"{name} >= {first} AND {name} <= {last}"), False
 
-def _scan_filter(wanted: DataFrame, count: int, oldest_micros: int | None) -> Column:
-    """A filter on file metadata, which Spark applies before opening anything.
 
-    A checked, small number of names is matched exactly. Beyond it, only files older than every
-    wanted one are pruned, and a join has to pick the rest.
+class StatementArchive(StatementSource):
+    """The statements among rows of ``arquivo_origem`` and ``conteudo``, one per file.
+
+    Spark lists a folder in one process, which limits it to some millions of files. A table of the
+    same files has no such limit.
     """
-    if not count:
-        return F.lit(False)
-    if count > MAX_PUSHED_NAMES:
-        return F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(oldest_micros))
-    literals = wanted.selectExpr("""concat_ws(',', collect_list(concat("X'", hex(file_name), "'")))""").first()[0]
-    return F.expr(f"binary(_metadata.file_name) IN ({literals})")
+
+    def __init__(self, archive: DataFrame):
+        self.spark = archive.sparkSession
+        self._statements = archive.where(is_statement_name(F.col("arquivo_origem")))
+        if self._statements.isEmpty():
+            raise NoStatementsError(f"No file named {NAME_PATTERN} in the archive")
+
+    def names(self) -> DataFrame:
+        return self._statements.select("arquivo_origem")
+
+    def read(self, wanted: DataFrame | None = None, workspace: str | None = None) -> DataFrame:
+        chosen = self._statements if wanted is None else self._statements.join(wanted, "arquivo_origem", "left_semi")
+        return parse_statements(chosen)
 
 
 def read_statements(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,6 @@ from __future__ import annotations
 import json
 import re
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,10 +111,10 @@ class TableSet:
         stored = self.read(table)
         candidates = stored.where(condition).select(*keys.columns, "_metadata.file_path")
         hits = lookup(candidates, keys, keys.columns, "left_semi").select("file_path").distinct()
-        touched = sorted(_plain_path(row.file_path) for row in hits.collect())
+        touched = sorted(files.from_uri(row.file_path) for row in hits.collect())
         if not touched:
             return
-        untouched = set(map(_plain_path, stored.inputFiles())).difference(touched)
+        untouched = set(files.input_files(stored)).difference(touched)
         marked = lookup(self._scan(table, touched), keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
         self._set_paths(table, sorted(untouched))
         self.append(table, marked.where(~F.coalesce(F.col("_hit") & condition, F.lit(False))))
@@ -148,11 +147,6 @@ class TableSet:
         return [folder for folder in written if folder not in in_use]
 
 
-def _plain_path(uri: str) -> str:
-    """One spelling for the percent-encoded URIs by which Spark reports the files of a scan."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
 def publish_table(rows: DataFrame, location: str, table: str) -> DataFrame:
     """Replace one table at ``location`` in a single step, and return it from storage."""
     tables = TableSet(rows.sparkSession, location)
