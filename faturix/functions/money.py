@@ -50,12 +50,24 @@ def has_no_dollars() -> Column:
 
 def purchased() -> Column:
     """The amount of a purchase; null on other lines."""
-    return F.when(is_purchase(), F.col("valor_brl"))
+    return F.expr("CASE WHEN valor_brl > 0 THEN valor_brl END")
 
 
 def refunded() -> Column:
     """The absolute amount of a refund; null on other lines."""
-    return F.when(is_refund(), F.abs("valor_brl"))
+    return F.expr("CASE WHEN valor_brl < 0 THEN -valor_brl END")
+
+
+def additive_figures() -> list[Column]:
+    """Aggregates from which the headline amounts of any union of their groups follow."""
+    return [
+        F.expr("count(*) AS total_transacoes"),
+        F.expr("count_if(valor_brl > 0) AS total_compras"),
+        F.expr("sum(valor_brl) FILTER (WHERE valor_brl > 0) AS receita_bruta"),
+        F.expr("-sum(valor_brl) FILTER (WHERE valor_brl < 0) AS total_estornos"),
+        F.expr("sum(valor_brl) AS saldo_liquido"),
+        F.expr("max(valor_brl) AS maior_compra"),
+    ]
 
 
 def or_zero(total: Column | str) -> Column:

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from faturix.functions import money
 from faturix.functions.text import plain_words
-from faturix.operators.joins import lookup
+from faturix.operators.joins import lookup, measured
 from faturix.operators.linking import MIN_TYPO_LENGTH, spelling_links, with_components
 from faturix.operators.ranking import running_total
 from faturix.operators.star import Star
 from faturix.runtime.scratch import materialize
+from faturix.runtime.session import shuffle_partitions
 from faturix.schema import CATEGORY, MERCHANT, NO_CATEGORY, TOTAL
 
 # Words that tell a company's legal form or branch, not its identity.
@@ -57,7 +58,7 @@ def _with_words(merchants: DataFrame, names: DataFrame) -> DataFrame:
     )
     own_name = F.when(F.col("billed_by_processor"), F.col("rest")).otherwise(F.col("nome_estabelecimento"))
     return (
-        lookup(merchants.withColumns(parts), processors, ["prefix"], "left", skew_of=names.withColumns(parts))
+        lookup(merchants.withColumns(parts), processors, ["prefix"], "left", source=names.withColumns(parts))
         .fillna(False, ["billed_by_processor"])
         .withColumn("words", F.filter(plain_words(own_name), lambda word: ~word.isin(*FILLER_WORDS)))
         .drop(*parts)
@@ -68,22 +69,30 @@ def _abbreviation_links(merchants: DataFrame) -> DataFrame:
     """Edges from each name to the one it abbreviates by cutting a word short, unless that is ambiguous."""
     names = merchants.groupBy(F.array_join("words", " ").alias("name")).agg(F.min("node").alias("node"))
     cut_short = (
-        names.selectExpr("node", "name AS full", "explode(sequence(1, greatest(length(name), 1))) AS kept")
+        names.repartition(shuffle_partitions(names.sparkSession), "node")
+        .selectExpr("node", "name AS full", "explode(sequence(1, greatest(length(name), 1))) AS kept")
         .selectExpr("node", "full", "left(full, kept) AS head", "substring(full, kept + 1) AS tail")
-        .where("head RLIKE '[^ ]{2}$' AND tail RLIKE '^[^ ]'")
-        .selectExpr("node", "full", "concat(head, regexp_replace(tail, '^[^ ]+', '')) AS name")
-        .where(F.col("name").contains(" ") & (F.length("name") > MIN_TYPO_LENGTH))
+        .where("length(substring_index(head, ' ', -1)) >= 2 AND tail <> '' AND NOT startswith(tail, ' ')")
+        .selectExpr("node", "full", "concat(head, substring(tail, instr(concat(tail, ' '), ' '))) AS name")
+    )
+    distinctive = names.where(F.col("name").contains(" ") & (F.length("name") > MIN_TYPO_LENGTH))
+    expansions = lookup(cut_short, distinctive.withColumnRenamed("node", "a"), ["name"])
+    return (
+        expansions.groupBy("a")
+        .agg(F.min_by("node", "full").alias("b"), F.startswith(F.max("full"), F.min("full")).alias("agree"))
+        .where("agree")
+        .drop("agree")
     )
-    expansions = cut_short.groupBy("name").agg(F.min(F.struct("full", "node")).alias("first"), F.max("full").alias("last"))
-    return names.join(expansions.where("startswith(last, first.full)"), "name").selectExpr("node AS a", "first.node AS b")
 
 
 def _word_pairs(merchants: DataFrame) -> DataFrame:
     """Each name's neighbouring words, once as they are and once ``within`` its category."""
     pairs = "array_distinct(transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word)))"
-    return merchants.selectExpr("component", "billed_by_processor", "category", f"explode({pairs}) AS pair").selectExpr(
-        "component", "billed_by_processor", "pair", "stack(2, '', concat('=', category)) AS within"
-    ).dropna()
+    return (
+        merchants.withColumn("pair", F.explode(F.expr(pairs)))
+        .selectExpr("component", "billed_by_processor", "pair", "stack(2, '', concat('=', category)) AS within")
+        .dropna()
+    )
 
 
 def _adopt_short_names(merchants: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ def _adopt_short_names(merchants: DataFrame) -> DataFrame:
         .dropna()
     )
     adoptions = verdicts.groupBy("component").agg(F.min_by("owner", "within").alias("owner"))
-    adopted = lookup(merchants, adoptions, ["component"], "left")
+    adopted = lookup(merchants, measured(adoptions), ["component"], "left")
     return adopted.withColumn("component", F.coalesce("owner", "component")).drop("owner", "words")
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from faturix.functions.installments import band_number
 from faturix.functions.text import plain_words
-from faturix.operators.joins import lookup
-from faturix.runtime import scratch
+from faturix.operators.joins import lookup, measured
+from faturix.runtime.scratch import materialize, workspace
 from faturix.schema import NO_CATEGORY
 from faturix.sources.table_set import TableSet
 
@@ -60,15 +60,18 @@ def _weights(cases: DataFrame, merchants: DataFrame) -> DataFrame:
     Each merchant has one vote, shared among its transactions, since an unseen merchant resembles
     the many small ones and not the few that hold most rows.
     """
-    votes = lookup(cases, merchants.select(_NAME, "transactions"), [_NAME]).withColumn(
-        "vote", (F.col("count") / F.col("transactions")).cast("decimal(18, 12)")
+    # Decimal votes and weights add up to the same in any order.
+    vote = F.expr("CAST(count / transactions AS DECIMAL(18, 12)) AS vote")
+    counts = materialize(
+        lookup(cases, merchants.select(_NAME, "transactions"), [_NAME])
+        .select(_features(), "nome_categoria", vote)
+        .groupBy("feature", "nome_categoria")
+        .agg(F.sum("vote").cast("double").alias("votes"))
     )
-    mix = votes.groupBy("nome_categoria").agg((F.sum("vote").cast("double") / merchants.agg(F.count("*")).scalar()).alias("prior"))
-    counts = votes.select(_features(), "nome_categoria", "vote").groupBy("feature", "nome_categoria").agg(F.sum("vote").alias("votes"))
-    prior = F.col("prior")
-    weight = F.when(F.col("feature") == _EVERY_CASE, F.log(prior)).otherwise(F.log1p(F.col("votes") / (prior * SMOOTHING)))
-    # Decimal weights add up to the same score in any order.
-    return lookup(counts, mix, ["nome_categoria"], skew_of=cases).select(
+    is_prior, prior = F.col("feature") == _EVERY_CASE, F.col("prior")
+    mix = counts.where(is_prior).select("nome_categoria", (F.col("votes") / merchants.count()).alias("prior"))
+    weight = F.when(is_prior, F.log(prior)).otherwise(F.log1p(F.col("votes") / (prior * SMOOTHING)))
+    return lookup(counts, measured(mix), ["nome_categoria"]).select(
         "feature", "nome_categoria", weight.cast("decimal(8, 5)").alias("weight")
     )
 
@@ -85,9 +88,9 @@ class CategoryModel:
         """Learn from the labelled ``transactions``, and store the model at ``location``."""
         spark = transactions.sparkSession
         tables = TableSet(spark, location)
-        with scratch.workspace(spark, "training") as workspace:
+        with workspace(spark, "training"):
             cases = _with_traits(transactions.where(is_labelled())).groupBy(*_CASE, "nome_categoria").count()
-            cases = scratch.materialize(cases, workspace)
+            cases = materialize(cases)
             merchants = (
                 cases.groupBy(_NAME, "nome_categoria")
                 .agg(F.sum("count").alias("count"))
@@ -116,7 +119,7 @@ class CategoryModel:
             .groupBy(*_CASE)
             .agg(_best_category("score").alias("guess"))
         )
-        return lookup(rows, scratch.materialize(guesses), _CASE, "left").select(
+        return lookup(rows, measured(guesses), _CASE, "left").select(
             *transactions.columns,
             F.col("usual").isNotNull().alias("seen_merchant"),
             F.coalesce("usual", "guess").alias("predicted"),

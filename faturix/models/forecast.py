@@ -35,7 +35,8 @@ def forecast_category_spend(star: Star, months_ahead: int = 3, years: tuple[int,
         .agg(F.sum("spent").cast(TOTAL).alias("total"), F.sum(F.col("spent") * offset).cast(TOTAL).alias("moment"))
     )
     line = money.quotient(F.col("total") * squares + F.col("moment") * (offset * n), F.lit(n * squares).cast("long"))
-    return fitted.withColumn("month", F.explode(F.sequence(F.lit(unfinished), F.lit(unfinished + months_ahead - 1)))).select(
+    ahead = F.lit(list(range(unfinished, unfinished + months_ahead)))
+    return fitted.withColumn("month", F.explode(ahead)).select(
         "nome_categoria",
         month_start(F.col("month")).alias("periodo"),
         F.greatest(line, F.lit(0.0)).alias("forecast_brl"),

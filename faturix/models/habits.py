@@ -15,9 +15,9 @@ joined back, so a company card's purchases never meet in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faturix.operators.joins import lookup
+from faturix.operators.joins import lookup, measured
 from faturix.operators.star import NATURAL_KEYS, Star
-from faturix.schema import CARD, CATEGORY, DIMENSIONS, MERCHANT
+from faturix.schema import CARD, CATEGORY, DATE, FACTS, MERCHANT
 
 # How many purchases' worth of trust a card's habits give to the expectation for any card.
 PRIOR_PURCHASES = 5
@@ -48,23 +48,31 @@ def _amount_surprise() -> Column:
 def _with_habits(star: Star) -> DataFrame:
     """Every purchase with its members' names, and the counts and sums that describe its card."""
     # Decimal sizes add up to the same habits in any order.
-    size = F.log("valor_brl").cast("decimal(8, 6)")
-    facts = star.facts.withColumn("size", size)
-    rows = star.facts_with(*DIMENSIONS, how="left").withColumn("size", size)
-
-    mean, mean_square = (F.sum(value).cast("double") / F.count("*") for value in (F.col("size"), F.col("size") * F.col("size")))
-    spread = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(0.0)))
-    by_weekday = F.array(*[F.count_if(F.weekday("data") == day) for day in range(7)])
-    habits = {
-        (CATEGORY.id,): facts.groupBy(CATEGORY.id).agg(mean.alias("typical_size"), spread.alias("spread")),
-        (CARD.id,): rows.groupBy(CARD.id).agg(F.count("*").alias("card_purchases"), by_weekday.alias("by_weekday")),
-        (CARD.id, CATEGORY.id): facts.groupBy(CARD.id, CATEGORY.id).agg(
-            F.count("*").alias("category_purchases"), F.sum("size").alias("category_sizes")
-        ),
-        (CARD.id, MERCHANT.id): facts.groupBy(CARD.id, MERCHANT.id).agg(F.count("*").alias("merchant_purchases")),
-    }
-    for keys, table in habits.items():
-        rows = lookup(rows, table, keys, "left", skew_of=star.facts)
+    sized = star.replacing({FACTS: star.facts.withColumn("size", F.log("valor_brl").cast("decimal(8, 6)"))})
+    typical = sized.facts.groupBy(CATEGORY.id).agg(
+        F.expr("double(avg(size)) AS typical_size"),
+        F.expr("sqrt(greatest(double(avg(size * size)) - power(avg(size), 2), 0)) AS spread"),
+    )
+    by_weekday = F.array(*[F.expr(f"count_if(weekday(data) = {day})") for day in range(7)])
+    per_card = (
+        star.facts_with(DATE, how="left")
+        .groupBy(CARD.id)
+        .agg(F.count("*").alias("card_purchases"), by_weekday.alias("by_weekday"))
+        .join(star.members(CARD), CARD.id, "left")
+    )
+    per_category = sized.facts.groupBy(CARD.id, CATEGORY.id).agg(
+        F.count("*").alias("category_purchases"), F.sum("size").alias("category_sizes")
+    )
+    per_merchant = star.facts.groupBy(CARD.id, MERCHANT.id).agg(F.count("*").alias("merchant_purchases"))
+
+    rows = sized.facts_with(DATE, CATEGORY, MERCHANT, how="left")
+    for habits, keys in (
+        (measured(typical), [CATEGORY.id]),
+        (per_merchant, [CARD.id, MERCHANT.id]),
+        (per_category, [CARD.id, CATEGORY.id]),
+        (measured(per_card), [CARD.id]),
+    ):
+        rows = lookup(rows, habits, keys, "left", source=star.facts)
     return rows
 
 

@@ -8,7 +8,8 @@ partitioned, as those of MLlib's k-means would.
 import json
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faturix.functions import money
@@ -49,15 +50,21 @@ def _profiles(star: Star) -> DataFrame:
     return shares.select("nome_titular", "gasto_total_brl", profile.alias("profile"))
 
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    """From the column ``profile`` to each centre."""
-    listed = f"from_json('{json.dumps(centres.tolist())}', 'array<array<double>>')"
-    return F.expr(f"transform({listed}, c -> aggregate(zip_with(c, profile, (a, b) -> a - b), 0D, (sum, d) -> sum + d * d))")
+def _placed(profiles: DataFrame, dividers: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Add the nearest divider as ``segment``, the ``distance`` to that segment's centre, and the ``nearest`` centre."""
 
+    # Nested and self-contained, so that executors need only numpy and pandas and not this package.
+    @F.pandas_udf("segment int, distance double, nearest int")
+    def place(batch: pd.Series) -> pd.DataFrame:
+        points = np.stack(batch.to_list())
+        to_dividers, to_centres = (
+            np.stack([np.linalg.norm(points - target, axis=1) for target in targets]) for targets in (dividers, centres)
+        )
+        segment = to_dividers.argmin(axis=0)
+        distance = to_centres[segment, np.arange(len(points))]
+        return pd.DataFrame({"segment": segment, "distance": distance, "nearest": to_centres.argmin(axis=0)})
 
-def _with_nearest(profiles: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    nearest = F.expr("int(array_position(distances, array_min(distances)) - 1)")
-    return profiles.withColumn("distances", _squared_distances(centres)).withColumn(name, nearest).drop("distances")
+    return profiles.withColumn("placed", place("profile")).select(*profiles.columns, "placed.*")
 
 
 def _seeds(profiles: DataFrame, k: int) -> np.ndarray:
@@ -78,11 +85,11 @@ def _seeds(profiles: DataFrame, k: int) -> np.ndarray:
 
 def _iterate(profiles: DataFrame, earlier: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """The means and sizes of the segments around ``centres``, and how many holders ``earlier`` put elsewhere."""
-    assigned = _with_nearest(_with_nearest(profiles, earlier, "before"), centres, "segment")
     sums = (
-        assigned.selectExpr("segment", "segment <> before AS moved", "posexplode(profile) AS (category, share)")
-        .groupBy("segment", "category")
-        .agg(F.sum(F.col("share").cast("decimal(13, 12)")), F.count("*"), F.count_if("moved"))
+        _placed(profiles, earlier, centres)
+        .selectExpr("nearest", "nearest <> segment AS moved", "posexplode(profile) AS (category, share)")
+        .groupBy("nearest", "category")
+        .agg(F.sum(F.col("share").cast("decimal(18, 17)")), F.count("*"), F.count_if("moved"))
     )
     means, sizes, moved = centres.copy(), np.zeros(len(centres), dtype=int), np.zeros(len(centres), dtype=int)
     for segment, category, total, size, movers in sums.collect():
@@ -100,8 +107,8 @@ def _fit(profiles: DataFrame, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray
         are_means = bool(sizes.all())
         if not are_means:
             # An empty segment starts again from the profile that fits worst.
-            misfit = F.array_min(_squared_distances(means[sizes > 0]))
-            means[sizes.argmin()] = profiles.orderBy(misfit.desc(), "profile").first().profile
+            used = means[sizes > 0]
+            means[sizes.argmin()] = _placed(profiles, used, used).orderBy(F.desc("distance"), "profile").first().profile
         earlier, centres = centres, means
     raise RuntimeError(f"The segments did not settle in {MAX_ITERATIONS} iterations")
 
@@ -111,7 +118,4 @@ def segment_holders(star: Star, k: int = SEGMENTS) -> DataFrame:
     profiles = materialize(_profiles(star))
     seeds = _seeds(profiles, k)
     dividers, means = _fit(profiles, seeds) if len(seeds) else (seeds, seeds)
-    distance = F.sqrt(F.get(_squared_distances(means), F.col("segment")))
-    return _with_nearest(profiles, dividers, "segment").select(
-        "nome_titular", "gasto_total_brl", "segment", distance.alias("distance")
-    )
+    return _placed(profiles, dividers, means).select("nome_titular", "gasto_total_brl", "segment", "distance")

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from faturix.functions import money, text
 from faturix.functions.dates import calendar_columns, purchase_date
 from faturix.functions.installments import installment_columns
-from faturix.operators.joins import lookup
+from faturix.operators.joins import lookup, measured
+from faturix.runtime.frames import on_all_cores
 from faturix.schema import RATE, STATEMENT_FIELDS
 
 BLANK = "blank"
@@ -63,8 +64,28 @@ def _amount_columns() -> dict[str, Column]:
     }
 
 
+@cache
+def _installment_columns() -> dict[str, Column]:
+    return installment_columns(F.col("parcela"))
+
+
+@cache
+def _date() -> Column:
+    return purchase_date(F.col("data_compra"))
+
+
 def _is_blank() -> Column:
-    return F.coalesce(*STATEMENT_FIELDS).isNull()
+    return F.expr(f"coalesce({', '.join(STATEMENT_FIELDS)}) IS NULL")
+
+
+@cache
+def _early_reason() -> Column:
+    return (
+        F.when(F.col("blank"), BLANK)
+        .when(F.col("data_compra").isNull(), BAD_DATE)
+        .when(text.is_bill_payment(F.col("descricao")), BILL_PAYMENT)
+        .alias("reason")
+    )
 
 
 def drop_blank_rows(raw: DataFrame) -> DataFrame:
@@ -89,7 +110,7 @@ def normalize_amounts(raw: DataFrame) -> DataFrame:
 
 def split_installments(lines: DataFrame) -> DataFrame:
     """Add the installment's number and total to lines whose text fields are normalised."""
-    return lines.withColumns(installment_columns(F.col("parcela")))
+    return lines.withColumns(_installment_columns())
 
 
 def derive_calendar(lines: DataFrame) -> DataFrame:
@@ -99,7 +120,7 @@ def derive_calendar(lines: DataFrame) -> DataFrame:
 
 def parse_purchase_dates(raw: DataFrame) -> DataFrame:
     """The lines that have a valid purchase date, with that date typed and its calendar attributes."""
-    dated = raw.withColumn("data_compra", purchase_date(F.col("data_compra")))
+    dated = raw.withColumn("data_compra", _date())
     return derive_calendar(dated.where(F.col("data_compra").isNotNull()))
 
 
@@ -112,17 +133,12 @@ def convert_lines(raw: DataFrame) -> DataFrame:
         {
             "original": F.struct(*RAW_COLUMNS),
             "blank": _is_blank(),
-            "data_compra": purchase_date(F.col("data_compra")),
+            "data_compra": _date(),
             **_text_columns(),
             **_amount_columns(),
         }
     )
-    reason = (
-        F.when(F.col("blank"), BLANK)
-        .when(F.col("data_compra").isNull(), BAD_DATE)
-        .when(text.is_bill_payment(F.col("descricao")), BILL_PAYMENT)
-    )
-    return split_installments(typed).select(*TYPED_COLUMNS, "original", reason.alias("reason"))
+    return split_installments(typed).select(*TYPED_COLUMNS, "original", _early_reason())
 
 
 def is_kept() -> Column:
@@ -150,8 +166,8 @@ def mark_fees(converted: DataFrame, groups: DataFrame, verdict: str = "reason")
 
 def judge_lines(raw: DataFrame, fee_group: Sequence[str] = FEE_GROUP) -> DataFrame:
     """Every line typed, with the ``reason`` that drops it, or null if it is kept."""
-    converted = convert_lines(raw)
-    return mark_fees(converted, dollar_groups(converted, fee_group))
+    groups = measured(dollar_groups(convert_lines(raw), fee_group))
+    return mark_fees(convert_lines(on_all_cores(raw)), groups)
 
 
 def kept_lines(judged: DataFrame) -> DataFrame:

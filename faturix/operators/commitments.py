@@ -29,7 +29,9 @@ def installment_plans(star: Star) -> DataFrame:
     lines = _attributed_purchases(
         star, f"total_parcelas BETWEEN 2 AND {MAX_INSTALLMENTS} AND num_parcela BETWEEN 1 AND total_parcelas"
     )
-    billed = lines.groupBy(*PLAN_KEY, "num_parcela").agg(F.max("valor_brl").alias("amount"), F.count("*").alias("lines"))
+    billed = lines.groupBy(*PLAN_KEY, "num_parcela").agg(
+        F.max("valor_brl").alias("amount"), F.count("*").alias("lines")
+    )
     last, seen = F.max("num_parcela"), F.count("*")
     return billed.groupBy(*PLAN_KEY).agg(
         last.alias("last_installment"),
@@ -44,11 +46,12 @@ def installment_commitments(star: Star) -> DataFrame:
     """The installments not yet billed, per holder and month. Number k falls k - 1 months after purchase."""
     owed = F.col("total_parcelas") - F.col("last_installment")
     bought = month_number(F.col("data"))
+    months_due = F.sequence(bought + F.col("last_installment"), bought + F.col("total_parcelas") - 1)
     schedule = (
         installment_plans(star)
         .where(owed > 0)
         .withColumn("amount", (F.col("remaining_brl") / owed).cast(TOTAL))
-        .withColumn("month", F.explode(F.sequence(bought + F.col("last_installment"), bought + F.col("total_parcelas") - 1)))
+        .withColumn("month", F.explode(months_due))
     )
     return (
         schedule.groupBy(CARD.id, "month")

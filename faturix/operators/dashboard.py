@@ -18,7 +18,7 @@ from faturix.operators.joins import lookup
 from faturix.operators.ranking import top_per_group
 from faturix.operators.star import Star
 from faturix.runtime.frames import as_named_values, local_frame, union_all
-from faturix.schema import CARD, CATEGORY, DATE, LAYOUTS, MERCHANT, SELECTIONS
+from faturix.schema import CARD, CATEGORY, DATE, LAYOUTS, MERCHANT, SELECTIONS, TOTAL
 
 # The installment bands as the dashboard names them, from "at once" upwards.
 BAND_LABELS = ("1x (À Vista)", "2-3x", "4-6x", "7-12x", "13x+")
@@ -75,7 +75,8 @@ def slice_facts(star: Star, selections: DataFrame) -> DataFrame:
         "ano_inicio",
         "ano_fim",
     )
-    probes = star.facts_with(DATE, CATEGORY, CARD).selectExpr("*", "stack(2, '*', concat('=', nome_titular)) AS listed_under")
+    facts = star.facts_with(DATE, CATEGORY, CARD)
+    probes = facts.selectExpr("*", "stack(2, '*', concat('=', nome_titular)) AS listed_under")
     return (
         lookup(probes, listed, ["listed_under"])
         .where("ano BETWEEN ano_inicio AND ano_fim")
@@ -89,25 +90,40 @@ def _purchases_by(sliced: DataFrame, key: Column | str, *more: Column) -> DataFr
     return sliced.where(money.is_purchase()).groupBy("id_filtro", key).agg(*totals, *more)
 
 
-def for_every_selection(figures: DataFrame, selections: DataFrame) -> DataFrame:
-    """Headline figures with a row also for each empty slice: zero counts and null amounts."""
-    counts = ["total_transacoes", "total_titulares", "categorias_ativas"]
-    return selections.select("id_filtro").join(figures, "id_filtro", "left").fillna(0, counts)
+def kpi_cells(sliced: DataFrame) -> DataFrame:
+    """The additive figures per selection, card and category."""
+    return sliced.groupBy("id_filtro", CARD.id, CATEGORY.id).agg(*money.additive_figures())
+
+
+def combine_kpis(parts: DataFrame, selections: DataFrame, cards: Column, categories: Column) -> DataFrame:
+    """Each selection's headline figures, and ``total_compras``, from rows of additive figures.
+
+    ``cards`` and ``categories`` are the aggregates that count those. A selection without rows gets
+    zero counts and null amounts.
+    """
+    gross = F.sum("receita_bruta").cast(TOTAL)
+    figures = (
+        parts.unionByName(selections.select("id_filtro"), allowMissingColumns=True)
+        .groupBy("id_filtro")
+        .agg(
+            F.sum("total_transacoes").alias("total_transacoes"),
+            cards.alias("total_titulares"),
+            gross.alias("receita_bruta"),
+            F.sum("total_estornos").cast(TOTAL).alias("total_estornos"),
+            F.sum("saldo_liquido").cast(TOTAL).alias("saldo_liquido"),
+            money.quotient(gross, F.sum("total_compras")).alias("ticket_medio"),
+            F.max("maior_compra").alias("maior_compra"),
+            categories.alias("categorias_ativas"),
+            F.sum("total_compras").alias("total_compras"),
+        )
+    )
+    return figures.fillna(0, ["total_transacoes", "total_titulares", "categorias_ativas"])
 
 
 def kpis(sliced: DataFrame, selections: DataFrame) -> DataFrame:
     """The eight headline figures of each selection. ``total_titulares`` counts cards."""
-    figures = sliced.groupBy("id_filtro").agg(
-        F.count("*").alias("total_transacoes"),
-        F.count_distinct(CARD.id).alias("total_titulares"),
-        F.sum(money.purchased()).alias("receita_bruta"),
-        F.sum(money.refunded()).alias("total_estornos"),
-        F.sum("valor_brl").alias("saldo_liquido"),
-        money.mean(money.purchased()).alias("ticket_medio"),
-        F.max("valor_brl").alias("maior_compra"),
-        F.count_distinct(CATEGORY.id).alias("categorias_ativas"),
-    )
-    return for_every_selection(figures, selections)
+    counts = F.count_distinct(CARD.id), F.count_distinct(CATEGORY.id)
+    return combine_kpis(kpi_cells(sliced), selections, *counts).drop("total_compras")
 
 
 def monthly_trend(sliced: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faturix.runtime.frames import estimated_bytes, is_in
+from faturix.runtime.scratch import materialize
 from faturix.runtime.session import shuffle_partitions
 
 # A key with at least this share of the rows is spread over several tasks.
@@ -15,17 +17,21 @@ MAX_SALTS = 512
 STREAM_SALTS = 16
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's own estimate of the size of ``table``, which starts from the size of its files."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(table) <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """A derived ``table`` whose size the broadcast check can trust.
+
+    Spark takes a filtered or aggregated table to be about as large as its input. If that fails the
+    check the table is stored, which costs far less than shuffling the other side in vain.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A test that holds for every key with :data:`HOT_SHARE` of ``rows``, and for few others.
 
@@ -33,9 +39,23 @@ def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    if not hashes:
-        return F.lit(False)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hashes)})")
+    return is_in(key_hash, [f"{value}L" for value in hashes])
+
+
+def _part_needed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The rows of ``table`` that match ``rows``, found without a shuffle; None if ``rows`` are too many."""
+    wanted = rows.select(*keys)
+    if rows.isStreaming or not fits_broadcast(wanted):
+        return None
+    return table.join(F.broadcast(wanted), keys, "left_semi")
+
+
+def absent_from(table: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The distinct ``candidates`` that ``table`` lacks. A small batch never shuffles a large table."""
+    keys = candidates.columns
+    table = table.select(*keys)
+    needed = None if fits_broadcast(table) else _part_needed(table, candidates, keys)
+    return candidates.join(table if needed is None else needed, keys, "left_anti")
 
 
 def lookup(
@@ -44,28 +64,31 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    skew_of: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has few rows per key, without overloading any task.
 
-    A table that passes the size check is broadcast. Otherwise both sides are shuffled; the rows of
-    each hot key, null included, are salted, and the table's rows for that key are repeated once per
-    salt. The salt is the input partition, which separates even identical rows and is the same when
-    a lost task is run again.
+    A table that passes the size check is broadcast. If the rows' keys pass it instead, they cut the
+    table down first. Otherwise both sides are shuffled; the rows of each hot key, null included, are
+    salted, and the table's rows for that key are repeated once per salt. The salt is the input
+    partition, which separates even identical rows and is the same when a lost task is run again.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``skew_of`` is a cheaper frame
-    with the same spread of keys as ``rows``, in which to look for the hot ones.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``source`` is the frame from which
+    earlier lookups made ``rows``; keys are sized and counted there, so those don't run twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops rows of its left side; {how!r} does not")
     keys = list(keys)
+    source = rows if source is None else source
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    if (needed := _part_needed(table, source, keys)) is not None:
+        return rows.join(needed, keys, how)
 
     if rows.isStreaming:
         hot, salts = F.lit(True), STREAM_SALTS
     else:
-        hot = _is_hot(rows if skew_of is None else skew_of, keys)
+        hot = _is_hot(source, keys)
         salts = min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faturix.functions.dates import calendar_columns
-from faturix.operators.joins import lookup
+from faturix.operators.joins import absent_from, lookup
 from faturix.operators.star import Star
 from faturix.runtime.frames import union_all
 from faturix.runtime.session import shuffle_partitions
@@ -73,7 +73,7 @@ def unseen_members(transactions: DataFrame, stored: DataFrame, dimension: Dimens
     """
     key = list(dimension.natural_key)
     members = transactions.withColumnsRenamed(WAREHOUSE_NAMES).select(*key).distinct()
-    unseen = members.join(stored.select(*key), key, "left_anti")
+    unseen = absent_from(stored, members)
 
     buckets = shuffle_partitions(transactions.sparkSession)
     listed = ", ".join(key)
@@ -101,5 +101,5 @@ def resolve_keys(transactions: DataFrame, star: Star) -> DataFrame:
     for dimension in (DATE, CATEGORY, MERCHANT, CARD):
         key = dimension.natural_key
         ids = star.members(dimension).select(dimension.id, *key)
-        rows = lookup(rows, ids, key, "left", skew_of=lines).drop(*key)
+        rows = lookup(rows, ids, key, "left", source=lines).drop(*key)
     return rows

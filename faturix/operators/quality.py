@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faturix.functions import money
+from faturix.functions.dates import month_number, month_start
+from faturix.functions.statement_format import statement_date
 from faturix.operators.star import Star
-from faturix.runtime.frames import as_named_values
+from faturix.runtime.frames import as_named_values, union_all
 from faturix.schema import CARD, CATEGORY, DATE, DIMENSIONS, EXPECTED_YEARS, MERCHANT, NO_CATEGORY, Dimension
 
 # Facts equal in these columns count as duplicates. Equal installments of one purchase do too.
@@ -113,12 +115,11 @@ def load_summary(star: Star) -> DataFrame:
 
 def orphan_facts(star: Star) -> DataFrame:
     """One row per fact and key that leads nowhere, because it is ``null`` or ``missing``."""
-    findings = ", ".join(f"'{dimension.id}', {dimension.id}, {dimension.natural_key[0]} IS NULL" for dimension in DIMENSIONS)
+    findings = [f"'{each.id}', {each.id}, {each.natural_key[0]} IS NULL" for each in DIMENSIONS]
+    per_key = f"stack({len(findings)}, {', '.join(findings)}) AS (key_column, key_value, orphan)"
     return (
         star.facts_with(*DIMENSIONS, how="left")
-        .selectExpr(
-            "id_transacao", "arquivo_origem", f"stack({len(DIMENSIONS)}, {findings}) AS (key_column, key_value, orphan)"
-        )
+        .selectExpr("id_transacao", "arquivo_origem", per_key)
         .where("orphan")
         .selectExpr(
             "id_transacao",
@@ -159,3 +160,68 @@ def quality_by_file(star: Star, years: tuple[int, int] = EXPECTED_YEARS) -> Data
             F.min(money.purchased()).alias("smallest_purchase"),
         )
     )
+
+
+def dimension_integrity(star: Star) -> DataFrame:
+    """Per dimension, what a database's constraints would refuse, and the members that no fact uses.
+
+    Every report counts on ``incomplete``, ``repeated_ids`` and ``repeated_keys`` being 0, and Parquet
+    enforces none of them.
+    """
+
+    def findings(dimension: Dimension) -> DataFrame:
+        members = star.members(dimension)
+        used = star.facts.select(dimension.id).distinct().withColumn("used", F.lit(True))
+        incomplete = " OR ".join(f"{column} IS NULL" for column in members.columns)
+        return members.join(used, dimension.id, "left").selectExpr(
+            f"'{dimension.table}' AS dimension",
+            "count(*) AS members",
+            f"count_if({incomplete}) AS incomplete",
+            f"count({dimension.id}) - count(DISTINCT {dimension.id}) AS repeated_ids",
+            f"count(*) - count(DISTINCT struct({', '.join(dimension.natural_key)})) AS repeated_keys",
+            "count_if(used IS NULL) AS unused",
+        )
+
+    return union_all(map(findings, DIMENSIONS))
+
+
+def missing_statements(star: Star) -> DataFrame:
+    """The gaps in each card's monthly statements, going by the dates in the names of the loaded files.
+
+    A gap is a statement that never arrived, or a month in which the card wasn't used. It is surely
+    the former if ``installments_due``: the statement before it left some installment to be billed.
+    """
+    billed = (
+        star.facts.withColumn("month", month_number(statement_date(F.col("arquivo_origem"))))
+        .groupBy(CARD.id, "month")
+        .agg(F.expr("count_if(valor_brl > 0 AND num_parcela < total_parcelas) > 0 AS installments_due"))
+    )
+    following = F.lead("month").over(Window.partitionBy(CARD.id).orderBy("month"))
+    return (
+        billed.withColumn("months", following - F.col("month") - 1)
+        .where("months > 0")
+        .join(star.members(CARD), CARD.id)
+        .select(
+            *CARD.natural_key,
+            month_start(F.col("month") + 1).alias("first_month"),
+            "months",
+            "installments_due",
+        )
+    )
+
+
+def category_conflicts(star: Star) -> DataFrame:
+    """The merchants that issuers file under several categories, which blurs every report by category."""
+    per_category = (
+        star.facts_with(CATEGORY)
+        .where(F.col("nome_categoria") != NO_CATEGORY)
+        .groupBy(MERCHANT.id, "nome_categoria")
+        .count()
+    )
+    conflicts = per_category.groupBy(MERCHANT.id).agg(
+        F.expr("count(*) AS categories"),
+        F.expr("min_by(nome_categoria, struct(-count, nome_categoria)) AS usual_category"),
+        F.expr("sum(count) AS facts"),
+        F.expr("sum(count) - max(count) AS facts_elsewhere"),
+    )
+    return star.members(MERCHANT).join(conflicts.where("categories > 1"), MERCHANT.id).drop(MERCHANT.id)

@@ -9,7 +9,7 @@ from faturix.runtime.scratch import materialize
 from faturix.runtime.session import shuffle_partitions
 
 # Values within a factor of e fall into this many bands of a median's histogram.
-_BANDS_PER_E = 64
+_BANDS_PER_E = 8
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -24,12 +24,13 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """For each group, ``middle_sum``: the sum of its two middle values, so exactly twice its median.
 
-    Values must be positive and group columns not null. A histogram of a few thousand logarithmic
+    Values must be positive and group columns not null. A histogram of a few hundred logarithmic
     bands per group locates the middle; only the distinct values of that band are then ranked.
     Spark's own ``median`` would hold all of a group's distinct values in one task's memory.
     """
     counts = rows.groupBy(*group, value).agg(F.count("*").alias("n"))
-    counts = counts.withColumn("band", F.floor(F.log(value) * _BANDS_PER_E))
+    # A band that cannot be null adds no filter to the join, so both uses of the counts share a shuffle.
+    counts = counts.withColumn("band", F.expr(f"coalesce(floor(ln({value}) * {_BANDS_PER_E}), 0)"))
 
     whole = Window.partitionBy(*group)
     bands = counts.groupBy(*group, "band").agg(F.sum("n").alias("n"))

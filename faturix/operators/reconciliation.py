@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from faturix.functions import money
 from faturix.functions.statement_format import statement_date
+from faturix.functions.text import strip
 from faturix.operators import cleansing
-from faturix.operators.joins import lookup
+from faturix.operators.joins import lookup, measured
+from faturix.runtime.frames import on_all_cores
 
 
 def _reais_where(condition: Column, name: str) -> Column:
@@ -40,7 +42,7 @@ def fee_drift(raw: DataFrame) -> DataFrame:
     The fee rule sees only its own batch, so these are fees only because of another file's line.
     """
     converted = cleansing.convert_lines(raw)
-    per_file = cleansing.dollar_groups(converted, cleansing.FEE_GROUP_PER_FILE)
+    per_file = measured(cleansing.dollar_groups(converted, cleansing.FEE_GROUP_PER_FILE))
     judged = cleansing.mark_fees(converted, per_file, verdict="alone")
     judged = cleansing.mark_fees(judged, per_file.select(*cleansing.FEE_GROUP).distinct(), verdict="together")
 
@@ -61,7 +63,7 @@ def foreign_purchase_costs(raw: DataFrame) -> DataFrame:
     group = cleansing.FEE_GROUP_PER_CARD
     converted = cleansing.convert_lines(raw)
     # Whether a rule drops a line follows from its date and merchant, so the join leaves none of those.
-    foreign = lookup(converted, cleansing.dollar_groups(converted, group), group, "left_semi")
+    foreign = lookup(converted, measured(cleansing.dollar_groups(converted, group)), group, "left_semi")
     dollars, fee = money.is_international(), money.has_no_dollars()
     totals = foreign.groupBy(*group).agg(
         F.count_if(dollars).alias("foreign_lines"),
@@ -71,3 +73,26 @@ def foreign_purchase_costs(raw: DataFrame) -> DataFrame:
         _reais_where(fee, "fee_brl"),
     )
     return totals.withColumn("effective_rate", money.ratio(F.col("total_brl") + F.col("fee_brl"), F.col("total_usd")))
+
+
+def unreadable_values(raw: DataFrame) -> DataFrame:
+    """The text that conversion turns into null, per field and shape, to show which formats are being lost.
+
+    A value's ``shape`` has 9 for each digit and A for each run of letters, as in '9999-99-99'.
+    """
+    typed = {"data_compra": "data_compra", "parcela": "bigint(num_parcela) + total_parcelas"}
+    typed |= {name: name for name in ("valor_usd", "cotacao", "valor_brl")}
+    lost = ", ".join(f"'{field}', if({value} IS NULL, original.{field}, NULL)" for field, value in typed.items())
+    shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "A"), "[0-9]", "9")
+    return (
+        cleansing.convert_lines(on_all_cores(raw))
+        .selectExpr("arquivo_origem", f"stack({len(typed)}, {lost}) AS (field, value)")
+        .withColumn("value", strip(F.col("value")))
+        .where("value <> ''")
+        .groupBy("field", shape.alias("shape"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("arquivo_origem").alias("files"),
+            F.min("value").alias("example"),
+        )
+    )

@@ -235,18 +235,26 @@ def international_spend(star: Star) -> DataFrame:
 
 def kpis(star: Star) -> DataFrame:
     """Twelve headline figures over all dated facts, as rows of ``kpi`` and ``valor`` in text."""
-    gross, purchases = F.sum(money.purchased()), F.count(money.purchased())
-    figures = star.facts_with(DATE).agg(
-        _count(),
-        F.count_distinct(CARD.id).alias("total_titulares"),
+    dated = star.facts_with(DATE)
+    # Four distinct counts in one aggregate would repeat every fact five times. Days and categories
+    # are few, so they are counted on totals; cards and merchants each get a narrow pass of their own.
+    totals = dated.groupBy("data", CATEGORY.id).agg(*money.additive_figures())
+
+    def distinct(key: str) -> Column:
+        return dated.agg(F.count_distinct(key)).scalar()
+
+    gross = F.sum("receita_bruta")
+    figures = totals.agg(
+        F.coalesce(F.sum("total_transacoes"), F.lit(0)).alias("total_transacoes"),
+        distinct(CARD.id).alias("total_titulares"),
         F.count_distinct(CATEGORY.id).alias("total_categorias"),
-        F.count_distinct(MERCHANT.id).alias("total_estabelecimentos"),
-        F.count_distinct(DATE.id).alias("dias_com_transacao"),
+        distinct(MERCHANT.id).alias("total_estabelecimentos"),
+        F.count_distinct("data").alias("dias_com_transacao"),
         gross.alias("receita_bruta_brl"),
-        F.sum(money.refunded()).alias("total_estornos_brl"),
-        _spend("saldo_liquido_brl"),
-        money.rounded_ratio(gross, purchases, DecimalType(19, 6)).alias("ticket_medio_brl"),
-        F.max("valor_brl").alias("maior_compra_brl"),
+        F.sum("total_estornos").alias("total_estornos_brl"),
+        F.sum("saldo_liquido").alias("saldo_liquido_brl"),
+        money.rounded_ratio(gross, F.sum("total_compras"), DecimalType(19, 6)).alias("ticket_medio_brl"),
+        F.max("maior_compra").alias("maior_compra_brl"),
         F.min("data").alias("inicio_periodo"),
         F.max("data").alias("fim_periodo"),
     )

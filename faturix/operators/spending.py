@@ -35,7 +35,8 @@ def spend_rollup(star: Star) -> DataFrame:
     labelled = monthly.withColumns(
         {"year": dates.year_label(month), "quarter": dates.quarter_label(month), "month": dates.month_label(month)}
     )
-    levels = [[*period, *category] for period in (["month"], ["quarter"], ["year"], []) for category in (["nome_categoria"], [])]
+    periods = [["month"], ["quarter"], ["year"], []]
+    levels = periods + [[*period, "nome_categoria"] for period in periods]
     totals = labelled.groupingSets(levels, "month", "quarter", "year", "nome_categoria").agg(
         F.sum("facts").alias("total_transacoes"),
         money.sum_or_zero("purchased").alias("compras"),
@@ -90,9 +91,10 @@ def holder_monthly_change(star: Star, years: tuple[int, int] = EXPECTED_YEARS) -
 
 def top_merchants_per_holder(star: Star, k: int = 10) -> DataFrame:
     """Every holder's ``k`` leading merchants, with their share of all that holder's spend."""
+    pair = ["nome_titular", "nome_estabelecimento"]
     spent = (
         star.purchases.facts_with(MERCHANT, CARD)
-        .groupingSets([["nome_titular", "nome_estabelecimento"], ["nome_titular"]], "nome_titular", "nome_estabelecimento")
+        .groupingSets([pair, ["nome_titular"]], *pair)
         .agg(F.count("*").alias("total_transacoes"), F.sum("valor_brl").alias("gasto_total"))
     )
     # A holder's subtotal, which has no merchant, ranks first and so travels with their k leaders.

@@ -59,7 +59,7 @@ class Star:
         """
         rows = self.facts
         for dimension in dimensions:
-            rows = lookup(rows, self.members(dimension), [dimension.id], how, skew_of=self.facts)
+            rows = lookup(rows, self.members(dimension), [dimension.id], how, source=self.facts)
         return rows
 
     def described_facts(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faturix.functions import statement_format as fmt
-from faturix.operators.joins import lookup
+from faturix.operators.joins import lookup, measured
 from faturix.schema import STATEMENT_FIELDS
 
 # Starts the message of every error that a file's content causes.
@@ -113,7 +113,8 @@ def plan_load(files: DataFrame, facts: DataFrame) -> DataFrame:
     Contents are compared by SHA-256, so 32 bytes per file are shuffled instead of the files.
     """
     fits = fmt.is_statement_name(F.col("arquivo_origem"))
-    digests = files.select("arquivo_origem", "recebido_em", F.when(fits, F.unhex(F.sha2("conteudo", 256))).alias("digest"))
+    digest = F.when(fits, F.unhex(F.sha2("conteudo", 256)))
+    digests = measured(files.select("arquivo_origem", "recebido_em", digest.alias("digest")))
     first_arrival = F.min(F.struct("recebido_em", "arquivo_origem"))["arquivo_origem"]
     originals = digests.groupBy("digest").agg(first_arrival.alias("original"), F.count("*").alias("twins"))
     stored = facts.groupBy("arquivo_origem").agg(F.count("*").alias("stored_facts"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faturix.operators import cleansing, keys
+from faturix.operators.joins import measured
 from faturix.operators.quality import load_summary
 from faturix.runtime import scratch
 from faturix.runtime.concurrency import run_together
@@ -60,11 +61,11 @@ class _CleanBatch:
     audit: dict[str, int]
 
 
-def _clean(raw: DataFrame, fee_group: Sequence[str], workspace: str) -> _CleanBatch:
+def _clean(raw: DataFrame, fee_group: Sequence[str]) -> _CleanBatch:
     """Judge the lines once. Their numbers are stored with them, so no retry can change a fact's id."""
     judged = cleansing.judge_lines(raw, fee_group).drop("original")
     placed = judged.withColumns({"task": F.spark_partition_id(), "row": F.monotonically_increasing_id() % 2**33})
-    staged = scratch.materialize(placed, workspace)
+    staged = scratch.materialize(placed)
 
     extents = [F.expr(f"coalesce(max({name}) + 1, 0) AS {name}s") for name in ("task", "row")]
     audit = staged.agg(*cleansing.audit_counts(), *extents).first().asDict()
@@ -121,10 +122,10 @@ def load_lines(
     """
     spark = raw.sparkSession
     warehouse = Warehouse.open_or_start(spark, location)
-    with scratch.workspace(spark, "load") as workspace:
-        jobs = [partial(_clean, raw, fee_group, workspace)]
+    with scratch.workspace(spark, "load"):
+        jobs = [partial(_clean, raw, fee_group)]
         if replace_reissued:
-            jobs.append(partial(warehouse.withdraw, FACTS, raw.select("arquivo_origem").distinct()))
+            jobs.append(partial(warehouse.withdraw, FACTS, measured(raw.select("arquivo_origem").distinct())))
         return _store(warehouse, run_together(spark, jobs)[0], raw, progress)
 
 
@@ -142,16 +143,16 @@ def load_new_files(
     if new_files.isEmpty():
         log.info("No statement is new")
         return LoadResult(warehouse, changed=False)
-    with scratch.workspace(source.spark, "load") as workspace, reading_errors():
-        raw = scratch.materialize(source.read(new_files, workspace), workspace)
-        return _store(warehouse, _clean(raw, fee_group, workspace), names, progress)
+    with scratch.workspace(source.spark, "load"), reading_errors():
+        raw = scratch.materialize(source.read(new_files))
+        return _store(warehouse, _clean(raw, fee_group), names, progress)
 
 
 def _reload(source: StatementSource, location: str, fee_group: Sequence[str], progress: Progress) -> LoadResult:
     warehouse = Warehouse.open_or_start(source.spark, location)
-    with scratch.workspace(source.spark, "load") as workspace, reading_errors():
-        raw = scratch.materialize(source.read(workspace=workspace), workspace)
-        batch = _clean(raw, fee_group, workspace)
+    with scratch.workspace(source.spark, "load"), reading_errors():
+        raw = scratch.materialize(source.read())
+        batch = _clean(raw, fee_group)
         if not batch.audit["rows_read"]:
             log.warning("The statements hold no line; the warehouse stays as it is")
             return LoadResult(warehouse, changed=False, audit=batch.audit)

@@ -87,7 +87,8 @@ FROM series"""
 
 TOP_MERCHANTS_PER_HOLDER = f"""
 SELECT nome_titular,
-       row_number() OVER (PARTITION BY nome_titular ORDER BY sum(valor_brl) DESC, nome_estabelecimento)::INT AS position,
+       row_number() OVER (PARTITION BY nome_titular ORDER BY sum(valor_brl) DESC, nome_estabelecimento)::INT
+           AS position,
        nome_estabelecimento, count(*) AS total_transacoes, {total()} AS gasto_total,
        {percentage("sum(valor_brl)", "sum(sum(valor_brl)) OVER (PARTITION BY nome_titular)")} AS pct_holder
 FROM {facts_with("titular", "estabelecimento")} WHERE valor_brl > 0

@@ -84,3 +84,8 @@ def fee_drift_between_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_purchase_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign purchases with their fees put back, and the rate that was really paid."""
     return reconciliation.foreign_purchase_costs(read_lines(spark, data_dir))
+
+
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of the dates, amounts and installments that could not be read, and how common each is."""
+    return reconciliation.unreadable_values(read_lines(spark, data_dir))

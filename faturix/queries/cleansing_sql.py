@@ -12,13 +12,13 @@ def _number(column: str, kind: str) -> str:
     kept = f"regexp_replace({column}, '[^0-9.,-]', '', 'g')"
     plain = f"""CASE WHEN regexp_matches({kept}, ',[^.]*$') THEN replace(replace({kept}, '.', ''), ',', '.')
                      ELSE replace({kept}, ',', '') END"""
-    return f"CASE WHEN regexp_full_match({plain}, '-?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN try_cast({plain} AS {kind}) END"
+    return f"""CASE WHEN regexp_full_match({plain}, '-?([0-9]+[.]?[0-9]*|[.][0-9]+)')
+                    THEN try_cast({plain} AS {kind}) END"""
 
 
 def _installment(group: int) -> str:
-    return f"""CASE WHEN lower({_tidy("parcela")}) IN ('', '1', 'única', 'unica') THEN 1
-                    ELSE try_cast(regexp_extract({_tidy("parcela")}, '^([0-9]+){_SPACE}*/{_SPACE}*([0-9]+)', {group}) AS INT)
-               END"""
+    digits = f"regexp_extract({_tidy('parcela')}, '^([0-9]+){_SPACE}*/{_SPACE}*([0-9]+)', {group})"
+    return f"if(lower({_tidy('parcela')}) IN ('', '1', 'única', 'unica'), 1, try_cast({digits} AS INT))"
 
 
 def calendar_of(day: str) -> str:
@@ -39,7 +39,8 @@ _TEXTS = f"""
     {_tidy("nome_titular")} AS nome_titular,
     {_tidy("final_cartao")} AS final_cartao,
     if({_tidy("categoria")} IN ('', '-'), 'Não Categorizado', {_tidy("categoria")}) AS categoria,
-    if({_tidy("descricao")} IN ('', '-'), 'NÃO INFORMADO', upper(replace({_tidy("descricao")}, 'ß', 'SS'))) AS descricao,
+    if({_tidy("descricao")} IN ('', '-'), 'NÃO INFORMADO',
+       upper(replace({_tidy("descricao")}, 'ß', 'SS'))) AS descricao,
     {_tidy("parcela")} AS parcela"""
 
 _AMOUNTS = f"""
@@ -144,3 +145,19 @@ SELECT data_compra, descricao, nome_titular, final_cartao,
        (100 * (total_brl + fee_brl))::DOUBLE / nullif(100 * total_usd, 0)::DOUBLE AS effective_rate
 FROM judged WHERE early_reason IS NULL
 GROUP BY data_compra, descricao, nome_titular, final_cartao HAVING foreign_lines > 0"""
+
+_LOST = " UNION ALL ".join(
+    f"SELECT arquivo_origem, '{field}' AS field, {_tidy(f'original.{field}')} AS value FROM typed WHERE {unread}"
+    for field, unread in (
+        ("data_compra", "data_compra IS NULL"),
+        ("parcela", "num_parcela IS NULL OR total_parcelas IS NULL"),
+        ("valor_usd", "valor_usd IS NULL"),
+        ("cotacao", "cotacao IS NULL"),
+        ("valor_brl", "valor_brl IS NULL"),
+    )
+)
+
+UNREADABLE_VALUES = rf"""{WITH_CLEANED_LINES}
+SELECT field, regexp_replace(translate(value, '012345678', '999999999'), '\pL+', 'A', 'g') AS shape,
+       count(*) AS lines, count(DISTINCT arquivo_origem) AS files, min(value) AS example
+FROM ({_LOST}) WHERE value <> '' GROUP BY ALL"""

@@ -3,11 +3,8 @@
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from faturix.functions import money
-from faturix.operators import cleansing, keys, quality, reports, statement_files
-from faturix.operators.star import Star
+from faturix.operators import cleansing, keys, load_effects, quality, reports, statement_files
 from faturix.plans import loading, reporting
 from faturix.runtime.scratch import new_location
 from faturix.schema import (
@@ -23,7 +20,7 @@ from faturix.schema import (
     Dimension,
 )
 from faturix.sources.archive import unpack_archive
-from faturix.sources.statements import StatementFolder, read_statements
+from faturix.sources.statements import StatementArchive, StatementFolder, read_statements
 from faturix.sources.table_set import TableSet
 from faturix.sources.tables import read_lines, read_star, read_table, table_path
 from faturix.sources.warehouse import Warehouse
@@ -41,12 +38,6 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> str:
     return Warehouse.clone(spark, data_dir, new_location(spark, "warehouse")).location
 
 
-def added_facts(before: Star, after: Star) -> DataFrame:
-    """The facts that ``after`` has and ``before`` lacks, with their members in place of ids."""
-    added = after.facts.join(before.facts.select("id_transacao"), "id_transacao", "left_anti")
-    return after.replacing({FACTS: added}).described_facts().drop("id_transacao")
-
-
 def read_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's statements, whatever their encodings and headers, as one raw batch with file names."""
     return read_statements(spark, statement_folder(spark, data_dir))
@@ -73,25 +64,18 @@ def load_statements_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.warehouse.star().described_facts().drop("id_transacao")
 
 
-def load_statements_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the folder's new files to the warehouse, and return what it then holds of every file.
+def load_statement_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full load straight from the archive table, for more files than a folder listing can hold."""
+    archive = StatementArchive(read_table(spark, data_dir, STATEMENT_FILES))
+    result = loading.load_source(archive, new_location(spark, "warehouse"))
+    return result.warehouse.star().described_facts().drop("id_transacao")
 
-    ``status`` is ``loaded`` for a new file, ``skipped`` for one that was there already, and
-    ``stored`` for one that is in the warehouse only.
-    """
-    folder = statement_folder(spark, data_dir)
-    warehouse = loading.load_statements(spark, folder, warehouse_copy(spark, data_dir), loading.INCREMENTAL).warehouse
 
-    offered = StatementFolder(spark, folder).names().selectExpr("arquivo_origem", "'loaded' AS status")
-    stored = read_table(spark, data_dir, FACTS).selectExpr("arquivo_origem", "'stored' AS status").dropna()
-    status = F.expr("if(bool_and(status = 'loaded'), 'loaded', if(bool_or(status = 'loaded'), 'skipped', 'stored')) AS status")
-    contents = warehouse.star().facts.groupBy("arquivo_origem").agg(
-        F.count("*").alias("facts"),
-        F.sum("valor_brl").alias("net_brl"),
-        F.count_distinct(CARD.id).alias("cards"),
-        F.count_distinct(MERCHANT.id).alias("merchants"),
-    )
-    return offered.union(stored).groupBy("arquivo_origem").agg(status).join(contents, "arquivo_origem", "left").fillna(0)
+def load_statements_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the folder's new files to the warehouse; return each file's status and what is stored of it."""
+    folder = StatementFolder(spark, statement_folder(spark, data_dir))
+    result = loading.load_source(folder, warehouse_copy(spark, data_dir), loading.INCREMENTAL)
+    return load_effects.file_statuses(folder.names(), read_star(spark, data_dir), result.warehouse.star())
 
 
 class _Stopped(Exception):
@@ -112,7 +96,8 @@ def load_statements_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     with suppress(_Stopped):
         loading.load_statements(*job, progress=_stop_after_dimensions)
     loading.load_statements(*job)
-    return added_facts(read_star(spark, data_dir), loading.load_statements(*job).warehouse.star())
+    last_run = loading.load_statements(*job)
+    return load_effects.added_facts(read_star(spark, data_dir), last_run.warehouse.star())
 
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,15 +118,12 @@ def replace_reissued_statements(spark: SparkSession, data_dir: str) -> DataFrame
     """Merge the raw batch so that its files replace their earlier issues; return each before and after."""
     raw = read_lines(spark, data_dir)
     result = loading.load_lines(raw, warehouse_copy(spark, data_dir), replace_reissued=True)
+    return load_effects.replaced_files(raw, read_star(spark, data_dir), result.warehouse.star())
+
 
-    files = raw.select("arquivo_origem").distinct()
-    for moment, facts in (("before", read_table(spark, data_dir, FACTS)), ("after", result.warehouse.star().facts)):
-        totals = facts.groupBy("arquivo_origem").agg(
-            F.count("*").alias(f"facts_{moment}"), money.sum_or_zero("valor_brl").alias(f"net_{moment}")
-        )
-        files = files.join(totals, "arquivo_origem", "left")
-    action = F.expr("if(facts_before > 0, 'replaced', 'inserted') AS action")
-    return files.fillna(0).select("arquivo_origem", action, *files.columns[1:])
+def reissued_statement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of merging reissued statements: the lines that each would add to the warehouse or remove."""
+    return load_effects.reissue_changes(read_lines(spark, data_dir), read_star(spark, data_dir))
 
 
 def resolve_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from faturix.queries.cleansing_sql import WITH_CLEANED_LINES, total_where
 from faturix.queries.quality_sql import summary_of
+from faturix.queries.reports_sql import DESCRIBED_FACTS
 
 PLAN_INCREMENTAL_LOAD = """
 WITH files AS (
@@ -38,3 +39,15 @@ SELECT arquivo_origem, if(bool_or(moment = 'before'), 'replaced', 'inserted') AS
        count(*) FILTER (moment = 'before') AS facts_before, {total_where("moment = 'before'")} AS net_before,
        count(*) FILTER (moment = 'after') AS facts_after, {total_where("moment = 'after'")} AS net_after
 FROM moments GROUP BY arquivo_origem HAVING bool_or(moment <> 'before')"""
+
+REISSUED_STATEMENT_CHANGES = f"""{WITH_CLEANED_LINES}, issues AS (
+    SELECT * EXCLUDE id_transacao, true AS is_stored FROM ({DESCRIBED_FACTS})
+    UNION ALL
+    SELECT data_compra, nome_titular, final_cartao, categoria, descricao, valor_brl, valor_usd, cotacao,
+           parcela, num_parcela, total_parcelas, arquivo_origem, false
+    FROM kept
+)
+SELECT * EXCLUDE is_stored, count(*) FILTER (is_stored) AS stored, count(*) FILTER (NOT is_stored) AS reissued
+FROM issues
+WHERE arquivo_origem IN (SELECT arquivo_origem FROM fato_transacao INTERSECT SELECT arquivo_origem FROM statement_lines)
+GROUP BY ALL HAVING stored <> reissued"""

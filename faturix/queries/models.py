@@ -25,8 +25,8 @@ def predict_categories(spark: SparkSession, data_dir: str, test_from: date = dat
     location = new_location(spark, "category-model")
     model = categories.CategoryModel.train(facts.where(in_training), location)
 
-    predicted = model.predict(facts.where(~in_training)).select("id_transacao", "nome_categoria", "seen_merchant", "predicted")
-    predictions = publish_table(predicted, location, "previsoes")
+    columns = ["id_transacao", "nome_categoria", "seen_merchant", "predicted"]
+    predictions = publish_table(model.predict(facts.where(~in_training)).select(*columns), location, "previsoes")
     log.info("Category model on held-out facts: %s", categories.accuracy(predictions).first().asDict())
     return predictions
 

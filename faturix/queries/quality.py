@@ -30,3 +30,18 @@ def duplicate_fact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality findings of each source file."""
     return quality.quality_by_file(read_star(spark, data_dir))
+
+
+def dimension_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dimension's nulls, repeated ids, repeated natural keys and unused members."""
+    return quality.dimension_integrity(read_star(spark, data_dir))
+
+
+def missing_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of months for which a card has no statement, between two that it has."""
+    return quality.missing_statements(read_star(spark, data_dir))
+
+
+def merchant_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merchants found under more than one category, with the usual one and the facts outside it."""
+    return quality.category_conflicts(read_star(spark, data_dir))

@@ -1,5 +1,7 @@
 """The results of :mod:`faturix.queries.quality`, stated independently in DuckDB's SQL."""
 
+from faturix.queries.cleansing_sql import statement_date_of
+
 _DIMENSIONS = ("data", "titular", "categoria", "estabelecimento")
 
 ORPHAN_FACTS = " UNION ALL ".join(
@@ -23,7 +25,8 @@ _ORPHAN_COUNTS = " UNION ALL ".join(
 QUALITY_REPORT = f"""
 WITH expected_zero (check_name, n) AS (
     {_ORPHAN_COUNTS}
-    UNION ALL SELECT 'Datas fora do intervalo esperado (2025-2026)', count(*) FROM dim_data WHERE ano NOT IN (2025, 2026)
+    UNION ALL SELECT 'Datas fora do intervalo esperado (2025-2026)', count(*)
+              FROM dim_data WHERE ano NOT IN (2025, 2026)
     UNION ALL SELECT 'Duplicatas exatas na fato (mesma data+titular+estabelec+valor)', count(*)
               FROM ({DUPLICATE_FACT_GROUPS})
 )
@@ -71,3 +74,34 @@ SELECT arquivo_origem, count(*) AS facts,
        min(valor_brl) FILTER (valor_brl > 0) AS smallest_purchase
 FROM fato_transacao LEFT JOIN dim_data USING (id_data) LEFT JOIN dim_categoria USING (id_categoria)
 GROUP BY arquivo_origem"""
+
+DIMENSION_INTEGRITY = " UNION ALL ".join(
+    f"""
+SELECT 'dim_{name}' AS dimension, count(*) AS members,
+       count(*) - (SELECT count(*) FROM dim_{name} WHERE COLUMNS(*) IS NOT NULL) AS incomplete,
+       count(id_{name}) - count(DISTINCT id_{name}) AS repeated_ids,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {key} FROM dim_{name})) AS repeated_keys,
+       (SELECT count(*) FROM dim_{name} ANTI JOIN fato_transacao USING (id_{name})) AS unused
+FROM dim_{name}"""
+    for name, key in zip(_DIMENSIONS, ("data", "nome_titular, final_cartao", "nome_categoria", "nome_estabelecimento"))
+)
+
+MISSING_STATEMENTS = f"""
+WITH billed AS (
+    SELECT nome_titular, final_cartao, date_trunc('month', {statement_date_of("arquivo_origem")}) AS periodo,
+           coalesce(bool_or(valor_brl > 0 AND num_parcela < total_parcelas), false) AS installments_due
+    FROM fato_transacao JOIN dim_titular USING (id_titular) WHERE periodo IS NOT NULL GROUP BY ALL
+)
+SELECT nome_titular, final_cartao, (periodo + INTERVAL 1 MONTH)::DATE AS first_month,
+       (date_diff('month', periodo, lead(periodo) OVER card) - 1)::INT AS months, installments_due
+FROM billed WINDOW card AS (PARTITION BY nome_titular, final_cartao ORDER BY periodo) QUALIFY months > 0"""
+
+MERCHANT_CATEGORY_CONFLICTS = """
+SELECT nome_estabelecimento, count(*) AS categories,
+       first(nome_categoria ORDER BY n DESC, nome_categoria) AS usual_category,
+       sum(n)::BIGINT AS facts, facts - max(n) AS facts_elsewhere
+FROM (
+    SELECT nome_estabelecimento, nome_categoria, count(*) AS n
+    FROM fato_transacao JOIN dim_categoria USING (id_categoria) JOIN dim_estabelecimento USING (id_estabelecimento)
+    WHERE nome_categoria <> 'Não Categorizado' GROUP BY ALL
+) GROUP BY nome_estabelecimento HAVING count(*) > 1"""

@@ -10,16 +10,18 @@ from faturix.runtime.scratch import new_location
 from faturix.sources.database import Database
 from faturix.sources.tables import read_star
 
-# A question for ``Star.sql``: activity per quarter within a period, leaving out one category.
+# A question for ``Star.sql``: activity per quarter within a period, leaving out one category. It
+# adds the facts up before it joins the two dimensions that grow, so a busy card shuffles few rows.
 QUARTERLY_ACTIVITY = """
-SELECT ano, trimestre, count(*) AS total_transacoes, count(DISTINCT nome_titular) AS holders,
-       count(DISTINCT nome_estabelecimento) AS merchants, sum(valor_brl) AS net_brl
-FROM fato_transacao
-JOIN dim_data USING (id_data)
-JOIN dim_categoria USING (id_categoria)
-JOIN dim_titular USING (id_titular)
-JOIN dim_estabelecimento USING (id_estabelecimento)
-WHERE data BETWEEN :inicio AND :fim AND nome_categoria <> :excluida
+WITH totals AS (
+    SELECT ano, trimestre, id_titular, id_estabelecimento, count(*) AS facts, sum(valor_brl) AS net
+    FROM fato_transacao JOIN dim_data USING (id_data) JOIN dim_categoria USING (id_categoria)
+    WHERE data BETWEEN :inicio AND :fim AND nome_categoria <> :excluida
+    GROUP BY ano, trimestre, id_titular, id_estabelecimento
+)
+SELECT ano, trimestre, sum(facts) AS total_transacoes, count(DISTINCT nome_titular) AS holders,
+       count(DISTINCT nome_estabelecimento) AS merchants, CAST(sum(net) AS DECIMAL(25, 2)) AS net_brl
+FROM totals JOIN dim_titular USING (id_titular) JOIN dim_estabelecimento USING (id_estabelecimento)
 GROUP BY ano, trimestre
 """
 

@@ -1,11 +1,13 @@
 """Queries that replay a table through a streaming job, with restarts, and return what the job has kept."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from faturix.queries.loading import added_facts, warehouse_copy
+from faturix.operators.load_effects import added_facts
+from faturix.queries.loading import warehouse_copy
 from faturix.runtime.scratch import new_location
 from faturix.schema import DATE, FACTS, SELECTIONS, STATEMENT_FILES, STATEMENT_LINES
 from faturix.sources.table_set import TableSet
@@ -15,9 +17,10 @@ from faturix.streaming import ingestion, monitors
 from faturix.streaming.replay import replay_archive, replay_rows
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], StreamingQuery]) -> TableSet:
+def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[..., StreamingQuery], **inputs) -> TableSet:
+    """The tables that ``job`` keeps from the rows of ``table`` and its static ``inputs``."""
     location = new_location(spark, "stream")
-    replay_rows(read_table(spark, data_dir, table), lambda stream: job(stream, location))
+    replay_rows(read_table(spark, data_dir, table), partial(job, location=location, **inputs))
     return TableSet(spark, location)
 
 
@@ -37,16 +40,14 @@ def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series kept from a stream of facts."""
     dates = read_table(spark, data_dir, DATE.table)
-    tables = _replayed(spark, data_dir, FACTS, lambda facts, location: monitors.keep_monthly_trend(facts, dates, location))
+    tables = _replayed(spark, data_dir, FACTS, monitors.keep_monthly_trend, dates=dates)
     return tables.read(monitors.MONTHLY_TREND).orderBy("ano", "mes")
 
 
 def stream_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dashboard selection's headline figures, kept from a stream of facts."""
     star, selections = read_star(spark, data_dir), read_table(spark, data_dir, SELECTIONS)
-    tables = _replayed(
-        spark, data_dir, FACTS, lambda facts, location: monitors.keep_dashboard_kpis(facts, star, selections, location)
-    )
+    tables = _replayed(spark, data_dir, FACTS, monitors.keep_dashboard_kpis, star=star, selections=selections)
     return tables.read(monitors.KPIS).drop("total_compras")
 
 

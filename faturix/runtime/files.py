@@ -18,6 +18,16 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def with_parents(paths: Iterable[str]) -> set[str]:
+    """``paths`` and all the folders above them."""
+    found = set()
+    for path in paths:
+        while "/" in path and path not in found:
+            found.add(path)
+            path = path.rsplit("/", 1)[0]
+    return found
+
+
 def from_uri(uri: str) -> str:
     """The path behind one of the percent-encoded URIs by which Spark reports the files of a scan."""
     return unquote(uri).replace(":///", ":/", 1)

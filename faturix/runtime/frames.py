@@ -1,14 +1,19 @@
-"""Building, stacking and reshaping DataFrames."""
+"""Building, sizing, filtering, stacking and reshaping DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from faturix.runtime.files import input_files
+
+_WORTH_SPREADING_BYTES = 1024 * 1024
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], layout: StructType | str) -> DataFrame:
     """``rows`` as a DataFrame. Going through Arrow gives it a known size and needs no Python worker."""
@@ -18,6 +23,24 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], layout: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of ``rows``, which starts from the size of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """A scan for costly work per row. A few MB in one file, which Spark would not split, are shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if _WORTH_SPREADING_BYTES < estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES / 2:
+        return scan.repartition(cores) if len(input_files(scan)) < cores / 2 else scan
+    return scan
+
+
+def is_in(expression: str, literals: Sequence[str]) -> Column:
+    """Whether a SQL expression is among SQL literals. ``Column.isin`` would call the JVM once for each."""
+    return F.expr(f"{expression} IN ({', '.join(literals)})" if literals else "false")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

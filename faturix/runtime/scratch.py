@@ -5,31 +5,34 @@ of any executor, and their true size is known to the joins that read them.
 """
 
 import functools
-import re
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faturix.runtime import files
+from faturix.runtime.session import is_single_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 @functools.cache
-def _single_machine_folder() -> str:
+def _single_process_folder() -> str:
     return f"file:{Path(tempfile.mkdtemp(prefix='faturix-')).as_posix()}"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a single-machine session may leave it unset."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The folder that every executor can reach. Only a ``local`` session may leave it unset."""
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if re.fullmatch(r"local(\[.*\])?", context.master):
-        return _single_machine_folder()
+    if is_single_process(spark):
+        return _single_process_folder()
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
 
 
@@ -38,18 +41,25 @@ def new_location(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), files.unique_name(label))
 
 
-def workspace(spark: SparkSession, label: str) -> AbstractContextManager[str]:
-    """A new folder for intermediate tables, removed when the block ends."""
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for all that the block materialises, removed when the block ends."""
     parent = shared_folder(spark)
-    return files.FileSystem(spark, parent).temporary_folder(parent, label)
+    with files.FileSystem(spark, parent).temporary_folder(parent, label) as folder:
+        outer = _workspace.set(folder)
+        try:
+            yield folder
+        finally:
+            _workspace.reset(outer)
 
 
-def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them from storage, without their lineage.
 
-    The table is written inside ``folder`` if given, and otherwise lasts until the application ends.
+    The table lasts as long as the enclosing :func:`workspace`, or else as the application.
     """
     spark = rows.sparkSession
+    folder = _workspace.get()
     if folder is None:
         parent = shared_folder(spark)
         folder = files.FileSystem(spark, parent).session_folder(parent, "step")

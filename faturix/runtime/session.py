@@ -1,16 +1,22 @@
 """A Spark session with the settings that these jobs are tuned for."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these; any session will do.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Loads and streams run the same few hundred generated classes again and again; keep them compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,6 +28,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process instead of on a cluster."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def scan_with(
+    spark: SparkSession, settings: Mapping[str, str], open_scan: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """A file scan of ``spark`` with listing and splitting ``settings`` that no other query sees.
+
+    Spark offers these per session only, and a scan takes them from the session that opened it.
+    """
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, open_scan(own)._jdf.logicalPlan()), spark)

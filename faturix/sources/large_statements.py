@@ -76,7 +76,7 @@ def _ends() -> Column:
     return F.when(F.col("starts_open"), F.col("ends_from_open")).otherwise(F.col("ends_from_closed"))
 
 
-def _text_lines(scan: DataFrame, names: DataFrame, folder: str | None) -> DataFrame:
+def _text_lines(scan: DataFrame, names: DataFrame) -> DataFrame:
     """Every line's bytes, with its line end, its place in its split, and whether its whole file is UTF-8."""
     lines = scan.select(
         percent_decoded(F.col("_metadata.file_name")).alias("arquivo_origem"),
@@ -85,14 +85,14 @@ def _text_lines(scan: DataFrame, names: DataFrame, folder: str | None) -> DataFr
         F.monotonically_increasing_id().alias("line"),
         F.col("value").cast("binary").alias("bytes"),
     )
-    lines = materialize(lines, folder)
+    lines = materialize(lines)
     per_file = lines.groupBy("arquivo_origem").agg(
         F.bool_and(fmt.is_utf8(F.col("bytes"))).alias("utf8"),
         F.expr("max(file_size) - sum(length(bytes) + 1) AS unaccounted"),
         F.expr("min(struct(split, line)) AS first_place"),
         F.expr("max(struct(split, line)) AS last_place"),
     )
-    per_file = materialize(per_file.join(names, "arquivo_origem", "left_semi"), folder)
+    per_file = materialize(per_file.join(names, "arquivo_origem", "left_semi"))
 
     # The text source hides a byte order mark, which in a Latin-1 file is three characters, and
     # whether the last line has an end. The file's size reveals both: 3 bytes more, or 1 less.
@@ -102,24 +102,26 @@ def _text_lines(scan: DataFrame, names: DataFrame, folder: str | None) -> DataFr
     return lookup(lines, per_file, ["arquivo_origem"]).select(*_SPLIT, "line", "utf8", whole.alias("bytes"))
 
 
-def parse_in_splits(scan: DataFrame, names: DataFrame, folder: str | None = None) -> DataFrame:
+def _records(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record together, also where it spans splits, and drop the blank ones."""
+    text = F.expr("if(utf8, string(bytes), decode(bytes, 'ISO-8859-1')) AS text")
+    pieces = F.array_sort(F.collect_list(F.struct("split", "line", text)))["text"]
+    return (
+        lookup(lines, materialize(_split_starts(lines)), _SPLIT)
+        .groupBy("arquivo_origem", (F.col("records_before") + _ends()).alias("number"))
+        .agg(F.regexp_replace(F.array_join(pieces, ""), r"\r?\n\z", "").alias("record"))
+        .where(F.btrim("record", F.lit(" \t")) != "")
+    )
+
+
+def parse_in_splits(scan: DataFrame, names: DataFrame) -> DataFrame:
     """The raw lines of the files in ``names``, from ``scan``, a text source that ends lines at LF only.
 
     The result is that of reading each file whole, but no task sees more than a split or a record.
-    Intermediate tables go to ``folder``.
     """
-    lines = materialize(_numbered_lines(_text_lines(scan, names, folder)), folder)
-    placed = lookup(lines, materialize(_split_starts(lines), folder), _SPLIT).select(
-        "arquivo_origem",
-        (F.col("records_before") + _ends()).alias("number"),
-        F.struct("split", "line", F.expr("if(utf8, string(bytes), decode(bytes, 'ISO-8859-1')) AS text")).alias("piece"),
-    )
-    joined = F.array_join(F.array_sort(F.collect_list("piece"))["text"], "")
-    records = placed.groupBy("arquivo_origem", "number").agg(F.regexp_replace(joined, r"\r?\n\z", "").alias("record"))
-    records = materialize(records.where(F.btrim("record", F.lit(" \t")) != ""), folder)
-
+    records = materialize(_records(materialize(_numbered_lines(_text_lines(scan, names)))))
     headers = records.groupBy("arquivo_origem").agg(
         F.min("number").alias("header_number"), fmt.column_names(F.min_by("record", "number")).alias("names")
     )
-    headers = materialize(headers.select("arquivo_origem", "header_number", *header_columns()), folder)
+    headers = materialize(headers.select("arquivo_origem", "header_number", *header_columns()))
     return lines_of_records(lookup(records, headers, ["arquivo_origem"]).where("number > header_number"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from faturix.functions.statement_format import NAME_PATTERN, is_statement_name
 from faturix.functions.text import percent_decoded
-from faturix.operators.joins import estimated_bytes
 from faturix.operators.statement_files import MALFORMED, parse_statements
 from faturix.runtime import files
-from faturix.runtime.frames import local_frame
+from faturix.runtime.frames import is_in, local_frame
+from faturix.runtime.session import scan_with
 from faturix.sources.large_statements import parse_in_splits
 
 # A file up to this size is parsed by one task, without a shuffle; a larger one in splits.
@@ -27,11 +27,11 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 # Up to this many wanted names go into the scan as a filter, so that no other file is opened.
 MAX_PUSHED_NAMES = 100_000
 
-# Spark would give a task only 32 files, however small; statements are a few kB each.
-_FILES_PER_TASK = 1_000
-_BYTES_PER_TASK = 64 * 1024 * 1024
+# Spark counts every file as 4 MB or more, and so gives a task only 32 statements of a few kB each.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
 
 _BINARY_FILE_LAYOUT = "path string, modificationTime timestamp, length long, content binary"
+_NAME_OF_PATH = "substring_index(path, '/', -1) AS arquivo_origem"
 
 # A recursive lookup is the only way to stop Spark from taking subfolders for partitions.
 _SCAN_OPTIONS = {"pathGlobFilter": NAME_PATTERN, "recursiveFileLookup": "true"}
@@ -65,15 +65,8 @@ class StatementSource(Protocol):
     def names(self) -> DataFrame:
         """The ``arquivo_origem`` of every statement, empty ones too. Raises if there is none."""
 
-    def read(self, wanted: DataFrame | None = None, workspace: str | None = None) -> DataFrame:
-        """The raw lines of all statements, or of those among :meth:`names` that are ``wanted``.
-
-        Every field is text. Intermediate tables, if any are needed, go to ``workspace``.
-        """
-
-
-def _file_name() -> Column:
-    return percent_decoded(F.col("_metadata.file_name"))
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The raw lines of all statements, or of those among :meth:`names` that are ``wanted``."""
 
 
 class StatementFolder(StatementSource):
@@ -94,7 +87,8 @@ class StatementFolder(StatementSource):
         return path == F.concat(F.lit(files.join(self.path, "")), F.substring_index(path, "/", -1))
 
     def _scan(self, kind: str, **options: str) -> DataFrame:
-        scan = self.spark.read.load(files.literal(self.path), kind, **_SCAN_OPTIONS, **options)
+        path, options = files.literal(self.path), {**_SCAN_OPTIONS, **options}
+        scan = scan_with(self.spark, _MANY_SMALL_FILES, lambda own: own.read.load(path, kind, **options))
         return scan.where(self._is_inside(percent_decoded(F.col("_metadata.file_path"))))
 
     @cached_property
@@ -102,44 +96,43 @@ class StatementFolder(StatementSource):
         return self._scan("binaryFile")
 
     @cached_property
-    def _listed(self) -> list[str]:
-        """The names in Spark's own listing, which unlike a scan includes the empty files."""
+    def _names(self) -> DataFrame:
+        """Taken from Spark's own listing, which unlike a scan includes the empty files."""
         inside = (path.removeprefix(files.join(self.path, "")) for path in files.input_files(self._whole_files))
-        names = [name for name in inside if "/" not in name]
+        names = [(name,) for name in inside if "/" not in name]
         if not names:
             raise NoStatementsError(f"No file named {NAME_PATTERN} in {self.path}")
-        return names
+        return local_frame(self.spark, names, "arquivo_origem string")
 
     def names(self) -> DataFrame:
-        return local_frame(self.spark, zip(self._listed), "arquivo_origem string")
+        return self._names
 
     def arrivals(self, max_files: int | None = None) -> DataFrame:
         """The names as a stream, ``max_files`` at a time. No file is too old to count."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_LAYOUT)
-        reader = reader.options(**_SCAN_OPTIONS, maxFileAge="36500d")
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        arrived = reader.load(files.literal(self.path)).where(self._is_inside(F.col("path")))
-        return arrived.selectExpr("substring_index(path, '/', -1) AS arquivo_origem")
-
-    def read(self, wanted: DataFrame | None = None, workspace: str | None = None) -> DataFrame:
-        tasks = max(
-            self.spark.sparkContext.defaultParallelism,
-            len(self._listed) // _FILES_PER_TASK,
-            estimated_bytes(self._whole_files) // _BYTES_PER_TASK,
+        options = {**_SCAN_OPTIONS, "maxFileAge": "36500d", **({"maxFilesPerTrigger": max_files} if max_files else {})}
+        # Spark looks up each file of a batch anew, by default in a task of its own.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        stream = scan_with(
+            self.spark,
+            {**_MANY_SMALL_FILES, "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks},
+            lambda own: own.readStream.load(files.literal(self.path), "binaryFile", _BINARY_FILE_LAYOUT, **options),
         )
+        arrived = stream.where(self._is_inside(F.col("path")))
+        return arrived.selectExpr(_NAME_OF_PATH)
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        names = self.names()
         pushed, is_exact = (F.lit(True), True) if wanted is None else _name_filter(wanted)
         candidates = self._whole_files.where(pushed)
         is_large = F.col("_metadata.file_size") > self.whole_file_bytes
 
-        small = candidates.where(~is_large).select(_file_name().alias("arquivo_origem"), F.col("content").alias("conteudo"))
-        small = small.coalesce(tasks)
+        small = candidates.where(~is_large).selectExpr(_NAME_OF_PATH, "content AS conteudo")
         lines = parse_statements(small if is_exact else small.join(wanted, "arquivo_origem", "left_semi"))
         if candidates.where(is_large).isEmpty():
             return lines
         large = self._scan("text", lineSep="\n").where(pushed & is_large)
         with reading_errors():
-            return lines.unionByName(parse_in_splits(large, self.names() if wanted is None else wanted, workspace))
+            return lines.unionByName(parse_in_splits(large, names if wanted is None else wanted))
 
 
 def _name_filter(wanted: DataFrame) -> tuple[Column, bool]:
@@ -148,14 +141,13 @@ def _name_filter(wanted: DataFrame) -> tuple[Column, bool]:
     Up to :data:`MAX_PUSHED_NAMES` names are listed. More are narrowed down to their range, which
     helps as names begin with a date, and a join has to do the rest.
     """
-    literal = """concat("X'", hex({}), "'")""".format
-    listed = f"concat_ws(',', collect_list({literal('arquivo_origem')}))"
     name = "binary(url_decode(replace(_metadata.file_name, '+', '%2B')))"
-    count, names = wanted.limit(MAX_PUSHED_NAMES + 1).selectExpr("count(*)", listed).first()
-    if count <= MAX_PUSHED_NAMES:
-        return F.expr(f"{name} IN ({names})" if count else "false"), True
-    first, last = wanted.selectExpr(literal("min(arquivo_origem)"), literal("max(arquivo_origem)")).first()
-    return F.expr(f"{name} >= {first} AND {name} <= {last}"), False
+    in_hex = wanted.select(F.hex("arquivo_origem").alias("name"))
+    listed = in_hex.limit(MAX_PUSHED_NAMES + 1).agg(F.collect_list("name")).first()[0]
+    if len(listed) <= MAX_PUSHED_NAMES:
+        return is_in(name, [f"X'{each}'" for each in listed]), True
+    first, last = in_hex.agg(F.min("name"), F.max("name")).first()
+    return F.expr(f"{name} >= X'{first}' AND {name} <= X'{last}'"), False
 
 
 class StatementArchive(StatementSource):
@@ -174,7 +166,7 @@ class StatementArchive(StatementSource):
     def names(self) -> DataFrame:
         return self._statements.select("arquivo_origem")
 
-    def read(self, wanted: DataFrame | None = None, workspace: str | None = None) -> DataFrame:
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
         chosen = self._statements if wanted is None else self._statements.join(wanted, "arquivo_origem", "left_semi")
         return parse_statements(chosen)
 

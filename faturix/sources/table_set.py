@@ -15,7 +15,6 @@ one that started from the same version fails when it publishes.
 from __future__ import annotations
 
 import json
-import re
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +26,12 @@ from faturix.runtime import files
 from faturix.runtime.frames import local_frame
 
 _VERSIONS = "_versions"
-_VERSION_NAME = re.compile(r"([0-9]{10})\.json")
+_RECENT_VERSION = "recent"
+
+# Every so many versions, small batches are merged and the version is noted, so that neither reading
+# a table nor finding the latest index slows down as a stream runs on.
+TIDY_EVERY = 16
+_SMALL_BATCH_BYTES = 64 * 1024 * 1024
 
 
 class TableSet:
@@ -40,8 +44,7 @@ class TableSet:
         self.spark = spark
         self._fs = files.FileSystem(spark, location)
         self.location = self._fs.qualified(location)
-        names = self._fs.names(files.join(self.location, _VERSIONS))
-        self.version = max((int(found[1]) for found in map(_VERSION_NAME.fullmatch, names) if found), default=0)
+        self.version = self._latest_version()
         index = json.loads(self._fs.read(self._index_path(self.version))) if self.version else {}
         self._tables: dict[str, dict[str, Any]] = index.get("tables", {})
         self.notes: dict[str, Any] = index.get("notes", {})
@@ -52,6 +55,18 @@ class TableSet:
     def _index_path(self, version: int) -> str:
         return files.join(self.location, _VERSIONS, f"{version:010d}.json")
 
+    def _latest_version(self) -> int:
+        noted = files.join(self.location, _VERSIONS, _RECENT_VERSION)
+        version = int(self._fs.read(noted)) if self._fs.exists(noted) else 0
+        while self._fs.exists(self._index_path(version + 1)):
+            version += 1
+        return version
+
+    def _drafted(self, content: str) -> str:
+        draft = files.join(self.location, _VERSIONS, files.unique_name("draft"))
+        self._fs.write(draft, content.encode())
+        return draft
+
     def _layout(self, table: str) -> StructType:
         if table not in self:
             raise FileNotFoundError(f"No table {table} has been published at {self.location}")
@@ -108,15 +123,17 @@ class TableSet:
         if not self.paths(table):
             return
         condition = F.lit(True) if condition is None else condition
-        stored = self.read(table)
-        candidates = stored.where(condition).select(*keys.columns, "_metadata.file_path")
+        candidates = self.read(table).where(condition).select(*keys.columns, "_metadata.file_path")
         hits = lookup(candidates, keys, keys.columns, "left_semi").select("file_path").distinct()
         touched = sorted(files.from_uri(row.file_path) for row in hits.collect())
         if not touched:
             return
-        untouched = set(files.input_files(stored)).difference(touched)
+        affected = files.with_parents(touched)
+        whole = [path for path in self.paths(table) if path not in affected]
+        neighbours = files.input_files(self._scan(table, [path for path in self.paths(table) if path in affected]))
+        self._set_paths(table, [*whole, *sorted(set(neighbours) - affected)])
+
         marked = lookup(self._scan(table, touched), keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
-        self._set_paths(table, sorted(untouched))
         self.append(table, marked.where(~F.coalesce(F.col("_hit") & condition, F.lit(False))))
 
     def upsert(self, table: str, rows: DataFrame, key: list[str]) -> None:
@@ -128,17 +145,28 @@ class TableSet:
         self.withdraw(table, written.select(*key))
         self._set_paths(table, [*self.paths(table), *added])
 
+    def _merge_small_batches(self, table: str) -> None:
+        paths = self.paths(table)
+        small = [path for path in paths[-4 * TIDY_EVERY :] if self._fs.size(path) < _SMALL_BATCH_BYTES]
+        if len(small) > TIDY_EVERY // 2:
+            self._set_paths(table, [path for path in paths if path not in small])
+            self.append(table, self._scan(table, small).hint("rebalance"))
+
     def publish(self) -> None:
         """Make every change visible at once."""
-        draft = files.join(self.location, _VERSIONS, files.unique_name("draft"))
-        self._fs.write(draft, json.dumps({"tables": self._tables, "notes": self.notes}, indent=1).encode())
-        self._fs.rename(draft, self._index_path(self.version + 1))
-        self.version += 1
+        version = self.version + 1
+        if version % TIDY_EVERY == 0:
+            for table in self._tables:
+                self._merge_small_batches(table)
+            noted = files.join(self.location, _VERSIONS, _RECENT_VERSION)
+            self._fs.replace_file(self._drafted(str(self.version)), noted)
+        index = json.dumps({"tables": self._tables, "notes": self.notes}, indent=1)
+        self._fs.rename(self._drafted(index), self._index_path(version))
+        self.version = version
 
     def unused_folders(self) -> list[str]:
         """Folders of failed jobs and of older versions, for the storage's retention policy to expire."""
-        used = [path for table in self._tables for path in self.paths(table)]
-        in_use = {*used, *(path.rsplit("/", 1)[0] for path in used)}
+        in_use = files.with_parents(path for table in self._tables for path in self.paths(table))
         written = (
             files.join(self.location, table, name)
             for table in self._tables

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faturix.operators.joins import absent_from
 from faturix.operators.keys import IdRange, free_ranges, ids_in
 from faturix.operators.star import Star
 from faturix.runtime.concurrency import run_together
@@ -69,9 +70,9 @@ class Warehouse(TableSet):
         """Note that the table's free ids up to ``through`` are now in use."""
         self.notes[_FREE_IDS][table] = self.free_ids(table)._replace(first=through + 1)
 
-    def not_loaded(self, named: DataFrame) -> DataFrame:
-        """The rows of ``named``, which has one per file, whose ``arquivo_origem`` was never loaded."""
-        return named.join(self.read(LOADED_FILES), "arquivo_origem", "left_anti")
+    def not_loaded(self, names: DataFrame) -> DataFrame:
+        """Those of the distinct file ``names`` that were never loaded."""
+        return absent_from(self.read(LOADED_FILES), names)
 
     def remember_files(self, named: DataFrame) -> None:
         """Record each ``arquivo_origem`` of ``named`` as loaded, even if it left no fact."""

@@ -6,8 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faturix.functions import money
 from faturix.operators import cleansing
+from faturix.operators.joins import absent_from
 from faturix.plans.loading import load_new_files
-from faturix.runtime import scratch
+from faturix.runtime.frames import is_in
+from faturix.runtime.scratch import materialize
 from faturix.sources.statements import StatementFolder
 from faturix.sources.table_set import TableSet
 from faturix.streaming import sink
@@ -32,21 +34,22 @@ def watch_statements(
     return sink.start(arrivals.writeStream.foreachBatch(on_batch), location, every)
 
 
+def _withdraw_fees(tables: TableSet, new_groups: DataFrame) -> None:
+    # Naming the days, which the calendar bounds, lets the scan skip the files of all others.
+    days = new_groups.agg(F.collect_set(F.col("data_compra").cast("string"))).first()[0]
+    on_those_days = is_in("data_compra", [f"DATE'{day}'" for day in days])
+    tables.withdraw(TRANSACTIONS, new_groups, on_those_days & money.has_no_dollars())
+
+
 def _apply_lines(raw: DataFrame, tables: TableSet) -> None:
-    with scratch.workspace(tables.spark, "lines") as workspace:
-        lines = scratch.materialize(cleansing.convert_lines(raw).drop("original"), workspace)
-        groups = cleansing.dollar_groups(lines)
-        if _DOLLAR_GROUPS in tables:
-            groups = groups.join(tables.read(_DOLLAR_GROUPS), groups.columns, "left_anti")
-        new_groups = tables.append(_DOLLAR_GROUPS, groups)
-
-        if TRANSACTIONS in tables:
-            # Naming the days, which the calendar bounds, lets the scan skip the files of all others.
-            days = new_groups.agg(F.expr("""concat_ws(',', collect_set(concat("DATE'", data_compra, "'")))""")).first()[0]
-            if days:
-                tables.withdraw(TRANSACTIONS, new_groups, F.expr(f"data_compra IN ({days})") & money.has_no_dollars())
-        kept = cleansing.kept_lines(cleansing.mark_fees(lines, tables.read(_DOLLAR_GROUPS)))
-        tables.append(TRANSACTIONS, kept.hint("rebalance", "data_compra"))
+    lines = materialize(cleansing.convert_lines(raw).drop("original"))
+    groups = cleansing.dollar_groups(lines)
+    if _DOLLAR_GROUPS in tables:
+        _withdraw_fees(tables, tables.append(_DOLLAR_GROUPS, absent_from(tables.read(_DOLLAR_GROUPS), groups)))
+    else:
+        tables.append(_DOLLAR_GROUPS, groups)
+    kept = cleansing.kept_lines(cleansing.mark_fees(lines, tables.read(_DOLLAR_GROUPS)))
+    tables.append(TRANSACTIONS, kept.hint("rebalance", "data_compra"))
 
 
 def keep_transactions_clean(lines: DataFrame, location: str, every: str | None = None) -> StreamingQuery:

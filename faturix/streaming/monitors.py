@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faturix.functions import money
 from faturix.functions.dates import utc_day
 from faturix.functions.statement_format import is_statement_name, statement_date
 from faturix.operators import dashboard
-from faturix.operators.joins import lookup
+from faturix.operators.joins import absent_from, lookup
 from faturix.operators.quality import DUPLICATE_KEY
 from faturix.operators.reports import monthly_totals
 from faturix.operators.star import Star
-from faturix.runtime import scratch
-from faturix.schema import CARD, CATEGORY, DATE, FACTS, TOTAL
+from faturix.runtime.scratch import materialize
+from faturix.schema import CARD, CATEGORY, DATE, FACTS
 from faturix.sources.table_set import TableSet
 from faturix.streaming.sink import maintain
 
@@ -60,39 +59,22 @@ def alert_on_duplicates(facts: DataFrame, location: str, every: str | None = Non
 
 def _first_sightings(cells: DataFrame, tables: TableSet) -> DataFrame:
     """A count of one for each card and category that a selection meets for the first time."""
-    members = cells.selectExpr("id_filtro", f"stack(2, true, {CARD.id}, false, {CATEGORY.id}) AS (is_card, id)").distinct()
+    card_and_category = f"stack(2, true, {CARD.id}, false, {CATEGORY.id}) AS (is_card, id)"
+    members = cells.selectExpr("id_filtro", card_and_category).distinct()
     if _COUNTED in tables:
-        members = members.join(tables.read(_COUNTED), members.columns, "left_anti")
+        members = absent_from(tables.read(_COUNTED), members)
     return tables.append(_COUNTED, members).selectExpr(
         "id_filtro", "bigint(is_card) AS total_titulares", "bigint(NOT is_card) AS categorias_ativas"
     )
 
 
 def _add_to_kpis(sliced: DataFrame, selections: DataFrame, tables: TableSet) -> None:
-    cells = sliced.groupBy("id_filtro", CARD.id, CATEGORY.id).agg(
-        F.count("*").alias("total_transacoes"),
-        F.sum(money.purchased()).alias("receita_bruta"),
-        F.sum(money.refunded()).alias("total_estornos"),
-        F.sum("valor_brl").alias("saldo_liquido"),
-        F.max("valor_brl").alias("maior_compra"),
-        F.count(money.purchased()).alias("total_compras"),
-    )
-    with scratch.workspace(tables.spark, "kpis") as workspace:
-        cells = scratch.materialize(cells, workspace)
-        parts = cells.unionByName(_first_sightings(cells, tables), allowMissingColumns=True)
-        if KPIS in tables:
-            parts = parts.unionByName(tables.read(KPIS), allowMissingColumns=True)
-        amounts = {name: F.sum(name).cast(TOTAL) for name in ("receita_bruta", "total_estornos", "saldo_liquido")}
-        figures = parts.groupBy("id_filtro").agg(
-            F.sum("total_transacoes").alias("total_transacoes"),
-            F.sum("total_titulares").alias("total_titulares"),
-            *[total.alias(name) for name, total in amounts.items()],
-            money.quotient(amounts["receita_bruta"], F.sum("total_compras")).alias("ticket_medio"),
-            F.max("maior_compra").alias("maior_compra"),
-            F.sum("categorias_ativas").alias("categorias_ativas"),
-            F.sum("total_compras").alias("total_compras"),
-        )
-        tables.replace(KPIS, dashboard.for_every_selection(figures, selections))
+    cells = materialize(dashboard.kpi_cells(sliced))
+    parts = cells.unionByName(_first_sightings(cells, tables), allowMissingColumns=True)
+    if KPIS in tables:
+        parts = parts.unionByName(tables.read(KPIS), allowMissingColumns=True)
+    counts = F.sum("total_titulares"), F.sum("categorias_ativas")
+    tables.replace(KPIS, dashboard.combine_kpis(parts, selections, *counts))
 
 
 def keep_dashboard_kpis(

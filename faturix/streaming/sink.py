@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from faturix.runtime import files
+from faturix.runtime import files, scratch
 from faturix.sources.table_set import TableSet
 
 _LAST_BATCH = "last_batch"
@@ -40,7 +40,8 @@ def maintain(
             # The batch must still be computed, for the stream's own state to advance.
             batch.write.format("noop").mode("append").save()
             return
-        apply(batch, tables)
+        with scratch.workspace(spark, "batch"):
+            apply(batch, tables)
         tables.notes[_LAST_BATCH] = number
         tables.publish()
 

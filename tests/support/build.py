@@ -46,6 +46,10 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def archive_of(data_dir: str) -> dict[str, bytes]:
+    return {row["arquivo_origem"]: row["conteudo"] for row in table_rows(data_dir, "statement_files")}
+
+
 def line(**fields: str | None) -> tuple:
     """A raw statement line: an ordinary domestic purchase, but for ``fields``."""
     usual = {

@@ -11,12 +11,15 @@ HOLDERS = ["ANA LIMA", "ana lima", "ÁGATA SÁ", "RUI D'AVILA", "", "*", "=*", '
 CATEGORIES = ["Não Categorizado", "não categorizado", "Gás e Galão d'Água", "Livros; Papelaria", "--", "Saúde", "Saude"]
 CATEGORIES += [f"Categoria {number}" for number in range(7)]
 MERCHANTS = ["NÃO INFORMADO", "PADARIA CENTRAL", "PADARIA-CENTRAL", "PADARIA CENTRAU", "PADARI CENTRAU", "BAR ZÉ"]
-MERCHANTS += ["BAR ZE", "BAR.ZE", "***", "---", "", "商店 ΑΓΟΡΑ 🍋 12", "商店 ΑΓΟΡΑ 13", "LOJA " * 250, "LOJA " * 249 + "LOJO"]
+MERCHANTS += ["BAR ZE", "BAR.ZE", "***", "---", "", "商店 ΑΓΟΡΑ 🍋 12", "商店 ΑΓΟΡΑ 13"]
+MERCHANTS += ["LOJA " * 250, "LOJA " * 249 + "LOJO"]
 MERCHANTS += [f"{letter * 4} {letter * 5}" for letter in "BCDFGHJKLM"]
+INSTALLMENTS = [(1, 1)] * 9 + [(1, 3), (3, 3), (2, 6), (2, 12), (5, 13), (7, 4), (0, 0), (1, 100), (None, None)]
 
+VALID_DATES = ["06/01/2025", "6/1/2025", " 07/01/2025\xa0", "29/02/2024", "01/01/0001", "31/12/9999", "15/04/2026"]
+VALID_AMOUNTS = ["1.234,56", "1,234.56", "R$ -5,00", "1,005", "(12,50)"]
 RAW_VALUES = {
-    "data_compra": ["06/01/2025", "6/1/2025", " 07/01/2025\xa0", "29/02/2024", "01/01/0001", "31/12/9999", "15/04/2026"] * 3
-    + ["29/02/2025", "01/01/0000", "06/01/25", "2025-01-06", "06/01/2025 x", "", None],
+    "data_compra": VALID_DATES * 3 + ["29/02/2025", "01/01/0000", "06/01/25", "2025-01-06", "06/01/2025 x", "", None],
     "nome_titular": [*HOLDERS, "\tNOVA PESSOA ", None],
     "final_cartao": ["0123", "123", " 0123", "", None],
     "categoria": ["Saúde", " Saúde", "Saúde", "-", "--", "", "N/A", None],
@@ -25,7 +28,7 @@ RAW_VALUES = {
     "parcela": ["Única", "UNICA", "1", "", None, "2/6", " 03 / 10 x", "7/4", "0/0", "1/99999999999", "2", "p 1/2"],
     "valor_usd": ["0", "0,00", None, "abc", "0,004"] * 4 + ["10.00", "0,005", "-3,00"],
     "cotacao": ["0", "5,43215", "1234567.1", None],
-    "valor_brl": ["1.234,56", "1,234.56", "R$ -5,00", "1,005", "(12,50)", "12,50-", "1.234.567", "9" * 14, "0", "", None],
+    "valor_brl": [*VALID_AMOUNTS, "12,50-", "1.234.567", "9" * 14, "0", "", None],
 }
 
 
@@ -67,8 +70,9 @@ def _star(rng: random.Random, size: int) -> dict[str, list[tuple]]:
         brl = number(cents, cents, cents, f"-{cents}", "19.90", "19.90", "-19.90", "0.01", "-0.01", "0.00", None)
         usd = number("0.00", "0.00", "0.00", None, None, "9.99", "-9.99")
         rate = number("5.0000", "5.0000", "5.2500", "5.2501", "4.7499", "0.0000", None)
-        part = rng.choice([(1, 1)] * 9 + [(1, 3), (3, 3), (2, 6), (2, 12), (5, 13), (7, 4), (0, 0), (1, 100), (None, None)])
-        file = rng.choice([f"Fatura_2025-{rng.randrange(1, 13):02d}-10_{rng.randrange(60)}.csv"] * 20 + ["Fatura_0.csv", None])
+        part = rng.choice(INSTALLMENTS)
+        dated_file = f"Fatura_2025-{rng.randrange(1, 13):02d}-10_{rng.randrange(60)}.csv"
+        file = rng.choice([dated_file] * 20 + ["Fatura_0.csv", None])
         facts.append((fact_id, *map(key, tables), brl, usd, rate, rng.choice(["Única", "", None]), *part, file))
     return {**tables, "fato_transacao": facts}
 

@@ -111,7 +111,8 @@ def facts_of(lines: Iterable[tuple], per_file: bool = False) -> list[tuple]:
         day, usd = purchase_date(day), amount(usd)
         if day and "INCLUSAO DE PAGAMENTO" not in merchant:
             values = (amount(brl), usd, amount(rate, 10, 4), part, *installment(part), file)
-            candidates.append(((day, merchant, per_file and file), usd, (day, holder, digits, category, merchant, *values)))
+            group = (day, merchant, per_file and file)
+            candidates.append((group, usd, (day, holder, digits, category, merchant, *values)))
     foreign = {group for group, usd, _ in candidates if usd and usd > 0}
     return [row for group, usd, row in candidates if usd or group not in foreign]
 

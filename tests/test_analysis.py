@@ -1,7 +1,6 @@
 """Estimates against their error bounds, and graph and matching jobs against brute force."""
 
 import random
-import unicodedata
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations
@@ -20,11 +19,16 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def one_purchase_each(folder, merchants):
+    return write_tables(folder, star_tables([fact("1.00", merchant=name) for name in merchants]))
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = query(
         data_dir,
         f"""SELECT period, count(*), count(DISTINCT id_titular), count(DISTINCT id_estabelecimento)
-            FROM (SELECT *, unnest([strftime(data, '%Y-%m'), ano::VARCHAR, 'total']) AS period FROM {facts_with("data")})
+            FROM (SELECT *, unnest([strftime(data, '%Y-%m'), ano::VARCHAR, 'total']) AS period
+                  FROM {facts_with("data")})
             GROUP BY period ORDER BY period""",
     )
     estimates = sorted(analysis.approx_distinct_counts(spark, data_dir).collect())
@@ -65,7 +69,7 @@ def test_frequent_merchants(spark, data_dir):
 def test_frequent_merchants_among_many_more_merchants_than_counters(spark, tmp_path):
     names = [f"RARE {number}" for number in range(59_000)] + ["AT THE BAR"] * 300 + ["BELOW"] * 239 + ["HOT"] * 461
     random.Random(8).shuffle(names)
-    assert_frequent_merchants(spark, write_tables(tmp_path, star_tables([fact("1.00", merchant=name) for name in names])))
+    assert_frequent_merchants(spark, one_purchase_each(tmp_path, names))
 
 
 def one_edit_apart(first, second):
@@ -82,8 +86,8 @@ def spend_by(data_dir, key):
 
 
 def assert_name_clusters(spark, data_dir):
-    names = {row["id_estabelecimento"]: row["nome_estabelecimento"] for row in table_rows(data_dir, "dim_estabelecimento")}
-    reduced = {key: "".join(c for c in name if c.isalpha() or unicodedata.category(c) == "Nd") for key, name in names.items()}
+    names = dict(query(data_dir, "SELECT * FROM dim_estabelecimento"))
+    reduced = {key: "".join(c for c in name if c.isalpha() or c.isdecimal()) for key, name in names.items()}
     links = [
         (a, b)
         for (a, first), (b, second) in combinations(reduced.items(), 2)
@@ -105,7 +109,7 @@ def test_name_clusters_among_crowded_names(spark, tmp_path, no_broadcast):
     rng = random.Random(9)
     stems = ["", "X" * 56, "𠀀" * 70]
     names = {rng.choice(stems) + "".join(rng.choices("AÇ𠀀", k=rng.randrange(7, 10))) for _ in range(1_200)}
-    assert_name_clusters(spark, write_tables(tmp_path, star_tables([fact("1.00", merchant=name) for name in sorted(names)])))
+    assert_name_clusters(spark, one_purchase_each(tmp_path, sorted(names)))
 
 
 def test_card_groups_equal_comparing_all_pairs(spark, data_dir):

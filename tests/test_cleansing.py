@@ -90,7 +90,8 @@ def test_categories_and_merchants(spark):
 
 def test_white_space_is_all_of_unicodes():
     separators_of_files_and_records = set("\x1c\x1d\x1e\x1f")
-    assert set(text.WHITE_SPACE) == set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - separators_of_files_and_records
+    spaces_in_python = set(filter(str.isspace, map(chr, range(sys.maxunicode))))
+    assert set(text.WHITE_SPACE) == spaces_in_python - separators_of_files_and_records
 
 
 def test_normalising_text_twice_changes_nothing(spark, odd_dir):

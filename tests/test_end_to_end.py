@@ -14,7 +14,7 @@ from faturix.plans.validation import validate
 from faturix.queries import loading
 from faturix.sources.table_set import TableSet
 from tests.support import plain
-from tests.support.build import statement, table_rows, write_folder
+from tests.support.build import archive_of, statement, write_folder
 from tests.support.compare import assert_rows
 
 FEBRUARY = statement(
@@ -105,7 +105,8 @@ def test_all_reports_are_exported(spark, star, tmp_path):
 def test_the_dashboard_for_one_selection(star):
     refreshed = refresh(star, holders=["RUI D'AVILA"], first_year=2025, last_year=2025, top_n=1)
     cards = {row.label: row.valor for row in dashboard.kpi_cards(refreshed.panels["kpis"]).collect()}
-    assert (cards["Total de Transações"], cards["Ticket Médio"], cards["Total de Estornos"]) == ("3", "R$ 43,25", "R$ —")
+    assert cards["Total de Transações"] == "3"
+    assert (cards["Ticket Médio"], cards["Total de Estornos"]) == ("R$ 43,25", "R$ —")
     assert_rows(refreshed.panels["top_estabelecimentos"], [(1, "CLOUD BOX", 1, D("61.00"))])
     assert_rows(
         refreshed.panels["evolucao_mensal"].select("periodo", "label_mes", "refund_series"),
@@ -120,7 +121,7 @@ def test_the_dashboard_for_one_selection(star):
 
 
 def test_an_archive_is_loaded_and_reported_in_one_run(spark, sample_dir):
-    archive = {row["arquivo_origem"]: row["conteudo"] for row in table_rows(sample_dir, "statement_files")}
+    archive = archive_of(sample_dir)
     purchases = [(row[3], row[5]) for row in plain.facts_of(plain.read_folder(archive)) if row[5] and row[5] > 0]
     spent = {name: sum(amount for category, amount in purchases if category == name) for name, _ in purchases}
     leaders = sorted(spent.items(), key=lambda item: (-item[1], item[0]))[:10]

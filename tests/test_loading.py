@@ -3,6 +3,7 @@
 import pytest
 
 from faturix.operators import keys
+from faturix.operators.load_effects import added_facts
 from faturix.plans.loading import INCREMENTAL, STEPS, load_lines, load_source, load_statements
 from faturix.queries import loading, streaming
 from faturix.runtime.frames import local_frame
@@ -12,6 +13,7 @@ from faturix.sources.tables import read_lines, read_star, read_table
 from faturix.sources.warehouse import Warehouse
 from tests.support import plain
 from tests.support.build import (
+    archive_of,
     fact,
     line,
     lines_frame,
@@ -36,8 +38,7 @@ def stored_facts(spark, location):
 
 def archived_lines(data_dir, only_new=False):
     loaded = {row["arquivo_origem"] for row in table_rows(data_dir, FACTS)} if only_new else ()
-    files = table_rows(data_dir, "statement_files")
-    return plain.read_folder({row["arquivo_origem"]: row["conteudo"] for row in files if row["arquivo_origem"] not in loaded})
+    return plain.read_folder({name: content for name, content in archive_of(data_dir).items() if name not in loaded})
 
 
 def assert_grew_soundly(before, after):
@@ -61,11 +62,13 @@ def test_a_full_load_stores_the_cleaned_folder(spark, data_dir):
 
 
 def test_an_archive_table_loads_without_a_folder(spark, odd_dir, tmp_path):
+    assert_rows(loading.load_statement_archive(spark, odd_dir), plain.facts_of(archived_lines(odd_dir)))
+
     archive = StatementArchive(read_table(spark, odd_dir, "statement_files"))
     location = Warehouse.clone(spark, odd_dir, str(tmp_path)).location
     star = load_source(archive, location, INCREMENTAL, skip_summary=True).warehouse.star()
     expected = plain.facts_of(archived_lines(odd_dir, only_new=True))
-    assert_rows(loading.added_facts(read_star(spark, odd_dir), star), expected)
+    assert_rows(added_facts(read_star(spark, odd_dir), star), expected)
     assert not load_source(archive, location, INCREMENTAL).changed
 
 
@@ -79,8 +82,7 @@ def test_a_watched_folder_loads_each_new_file_as_a_batch_of_its_own(spark, odd_d
 
 
 def test_an_incremental_load_accounts_for_every_file(spark, data_dir):
-    offered = {row["arquivo_origem"] for row in table_rows(data_dir, "statement_files")}
-    offered = set(filter(plain.is_statement, offered))
+    offered = set(filter(plain.is_statement, archive_of(data_dir)))
     stored = [
         (row["arquivo_origem"], row["valor_brl"], row["id_titular"], row["id_estabelecimento"])
         for row in table_rows(data_dir, FACTS)
@@ -104,7 +106,7 @@ def test_a_batch_keeps_stored_rows_and_takes_unused_ids(spark, odd_dir, tmp_path
     after = load_lines(read_lines(spark, odd_dir), location).warehouse.star()
     assert_grew_soundly(before, after)
     lines = [tuple(row.values()) for row in table_rows(odd_dir, "statement_lines")]
-    assert_rows(loading.added_facts(before, after), plain.facts_of(lines))
+    assert_rows(added_facts(before, after), plain.facts_of(lines))
 
 
 @pytest.mark.parametrize("step", STEPS)
@@ -129,7 +131,7 @@ def test_a_load_stopped_after_any_step_ends_like_an_undisturbed_one(spark, tmp_p
 
     after = load_statements(spark, folder, location, INCREMENTAL, skip_summary=True).warehouse.star()
     assert_grew_soundly(before, after)
-    assert_rows(loading.added_facts(before, after), plain.facts_of(plain.read_folder(new)))
+    assert_rows(added_facts(before, after), plain.facts_of(plain.read_folder(new)))
 
 
 def test_incremental_loads_remember_files_and_a_full_reload_reconciles_them(spark, tmp_path):
@@ -187,7 +189,7 @@ def test_reissues_replace_only_their_own_facts_however_often_they_are_merged(spa
     for _ in range(2):
         star = load_lines(lines_frame(spark, lines), location, replace_reissued=True).warehouse.star()
         assert_rows(star.facts.where("id_transacao <= 4"), tables[FACTS][2:])
-        assert_rows(loading.added_facts(read_star(spark, data_dir), star), plain.facts_of(lines))
+        assert_rows(added_facts(read_star(spark, data_dir), star), plain.facts_of(lines))
     assert_rows(read_star(spark, data_dir).facts, tables[FACTS])
 
 

@@ -34,7 +34,8 @@ def most_frequent(counts):
 def test_predicted_categories_beat_always_guessing_the_usual_one(spark, larger_dir):
     tables = facts_with("data", "categoria", "estabelecimento")
     training, overall, held_out = defaultdict(Counter), Counter(), {}
-    for key, day, merchant, category in query(larger_dir, f"SELECT id_transacao, data, nome_estabelecimento, nome_categoria FROM {tables}"):
+    facts = query(larger_dir, f"SELECT id_transacao, data, nome_estabelecimento, nome_categoria FROM {tables}")
+    for key, day, merchant, category in facts:
         if category != NO_CATEGORY and day < date(2026, 4, 1):
             training[merchant][category] += 1
             overall[category] += 1
@@ -42,13 +43,14 @@ def test_predicted_categories_beat_always_guessing_the_usual_one(spark, larger_d
             held_out[key] = merchant, category
 
     rows = models.predict_categories(spark, larger_dir).collect()
-    assert_rows([row[:3] for row in rows], [(key, category, name in training) for key, (name, category) in held_out.items()])
+    expected = [(key, category, name in training) for key, (name, category) in held_out.items()]
+    assert_rows([row[:3] for row in rows], expected)
     assert {row.predicted for row in rows} <= set(overall)
 
     def gain(judged):
         guesses = [most_frequent(training.get(held_out[row.id_transacao][0], overall)) for row in judged]
-        wins = [(row.predicted == row.nome_categoria) - (guess == row.nome_categoria) for row, guess in zip(judged, guesses)]
-        return sum(wins) / len(wins)
+        guessed = sum(guess == row.nome_categoria for row, guess in zip(judged, guesses))
+        return (sum(row.predicted == row.nome_categoria for row in judged) - guessed) / len(judged)
 
     labelled = [row for row in rows if row.nome_categoria != NO_CATEGORY]
     assert gain(labelled) >= 0
@@ -61,10 +63,16 @@ def test_a_stored_model_labels_new_merchants_without_seeing_their_category(spark
         return star_of(spark, facts).facts_with(CATEGORY, MERCHANT)
 
     known = [("FARMÁCIA SOL", "Saúde"), ("FARMÁCIA LUA", "Saúde"), ("FARMÁCIA MAR", NO_CATEGORY)]
-    known += [(f"POSTO {name}", "Carro") for name in ("SUL", "NORTE", "LESTE")] + [("POSTO DE SAÚDE", "Saúde"), ("PNEUS", "Carro")]
+    known += [(f"POSTO {name}", "Carro") for name in ("SUL", "NORTE", "LESTE")]
+    known += [("POSTO DE SAÚDE", "Saúde"), ("PNEUS", "Carro")]
     CategoryModel.train(transactions(known), str(tmp_path))
 
-    expected = [("FARMACIA MAR", False, "Saúde"), ("POSTO 9", False, "Carro"), ("POSTO DE SAÚDE", True, "Saúde"), ("?", False, "Carro")]
+    expected = [
+        ("FARMACIA MAR", False, "Saúde"),
+        ("POSTO 9", False, "Carro"),
+        ("POSTO DE SAÚDE", True, "Saúde"),
+        ("?", False, "Carro"),
+    ]
     unlabelled = transactions([(name, NO_CATEGORY) for name, _, _ in expected]).drop("nome_categoria", CATEGORY.id)
     predicted = CategoryModel.load(spark, str(tmp_path)).predict(unlabelled)
     assert_rows(predicted.select("nome_estabelecimento", "seen_merchant", "predicted"), expected)
@@ -78,7 +86,8 @@ def test_without_training_rows_nothing_is_predicted(spark, tmp_path):
 
 def test_segments_are_settled_and_distances_are_to_their_means(spark, data_dir):
     tables = facts_with("titular", "categoria")
-    spent = query(data_dir, f"SELECT nome_titular, nome_categoria, sum(valor_brl) FROM {tables} WHERE valor_brl > 0 GROUP BY ALL")
+    sql = f"SELECT nome_titular, nome_categoria, sum(valor_brl) FROM {tables} WHERE valor_brl > 0 GROUP BY ALL"
+    spent = query(data_dir, sql)
     categories = sorted({category for _, category, _ in spent})
     by_holder = defaultdict(dict)
     for holder, category, amount in spent:
@@ -120,7 +129,7 @@ def test_the_forecast_continues_the_line_but_not_below_zero(spark):
         fact("999.00", day="2026-01-05", category="Too new"),
     ]
     forecasts = {"Rising": (30.0, 40.0, 50.0), "Gone": (0.0, 0.0, 0.0)}
-    expected = [(name, date(2026, step + 1, 1), value, 2) for name in forecasts for step, value in enumerate(forecasts[name])]
+    expected = [(name, date(2026, step + 1, 1), forecasts[name][step], 2) for name in forecasts for step in range(3)]
     assert_rows(forecast_category_spend(star_of(spark, facts)), expected)
     assert forecast_category_spend(star_of(spark, facts[:3])).isEmpty()
 
@@ -128,7 +137,7 @@ def test_the_forecast_continues_the_line_but_not_below_zero(spark):
 def test_planted_departures_score_highest_for_the_right_reason(spark):
     rng = random.Random(11)
     mondays = [str(date(2025, 1, 6) + timedelta(weeks=week)) for week in range(50)]
-    habits = [fact(f"{rng.uniform(40, 60):.2f}", day=day, holder=name) for day in mondays for name in ("ANA LIMA", "RUI")]
+    habits = [fact(f"{rng.uniform(40, 60):.2f}", day, name) for day in mondays for name in ("ANA LIMA", "RUI")]
     planted = {
         "amount": fact("5000.00"),
         "merchant": fact("50.00", merchant="MERCADO NOVO"),
@@ -145,14 +154,18 @@ def test_planted_departures_score_highest_for_the_right_reason(spark):
 
 def test_every_purchase_gets_a_score_and_few_need_review(spark, data_dir):
     rows = models.score_unusual_purchases(spark, data_dir).collect()
-    assert sorted(row[:1] for row in rows) == query(data_dir, "SELECT id_transacao FROM fato_transacao WHERE valor_brl > 0 ORDER BY 1")
+    purchases = query(data_dir, "SELECT id_transacao FROM fato_transacao WHERE valor_brl > 0")
+    assert_rows([row[:1] for row in rows], purchases)
     assert all(math.isfinite(row.score) and row.score >= 0 for row in rows)
     assert sum(row.needs_review for row in rows) <= 0.01 * len(rows)
 
 
 def test_variants_of_a_business_come_together_and_neighbours_stay_apart(spark):
     businesses = [
-        ("Padaria", ["PADARIA ESTRELA DALVA", "PADARIA ESTRELA DALVA 02", "PAD. ESTRELA DALVA LTDA", "PAY*ESTRELA DALVA"]),
+        (
+            "Padaria",
+            ["PADARIA ESTRELA DALVA", "PADARIA ESTRELA DALVA 02", "PAD. ESTRELA DALVA LTDA", "PAY*ESTRELA DALVA"],
+        ),
         ("Padaria", ["PADARIA VILA NOVA", "PADARIA VILA-NOVAA", "PAY *VILA NOVA"]),
         ("Carro", ["POSTO VILA NOVA", "POSTO VILA NOVA FILIAL 3"]),
         ("Saúde", ["FARMÁCIA SÃO JOSÉ", "FARMACIA SAO JOSE ME"]),
@@ -185,7 +198,8 @@ def test_every_merchant_belongs_to_one_ranked_business(spark, odd_dir):
     assert_rows(resolved.select(MERCHANT.id), [(row[MERCHANT.id],) for row in table_rows(odd_dir, MERCHANT.table)])
 
     totals = [F.min(MERCHANT.id), F.sum("gasto_total_brl"), F.count("*")]
-    ranked = sorted(resolved.groupBy("position", "business_id", "business_spend_brl", "spellings").agg(*totals).collect())
+    per_business = resolved.groupBy("position", "business_id", "business_spend_brl", "spellings")
+    ranked = sorted(per_business.agg(*totals).collect())
     assert [row.position for row in ranked] == list(range(1, len(ranked) + 1))
     assert all(row[1:4] == row[4:] for row in ranked)
-    assert [row.business_spend_brl for row in ranked] == sorted((row.business_spend_brl for row in ranked), reverse=True)
+    assert ranked == sorted(ranked, key=lambda row: -row.business_spend_brl)

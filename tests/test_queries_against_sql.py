@@ -57,15 +57,20 @@ IN_ANY_ORDER = {
     cleansing.statement_totals: cleansing_sql.STATEMENT_TOTALS,
     cleansing.fee_drift_between_loads: cleansing_sql.FEE_DRIFT_BETWEEN_LOADS,
     cleansing.foreign_purchase_costs: cleansing_sql.FOREIGN_PURCHASE_COSTS,
+    cleansing.unreadable_values: cleansing_sql.UNREADABLE_VALUES,
     loading.plan_incremental_load: loading_sql.PLAN_INCREMENTAL_LOAD,
     loading.resolve_fact_keys: loading_sql.RESOLVE_FACT_KEYS,
     loading.load_batch_into_warehouse: loading_sql.SUMMARY_AFTER_BATCH,
     loading.replace_reissued_statements: loading_sql.REPLACE_REISSUED_STATEMENTS,
+    loading.reissued_statement_changes: loading_sql.REISSUED_STATEMENT_CHANGES,
     quality.quality_report: quality_sql.QUALITY_REPORT,
     quality.load_summary: quality_sql.LOAD_SUMMARY,
     quality.orphan_facts: quality_sql.ORPHAN_FACTS,
     quality.duplicate_fact_groups: quality_sql.DUPLICATE_FACT_GROUPS,
     quality.quality_by_file: quality_sql.QUALITY_BY_FILE,
+    quality.dimension_integrity: quality_sql.DIMENSION_INTEGRITY,
+    quality.missing_statements: quality_sql.MISSING_STATEMENTS,
+    quality.merchant_category_conflicts: quality_sql.MERCHANT_CATEGORY_CONFLICTS,
     reports.spend_by_holder_month: reports_sql.SPEND_BY_HOLDER_MONTH,
     reports.categories_by_holder: reports_sql.CATEGORIES_BY_HOLDER,
     reports.export_report_csv: reports_sql.CATEGORIES_BY_HOLDER,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faturix.operators import dashboard, reports
-from faturix.operators.quality import Check, all_facts, standard_checks
+from faturix.operators.quality import Check, all_facts, dimension_integrity, standard_checks
 from faturix.operators.star import Star
 from faturix.plans.reporting import REPORTS, export_report, run_reports
 from faturix.plans.validation import run_checks, validate
@@ -45,8 +45,12 @@ def test_own_checks_are_judged_and_a_broken_one_stops_no_other(star):
         Check("broken", all_facts, F.max(F.raise_error("on purpose").cast("int"))),
     ]
     validation = validate(star, checks)
-    expected = [("total", "50.00", "OK"), ("rows", "5", "FALHA"), ("largest", "10.00", "INFO"), ("broken", None, "ERRO")]
-    assert validation.findings[10:] == expected
+    assert validation.findings[10:] == [
+        ("total", "50.00", "OK"),
+        ("rows", "5", "FALHA"),
+        ("largest", "10.00", "INFO"),
+        ("broken", None, "ERRO"),
+    ]
     assert [finding.check_name for finding in validation.problems] == ["rows", "broken"]
 
 
@@ -61,6 +65,14 @@ def test_expected_years_and_the_duplicate_key_are_parameters(spark):
     assert run_checks(parts, standard_checks((1995, 2001), ["id_titular", "valor_brl", "num_parcela"])).passed
 
 
+def test_dimension_faults_that_parquet_allows_are_counted(spark, star):
+    faulty = [(1, "Mercado"), (1, "Casa"), (2, "Casa"), (3, None), (None, "Lazer")]
+    star = star.replacing({"dim_categoria": local_frame(spark, faulty, "id_categoria long, nome_categoria string")})
+    findings = {row.dimension: row[1:] for row in dimension_integrity(star).collect()}
+    assert findings["dim_categoria"] == (5, 2, 1, 1, 3)
+    assert findings["dim_titular"] == (5, 0, 0, 0, 0)
+
+
 def test_names_are_in_alphabetical_order(star):
     expected = ["Ágata", "ana", "bia", "Bia", "Zeca"]
     for report in (reports.spend_by_holder_month, reports.categories_by_holder):
@@ -111,7 +123,8 @@ def test_the_bytes_of_an_export(spark, tmp_path):
 @pytest.mark.parametrize("single_file_bytes", [10**6, 10], ids=["one file", "a folder"])
 def test_an_export_reads_back_unchanged_and_keeps_its_order(spark, tmp_path, single_file_bytes):
     texts = ["", " ", "a\r\nb", "a\rb", "a\nb", '"', '\\"', "\\", "#x", "NULL", "a\0b", "🍋", "\N{BOM}x", "x" * 9_000]
-    frame = local_frame(spark, enumerate(texts * 20), "n long, text string").repartition(5).orderBy("n").select("text", "n")
+    numbered = local_frame(spark, enumerate(texts * 20), "n long, text string")
+    frame = numbered.repartition(5).orderBy("n").select("text", "n")
     whole = Path(export_csv(frame, str(tmp_path), "report")).read_bytes()
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for _ in range(2):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faturix.operators.components import connected_components
-from faturix.operators.joins import lookup
+from faturix.operators.joins import absent_from, lookup
 from faturix.operators.ranking import exact_median, running_total
 from faturix.runtime.frames import local_frame
 from tests.support import plain
@@ -18,10 +18,19 @@ from tests.support.compare import assert_rows
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
-    rows = spark.range(0, 3_000, numPartitions=6).selectExpr("id", "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key")
-    table = spark.range(0, 3_000, 2).selectExpr("id AS key", "-id AS value")
-    assert_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how).collect())
+@pytest.mark.parametrize("limit", ["10m", "100k", "-1"], ids=["small table", "few rows", "both large"])
+def test_every_way_of_looking_up_equals_a_plain_join(spark, how, limit):
+    key = "CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key"
+    rows = spark.range(0, 3_000, numPartitions=6).selectExpr("id", key)
+    table = spark.range(0, 100_000, 2).selectExpr("id AS key", "-id AS value")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how).collect())
+
+
+@pytest.mark.parametrize("limit", ["10m", "100k", "-1"], ids=["small table", "few candidates", "both large"])
+def test_every_way_of_finding_absent_keys(spark, limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        assert_rows(absent_from(spark.range(100_000), spark.range(-2, 9)), [(-2,), (-1,)])
 
 
 @pytest.mark.parametrize("hot_key", ["7L", "NULL"])

@@ -18,17 +18,13 @@ from faturix.sources.statements import (
     reading_errors,
 )
 from tests.support import odd_tables, plain
-from tests.support.build import session_settings, statement, table_rows, write_folder
+from tests.support.build import archive_of, session_settings, statement, write_folder
 from tests.support.compare import assert_rows
 
 RECORD = "06/01/2025;ANA;0123;Saúde;Farmácia;Única;0;0;1,00"
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
 
-def archive_of(data_dir):
-    return {row["arquivo_origem"]: row["conteudo"] for row in table_rows(data_dir, "statement_files")}
-
-
 def files_frame(spark, contents):
     return local_frame(spark, contents.items(), "arquivo_origem string, conteudo binary")
 
@@ -38,7 +34,8 @@ def noise():
     """Files of random separators, quotes and line ends, a good part of them malformed."""
     rng = random.Random(3)
     pieces = [b";", b";", b'"', b'""', b"\n", b"\r\n", b"\r", b" ", b"\t", b"a", b"NA", b"\\", b"\0", "é".encode()]
-    heads = [b"", b"\xef\xbb\xbf", b"\n \n"], [b"", b'categoria;"Parcela";x;categoria;descricao\n'], [b""] * 5 + [b"\xe9"]
+    header = b'categoria;"Parcela";x;categoria;descricao\n'
+    heads = [b"", b"\xef\xbb\xbf", b"\n \n"], [b"", header], [b""] * 5 + [b"\xe9"]
     return {
         f"Fatura_{number}.csv": b"".join([*map(rng.choice, heads), *rng.choices(pieces, k=rng.randrange(25))])
         for number in range(3_000)
@@ -56,8 +53,8 @@ def test_profiles_and_headers_match_reading_character_by_character(spark, reques
         keys = [field.strip().lower() for field in header]
         missing = 9 - len({plain.STANDARD_NAMES[key] for key in keys if key in plain.STANDARD_NAMES})
         lengths = (len(body), sum(len(row) < len(header) for row in body), sum(len(row) > len(header) for row in body))
-        marked = content.startswith(b"\xef\xbb\xbf")
-        profiles.append((name, plain.is_statement(name), len(content), encoding, marked, len(header), missing, *lengths))
+        of_bytes = (len(content), encoding, content.startswith(b"\xef\xbb\xbf"))
+        profiles.append((name, plain.is_statement(name), *of_bytes, len(header), missing, *lengths))
         if plain.is_statement(name):
             headers += [
                 (name, place + 1, header[place], plain.STANDARD_NAMES.get(key, key), key in plain.STANDARD_NAMES)
@@ -86,7 +83,9 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     folder = write_folder(
         tmp_path / "in [1]",
         {
-            "Fatura_a+b c.csv": statement('" x; ""y""\n";N/A;5;6', header="DESCRICAO ;Categoria;Valor em R$;Valor (em R|"),
+            "Fatura_a+b c.csv": statement(
+                '" x; ""y""\n";N/A;5;6', header="DESCRICAO ;Categoria;Valor em R$;Valor (em R|"
+            ),
             "Fatura_b.csv": statement("Café;x", header="Descrição;Nota;Valor em R$", encoding="latin-1"),
             "Fatura_c.csv": statement("Café", header="Descrição", encoding="utf-8-sig"),
             "Fatura_d.CSV": b'"never read',

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faturix.runtime import files
-from faturix.sources.table_set import TableSet, publish_table
+from faturix.sources.table_set import TIDY_EVERY, TableSet, publish_table
 from tests.support.build import stored_files
 
 
@@ -53,6 +53,18 @@ def test_withdrawing_rewrites_only_the_files_it_touches_and_removes_none(spark,
     assert before < stored_files(tables.location)
 
 
+def test_many_small_batches_are_merged_in_time(spark, tmp_path):
+    versions = TIDY_EVERY + 2
+    for number in range(versions):
+        tables = TableSet(spark, str(tmp_path))
+        tables.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        tables.publish()
+
+    tables = TableSet(spark, str(tmp_path))
+    assert (tables.version, len(tables.paths("numbers"))) == (versions, 3)
+    assert ids(tables.read("numbers")) == list(range(versions))
+
+
 def test_a_copied_folder_stands_on_its_own(spark, tmp_path):
     publish_table(spark.range(2), str(tmp_path / "here"), "numbers")
     shutil.copytree(tmp_path / "here", tmp_path / "there")
