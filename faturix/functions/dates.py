@@ -31,14 +31,14 @@ MONTHS = (
     "Dezembro",
 )
 
-_DAY_MONTH_YEAR = r"(?U)^\s*+([0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4})\s*+\z"
+# The second branch swallows any other text, so that it cannot pass for an ISO date afterwards.
+_DAY_MONTH_YEAR = r"(?Us)\A\s*+([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\s*+\z|\A.+"
 _SECONDS_PER_DAY = 86_400
 
 
 def purchase_date(text: Column) -> Column:
     """The day that ``text`` names as day/month/year, or null if it is anything else."""
-    day_month_year = F.split(F.regexp_extract(text, _DAY_MONTH_YEAR, 1), "/")
-    return F.array_join(F.reverse(day_month_year), "-").try_cast("date")
+    return F.regexp_replace(text, _DAY_MONTH_YEAR, "$3-$2-$1").try_cast("date")
 
 
 def _names(names: tuple[str, ...]) -> Column:

@@ -11,6 +11,7 @@ WHITE_SPACE = "".join(
     for code in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
     + (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 )
+_FIRST_BYTES, _LAST_BYTES = (bytes({space.encode()[end] for space in WHITE_SPACE}) for end in (0, -1))
 
 # What issuers print where they have no category or no merchant.
 PLACEHOLDERS = ("", "-")
@@ -21,7 +22,10 @@ BILL_PAYMENT_TEXT = "INCLUSAO DE PAGAMENTO"
 
 def strip(text: Column) -> Column:
     """``text`` without outer white space. Spark's ``trim`` alone leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming a set of characters is slow, and a value's first and last byte nearly always rule it out.
+    first, last = (F.substring(text.cast("binary"), end, 1) for end in (1, -1))
+    may_be_padded = F.contains(F.lit(_FIRST_BYTES), first) | F.contains(F.lit(_LAST_BYTES), last)
+    return F.when(may_be_padded, F.btrim(text, F.lit(WHITE_SPACE))).otherwise(text)
 
 
 def tidy(text: Column) -> Column:

@@ -4,8 +4,10 @@ Four surprises, each a negative log probability or its like, add up to the score
 
 amount
     How far the amount lies above what the card pays in that category, on a log scale.
-merchant, category, timing
-    How rare the merchant, the category and the weekday are among the card's other purchases.
+merchant
+    For a merchant that the card visited on no other day, how seldom the card does such a thing.
+category, timing
+    How rare the category and the weekday are among the card's other purchases.
 
 A purchase is left out of the habits it is compared with, and a card with few purchases leans on
 what all cards pay, so a short history is not suspicious in itself. Habits are aggregates that are
@@ -37,6 +39,13 @@ def _rarity(same: Column, expected_share: float) -> Column:
     return F.log(expected_share / share)
 
 
+def _merchant_surprise() -> Column:
+    """A fleet card that meets new merchants all the time is not surprised by one more."""
+    own = F.col("merchant_purchases")
+    share = (F.col("one_day_purchases") - own + PRIOR_PURCHASES / 2) / (F.col("card_purchases") - own + PRIOR_PURCHASES)
+    return F.when(F.col("one_day"), -F.log(2 * share))
+
+
 def _amount_surprise() -> Column:
     size = F.col("size").cast("double")
     others = F.col("category_purchases") - 1
@@ -53,17 +62,21 @@ def _with_habits(star: Star) -> DataFrame:
         F.expr("double(avg(size)) AS typical_size"),
         F.expr("sqrt(greatest(double(avg(size * size)) - power(avg(size), 2), 0)) AS spread"),
     )
+    per_merchant = star.facts.groupBy(CARD.id, MERCHANT.id).agg(
+        F.count("*").alias("merchant_purchases"), (F.min(DATE.id) == F.max(DATE.id)).alias("one_day")
+    )
+    roaming = per_merchant.groupBy(CARD.id).agg(F.expr("sum(if(one_day, merchant_purchases, 0)) AS one_day_purchases"))
     by_weekday = F.array(*[F.expr(f"count_if(weekday(data) = {day})") for day in range(7)])
     per_card = (
         star.facts_with(DATE, how="left")
         .groupBy(CARD.id)
         .agg(F.count("*").alias("card_purchases"), by_weekday.alias("by_weekday"))
+        .join(roaming, CARD.id)
         .join(star.members(CARD), CARD.id, "left")
     )
     per_category = sized.facts.groupBy(CARD.id, CATEGORY.id).agg(
         F.count("*").alias("category_purchases"), F.sum("size").alias("category_sizes")
     )
-    per_merchant = star.facts.groupBy(CARD.id, MERCHANT.id).agg(F.count("*").alias("merchant_purchases"))
 
     rows = sized.facts_with(DATE, CATEGORY, MERCHANT, how="left")
     for habits, keys in (
@@ -83,7 +96,7 @@ def score_unusual_purchases(star: Star, review_score: float = REVIEW_SCORE) -> D
     """
     raw = {
         "amount": _amount_surprise(),
-        "merchant": _rarity(F.col("merchant_purchases"), 0.1),
+        "merchant": _merchant_surprise(),
         "category": _rarity(F.col("category_purchases"), 0.2),
         "timing": _rarity(F.get("by_weekday", F.weekday("data")), 1 / 7),
     }

@@ -1,11 +1,13 @@
 """Queries that read statement files and load them, or raw lines, into a copy of the warehouse."""
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faturix.operators import cleansing, keys, load_effects, quality, reports, statement_files
 from faturix.plans import loading, reporting
+from faturix.runtime.concurrency import run_together
 from faturix.runtime.scratch import new_location
 from faturix.schema import (
     CARD,
@@ -38,6 +40,10 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> str:
     return Warehouse.clone(spark, data_dir, new_location(spark, "warehouse")).location
 
 
+def _folder_and_copy(spark: SparkSession, data_dir: str) -> list[str]:
+    return run_together(spark, [partial(step, spark, data_dir) for step in (statement_folder, warehouse_copy)])
+
+
 def read_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's statements, whatever their encodings and headers, as one raw batch with file names."""
     return read_statements(spark, statement_folder(spark, data_dir))
@@ -73,8 +79,9 @@ def load_statement_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_statements_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the folder's new files to the warehouse; return each file's status and what is stored of it."""
-    folder = StatementFolder(spark, statement_folder(spark, data_dir))
-    result = loading.load_source(folder, warehouse_copy(spark, data_dir), loading.INCREMENTAL)
+    path, location = _folder_and_copy(spark, data_dir)
+    folder = StatementFolder(spark, path)
+    result = loading.load_source(folder, location, loading.INCREMENTAL)
     return load_effects.file_statuses(folder.names(), read_star(spark, data_dir), result.warehouse.star())
 
 
@@ -92,7 +99,7 @@ def load_statements_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the added facts, which are those of a single undisturbed load.
     """
-    job = (spark, statement_folder(spark, data_dir), warehouse_copy(spark, data_dir), loading.INCREMENTAL)
+    job = (spark, *_folder_and_copy(spark, data_dir), loading.INCREMENTAL)
     with suppress(_Stopped):
         loading.load_statements(*job, progress=_stop_after_dimensions)
     loading.load_statements(*job)

@@ -152,6 +152,11 @@ def test_planted_departures_score_highest_for_the_right_reason(spark):
     assert [row.id_transacao for row in rows if row.needs_review] == [1]
 
 
+def test_a_new_merchant_is_no_surprise_on_a_card_that_never_returns(spark):
+    roaming = star_of(spark, [fact("50.00", merchant=f"POSTO {number}") for number in range(500)])
+    assert_rows(score_unusual_purchases(roaming).agg(F.max("score")), [(0.0,)])
+
+
 def test_every_purchase_gets_a_score_and_few_need_review(spark, data_dir):
     rows = models.score_unusual_purchases(spark, data_dir).collect()
     purchases = query(data_dir, "SELECT id_transacao FROM fato_transacao WHERE valor_brl > 0")
