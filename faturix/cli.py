@@ -72,11 +72,12 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the quality checks, then one report or all. The exit code is 1 if a report cannot run."""
-    run = reporting.run_reports(_star(spark, args.warehouse), args.name, args.export)
+    run = reporting.run_reports(_star(spark, args.warehouse), args.name, args.export, preview_rows=args.max_rows)
     _show("Quality checks", run.validation.to_frame(spark), len(run.validation.findings))
-    ran = {name: outcome.rows for name, outcome in run.outcomes.items() if outcome.rows is not None}
-    for name, rows in ran.items():
-        _show(name, rows, args.max_rows)
+    ran = [outcome for outcome in run.outcomes.values() if outcome.rows is not None]
+    for outcome in ran:
+        if outcome.preview is not None:
+            _show(outcome.name, outcome.preview, args.max_rows)
     _show("Reports", run.to_frame(spark).drop("header"), len(run.outcomes))
     return 0 if len(ran) == len(run.outcomes) else 1
 

@@ -44,10 +44,9 @@ def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 def _part_needed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The rows of ``table`` that match ``rows``, found without a shuffle; None if ``rows`` are too many."""
-    wanted = rows.select(*keys)
-    if rows.isStreaming or not fits_broadcast(wanted):
+    if rows.isStreaming or not fits_broadcast(rows):
         return None
-    return table.join(F.broadcast(wanted), keys, "left_semi")
+    return table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi")
 
 
 def absent_from(table: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faturix.functions.dates import calendar_columns
@@ -66,22 +66,28 @@ def free_ranges(*used: DataFrame) -> dict[str, IdRange]:
     return free
 
 
+def _in_buckets(members: DataFrame) -> Column:
+    """Distinct numbers from 0 for distinct rows: their rank within a hash bucket, interleaved."""
+    buckets = shuffle_partitions(members.sparkSession)
+    bucket = F.pmod(F.xxhash64(*members.columns), F.lit(buckets))
+    rank = F.row_number().over(Window.partitionBy(bucket).orderBy(*members.columns))
+    return (rank.cast("long") - 1) * buckets + bucket
+
+
 def unseen_members(transactions: DataFrame, stored: DataFrame, dimension: Dimension, ids: IdRange) -> DataFrame:
     """Dimension rows, with ids from ``ids``, for the members of cleaned lines that ``stored`` lacks.
 
-    Members are numbered within hash buckets, so the same input always gets the same ids.
+    The same input always gets the same ids. A date has its fixed place in the range, yyyymmdd, so
+    that date ids are in calendar order and a period is a range of them.
     """
-    key = list(dimension.natural_key)
-    members = transactions.withColumnsRenamed(WAREHOUSE_NAMES).select(*key).distinct()
+    members = transactions.withColumnsRenamed(WAREHOUSE_NAMES).select(*dimension.natural_key).distinct()
     unseen = absent_from(stored, members)
-
-    buckets = shuffle_partitions(transactions.sparkSession)
-    listed = ", ".join(key)
-    bucket = f"pmod(xxhash64({listed}), {buckets})"
-    number = f"(row_number() OVER (PARTITION BY {bucket} ORDER BY {listed}) - 1L) * {buckets} + {bucket}"
-    numbered = assign_ids(unseen.withColumn("number", F.expr(number)), "number", dimension.id, ids)
     if dimension == DATE:
-        numbered = numbered.withColumns(calendar_columns(F.col("data")))
+        unseen = unseen.withColumns(calendar_columns(F.col("data")))
+        number = F.expr("10000L * ano + 100 * mes + dia - 1")
+    else:
+        number = _in_buckets(unseen)
+    numbered = assign_ids(unseen.withColumn("number", number), "number", dimension.id, ids)
     return numbered.select(*LAYOUTS[dimension.table].names)
 
 

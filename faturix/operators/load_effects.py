@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from faturix.operators import cleansing
 from faturix.operators.joins import lookup, measured
-from faturix.operators.keys import WAREHOUSE_NAMES
+from faturix.operators.keys import WAREHOUSE_NAMES, IdRange
 from faturix.operators.star import NATURAL_KEYS, Star
 from faturix.schema import CARD, FACT_VALUES, FACTS, MERCHANT
 
 _FILE = "arquivo_origem"
 
 
-def added_facts(before: Star, after: Star) -> DataFrame:
-    """The facts that ``after`` has and ``before`` lacks, with their members in place of ids."""
-    added = after.facts.join(before.facts.select("id_transacao"), "id_transacao", "left_anti")
-    return after.replacing({FACTS: measured(added)}).described_facts().drop("id_transacao")
+def added_facts(star: Star, free_before: IdRange) -> DataFrame:
+    """The facts stored since the ids ``free_before`` were free, with their members in place of ids."""
+    return star.where(F.col("id_transacao").between(*free_before)).described_facts().drop("id_transacao")
 
 
 def file_statuses(offered: DataFrame, before: Star, after: Star) -> DataFrame:

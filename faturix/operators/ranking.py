@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faturix.runtime.frames import local_frame
 from faturix.runtime.scratch import materialize
 from faturix.runtime.session import shuffle_partitions
 
@@ -52,29 +53,26 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
 
 
 def running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
-    """Add ``position`` from 1, ``running`` and ``overall`` sums of ``value`` along a total order.
+    """Add ``position`` from 1, ``running`` and ``overall`` sums of a non-null ``value`` along a total order.
 
-    Rows are cut into ranges of the order. Each range is numbered on its own and shifted by what the
-    earlier ranges hold, which takes one summary row per range. The ranges are stored, because their
-    bounds come from a sample and could differ if computed twice.
+    Rows are cut into one range of the order per shuffle partition. Each range is numbered on its own
+    and shifted by what the earlier ones hold, for which one summary row per range is collected. The
+    ranges are stored, because Spark could draw their bounds differently a second time.
     """
     ranges = shuffle_partitions(rows.sparkSession)
     cut = materialize(rows.repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id()))
 
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    every = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summaries = cut.groupBy("range").agg(F.count("*").alias("n"), F.sum(value).alias("total"))
-    shifts = summaries.select(
-        "range",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("rows_before"),
-        F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("total_before"),
-        F.sum("total").over(every).alias("overall"),
-    )
+    summaries = cut.groupBy("range").agg(F.count("*").alias("rows_before"), F.sum(value).alias("total_before"))
+    starts, rows_before, overall = [], 0, 0
+    for number, size, total in sorted(summaries.collect()):
+        starts.append((number, rows_before, overall))
+        rows_before, overall = rows_before + size, overall + total
+    shifts = local_frame(rows.sparkSession, starts, summaries.schema)
 
     so_far = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return cut.join(F.broadcast(shifts), "range").select(
         *rows.columns,
         (F.col("rows_before") + F.count("*").over(so_far)).alias("position"),
         (F.col("total_before") + F.sum(value).over(so_far)).alias("running"),
-        "overall",
+        F.lit(overall).alias("overall"),
     )

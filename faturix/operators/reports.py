@@ -6,7 +6,7 @@ day of the purchase. A report leaves out the facts whose keys don't resolve in t
 names; repeated facts all count.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -36,6 +36,12 @@ def _ticket(name: str = "ticket_medio", count: str = "total_transacoes") -> Colu
     return money.quotient(F.col("gasto_total_brl"), F.col(count)).alias(name)
 
 
+def _with_overall(few_rows: DataFrame, aggregate: Column) -> DataFrame:
+    """A handful of result rows, each with an aggregate over them all as ``overall``."""
+    packed = few_rows.agg(F.collect_list(F.struct("*")).alias("rows"), aggregate.alias("overall"))
+    return packed.select(F.inline("rows"), "overall")
+
+
 def spend_by_card(star: Star) -> DataFrame:
     """Each card's purchases: number, total, mean, and first and last date. Largest total first."""
     totals = (
@@ -83,9 +89,8 @@ def top_categories(star: Star, k: int = 10) -> DataFrame:
         .orderBy(*order)
         .limit(k + 1)
     )
-    overall = F.max("gasto_total_brl").over(Window.partitionBy())
     return (
-        leaders.withColumn("overall", overall)
+        _with_overall(leaders, F.max("gasto_total_brl"))
         .where(F.col("nome_categoria").isNotNull())
         .select(
             "nome_categoria",
@@ -176,9 +181,8 @@ def installment_mix(star: Star) -> DataFrame:
         .groupBy(band_number(F.col("total_parcelas")).alias("band"))
         .agg(_count(), _spend())
     )
-    # The window is over one row per band, five at most.
     return (
-        bands.withColumn("overall", F.sum("total_transacoes").over(Window.partitionBy()))
+        _with_overall(bands, F.sum("total_transacoes"))
         .orderBy("band")
         .select(
             band_label(F.col("band"), BAND_LABELS).alias("faixa_parcelamento"),

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from faturix.functions.dates import month_label
 from faturix.operators import dashboard
 from faturix.operators.dashboard import Selection
+from faturix.operators.joins import measured
 from faturix.operators.star import Star
 from faturix.runtime.concurrency import run_together
 from faturix.runtime.frames import union_all
 from faturix.runtime.scratch import materialize
-from faturix.schema import CARD, CATEGORY, MERCHANT
+from faturix.schema import CARD, CATEGORY, DATE, MERCHANT
 from faturix.sources.table_set import TableSet
 
 FILTER_LISTS = "filtros"
@@ -88,6 +89,20 @@ def refresh_all(star: Star, selections: DataFrame) -> Dashboard:
     return Dashboard(dashboard.filter_domains(star), panels)
 
 
+def narrowed(star: Star, selection: Selection) -> Star:
+    """The star without what cannot be in ``selection``, so that a narrow selection is a cheap one.
+
+    The years become a range of date ids, by which the scan skips row groups. The chosen cards are
+    stored on their own, where they pass the broadcast check, and no fact is shuffled.
+    """
+    dates = star.within_years((selection.first_year, selection.last_year)).members(DATE)
+    star = star.where(F.col(DATE.id).between(*dates.agg(F.min(DATE.id), F.max(DATE.id)).first()))
+    if not selection.holders:
+        return star
+    cards = star.members(CARD).where(F.col("nome_titular").isin(*selection.holders))
+    return star.replacing({CARD.table: measured(cards)})
+
+
 def refresh(
     star: Star,
     holders: Sequence[str] = (),
@@ -97,10 +112,6 @@ def refresh(
     top_n: int = Selection.top_n,
 ) -> Dashboard:
     """The dashboard for one selection. No holders, or no categories, means all."""
-    selections = dashboard.selections_frame(star.spark, Selection(holders, categories, first_year, last_year, top_n))
-    narrowed = star
-    if holders:
-        # Stored on their own, the chosen cards pass the broadcast check, and no fact is shuffled.
-        cards = materialize(star.members(CARD).where(F.col("nome_titular").isin(*holders)))
-        narrowed = star.replacing({CARD.table: cards})
-    return Dashboard(dashboard.filter_domains(star), refresh_all(narrowed, selections).panels)
+    selection = Selection(holders, categories, first_year, last_year, top_n)
+    refreshed = refresh_all(narrowed(star, selection), dashboard.selections_frame(star.spark, selection))
+    return Dashboard(dashboard.filter_domains(star), refreshed.panels)

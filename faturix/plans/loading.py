@@ -18,7 +18,7 @@ from faturix.operators.joins import measured
 from faturix.operators.quality import load_summary
 from faturix.runtime import scratch
 from faturix.runtime.concurrency import run_together
-from faturix.schema import DIMENSIONS, FACTS, Dimension
+from faturix.schema import DATE, DIMENSIONS, FACTS, Dimension
 from faturix.sources.statements import StatementFolder, StatementSource, reading_errors
 from faturix.sources.table_set import TableSet
 from faturix.sources.warehouse import Warehouse
@@ -78,8 +78,9 @@ def _clean(raw: DataFrame, fee_group: Sequence[str]) -> _CleanBatch:
 def _add_members(warehouse: Warehouse, dimension: Dimension, transactions: DataFrame) -> None:
     table = dimension.table
     unseen = keys.unseen_members(transactions, warehouse.read(table), dimension, warehouse.free_ids(table))
-    highest = warehouse.append(table, unseen).select(dimension.id).orderBy(F.desc(dimension.id)).first()
-    if highest:
+    added = warehouse.append(table, unseen).select(dimension.id)
+    # Every date has its own place in the range, which therefore stays as it is.
+    if dimension != DATE and (highest := added.orderBy(F.desc(dimension.id)).first()):
         warehouse.take_ids(table, highest[0])
 
 
@@ -92,7 +93,8 @@ def _store(warehouse: Warehouse, batch: _CleanBatch, named: DataFrame, progress:
 
     ids = warehouse.free_ids(FACTS)
     resolved = keys.resolve_keys(batch.transactions, warehouse.star())
-    warehouse.append(FACTS, keys.assign_ids(resolved, "number", "id_transacao", ids))
+    # In date order within each file, so that a scan for some years can skip the rest.
+    warehouse.append(FACTS, keys.assign_ids(resolved, "number", "id_transacao", ids).sortWithinPartitions(DATE.id))
     warehouse.take_ids(FACTS, ids.first + batch.numbers - 1)
     progress("facts")
 

@@ -38,10 +38,11 @@ REPORTS: dict[str, Report] = {
 
 @dataclass(frozen=True)
 class ReportOutcome:
-    """One report of a run. ``rows`` is None if it failed; the rest is known once it is exported."""
+    """One report of a run: all its ``rows``, lazily, or None if it failed, and what was made of them."""
 
     name: str
     rows: DataFrame | None = None
+    preview: DataFrame | None = None
     path: str | None = None
     header: str | None = None
     row_count: int | None = None
@@ -79,18 +80,15 @@ def export_report(star: Star, name: str, folder: str) -> DataFrame:
     return read_export(star.spark, export_csv(rows, folder, name), rows.schema)
 
 
-def _run_one(star: Star, name: str, report: Report, export_to: str | None) -> ReportOutcome:
-    try:
-        rows = report(star)
-        if export_to is None:
-            return ReportOutcome(name, rows)
-        path = export_csv(rows, export_to, name)
-        row_count = read_export(star.spark, path, rows.schema).count()
-    except Exception:
-        log.exception("The report %s could not run", name)
-        return ReportOutcome(name)
+def _deliver(name: str, rows: DataFrame, export_to: str | None, preview_rows: int) -> ReportOutcome:
+    spark = rows.sparkSession
+    preview = local_frame(spark, rows.take(preview_rows), rows.schema) if preview_rows else None
+    if export_to is None:
+        return ReportOutcome(name, rows, preview)
+    path = export_csv(rows, export_to, name)
+    row_count = read_export(spark, path, rows.schema).count()
     log.info("Exported %d rows to %s", row_count, path)
-    return ReportOutcome(name, rows, path, header_line(rows.columns), row_count)
+    return ReportOutcome(name, rows, preview, path, header_line(rows.columns), row_count)
 
 
 def run_reports(
@@ -98,15 +96,23 @@ def run_reports(
     names: Sequence[str] | None = None,
     export_to: str | None = None,
     *,
+    preview_rows: int = 0,
     extra_reports: Mapping[str, Report] | None = None,
     extra_checks: Sequence[Check] = (),
 ) -> ReportRun:
-    """Validate, then run the reports in ``names``, or all, and export them if given a folder.
+    """Validate, then run the reports in ``names``, or all, for an export, a preview of their first rows or both.
 
-    Failed checks only warn, and a failing report stops no other. Without an export the reports are
-    returned as lazy DataFrames.
+    Failed checks only warn, and a failing report stops no other.
     """
+
+    def attempt(name: str, report: Report) -> ReportOutcome:
+        try:
+            return _deliver(name, report(star), export_to, preview_rows)
+        except Exception:
+            log.exception("The report %s could not run", name)
+            return ReportOutcome(name)
+
     chosen = _choose(names, extra_reports)
     validation = validate(star, extra_checks)
-    jobs = [partial(_run_one, star, name, report, export_to) for name, report in chosen.items()]
-    return ReportRun(validation, {outcome.name: outcome for outcome in run_together(star.spark, jobs)})
+    outcomes = run_together(star.spark, [partial(attempt, *item) for item in chosen.items()])
+    return ReportRun(validation, {outcome.name: outcome for outcome in outcomes})

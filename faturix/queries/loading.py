@@ -35,13 +35,14 @@ def statement_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def warehouse_copy(spark: SparkSession, data_dir: str) -> str:
-    """The location of a new copy of the five warehouse tables."""
-    return Warehouse.clone(spark, data_dir, new_location(spark, "warehouse")).location
+def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new copy of the five warehouse tables. The returned object goes on showing them as copied."""
+    return Warehouse.clone(spark, data_dir, new_location(spark, "warehouse"))
 
 
-def _folder_and_copy(spark: SparkSession, data_dir: str) -> list[str]:
-    return run_together(spark, [partial(step, spark, data_dir) for step in (statement_folder, warehouse_copy)])
+def _folder_and_copy(spark: SparkSession, data_dir: str) -> tuple[str, Warehouse]:
+    folder, copy = run_together(spark, [partial(step, spark, data_dir) for step in (statement_folder, warehouse_copy)])
+    return folder, copy
 
 
 def read_statement_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,10 +80,10 @@ def load_statement_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_statements_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the folder's new files to the warehouse; return each file's status and what is stored of it."""
-    path, location = _folder_and_copy(spark, data_dir)
+    path, copy = _folder_and_copy(spark, data_dir)
     folder = StatementFolder(spark, path)
-    result = loading.load_source(folder, location, loading.INCREMENTAL)
-    return load_effects.file_statuses(folder.names(), read_star(spark, data_dir), result.warehouse.star())
+    result = loading.load_source(folder, copy.location, loading.INCREMENTAL)
+    return load_effects.file_statuses(folder.names(), copy.star(), result.warehouse.star())
 
 
 class _Stopped(Exception):
@@ -99,12 +100,12 @@ def load_statements_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the added facts, which are those of a single undisturbed load.
     """
-    job = (spark, *_folder_and_copy(spark, data_dir), loading.INCREMENTAL)
+    folder, copy = _folder_and_copy(spark, data_dir)
+    load = partial(loading.load_statements, spark, folder, copy.location, loading.INCREMENTAL)
     with suppress(_Stopped):
-        loading.load_statements(*job, progress=_stop_after_dimensions)
-    loading.load_statements(*job)
-    last_run = loading.load_statements(*job)
-    return load_effects.added_facts(read_star(spark, data_dir), last_run.warehouse.star())
+        load(progress=_stop_after_dimensions)
+    load()
+    return load_effects.added_facts(load().warehouse.star(), copy.free_ids(FACTS))
 
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,14 +118,14 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_batch_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw batch, merge it into the warehouse as one load, and return the load summary."""
-    result = loading.load_lines(read_lines(spark, data_dir), warehouse_copy(spark, data_dir))
+    result = loading.load_lines(read_lines(spark, data_dir), warehouse_copy(spark, data_dir).location)
     return quality.load_summary(result.warehouse.star())
 
 
 def replace_reissued_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw batch so that its files replace their earlier issues; return each before and after."""
     raw = read_lines(spark, data_dir)
-    result = loading.load_lines(raw, warehouse_copy(spark, data_dir), replace_reissued=True)
+    result = loading.load_lines(raw, warehouse_copy(spark, data_dir).location, replace_reissued=True)
     return load_effects.replaced_files(raw, read_star(spark, data_dir), result.warehouse.star())
 
 

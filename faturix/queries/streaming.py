@@ -26,10 +26,10 @@ def _replayed(spark: SparkSession, data_dir: str, table: str, job: Callable[...,
 
 def stream_load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder while the archived files reach it, loading each once; return the added facts."""
-    folder, location = new_location(spark, "statements"), warehouse_copy(spark, data_dir)
+    folder, copy = new_location(spark, "statements"), warehouse_copy(spark, data_dir)
     archive = read_table(spark, data_dir, STATEMENT_FILES)
-    replay_archive(archive, folder, lambda: ingestion.watch_statements(spark, folder, location))
-    return added_facts(read_star(spark, data_dir), Warehouse(spark, location).star())
+    replay_archive(archive, folder, lambda: ingestion.watch_statements(spark, folder, copy.location))
+    return added_facts(Warehouse(spark, copy.location).star(), copy.free_ids(FACTS))
 
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,8 +33,14 @@ _MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
 _BINARY_FILE_LAYOUT = "path string, modificationTime timestamp, length long, content binary"
 _NAME_OF_PATH = "substring_index(path, '/', -1) AS arquivo_origem"
 
-# A recursive lookup is the only way to stop Spark from taking subfolders for partitions.
-_SCAN_OPTIONS = {"pathGlobFilter": NAME_PATTERN, "recursiveFileLookup": "true"}
+_SCAN_OPTIONS = {
+    "pathGlobFilter": NAME_PATTERN,
+    # The only way to stop Spark from taking subfolders for partitions. Their files are filtered out.
+    "recursiveFileLookup": "true",
+    # On a mounted folder, Hadoop would look for a checksum file and fail on any name with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class NoStatementsError(FileNotFoundError):

@@ -96,7 +96,7 @@ def statement_file(rng: random.Random, records: int) -> bytes:
 
 def _archive(rng: random.Random) -> list[tuple]:
     names = [f"Fatura_2026-07-{day:02d}.csv" for day in range(1, 8)]
-    names += ["Fatura_0.csv", "Fatura_.csv", "Fatura_2026-02-30 via+2 [1] (a) {b} 100%25 d'x.csv", "fatura_1.csv"]
+    names += ["Fatura_0.csv", "Fatura_.csv", "Fatura_2026-02-30 via+2 [1] (a) {b} 100%25 d'x:.csv", "fatura_1.csv"]
     contents = {name: statement_file(rng, 25) for name in names}
     contents |= {"Fatura_copy.csv": contents[names[0]], "Fatura_copy.CSV": contents[names[0]]}
     contents |= {"Fatura_empty.csv": b"", "Fatura_header.csv": b"Categoria\n", "Fatura_1.csv.rej": b'a;b\n1;2;3\n"cut'}

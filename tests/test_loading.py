@@ -3,7 +3,8 @@
 import pytest
 
 from faturix.operators import keys
-from faturix.operators.load_effects import added_facts
+from faturix.operators.dashboard import Selection
+from faturix.plans.dashboard import narrowed
 from faturix.plans.loading import INCREMENTAL, STEPS, load_lines, load_source, load_statements
 from faturix.queries import loading, streaming
 from faturix.runtime.frames import local_frame
@@ -36,6 +37,10 @@ def stored_facts(spark, location):
     return Warehouse(spark, location).star().described_facts().drop("id_transacao")
 
 
+def added_facts(before, after):
+    return after.described_facts().join(before.facts, "id_transacao", "left_anti").drop("id_transacao")
+
+
 def archived_lines(data_dir, only_new=False):
     loaded = {row["arquivo_origem"] for row in table_rows(data_dir, FACTS)} if only_new else ()
     return plain.read_folder({name: content for name, content in archive_of(data_dir).items() if name not in loaded})
@@ -214,6 +219,16 @@ def test_a_dimension_gains_exactly_the_unseen_members(spark, data_dir, query, di
     assert len({row[0] for row in merged} - {None}) == len(merged)
 
 
+def test_date_ids_stay_in_calendar_order_so_that_years_reach_the_scan(spark, tmp_path, capsys):
+    for days in (["05/01/2026"], ["31/12/2025", "01/03/2026"]):
+        star = load_lines(lines_frame(spark, [line(data_compra=day) for day in days]), str(tmp_path)).warehouse.star()
+    assert_rows(star.facts.select(DATE.id), [(20251231,), (20260105,), (20260301,)])
+
+    narrowed(star, Selection(first_year=2026)).facts.explain("formatted")
+    assert "GreaterThanOrEqual(id_data,20260105), LessThanOrEqual(id_data,20260301)" in capsys.readouterr().out
+    assert narrowed(star, Selection(first_year=2026, last_year=2025)).facts.isEmpty()
+
+
 def test_free_ids_follow_the_largest_or_fill_the_widest_gap(spark):
     used = [("low", 7), ("low", None), ("low", 3), ("negative", -1), ("high", 5), ("high", keys.LARGEST_ID)]
     free = keys.free_ranges(local_frame(spark, used, "table string, id long"))

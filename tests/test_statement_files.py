@@ -96,6 +96,13 @@ def test_columns_are_found_by_each_files_own_header(spark, tmp_path):
     assert_rows(lines, [*expected, ("Fatura_c.csv", "Café", None, None)])
 
 
+def test_any_legal_file_name_is_kept_exactly(spark, tmp_path):
+    middles = ("10:30", "a\\b", "?#*", "%41", "março", "a\nb")
+    contents = {f"Fatura_{middle}.csv": statement(RECORD) for middle in middles}
+    folder = StatementFolder(spark, write_folder(tmp_path, contents))
+    assert_rows(folder.read(folder.names()), plain.read_folder(contents))
+
+
 def test_subfolders_are_not_read(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "old", tmp_path / "ano=2024"):
         write_folder(folder, {f"Fatura_{folder.name}.csv": statement(RECORD)})
