@@ -5,6 +5,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from faturix.operators import cleansing, dashboard
@@ -163,6 +164,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         return args.run(build_session(), args)
-    except (FileNotFoundError, MalformedStatementError) as error:
+    except (AnalysisException, FileNotFoundError, MalformedStatementError) as error:
         print(error, file=sys.stderr)
         return 2

@@ -67,13 +67,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has few rows per key, without overloading any task.
 
-    A table that passes the size check is broadcast. If the rows' keys pass it instead, they cut the
+    A table that passes the size check is broadcast. If the rows pass it instead, their keys cut the
     table down first. Otherwise both sides are shuffled; the rows of each hot key, null included, are
     salted, and the table's rows for that key are repeated once per salt. The salt is the input
     partition, which separates even identical rows and is the same when a lost task is run again.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``source`` is the frame from which
-    earlier lookups made ``rows``; keys are sized and counted there, so those don't run twice.
+    earlier lookups made ``rows``, and must have all their keys. Keys are taken and counted there,
+    so that those lookups don't run twice.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops rows of its left side; {how!r} does not")

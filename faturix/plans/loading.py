@@ -141,11 +141,11 @@ def load_new_files(
 ) -> LoadResult:
     """Add those of the source's files in ``names`` that the warehouse has not loaded."""
     warehouse = Warehouse.open_or_start(source.spark, location)
-    new_files = warehouse.not_loaded(names)
-    if new_files.isEmpty():
-        log.info("No statement is new")
-        return LoadResult(warehouse, changed=False)
     with scratch.workspace(source.spark, "load"), reading_errors():
+        new_files = measured(warehouse.not_loaded(names))
+        if new_files.isEmpty():
+            log.info("No statement is new")
+            return LoadResult(warehouse, changed=False)
         raw = scratch.materialize(source.read(new_files))
         return _store(warehouse, _clean(raw, fee_group), names, progress)
 

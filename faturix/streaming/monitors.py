@@ -22,11 +22,25 @@ ALERTS = "duplicatas"
 KPIS = "kpis"
 _COUNTED = "membros_contados"
 
+# A state of one row per day or month doesn't need a store, and its files, per shuffle partition.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
+# A state of one row per distinct fact is more than a heap can hold.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _keep_calendar_table(totals: DataFrame, table: str, location: str, every: str | None) -> StreamingQuery:
+    return maintain(totals, location, lambda rows, tables: tables.replace(table, rows), "complete", every, _SMALL_STATE)
+
 
 def keep_monthly_trend(facts: DataFrame, dates: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep :data:`MONTHLY_TREND` current. The state is one row per month, which a late fact updates."""
-    months = monthly_totals(lookup(facts, dates, [DATE.id]))
-    return maintain(months, location, lambda rows, tables: tables.replace(MONTHLY_TREND, rows), "complete", every)
+    return _keep_calendar_table(monthly_totals(lookup(facts, dates, [DATE.id])), MONTHLY_TREND, location, every)
 
 
 def monitor_arrivals(files: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
@@ -38,7 +52,7 @@ def monitor_arrivals(files: DataFrame, location: str, every: str | None = None)
         F.count_if(~is_statement_name(name)).alias("ignored_files"),
         F.max(F.when(is_statement_name(name), F.datediff(day, statement_date(name)))).alias("max_delay_days"),
     )
-    return maintain(days, location, lambda rows, tables: tables.replace(ARRIVALS, rows), "complete", every)
+    return _keep_calendar_table(days, ARRIVALS, location, every)
 
 
 def _upsert_alerts(changed: DataFrame, tables: TableSet) -> None:
@@ -48,13 +62,12 @@ def _upsert_alerts(changed: DataFrame, tables: TableSet) -> None:
 def alert_on_duplicates(facts: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
     """Keep one row in :data:`ALERTS` per group of equal facts, however far apart they arrive.
 
-    The struct ``grupo`` holds what the facts share; as a struct, it lets null equal null. The state
-    has a row for every distinct fact, so a large stream needs Spark's RocksDB state store.
+    The struct ``grupo`` holds what the facts share; as a struct, it lets null equal null.
     """
     groups = facts.groupBy(F.struct(*DUPLICATE_KEY).alias("grupo")).agg(
         F.min("id_transacao").alias("first_id"), F.max("id_transacao").alias("last_id"), F.count("*").alias("facts")
     )
-    return maintain(groups.where("facts > 1"), location, _upsert_alerts, "update", every)
+    return maintain(groups.where("facts > 1"), location, _upsert_alerts, "update", every, _LARGE_STATE)
 
 
 def _first_sightings(cells: DataFrame, tables: TableSet) -> DataFrame:

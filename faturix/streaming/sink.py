@@ -1,11 +1,12 @@
 """Applying each batch of a stream to a set of tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from faturix.runtime import files, scratch
+from faturix.runtime.session import session_settings
 from faturix.sources.table_set import TableSet
 
 _LAST_BATCH = "last_batch"
@@ -26,11 +27,12 @@ def maintain(
     apply: Callable[[DataFrame, TableSet], object],
     output_mode: str = "append",
     every: str | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Let ``apply`` change the tables at ``location`` for each batch, and publish them after each.
 
     The batch's number is published with its changes, so one that Spark replays after a failure is
-    recognised and changes nothing.
+    recognised and changes nothing. The stream keeps ``settings`` for itself; the session does not.
     """
     spark = stream.sparkSession
 
@@ -45,4 +47,5 @@ def maintain(
         tables.notes[_LAST_BATCH] = number
         tables.publish()
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), location, every)
+    with session_settings(spark, settings or {}):
+        return start(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), location, every)

@@ -4,9 +4,9 @@ import os
 
 import pytest
 
-from faturix.runtime.session import build_session
+from faturix.runtime.session import build_session, session_settings
 from tests.support import odd_tables
-from tests.support.build import session_settings, write_tables
+from tests.support.build import write_tables
 
 
 @pytest.fixture(scope="session")

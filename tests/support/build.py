@@ -1,7 +1,6 @@
 """Building small inputs. Every name, card and amount in the tests is made up."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -111,21 +110,6 @@ def star_of(spark: SparkSession, facts: Sequence[tuple]) -> Star:
     return Star(spark, lambda name: local_frame(spark, tables[name], LAYOUTS[name]))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def stored_files(location: str) -> set[Path]:
     """Every file under a local location, to show that a run wrote nothing."""
     return {path for path in Path(location.removeprefix("file:")).rglob("*") if path.is_file()}

@@ -12,9 +12,10 @@ from faturix.functions import money, text
 from faturix.functions.dates import purchase_date
 from faturix.operators import cleansing
 from faturix.runtime.frames import local_frame
+from faturix.runtime.session import session_settings
 from faturix.schema import RATE
 from tests.support import plain
-from tests.support.build import line, lines_frame, session_settings
+from tests.support.build import line, lines_frame
 from tests.support.compare import assert_rows
 
 

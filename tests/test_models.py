@@ -16,9 +16,10 @@ from faturix.models.habits import score_unusual_purchases
 from faturix.models.segments import segment_holders
 from faturix.queries import models
 from faturix.queries.reports_sql import facts_with
+from faturix.runtime.session import session_settings
 from faturix.schema import CATEGORY, FACTS, MERCHANT, NO_CATEGORY
 from faturix.sources.tables import read_star
-from tests.support.build import fact, session_settings, star_of, table_rows
+from tests.support.build import fact, star_of, table_rows
 from tests.support.compare import assert_rows, query
 
 

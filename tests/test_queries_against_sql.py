@@ -20,7 +20,7 @@ from faturix.queries import (
     streaming,
     streaming_sql,
 )
-from tests.support.build import session_settings
+from faturix.runtime.session import session_settings
 from tests.support.compare import assert_matches_sql
 
 IN_ORDER = {

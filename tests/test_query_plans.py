@@ -5,7 +5,7 @@ import re
 import pytest
 
 from faturix.queries import analysis, cleansing, dashboard, loading, reports
-from tests.support.build import session_settings
+from faturix.runtime.session import session_settings
 
 LAZY_QUERIES = [
     loading.profile_statement_files,

@@ -14,11 +14,12 @@ from faturix.plans.reporting import REPORTS, export_report, run_reports
 from faturix.plans.validation import run_checks, validate
 from faturix.queries import reports as report_queries
 from faturix.runtime.frames import local_frame
+from faturix.runtime.session import session_settings
 from faturix.schema import STAR_IDS
 from faturix.sources.csv_export import export_csv, read_export
 from faturix.sources.database import Database
 from faturix.sources.tables import read_star
-from tests.support.build import fact, session_settings, star_of
+from tests.support.build import fact, star_of
 from tests.support.compare import assert_rows, rows_of
 
 

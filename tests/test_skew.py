@@ -12,8 +12,8 @@ from faturix.operators.components import connected_components
 from faturix.operators.joins import absent_from, lookup
 from faturix.operators.ranking import exact_median, running_total
 from faturix.runtime.frames import local_frame
+from faturix.runtime.session import session_settings
 from tests.support import plain
-from tests.support.build import session_settings
 from tests.support.compare import assert_rows
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faturix.operators import statement_files
 from faturix.queries import loading
 from faturix.runtime.frames import local_frame
+from faturix.runtime.session import session_settings
 from faturix.sources import statements
 from faturix.sources.archive import unpack_archive
 from faturix.sources.statements import (
@@ -18,7 +19,7 @@ from faturix.sources.statements import (
     reading_errors,
 )
 from tests.support import odd_tables, plain
-from tests.support.build import archive_of, session_settings, statement, write_folder
+from tests.support.build import archive_of, statement, write_folder
 from tests.support.compare import assert_rows
 
 RECORD = "06/01/2025;ANA;0123;Saúde;Farmácia;Única;0;0;1,00"
