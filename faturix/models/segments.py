@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from faturix.functions import money
 from faturix.operators.star import Star
 from faturix.runtime.scratch import materialize
-from faturix.schema import CARD, CATEGORY, TOTAL
+from faturix.schema import CATEGORY, TOTAL
 
 SEGMENTS = 5
 
@@ -38,9 +38,8 @@ def _profiles(star: Star) -> DataFrame:
 
     total = F.sum("spent").over(Window.partitionBy("nome_titular")).cast(TOTAL)
     shares = (
-        star.purchases.facts_with(CATEGORY, CARD)
-        .groupBy("nome_titular", CATEGORY.id)
-        .agg(F.sum("valor_brl").alias("spent"))
+        star.holder_totals(star.purchases.facts_with(CATEGORY), CATEGORY.id)
+        .withColumnRenamed("gasto_total_brl", "spent")
         .withColumn("gasto_total_brl", total)
         .withColumn("share", money.ratio(F.col("spent"), F.col("gasto_total_brl")))
         .groupBy("nome_titular", "gasto_total_brl")

@@ -167,7 +167,7 @@ def mark_fees(converted: DataFrame, groups: DataFrame, verdict: str = "reason")
 def judge_lines(raw: DataFrame, fee_group: Sequence[str] = FEE_GROUP) -> DataFrame:
     """Every line typed, with the ``reason`` that drops it, or null if it is kept."""
     groups = measured(dollar_groups(convert_lines(raw), fee_group))
-    return mark_fees(convert_lines(on_all_cores(raw)), groups)
+    return mark_fees(convert_lines(on_all_cores(raw, "arquivo_origem", "data_compra")), groups)
 
 
 def kept_lines(judged: DataFrame) -> DataFrame:

@@ -50,16 +50,11 @@ def installment_commitments(star: Star) -> DataFrame:
     schedule = (
         installment_plans(star)
         .where(owed > 0)
-        .withColumn("amount", (F.col("remaining_brl") / owed).cast(TOTAL))
+        .withColumn("valor_brl", (F.col("remaining_brl") / owed).cast(TOTAL))
         .withColumn("month", F.explode(months_due))
     )
-    return (
-        schedule.groupBy(CARD.id, "month")
-        .agg(F.count("*").alias("installments"), F.sum("amount").alias("due_brl"))
-        .join(star.members(CARD), CARD.id)
-        .groupBy("nome_titular", month_start(F.col("month")).alias("periodo"))
-        .agg(F.sum("installments").alias("installments"), F.sum("due_brl").cast(TOTAL).alias("due_brl"))
-    )
+    due = star.holder_totals(schedule, month_start(F.col("month")).alias("periodo"))
+    return due.withColumnsRenamed({"total_transacoes": "installments", "gasto_total_brl": "due_brl"})
 
 
 def recurring_charges(star: Star, min_months: int = 3) -> DataFrame:

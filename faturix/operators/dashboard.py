@@ -35,6 +35,12 @@ KPI_CARDS = (
     ("Saldo Líquido", "saldo_liquido", money.format_money),
 )
 
+# The ``detail`` of ``slice_totals`` that the monthly, weekday, installment and merchant panels need.
+BY_MONTH = ("mes", "nome_mes")
+BY_WEEKDAY = ("dia_semana",)
+BY_INSTALLMENTS = ("total_parcelas",)
+BY_MERCHANT = (MERCHANT.id,)
+
 # How many categories the bar chart and the pie chart show.
 BAR_CATEGORIES = 10
 PIE_CATEGORIES = 8
@@ -60,12 +66,12 @@ def selections_frame(spark: SparkSession, *selections: Selection) -> DataFrame:
     return local_frame(spark, rows, LAYOUTS[SELECTIONS])
 
 
-def slice_facts(star: Star, selections: DataFrame) -> DataFrame:
-    """One row per selection and fact in it, with the fact's date, card and category.
+def _in_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
+    """``rows`` once for each selection that their holder, category and year fit, with its ``id_filtro``.
 
-    A selection is listed under each holder it names, or under ``*`` if it names none, and a fact
-    looks under both its holder and ``*``. That is an equi-join: a fact never meets the selections
-    of other holders.
+    A selection is listed under each holder it names, or under ``*`` if it names none, and a row
+    looks under both its holder and ``*``. That is an equi-join: a row never meets the selections of
+    other holders.
     """
     named = "transform(array_distinct(titulares), name -> concat('=', name))"
     listed = selections.selectExpr(
@@ -75,8 +81,7 @@ def slice_facts(star: Star, selections: DataFrame) -> DataFrame:
         "ano_inicio",
         "ano_fim",
     )
-    facts = star.facts_with(DATE, CATEGORY, CARD)
-    probes = facts.selectExpr("*", "stack(2, '*', concat('=', nome_titular)) AS listed_under")
+    probes = rows.selectExpr("*", "stack(2, '*', concat('=', nome_titular)) AS listed_under")
     return (
         lookup(probes, listed, ["listed_under"])
         .where("ano BETWEEN ano_inicio AND ano_fim")
@@ -85,14 +90,43 @@ def slice_facts(star: Star, selections: DataFrame) -> DataFrame:
     )
 
 
-def _purchases_by(sliced: DataFrame, key: Column | str, *more: Column) -> DataFrame:
-    totals = [F.count("*").alias("total_transacoes"), F.sum("valor_brl").alias("gasto_total")]
-    return sliced.where(money.is_purchase()).groupBy("id_filtro", key).agg(*totals, *more)
+def slice_facts(star: Star, selections: DataFrame) -> DataFrame:
+    """One row per selection and fact in it, with the fact's date, card and category."""
+    return _in_selections(star.facts_with(DATE, CATEGORY, CARD), selections)
+
+
+def slice_totals(star: Star, selections: DataFrame, *detail: str) -> DataFrame:
+    """What the panels are made from: each slice's additive figures per card, category, year and ``detail``.
+
+    Facts are added up before they meet the cards' names and are repeated for the selections.
+    """
+    totals = star.facts_with(DATE).groupBy(CARD.id, CATEGORY.id, "ano", *detail).agg(*money.additive_figures())
+    for dimension in (CATEGORY, CARD):
+        totals = lookup(totals, star.members(dimension), [dimension.id], source=star.facts)
+    return _in_selections(totals, selections)
+
+
+def as_totals(sliced_facts: DataFrame) -> DataFrame:
+    """:func:`slice_facts` in the form of :func:`slice_totals`, each fact being a group of its own."""
+    return sliced_facts.withColumns(
+        {
+            "total_transacoes": F.lit(1),
+            "total_compras": F.when(money.is_purchase(), 1).otherwise(0),
+            "receita_bruta": money.purchased(),
+            "total_estornos": money.refunded(),
+            "saldo_liquido": F.col("valor_brl"),
+            "maior_compra": F.col("valor_brl"),
+        }
+    )
 
 
-def kpi_cells(sliced: DataFrame) -> DataFrame:
-    """The additive figures per selection, card and category."""
-    return sliced.groupBy("id_filtro", CARD.id, CATEGORY.id).agg(*money.additive_figures())
+def _total(figure: str) -> Column:
+    return F.sum(figure).cast(TOTAL)
+
+
+def _purchases_by(sliced: DataFrame, key: Column | str, *more: Column) -> DataFrame:
+    totals = [F.sum("total_compras").alias("total_transacoes"), _total("receita_bruta").alias("gasto_total")]
+    return sliced.where("total_compras > 0").groupBy("id_filtro", key).agg(*totals, *more)
 
 
 def combine_kpis(parts: DataFrame, selections: DataFrame, cards: Column, categories: Column) -> DataFrame:
@@ -101,7 +135,7 @@ def combine_kpis(parts: DataFrame, selections: DataFrame, cards: Column, categor
     ``cards`` and ``categories`` are the aggregates that count those. A selection without rows gets
     zero counts and null amounts.
     """
-    gross = F.sum("receita_bruta").cast(TOTAL)
+    gross = _total("receita_bruta")
     figures = (
         parts.unionByName(selections.select("id_filtro"), allowMissingColumns=True)
         .groupBy("id_filtro")
@@ -109,8 +143,8 @@ def combine_kpis(parts: DataFrame, selections: DataFrame, cards: Column, categor
             F.sum("total_transacoes").alias("total_transacoes"),
             cards.alias("total_titulares"),
             gross.alias("receita_bruta"),
-            F.sum("total_estornos").cast(TOTAL).alias("total_estornos"),
-            F.sum("saldo_liquido").cast(TOTAL).alias("saldo_liquido"),
+            _total("total_estornos").alias("total_estornos"),
+            _total("saldo_liquido").alias("saldo_liquido"),
             money.quotient(gross, F.sum("total_compras")).alias("ticket_medio"),
             F.max("maior_compra").alias("maior_compra"),
             categories.alias("categorias_ativas"),
@@ -123,17 +157,17 @@ def combine_kpis(parts: DataFrame, selections: DataFrame, cards: Column, categor
 def kpis(sliced: DataFrame, selections: DataFrame) -> DataFrame:
     """The eight headline figures of each selection. ``total_titulares`` counts cards."""
     counts = F.count_distinct(CARD.id), F.count_distinct(CATEGORY.id)
-    return combine_kpis(kpi_cells(sliced), selections, *counts).drop("total_compras")
+    return combine_kpis(sliced, selections, *counts).drop("total_compras")
 
 
 def monthly_trend(sliced: DataFrame) -> DataFrame:
     """Net spend, purchases, refunds and mean purchase per month, with the chart's label and series."""
     months = sliced.groupBy("id_filtro", "ano", "mes", "nome_mes").agg(
-        F.count("*").alias("total_transacoes"),
-        F.sum("valor_brl").alias("gasto_total"),
-        F.sum(money.purchased()).alias("compras"),
-        F.sum(money.refunded()).alias("estornos"),
-        money.mean(money.purchased()).alias("ticket_medio"),
+        F.sum("total_transacoes").alias("total_transacoes"),
+        _total("saldo_liquido").alias("gasto_total"),
+        _total("receita_bruta").alias("compras"),
+        _total("total_estornos").alias("estornos"),
+        money.quotient(_total("receita_bruta"), F.sum("total_compras")).alias("ticket_medio"),
     )
     return months.select(
         "id_filtro",

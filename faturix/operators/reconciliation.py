@@ -8,7 +8,6 @@ from faturix.functions.statement_format import statement_date
 from faturix.functions.text import strip
 from faturix.operators import cleansing
 from faturix.operators.joins import lookup, measured
-from faturix.runtime.frames import on_all_cores
 
 
 def _reais_where(condition: Column, name: str) -> Column:
@@ -85,7 +84,7 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     lost = ", ".join(f"'{field}', if({value} IS NULL, original.{field}, NULL)" for field, value in typed.items())
     shape = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "A"), "[0-9]", "9")
     return (
-        cleansing.convert_lines(on_all_cores(raw))
+        cleansing.convert_lines(raw)
         .selectExpr("arquivo_origem", f"stack({len(typed)}, {lost}) AS (field, value)")
         .withColumn("value", strip(F.col("value")))
         .where("value <> ''")

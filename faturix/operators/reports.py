@@ -66,9 +66,8 @@ def spend_by_card(star: Star) -> DataFrame:
 def spend_by_holder_month(star: Star) -> DataFrame:
     """Each holder's purchases per calendar month, all cards together. Empty months have no row."""
     return (
-        star.purchases.facts_with(DATE, CARD)
-        .groupBy("nome_titular", "ano", "mes", "nome_mes")
-        .agg(_count(), _spend("gasto_brl"))
+        star.holder_totals(star.purchases.facts_with(DATE), "ano", "mes", "nome_mes")
+        .withColumnRenamed("gasto_total_brl", "gasto_brl")
         .orderBy(*alphabetical("nome_titular"), "ano", "mes")
     )
 
@@ -105,12 +104,8 @@ def top_categories(star: Star, k: int = 10) -> DataFrame:
 
 def categories_by_holder(star: Star) -> DataFrame:
     """Each holder's purchases per category, the holder's largest category first."""
-    return (
-        star.purchases.facts_with(CATEGORY, CARD)
-        .groupBy("nome_titular", "nome_categoria")
-        .agg(_count(), _spend())
-        .orderBy(*alphabetical("nome_titular"), F.desc("gasto_total_brl"), "nome_categoria")
-    )
+    totals = star.holder_totals(star.purchases.facts_with(CATEGORY), "nome_categoria")
+    return totals.orderBy(*alphabetical("nome_titular"), F.desc("gasto_total_brl"), "nome_categoria")
 
 
 def monthly_totals(dated_facts: DataFrame) -> DataFrame:

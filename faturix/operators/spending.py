@@ -59,12 +59,8 @@ def holder_monthly_change(star: Star, years: tuple[int, int] = EXPECTED_YEARS) -
 
     Purchases outside ``years`` are left out, as a misprinted year would add decades of empty months.
     """
-    spent = (
-        star.within_years(years)
-        .purchases.facts_with(DATE, CARD)
-        .groupBy("nome_titular", dates.month_number(F.col("data")).alias("active"))
-        .agg(F.sum("valor_brl").alias("spent"))
-    )
+    purchases = star.within_years(years).purchases.facts_with(DATE)
+    spent = star.holder_totals(purchases, dates.month_number(F.col("data")).alias("active"))
     # From here on a holder has one row per month, so the windows are small however much they buy.
     holder = Window.partitionBy("nome_titular")
     until = F.coalesce(F.lead("active").over(holder.orderBy("active")) - 1, "active")
@@ -74,7 +70,7 @@ def holder_monthly_change(star: Star, years: tuple[int, int] = EXPECTED_YEARS) -
         .select(
             "nome_titular",
             dates.month_start(F.col("month")).alias("periodo"),
-            money.or_zero(F.when(F.col("month") == F.col("active"), F.col("spent"))).alias("gasto_brl"),
+            money.or_zero(F.when(F.col("month") == F.col("active"), F.col("gasto_total_brl"))).alias("gasto_brl"),
         )
     )
     previous = F.lag("gasto_brl").over(holder.orderBy("periodo"))

@@ -6,10 +6,11 @@ from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faturix.functions.money import is_purchase
 from faturix.operators.joins import lookup
-from faturix.schema import DATE, DIMENSIONS, FACT_VALUES, FACTS, STAR_IDS, Dimension
+from faturix.schema import CARD, DATE, DIMENSIONS, FACT_VALUES, FACTS, STAR_IDS, TOTAL, Dimension
 
 NATURAL_KEYS = tuple(column for dimension in DIMENSIONS for column in dimension.natural_key)
 
@@ -62,6 +63,18 @@ class Star:
             rows = lookup(rows, self.members(dimension), [dimension.id], how, source=self.facts)
         return rows
 
+    def holder_totals(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        """The number of ``rows`` and the sum of their ``valor_brl`` per holder and ``keys``, which have few values.
+
+        Rows are added up per card first, so only those totals are shuffled to meet the cards' names.
+        """
+        per_card = rows.groupBy(CARD.id, *keys).agg(F.count("*").alias("rows"), F.sum("valor_brl").alias("total"))
+        return (
+            per_card.join(self.members(CARD), CARD.id)
+            .groupBy("nome_titular", *per_card.columns[1:-2])
+            .agg(F.sum("rows").alias("total_transacoes"), F.sum("total").cast(TOTAL).alias("gasto_total_brl"))
+        )
+
     def described_facts(self) -> DataFrame:
         """Every fact with its date, card, category and merchant in place of their ids."""
         return self.facts_with(*DIMENSIONS, how="left").select("id_transacao", *NATURAL_KEYS, *FACT_VALUES)

@@ -75,8 +75,11 @@ class Dashboard:
 
 
 def refresh_all(star: Star, selections: DataFrame) -> Dashboard:
-    """The dashboard for every row of ``selections``. The facts are read and joined only once."""
-    sliced = materialize(dashboard.slice_facts(star, selections).select(*_PANEL_INPUT))
+    """The dashboard for every row of ``selections``. The facts are read and joined only once.
+
+    They are stored as they are, since totals fine enough for all seven panels would be as many.
+    """
+    sliced = dashboard.as_totals(materialize(dashboard.slice_facts(star, selections).select(*_PANEL_INPUT)))
     panels = {
         "kpis": dashboard.kpis(sliced, selections),
         "evolucao_mensal": dashboard.monthly_trend(sliced),

@@ -13,8 +13,8 @@ def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SELECTIONS)
 
 
-def _sliced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.slice_facts(read_star(spark, data_dir), _selections(spark, data_dir))
+def _sliced(spark: SparkSession, data_dir: str, detail: tuple[str, ...] = ()) -> DataFrame:
+    return dashboard.slice_totals(read_star(spark, data_dir), _selections(spark, data_dir), *detail)
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that fit each selection's holders, categories and years."""
-    return _sliced(spark, data_dir).select(
+    return dashboard.slice_facts(read_star(spark, data_dir), _selections(spark, data_dir)).select(
         "id_filtro", "id_transacao", "data", "nome_titular", "final_cartao", "nome_categoria", "valor_brl"
     )
 
@@ -37,7 +37,7 @@ def slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's monthly chart: purchases, refunds below the axis, mean ticket and labels."""
-    return dashboard.monthly_trend(_sliced(spark, data_dir))
+    return dashboard.monthly_trend(_sliced(spark, data_dir, dashboard.BY_MONTH))
 
 
 def slice_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,18 +52,19 @@ def slice_holders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's purchases per day of the week."""
-    return dashboard.weekdays(_sliced(spark, data_dir))
+    return dashboard.weekdays(_sliced(spark, data_dir, dashboard.BY_WEEKDAY))
 
 
 def slice_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's largest merchants, as many as it asks for."""
     merchants = read_table(spark, data_dir, MERCHANT.table)
-    return dashboard.top_merchants(_sliced(spark, data_dir), _selections(spark, data_dir), merchants)
+    sliced = _sliced(spark, data_dir, dashboard.BY_MERCHANT)
+    return dashboard.top_merchants(sliced, _selections(spark, data_dir), merchants)
 
 
 def slice_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's purchases per installment band."""
-    return dashboard.installments(_sliced(spark, data_dir))
+    return dashboard.installments(_sliced(spark, data_dir, dashboard.BY_INSTALLMENTS))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,11 +28,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """A scan for costly work per row. A few MB in one file, which Spark would not split, are shuffled."""
+def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
+    """A scan for costly work per row. A few MB in one file, which Spark won't split, are spread by ``keys``."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if _WORTH_SPREADING_BYTES < estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return scan.repartition(cores) if len(input_files(scan)) < cores / 2 else scan
+        return scan.repartition(cores, *keys) if len(input_files(scan)) < cores / 2 else scan
     return scan
 
 

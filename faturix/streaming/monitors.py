@@ -82,7 +82,7 @@ def _first_sightings(cells: DataFrame, tables: TableSet) -> DataFrame:
 
 
 def _add_to_kpis(sliced: DataFrame, selections: DataFrame, tables: TableSet) -> None:
-    cells = materialize(dashboard.kpi_cells(sliced))
+    cells = materialize(sliced)
     parts = cells.unionByName(_first_sightings(cells, tables), allowMissingColumns=True)
     if KPIS in tables:
         parts = parts.unionByName(tables.read(KPIS), allowMissingColumns=True)
@@ -100,6 +100,6 @@ def keep_dashboard_kpis(
     """
 
     def apply(batch: DataFrame, tables: TableSet) -> None:
-        _add_to_kpis(dashboard.slice_facts(star.replacing({FACTS: batch}), selections), selections, tables)
+        _add_to_kpis(dashboard.slice_totals(star.replacing({FACTS: batch}), selections), selections, tables)
 
     return maintain(facts, location, apply, every=every)
