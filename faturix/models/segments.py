@@ -96,7 +96,7 @@ def _iterate(profiles: DataFrame, earlier: np.ndarray, centres: np.ndarray) -> t
     return means, sizes, int(moved.sum())
 
 
-def _fit(profiles: DataFrame, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fit_centres(profiles: DataFrame, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Centres that divide the holders into settled segments, and the means of those segments."""
     earlier, centres, are_means = seeds, seeds, False
     for _ in range(MAX_ITERATIONS):
@@ -116,5 +116,5 @@ def segment_holders(star: Star, k: int = SEGMENTS) -> DataFrame:
     """Each holder's ``segment``, from 0 to ``k - 1``, and ``distance`` from that segment's mean profile."""
     profiles = materialize(_profiles(star))
     seeds = _seeds(profiles, k)
-    dividers, means = _fit(profiles, seeds) if len(seeds) else (seeds, seeds)
+    dividers, means = fit_centres(profiles, seeds) if len(seeds) else (seeds, seeds)
     return _placed(profiles, dividers, means).select("nome_titular", "gasto_total_brl", "segment", "distance")

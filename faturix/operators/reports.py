@@ -24,11 +24,11 @@ BAND_LABELS = ("À Vista", "Parcelado 2-3x", "Parcelado 4-6x", "Parcelado 7-12x"
 
 
 def _count(name: str = "total_transacoes") -> Column:
-    return F.count("*").alias(name)
+    return F.expr(f"count(*) AS {name}")
 
 
 def _spend(name: str = "gasto_total_brl") -> Column:
-    return F.sum("valor_brl").alias(name)
+    return F.expr(f"sum(valor_brl) AS {name}")
 
 
 def _ticket(name: str = "ticket_medio", count: str = "total_transacoes") -> Column:

@@ -1,6 +1,7 @@
 """Deeper views of spending: over time, per holder, per merchant and across exchange rates."""
 
 from decimal import Decimal
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,38 +20,42 @@ ALL_TIME = "total"
 def spend_rollup(star: Star) -> DataFrame:
     """Spend per month, quarter, year and overall, by category and, where that is null, for all.
 
-    Facts are first reduced to one row per month, category and card, and only those are repeated
-    for the eight levels.
+    A card counts in a period on the row whose previous row lies before that period. That makes the
+    distinct count a sum, so the cards are gone before any row is repeated for the eight levels.
     """
-    monthly = (
+    figures = ("total_transacoes", "receita_bruta", "total_estornos")
+    per_card = (
         star.facts_with(DATE, CATEGORY)
-        .groupBy(F.trunc("data", "month").alias("month"), "nome_categoria", CARD.id)
-        .agg(
-            F.count("*").alias("facts"),
-            F.sum(money.purchased()).alias("purchased"),
-            F.sum(money.refunded()).alias("refunded"),
-        )
+        .groupBy(CARD.id, F.trunc("data", "month").alias("month"), "nome_categoria")
+        .agg(*money.additive_figures())
+        .withColumn("before_in_any", F.lag("month").over(Window.partitionBy(CARD.id).orderBy("month")))
+        .withColumn("before", F.lag("month").over(Window.partitionBy(CARD.id, "nome_categoria").orderBy("month")))
     )
-    month = F.col("month")
-    labelled = monthly.withColumns(
-        {"year": dates.year_label(month), "quarter": dates.quarter_label(month), "month": dates.month_label(month)}
+    monthly = per_card.groupBy("month", "nome_categoria", "before", "before_in_any").agg(
+        F.count(CARD.id).alias("cards"), *[F.sum(figure).alias(figure) for figure in figures]
     )
-    periods = [["month"], ["quarter"], ["year"], []]
-    levels = periods + [[*period, "nome_categoria"] for period in periods]
-    totals = labelled.groupingSets(levels, "month", "quarter", "year", "nome_categoria").agg(
-        F.sum("facts").alias("total_transacoes"),
-        money.sum_or_zero("purchased").alias("compras"),
-        money.sum_or_zero("refunded").alias("estornos"),
-        F.count_distinct(CARD.id).alias("cards"),
-    )
-    return totals.select(
-        F.coalesce("month", "quarter", "year", F.lit(ALL_TIME)).alias("period"),
-        "nome_categoria",
-        "total_transacoes",
-        "compras",
-        "estornos",
-        (F.col("compras") - F.col("estornos")).cast(TOTAL).alias("saldo_liquido"),
-        "cards",
+
+    month = F.col("month")
+    labels_and_starts = [
+        (dates.month_label(month), month),
+        (dates.quarter_label(month), F.trunc(month, "quarter")),
+        (dates.year_label(month), F.trunc(month, "year")),
+        (F.lit(ALL_TIME), F.lit(None)),
+    ]
+    periods = F.stack(F.lit(len(labels_and_starts)), *chain(*labels_and_starts))
+    scopes = F.expr("stack(2, nome_categoria, before, NULL, before_in_any) AS (category, last_seen)")
+    purchased, refunded = money.sum_or_zero("receita_bruta"), money.sum_or_zero("total_estornos")
+    return (
+        monthly.select("*", periods.alias("period", "begins"))
+        .select("*", scopes)
+        .groupBy("period", F.col("category").alias("nome_categoria"))
+        .agg(
+            F.sum("total_transacoes").alias("total_transacoes"),
+            purchased.alias("compras"),
+            refunded.alias("estornos"),
+            (purchased - refunded).cast(TOTAL).alias("saldo_liquido"),
+            F.expr("sum(if(last_seen IS NULL OR last_seen < begins, cards, 0)) AS cards"),
+        )
     )
 
 

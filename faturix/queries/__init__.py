@@ -1,6 +1,7 @@
 """Ready-made queries, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-``data_dir`` holds the input tables as ``NAME.parquet`` and is never changed: a query that writes
-does so in a new folder under ``spark.checkpoint.dir``. Where plain SQL can state a result, the
-``_sql`` module beside the query does so in DuckDB's dialect, and the tests hold the two together.
+``data_dir`` holds the input tables as ``NAME.parquet`` and is never changed. A query that writes
+does so in a new folder under ``spark.checkpoint.dir``, or, if it takes a ``location``, replaces its
+earlier output there. Where plain SQL can state a result, the ``_sql`` module beside the query does
+so in DuckDB's dialect, and the tests hold the two together.
 """

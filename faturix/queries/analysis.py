@@ -33,10 +33,10 @@ def exchange_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.exchange_rate_outliers(read_star(spark, data_dir))
 
 
-def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_rollup(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store spend by period and category, with subtotals, so that dashboards need not read the facts."""
     rollup = spending.spend_rollup(read_star(spark, data_dir))
-    return publish_table(rollup, new_location(spark, "rollup"), "resumo_de_gastos")
+    return publish_table(rollup, location or new_location(spark, "rollup"), "resumo_de_gastos")
 
 
 def holder_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +54,11 @@ def merchant_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.merchant_concentration(read_star(spark, data_dir))
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store a sketch per month, and estimate from those the active cards and merchants of each period."""
     activity = sketches.monthly_activity(read_star(spark, data_dir))
-    return sketches.distinct_counts(publish_table(activity, new_location(spark, "sketches"), "atividade_mensal"))
+    stored = publish_table(activity, location or new_location(spark, "sketches"), "atividade_mensal")
+    return sketches.distinct_counts(stored)
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

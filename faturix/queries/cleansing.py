@@ -60,10 +60,10 @@ def split_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleansing.split_installments(lines.select("arquivo_origem", "parcela"))
 
 
-def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write the dropped lines, unchanged and with their reason, to a quarantine table, and return it."""
     rejected = cleansing.rejected_lines(cleansing.judge_lines(read_lines(spark, data_dir)))
-    return publish_table(rejected, new_location(spark, "quarantine"), "linhas_rejeitadas")
+    return publish_table(rejected, location or new_location(spark, "quarantine"), "linhas_rejeitadas")
 
 
 def cleansing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

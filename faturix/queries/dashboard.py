@@ -17,10 +17,10 @@ def _sliced(spark: SparkSession, data_dir: str, detail: tuple[str, ...] = ()) ->
     return dashboard.slice_totals(read_star(spark, data_dir), _selections(spark, data_dir), *detail)
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the filter lists and all seven panels; return each panel row's label, count and amount."""
     refreshed = refresh_all(read_star(spark, data_dir), _selections(spark, data_dir))
-    return refreshed.publish(new_location(spark, "dashboard")).overview()
+    return refreshed.publish(location or new_location(spark, "dashboard")).overview()
 
 
 def slice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

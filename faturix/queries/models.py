@@ -15,14 +15,16 @@ from faturix.sources.tables import read_star
 log = logging.getLogger(__name__)
 
 
-def predict_categories(spark: SparkSession, data_dir: str, test_from: date = date(2026, 4, 1)) -> DataFrame:
+def predict_categories(
+    spark: SparkSession, data_dir: str, test_from: date = date(2026, 4, 1), location: str | None = None
+) -> DataFrame:
     """Train and store a category model, and apply it to the uncategorised facts and the later ones.
 
     Facts from ``test_from`` on are held out of training; the accuracy on them is logged.
     """
     facts = read_star(spark, data_dir).facts_with(DATE, CATEGORY, MERCHANT)
     in_training = categories.is_labelled() & (F.col("data") < test_from)
-    location = new_location(spark, "category-model")
+    location = location or new_location(spark, "category-model")
     model = categories.CategoryModel.train(facts.where(in_training), location)
 
     columns = ["id_transacao", "nome_categoria", "seen_merchant", "predicted"]

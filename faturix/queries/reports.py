@@ -86,14 +86,17 @@ def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.kpis(read_star(spark, data_dir))
 
 
-def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_reports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Validate the warehouse and export all twelve reports; return each one's header, size and status."""
-    return reporting.run_reports(read_star(spark, data_dir), export_to=new_location(spark, "reports")).to_frame(spark)
+    run = reporting.run_reports(read_star(spark, data_dir), export_to=location or new_location(spark, "reports"))
+    return run.to_frame(spark)
 
 
-def export_report_csv(spark: SparkSession, data_dir: str, name: str = "categorias_por_titular") -> DataFrame:
+def export_report_csv(
+    spark: SparkSession, data_dir: str, name: str = "categorias_por_titular", location: str | None = None
+) -> DataFrame:
     """Export one report as a CSV for spreadsheets, and return its rows as read back."""
-    return reporting.export_report(read_star(spark, data_dir), name, new_location(spark, "reports"))
+    return reporting.export_report(read_star(spark, data_dir), name, location or new_location(spark, "reports"))
 
 
 def warehouse_sql(

@@ -48,5 +48,5 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def as_named_values(wide: DataFrame, name: str, value: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per column of ``wide`` outside ``keep``: the column's name and its value as text."""
-    texts = [F.col(f"`{column}`").cast("string").alias(column) for column in wide.columns if column not in keep]
+    texts = [F.expr(f"string(`{column}`) AS `{column}`") for column in wide.columns if column not in keep]
     return wide.unpivot(list(keep), texts, name, value)

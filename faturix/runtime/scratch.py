@@ -5,6 +5,7 @@ of any executor, and their true size is known to the joins that read them.
 """
 
 import functools
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faturix.runtime import files
 from faturix.runtime.session import is_single_process
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
@@ -38,7 +41,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_location(spark: SparkSession, label: str) -> str:
     """An unused path for a job's output. What is written there stays."""
-    return files.join(shared_folder(spark), files.unique_name(label))
+    location = files.join(shared_folder(spark), files.unique_name(label))
+    log.info("New output location: %s", location)
+    return location
 
 
 @contextmanager

@@ -9,6 +9,7 @@ import pytest
 
 from faturix.queries import analysis, analysis_sql
 from faturix.queries.reports_sql import facts_with
+from faturix.sources.table_set import TableSet
 from tests.support import plain
 from tests.support.build import fact, star_tables, table_rows, write_tables
 from tests.support.compare import assert_matches_sql, assert_rows, query
@@ -23,6 +24,15 @@ def one_purchase_each(folder, merchants):
     return write_tables(folder, star_tables([fact("1.00", merchant=name) for name in merchants]))
 
 
+def test_a_new_rollup_replaces_the_stored_one(spark, tmp_path):
+    location = str(tmp_path / "rollup")
+    for merchants in (["A"], ["A", "B"]):
+        analysis.spend_rollup(spark, one_purchase_each(tmp_path / str(len(merchants)), merchants), location)
+    periods = ("2025-01", "2025-T1", "2025", "total")
+    expected = [(period, category, 2, 2, 0, 2, 1) for period in periods for category in ("Mercado", None)]
+    assert_rows(TableSet(spark, location).read("resumo_de_gastos"), expected)
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     exact = query(
         data_dir,

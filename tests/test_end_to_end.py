@@ -12,6 +12,7 @@ from faturix.plans.loading import load_statements
 from faturix.plans.reporting import REPORTS, run_reports
 from faturix.plans.validation import validate
 from faturix.queries import loading
+from faturix.sources.database import Database
 from faturix.sources.table_set import TableSet
 from tests.support import plain
 from tests.support.build import archive_of, statement, write_folder
@@ -148,3 +149,14 @@ def test_the_command_line(spark, loaded, tmp_path, capsys):
     assert TableSet(spark, str(tmp_path / "panels")).read("titulares").count() == 2
     question = "SELECT final_cartao FROM dim_titular WHERE nome_titular = :name"
     assert "8901" in run("sql", warehouse, question, "--param", "name", "RUI D'AVILA")[1]
+
+
+def test_the_command_line_copies_to_the_database_of_the_environment(spark, loaded, monkeypatch):
+    for name in ("DB_URL", "DB_HOST", "DB_USER", "DB_PASSWORD"):
+        monkeypatch.delenv(name, raising=False)
+    assert cli.main(["copy", loaded.warehouse.location]) == 2
+
+    database = Database.embedded(spark, "household")
+    monkeypatch.setenv("DB_URL", database.url)
+    assert cli.main(["copy", loaded.warehouse.location]) == 0
+    assert_rows(database.read_star(spark).facts, loaded.warehouse.star().facts.collect())

@@ -13,9 +13,10 @@ from faturix.models.businesses import resolve_businesses
 from faturix.models.categories import CategoryModel
 from faturix.models.forecast import forecast_category_spend
 from faturix.models.habits import score_unusual_purchases
-from faturix.models.segments import segment_holders
+from faturix.models.segments import fit_centres, segment_holders
 from faturix.queries import models
 from faturix.queries.reports_sql import facts_with
+from faturix.runtime.frames import local_frame
 from faturix.runtime.session import session_settings
 from faturix.schema import CATEGORY, FACTS, MERCHANT, NO_CATEGORY
 from faturix.sources.tables import read_star
@@ -122,6 +123,12 @@ def test_equal_profiles_share_a_segment(spark):
     assert [row.distance for row in rows] == pytest.approx([0, 0, 0], abs=1e-9)
 
 
+def test_a_segment_that_falls_empty_starts_again(spark):
+    profiles = local_frame(spark, [([share, 1 - share],) for share in (0.0, 0.25, 1.0)], "profile array<double>")
+    _, means = fit_centres(profiles, seeds=np.array([[0.5, 0.5], [9.0, 9.0]]))
+    assert means.tolist() == [[0.125, 0.875], [1.0, 0.0]]
+
+
 def test_the_forecast_continues_the_line_but_not_below_zero(spark):
     facts = [
         fact("10.00", day="2025-11-05", category="Rising"),
