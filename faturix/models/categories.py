@@ -16,6 +16,7 @@ from faturix.functions.installments import band_number
 from faturix.functions.text import plain_words
 from faturix.operators.joins import lookup, measured
 from faturix.runtime.scratch import materialize, workspace
+from faturix.runtime.session import shuffle_partitions
 from faturix.schema import NO_CATEGORY
 from faturix.sources.table_set import TableSet
 
@@ -112,6 +113,8 @@ class CategoryModel:
         """Add ``seen_merchant`` and ``predicted``, which is null only if training had no transaction."""
         rows = lookup(_with_traits(transactions), self.merchants.select(_NAME, "usual"), [_NAME], "left")
         unseen = rows.where(F.col("usual").isNull()).select(*_CASE).distinct()
+        # A case becomes a row per feature and category, which Spark cannot foresee when it sizes tasks.
+        unseen = unseen.repartition(shuffle_partitions(unseen.sparkSession), *_CASE)
         guesses = (
             lookup(unseen.select(*_CASE, _features()), self.weights, ["feature"])
             .groupBy(*_CASE, "nome_categoria")

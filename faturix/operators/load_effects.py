@@ -58,8 +58,10 @@ def reissue_changes(raw: DataFrame, star: Star) -> DataFrame:
     line = [*NATURAL_KEYS, *FACT_VALUES]
     facts = measured(lookup(star.facts, measured(raw.select(_FILE).distinct()), [_FILE], "left_semi"))
     stored = star.replacing({FACTS: facts}).described_facts()
-    cleaned = cleansing.clean_transactions(raw).withColumnsRenamed(WAREHOUSE_NAMES)
-    reissued = lookup(cleaned, facts.select(_FILE).distinct(), [_FILE], "left_semi", source=raw)
+    # Only the reissued lines are converted in full, but the whole batch decides which are fees.
+    groups = measured(cleansing.dollar_groups(cleansing.convert_lines(raw)))
+    converted = cleansing.convert_lines(lookup(raw, facts.select(_FILE).distinct(), [_FILE], "left_semi"))
+    reissued = cleansing.kept_lines(cleansing.mark_fees(converted, groups)).withColumnsRenamed(WAREHOUSE_NAMES)
     return (
         stored.selectExpr(*line, "true AS is_stored")
         .union(reissued.selectExpr(*line, "false"))
