@@ -23,7 +23,6 @@ from faturix.functions import money, text
 from faturix.functions.dates import calendar_columns, purchase_date
 from faturix.functions.installments import installment_columns
 from faturix.operators.joins import lookup, measured
-from faturix.runtime.frames import on_all_cores
 from faturix.schema import RATE, STATEMENT_FIELDS
 
 BLANK = "blank"
@@ -167,7 +166,7 @@ def mark_fees(converted: DataFrame, groups: DataFrame, verdict: str = "reason")
 def judge_lines(raw: DataFrame, fee_group: Sequence[str] = FEE_GROUP) -> DataFrame:
     """Every line typed, with the ``reason`` that drops it, or null if it is kept."""
     groups = measured(dollar_groups(convert_lines(raw), fee_group))
-    return mark_fees(convert_lines(on_all_cores(raw, "arquivo_origem", "data_compra")), groups)
+    return mark_fees(convert_lines(raw), groups)
 
 
 def kept_lines(judged: DataFrame) -> DataFrame:

@@ -1,23 +1,19 @@
 """Connected components of a graph too large for one machine.
 
 Each pass merges every node into the lowest-ranked node among itself and its neighbours, and redraws
-the edges between the merged nodes. Ranks are hashed afresh for each pass, so even a long chain loses
-a constant share of its nodes every time, and the number of passes grows with the logarithm of the
+the edges between the merged nodes. The first pass ranks nodes by their numbers, which settles stars
+around their smallest node at once. Later ranks are hashed afresh for each pass, so even a long chain
+loses a constant share of its nodes every time, and the number of passes grows with the logarithm of the
 largest component. See Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale via Local
-Contractions" (2018), which also finishes the small remainder with a union-find.
+Contractions" (2018).
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faturix.operators.joins import lookup
 from faturix.runtime.scratch import materialize
 
-# Once contraction has left at most this many edges, 4 MB of them, one task finishes the job.
-REMAINDER_EDGES = 250_000
-
 
 def _simple(edges: DataFrame) -> DataFrame:
     """Each edge once, and none from a node to itself."""
@@ -26,39 +22,21 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-    return ends.groupBy("node").agg(F.min_by("other", F.xxhash64("other", F.lit(seed))).alias("component"))
-
-
-def _follow(rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
-    """``rows`` with each node in ``column`` replaced by its target, where it has one."""
-    moves = targets.selectExpr(f"node AS {column}", "component AS _target")
-    return lookup(rows, moves, [column], "left").withColumn(column, F.coalesce("_target", column)).drop("_target")
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    # Nested and self-contained, so that executors need only pyarrow and not this package.
-    def union_find(batches):
-        import pyarrow
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+    rank = F.xxhash64("other", F.lit(seed)) if seed else F.col("other")
+    return ends.groupBy("node").agg(F.min_by("other", rank).alias("component"))
 
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                low, high = sorted((root(a), root(b)))
-                parent[high] = low
-        nodes = list(parent)
-        yield pyarrow.record_batch({"node": nodes, "component": [root(node) for node in nodes]})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node long, component long")
+def _follow(rows: DataFrame, targets: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with each node in ``columns`` replaced by its target, where it has one."""
+    moved = rows
+    for column in columns:
+        moves = targets.selectExpr(f"node AS {column}", "component AS _target")
+        moved = lookup(moved, moves, [column], "left", source=rows)
+        moved = moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return moved
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node linked to another by ``edges``, pairs of longs ``a`` and ``b``.
 
     A component is named after one of its nodes. Every pass is stored in the shared folder, so a
@@ -66,17 +44,13 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     """
     edges = materialize(_simple(edges))
     passes = []
-    for seed in count():
-        targets = materialize(_merge_targets(edges, seed))
-        passes.append(targets)
-        edges = materialize(_simple(_follow(_follow(edges, "a", targets), "b", targets)))
-        remaining = edges.count()
-        if remaining <= remainder_edges:
-            break
+    while not passes or not edges.isEmpty():
+        passes.append(materialize(_merge_targets(edges, seed=len(passes))))
+        edges = materialize(_simple(_follow(edges, passes[-1], "a", "b")))
 
-    components = _finish(edges) if remaining else passes.pop()
+    components = passes.pop()
     while passes:
-        components = materialize(_follow(passes.pop(), "component", components))
+        components = materialize(_follow(passes.pop(), components, "component"))
     return components.select("node", "component")
 
 

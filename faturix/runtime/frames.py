@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from faturix.runtime.files import input_files
-
-_WORTH_SPREADING_BYTES = 1024 * 1024
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], layout: StructType | str) -> DataFrame:
     """``rows`` as a DataFrame. Going through Arrow gives it a known size and needs no Python worker."""
@@ -28,14 +23,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def on_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """A scan for costly work per row. A few MB in one file, which Spark won't split, are spread by ``keys``."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return scan.repartition(cores, *keys) if len(input_files(scan)) < cores / 2 else scan
-    return scan
-
-
 def is_in(expression: str, literals: Sequence[str]) -> Column:
     """Whether a SQL expression is among SQL literals. ``Column.isin`` would call the JVM once for each."""
     return F.expr(f"{expression} IN ({', '.join(literals)})" if literals else "false")

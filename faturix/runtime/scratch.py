@@ -4,18 +4,14 @@ Intermediate results are written there as Parquet tables. Unlike cached blocks t
 of any executor, and their true size is known to the joins that read them.
 """
 
-import functools
 import logging
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faturix.runtime import files
-from faturix.runtime.session import is_single_process
 
 log = logging.getLogger(__name__)
 
@@ -24,19 +20,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
-@functools.cache
-def _single_process_folder() -> str:
-    return f"file:{Path(tempfile.mkdtemp(prefix='faturix-')).as_posix()}"
-
-
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a ``local`` session may leave it unset."""
+    """The folder that every executor can reach. If none is set, it lies beside the catalog's tables."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if is_single_process(spark):
-        return _single_process_folder()
-    raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return configured or files.join(spark.conf.get("spark.sql.warehouse.dir"), "faturix-scratch")
 
 
 def new_location(spark: SparkSession, label: str) -> str:
@@ -58,16 +45,29 @@ def workspace(spark: SparkSession, label: str) -> Iterator[str]:
             _workspace.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them from storage, without their lineage.
-
-    The table lasts as long as the enclosing :func:`workspace`, or else as the application.
-    """
-    spark = rows.sparkSession
+def _new_table_path(spark: SparkSession) -> str:
     folder = _workspace.get()
     if folder is None:
         parent = shared_folder(spark)
         folder = files.FileSystem(spark, parent).session_folder(parent, "step")
-    path = files.join(folder, files.unique_name("rows"))
+    return files.join(folder, files.unique_name("rows"))
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(files.literal(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them from storage, without their lineage.
+
+    The table lasts as long as the enclosing :func:`workspace`, or else as the application.
+    """
+    return _store(rows, _new_table_path(rows.sparkSession))
+
+
+def materialize_result(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise the result of ``job``, and remove the tables that it stored on the way."""
+    path = _new_table_path(spark)
+    with workspace(spark, label):
+        return _store(job(), path)

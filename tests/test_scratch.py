@@ -3,23 +3,29 @@
 from pathlib import Path
 from types import SimpleNamespace
 
-import pytest
-
 from faturix.runtime import files, scratch
 from faturix.runtime.concurrency import run_together
 
 
-def session_on(master, settings):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=settings, sparkContext=context)
+def session_with(settings):
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(getCheckpointDir=lambda: None))
+
+
+def test_the_shared_folder_is_the_named_one_or_else_beside_the_catalog():
+    catalog = {"spark.sql.warehouse.dir": "hdfs:///tables"}
+    assert scratch.shared_folder(session_with({**catalog, "spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
+    assert scratch.shared_folder(session_with(catalog)) == "hdfs:///tables/faturix-scratch"
+
+
+def test_a_result_outlives_the_tables_it_was_made_from(spark):
+    steps = []
 
+    def job():
+        steps.append(scratch.materialize(spark.range(4)))
+        return steps[0].where("id > 0")
 
-def test_a_cluster_must_name_its_shared_folder():
-    assert scratch.shared_folder(session_on("yarn", {"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
-    assert scratch.shared_folder(session_on("local[2]", {})).startswith("file:")
-    for master in ("yarn", "local-cluster[2,1,1024]"):
-        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-            scratch.shared_folder(session_on(master, {}))
+    assert scratch.materialize_result(spark, "test", job).count() == 3
+    assert not any(Path(files.from_uri(uri).removeprefix("file:")).exists() for uri in steps[0].inputFiles())
 
 
 def test_a_workspace_takes_its_tables_with_it_and_nothing_else(spark):
@@ -27,6 +33,6 @@ def test_a_workspace_takes_its_tables_with_it_and_nothing_else(spark):
     with scratch.workspace(spark, "test") as folder:
         (passing,) = run_together(spark, [lambda: scratch.materialize(spark.range(2))])
         assert passing.count() == 2
-        assert all(folder in path for path in files.input_files(passing))
+        assert all(folder in path for path in passing.inputFiles())
     assert not Path(folder.removeprefix("file:")).exists()
     assert lasting.count() == 3

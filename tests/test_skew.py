@@ -71,14 +71,13 @@ def test_running_totals_continue_across_ranges_and_ties(spark):
     assert_rows(ranked, [(*row, place + 1, totals[place], totals[-1]) for place, row in enumerate(rows)])
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 10_000], ids=["contraction alone", "with a remainder"])
-def test_components_of_a_long_chain_a_hub_and_noise(spark, remainder_edges):
+def test_components_of_a_long_chain_a_hub_and_noise(spark):
     rng = random.Random(6)
     nodes = [rng.randrange(-(2**63), 2**63) for _ in range(900)]
     edges = [*pairwise(nodes[:300]), *((nodes[300], spoke) for spoke in nodes[301:600])]
     edges += [(rng.choice(nodes[600:]), rng.choice(nodes[600:])) for _ in range(150)] + edges[:9]
 
-    found = dict(connected_components(local_frame(spark, edges, "a long, b long"), remainder_edges).collect())
+    found = dict(connected_components(local_frame(spark, edges, "a long, b long")).collect())
     for node, group in plain.groups_of(nodes, edges).items():
         assert found.get(node, node) in group
         assert found.get(node, node) == found.get(min(group), min(group))
