@@ -24,7 +24,8 @@ from pyspark.sql.types import StructType
 
 from faturix.llm.byte_bpe import ByteBpe
 from faturix.llm.columns import whole_text
-from faturix.llm.workers import SLICE_BYTES, ship_package, slices
+from faturix.llm.workers import SLICE_BYTES, slices
+from faturix.runtime.shipping import ship_package
 
 TURN_START = "### "
 ROLE_END = ": "

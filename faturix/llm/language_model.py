@@ -27,9 +27,10 @@ from pyspark.sql import functions as F
 from faturix.llm.arrays import Words, bounds_of, extend_hash, flat_bytes, list_array, rows_of, struct_array
 from faturix.llm.columns import whole_text
 from faturix.llm.log_bilinear import LogBilinear, Trainer
-from faturix.llm.workers import SLICE_BYTES, map_texts, ship_package, slices
+from faturix.llm.workers import SLICE_BYTES, map_texts, slices
 from faturix.operators.joins import lookup
 from faturix.runtime.scratch import materialize
+from faturix.runtime.shipping import ship_package
 
 SMOOTHING = 0.1
 

@@ -1,12 +1,8 @@
 """Running vectorised Python over a text column, a bounded slice at a time."""
 
-import io
 import os
-import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -15,37 +11,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from faturix.llm.columns import whole_text
-from faturix.runtime import files
-from faturix.runtime.scratch import shared_folder
+from faturix.runtime.shipping import ship_package
 
 # A task's working memory is a small multiple of this, or of its longest text.
 SLICE_BYTES = 1 << 20
 
-_PACKAGE = Path(__file__).resolve().parents[1]
-_supplied_contexts = WeakSet()
-
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let executors import this library without installing it. A zipped library is on its way already."""
-    if spark.sparkContext in _supplied_contexts or not _PACKAGE.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-        for module in sorted(_PACKAGE.rglob("*.py")):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    parent = shared_folder(spark)
-    storage = files.FileSystem(spark, parent)
-    path = files.join(storage.session_folder(parent, "code"), f"{files.unique_name(_PACKAGE.name)}.zip")
-    storage.write(path, content.getvalue())
-    spark.sparkContext.addPyFile(storage.qualified(path))
-    _supplied_contexts.add(spark.sparkContext)
-
-
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut non-null texts, byte strings or lists into runs of whole values, of about ``slice_bytes`` each."""
     lengths = (pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length)(values).to_numpy()
