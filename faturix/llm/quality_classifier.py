@@ -33,15 +33,17 @@ _BLANK = ord(" ")
 class Training:
     """The sample holds at most ``max_examples`` whole texts, and ``max_bytes`` of them in all.
 
-    It is passed over ``epochs`` times, or as often as it takes to make ``min_steps`` steps.
+    It is passed over ``epochs`` times, or as often as it takes to make ``min_steps`` steps. Embeddings need
+    a high rate, as each feature has only a small share in a mean.
     """
 
     max_examples: int = 6000
     max_bytes: int = 24 << 20
     dimensions: int = 8
-    epochs: int = 3
-    min_steps: int = 6000
-    learning_rate: float = 0.5
+    epochs: int = 2
+    min_steps: int = 3000
+    embedding_rate: float = 16.0
+    output_rate: float = 0.01
     seed: int = 0
 
 
@@ -104,7 +106,7 @@ class QualityModel:
     bias: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The chance that a text is of good quality. One without words gets the chance that the bias alone gives."""
+        """The chance that a text is of good quality. One without words gets the share of good examples."""
         # The mean and the output layer are both linear, so each bucket's logits can be worked out beforehand.
         bucket_logits = SparkSession.active().sparkContext.broadcast((self.embeddings @ self.output).T.copy())
         bias = self.bias
@@ -119,18 +121,18 @@ class QualityModel:
 
 
 def _descend(bags: Sequence[_Bag], labels: Sequence[int], settings: Training) -> QualityModel:
-    """One text per step. Each embedding has its own AdaGrad rate, as features differ widely in frequency."""
+    """One text per step. An embedding's rate falls as it moves (AdaGrad). The bias stays at the labels' frequencies."""
     random = np.random.default_rng(settings.seed)
     embeddings = np.zeros((BUCKETS, settings.dimensions), np.float32)
     output = random.normal(size=(settings.dimensions, _CLASSES)).astype(np.float32)
-    bias = np.zeros(_CLASSES, np.float32)
-    squares = np.full(BUCKETS, 1e-3, np.float32)
+    bias = np.log(np.bincount(np.array(labels, int), minlength=_CLASSES) + 1, dtype=np.float32)
+    squares = np.ones(BUCKETS, np.float32)
 
     epochs = max(settings.epochs, -(-settings.min_steps // max(len(bags), 1)))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, example in enumerate(order):
         buckets, shares = bags[example]
-        rate = settings.learning_rate * (1 - step / len(order))
+        rate = settings.embedding_rate * (1 - step / len(order))
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors
         error = _softmax(mean @ output + bias)
@@ -138,8 +140,7 @@ def _descend(bags: Sequence[_Bag], labels: Sequence[int], settings: Training) ->
         pull = output @ error
         squares[buckets] += shares**2 * (pull @ pull)
         embeddings[buckets] = vectors - np.outer(rate * shares / np.sqrt(squares[buckets]), pull)
-        output -= rate * np.outer(mean, error)
-        bias -= rate * error
+        output -= settings.output_rate * np.outer(mean, error)
     return QualityModel(embeddings, output, bias)
 
 
