@@ -7,12 +7,13 @@ candidate's similarity by counting bits, and what passes is confirmed on the ful
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faturix.llm.copy_groups import BLOCK_MEMBERS, group_copies
 from faturix.llm.minhash import MinHash
 from faturix.operators.joins import lookup
+from faturix.operators.ranking import top_per_group
 from faturix.runtime.scratch import materialize
 
 
@@ -60,8 +61,13 @@ def drop_near_duplicates(docs: DataFrame, scheme: BBitMinHash = BBitMinHash()) -
     Of rows with the same id and text one stays. Rows without an id are compared in that way only, and
     different texts under one id stay if any of them does.
     """
-    verdicts = find_near_duplicates(docs, scheme).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    copies = materialize(verdicts.where("NOT kept").select("doc_id"))
-    rows = docs.select("doc_id", F.md5("text").alias("digest"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id", "digest").orderBy("digest"))
-    return lookup(rows, copies, ["doc_id"], "left_anti").withColumn("place", place).where("place = 1").select("row.*")
+    # Unlike a bare id, a struct joins even where the id is null.
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
+    verdicts = find_near_duplicates(docs, scheme).groupBy(key).agg(F.bool_or("kept"), F.count("*"))
+    affected = materialize(verdicts.toDF("key", "kept", "n").where("NOT kept OR n > 1"))
+    rows = docs.select(key, F.md5("text").alias("digest"), F.struct("*").alias("row"))
+    staying = lookup(rows, affected, ["key"], "left_anti")
+    if not (repeated := affected.where("kept")).isEmpty():
+        firsts = top_per_group(lookup(rows, repeated, ["key"], "left_semi"), ["key", "digest"], ["digest"], 1)
+        staying = staying.unionByName(firsts.drop("position"))
+    return staying.select("row.*")
