@@ -134,7 +134,9 @@ def _grow(cells: DataFrame, features: Sequence[str], model: BoostedTrees, settin
     return tree
 
 
-def fit_trees(examples: DataFrame, features: Sequence[str], label: str, settings: Boosting = Boosting()) -> BoostedTrees:
+def fit_trees(
+    examples: DataFrame, features: Sequence[str], label: str, settings: Boosting = Boosting()
+) -> BoostedTrees:
     """Learn the boolean column ``label`` from all rows that have it. Without any, every chance is one half."""
     cells = materialize(_binned(examples.where(F.col(label).isNotNull()), features, label, settings.bins))
     rows, positives = (total or 0 for total in cells.agg(F.sum("_rows"), F.sum("_positives")).first())

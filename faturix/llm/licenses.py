@@ -197,4 +197,5 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
         "doc_id",
         F.regexp_count(whole_text("text"), F.lit(WORD)).cast("long").alias("n_words"),
     )
-    return counted.join(found, "row", "left").drop("row").fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0})
+    without_notices = {"n_base": 0, "base_labels": "", "labels": "", "score": 0}
+    return counted.join(found, "row", "left").drop("row").fillna(without_notices)

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from faturix.functions.text import WHITE_SPACE
 from faturix.llm.arrays import Words, binary_array, bounds_of, code_points, flat_bytes
 
 # Classes. The last white space before other text is LAST_SPACE, or LEADING_BLANK if it is U+0020.
@@ -26,8 +27,6 @@ IN_LETTERS, IN_NUMBERS, IN_OTHERS, IN_SPACES, BETWEEN, AFTER_BLANK, ONE_TO_GO, T
 
 # What an apostrophe forms one piece with.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
-# The code points with Unicode's White_Space property.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
 _RUN_OF = {LETTER: IN_LETTERS, NUMBER: IN_NUMBERS, OTHER: IN_OTHERS, SPACE: IN_SPACES}
 _OPENED_BY = {
@@ -88,7 +87,7 @@ def _class_table() -> np.ndarray:
     table = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     table[points[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)]] = LETTER
     table[points[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)]] = NUMBER
-    table[list(WHITE_SPACE)] = SPACE
+    table[list(map(ord, WHITE_SPACE))] = SPACE
     return table
 
 

@@ -77,7 +77,8 @@ def _sorted_windows(words: Column, hashes: Column) -> Column:
 
 def _repeated_starts(windows: Column) -> Column:
     def has_twin(window: Column, place: Column) -> Column:
-        return (F.get(windows, place - 1)["hash"] == window["hash"]) | (F.get(windows, place + 1)["hash"] == window["hash"])
+        before, after = F.get(windows, place - 1), F.get(windows, place + 1)
+        return (before["hash"] == window["hash"]) | (after["hash"] == window["hash"])
 
     return F.sort_array(F.filter(windows, has_twin)["start"])
 
@@ -157,9 +158,9 @@ def _is_outside(signal: Signal, fences: Fences) -> Column:
 def _judge(docs: DataFrame, fences: Fences) -> DataFrame:
     measures = materialize(measure_texts(docs))
     quartiles = materialize(learn_quartiles(measures, fences))
-    outliers = F.array_compact(F.array(*(F.when(_is_outside(signal, fences), signal.name) for signal in fences.signals)))
+    outliers = [F.when(_is_outside(signal, fences), signal.name) for signal in fences.signals]
     judged = lookup(_with_groups(measures), quartiles, ["group"], "left").withColumns(
-        {"base_failed": _fails_base(), "outliers": F.array_join(outliers, ",")}
+        {"base_failed": _fails_base(), "outliers": F.concat_ws(",", *outliers)}
     )
     return judged.withColumn("kept", F.expr("NOT base_failed AND outliers = ''"))
 

@@ -46,9 +46,9 @@ WITH split AS (
     FROM (SELECT doc_id, coalesce(text, '') AS whole FROM documents)
 ), placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
-    SELECT doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
-    FROM placed QUALIFY place + 4 <= n
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS five
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place + 4 <= n
 ), repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT word) AS n FROM (SELECT doc_id, unnest(range(place, place + 5)) AS word FROM repeated)

@@ -120,7 +120,8 @@ class UrlModel:
 
 def train_url_model(labelled: DataFrame, settings: Boosting = Boosting()) -> UrlModel:
     """Learn from all rows of ``url`` and a boolean ``blocked``. Null labels are left out; repeats count again."""
-    examples = _described(labelled.where("blocked IS NOT NULL"), F.col("blocked")).withColumnRenamed("carried", "blocked")
+    examples = _described(labelled.where("blocked IS NOT NULL"), F.col("blocked"))
+    examples = examples.withColumnRenamed("carried", "blocked")
     suffixes = SuffixStatistics.of(examples)
     features = [*_lexical_features(), *_SUFFIX_FEATURES]
     with workspace(labelled.sparkSession, "boosting"):
@@ -140,7 +141,7 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), cutoff: float = 0.5) -> DataFrame:
-    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` for every row of ``page_id`` and ``url``.
+    """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` for every page's ``url``.
 
     The verdict is that of the longest rule that fits. Where none does, ``rule`` is null and a score above
     ``cutoff`` blocks, so a model that saw no labels allows everything. A null URL is judged as an empty one.

@@ -21,6 +21,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PYTHON_NODES = re.compile("Python|InArrow|InPandas|ExistingRDD")
 
+_JUNK_ENDINGS = {"symbols": "###", "menu": " |"}
+
 ODD_TEXTS = [
     None,
     "",
@@ -51,7 +53,7 @@ def junk(rng: random.Random, kind: str) -> str:
     words = prose(rng, 150).split()
     if kind == "stutter":
         return " ".join(word for word in words[:5] for _ in range(30))
-    return " ".join({"symbols": f"{word}###", "shouting": f"{word.upper()}!!", "menu": f"{word} |"}[kind] for word in words)
+    return " ".join(word.upper() + "!!" if kind == "shouting" else word + _JUNK_ENDINGS[kind] for word in words)
 
 
 def edited(rng: random.Random, text: str, changes: int) -> str:

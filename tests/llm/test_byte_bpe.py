@@ -36,7 +36,8 @@ def test_the_scan_cuts_where_the_pattern_does(texts):
 def test_any_characters_and_very_long_pieces_get_tiktokens_ids(name):
     rng = random.Random(2)
     characters = [chr(point) for point in range(0, sys.maxunicode // 8, 3) if not 0xD800 <= point < 0xE000]
-    texts = ["a".join(characters), " ".join(characters), "a" * 20_000, "".join(rng.choices("abet", k=20_000)), " " * 999]
+    texts = ["a".join(characters), " ".join(characters)]
+    texts += ["a" * 20_000, "".join(rng.choices("abet", k=20_000)), " " * 999]
     vocabulary = Vocabulary(Path(os.environ["TOKENIZER_DIR"], name).read_bytes())
     ids = vocabulary.encode(pa.array(texts)).field("ids")
     assert ids.to_pylist() == [tiktoken_encoding(name).encode_ordinary(text) for text in texts]

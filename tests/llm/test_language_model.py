@@ -37,7 +37,8 @@ def test_probabilities_add_up_to_one_after_every_context(network):
 
 
 def test_gradients_are_those_of_the_contrastive_loss(network):
-    contexts, targets, noise = np.array([[0, 1, 2, 2], [3, 3, 4, 5]]), np.array([1, 1, 0, 5]), np.array([[0, 2], [5, 5]])
+    contexts = np.array([[0, 1, 2, 2], [3, 3, 4, 5]])
+    targets, noise = np.array([1, 1, 0, 5]), np.array([[0, 2], [5, 5]])
 
     def loss(numbers):
         model, total = network.with_flat(numbers), 0.0
@@ -75,8 +76,9 @@ def test_the_probabilities_of_all_words_the_unknown_one_and_the_end_add_up_to_on
 def test_word_order_is_learnt(spark):
     rng = random.Random(16)
     sentences = [f"the {noun} {verb} a {noun} ." for noun in ("cat", "dog", "hen") for verb in ("sees", "hears")]
-    model = train_language_model(docs_of(spark, [" ".join(rng.choices(sentences, k=99)) for _ in range(600)]).coalesce(2))
-    ordered, jumbled = sorted(score_texts(docs_of(spark, ["the cat sees a cat .", "cat the a sees . cat"]), model).collect())
+    training = docs_of(spark, [" ".join(rng.choices(sentences, k=99)) for _ in range(600)]).coalesce(2)
+    probes = docs_of(spark, ["the cat sees a cat .", "cat the a sees . cat"])
+    ordered, jumbled = sorted(score_texts(probes, train_language_model(training)).collect())
     assert ordered.base_score == pytest.approx(jumbled.base_score)
     assert ordered.score > max(ordered.base_score, jumbled.score) + 4
 
@@ -96,6 +98,7 @@ def test_the_model_beats_word_counts_on_held_out_documents(spark, larger_dir):
     scores = zip(texts, counted_scores(training, texts.values()))
 
     rows = queries.language_model_scores(spark, larger_dir).collect()
-    assert_rows([row[:6] for row in rows], [(key, key in held_out, n, known, tokens, base) for key, (n, known, base) in scores])
+    expected = [(key, key in held_out, n, known, tokens, base) for key, (n, known, base) in scores]
+    assert_rows([row[:6] for row in rows], expected)
     unseen = [row for row in rows if row.held_out]
     assert sum(row.score - row.base_score for row in unseen) > 0.1 * sum(row.n_tokens for row in unseen)

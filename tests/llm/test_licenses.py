@@ -16,7 +16,8 @@ PHRASES = {"cc-by": ["cc", "by"], "gpl": ["general", "public", "license"], "rese
 def phrases_in(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     found = {n: label for n in range(len(words)) for label, own in PHRASES.items() if words[n : n + len(own)] == own}
-    return len(words), len(found), min(found, default=None), max(found, default=None), ",".join(sorted({*found.values()}))
+    labels = ",".join(sorted({*found.values()}))
+    return len(words), len(found), min(found, default=None), max(found, default=None), labels
 
 
 def test_phrases_are_found_at_all_their_places_in_odd_rows(spark):
@@ -33,7 +34,8 @@ def test_phrases_are_found_at_all_their_places_in_odd_rows(spark):
 def test_every_notice_is_found_within_prose_and_prose_alone_is_left_alone(spark):
     rng = random.Random(10)
     texts = [f"{prose(rng, 20)} {notice.text}. {prose(rng, 20)}" for notice in NOTICES]
-    harmless = ["It is subject to the terms of the lease.", "Released under the old rules, free of charge.", prose(rng, 999)]
+    harmless = ["It is subject to the terms of the lease.", "Released under the old rules, free of charge."]
+    harmless.append(prose(rng, 999))
     rows = sorted(scan_licenses(docs_of(spark, texts + harmless)).collect())
     for row, notice in zip(rows, NOTICES):
         assert {*row.labels.split(",")} == {notice.label, *row.base_labels.split(",")} - {""} and row.score == 1

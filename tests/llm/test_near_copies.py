@@ -35,7 +35,8 @@ def test_sets_have_each_distinct_shingle_once(size):
 @pytest.mark.parametrize("scheme", [MinHash(), BBitMinHash(bits=1), BBitMinHash()], ids=repr)
 @pytest.mark.parametrize("shift", [0, 20, 100, 400])
 def test_estimates_are_unbiased(scheme, shift):
-    texts = [numbered_words(1000 * pair + start, 1000 * pair + start + 200) for pair in range(60) for start in (0, shift)]
+    starts = [1000 * pair + offset for pair in range(60) for offset in (0, shift)]
+    texts = [numbered_words(start, start + 200) for start in starts]
     signatures = scheme.signatures(scheme.minima(*scheme.shingle_sets(pa.array(texts))))
     similarity = jaccard(shingles_of(texts[0], 5), shingles_of(texts[1], 5))
     assert scheme.estimate(signatures[::2], signatures[1::2]).mean() == pytest.approx(float(similarity), abs=0.04)

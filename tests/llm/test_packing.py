@@ -42,9 +42,9 @@ def count_sequences(places, capacity):
 
 def places_of(plan):
     return [
-        (each.first_sequence + n // each.per_sequence, each.first_offset + n % each.per_sequence * each.length, each.length)
-        for each in plan
-        for n in range(each.end_rank - each.first_rank)
+        (sequence + n // per_sequence, offset + n % per_sequence * length, length)
+        for length, first_rank, end_rank, sequence, per_sequence, offset in plan
+        for n in range(end_rank - first_rank)
     ]
 
 

@@ -54,7 +54,8 @@ def test_odd_rows_get_a_score_and_a_long_text_is_judged_whole(spark, train):
 
 def test_good_rows_stay_with_all_their_columns(spark, train):
     rng, model = random.Random(14), train()
-    docs = with_clashing(docs_of(spark, [prose(rng, 20), prose(rng, 900), *(junk(rng, kind) for kind in KINDS)]), "score")
+    texts = [prose(rng, 20), prose(rng, 900), *(junk(rng, kind) for kind in KINDS)]
+    docs = with_clashing(docs_of(spark, texts), "score")
     assert_rows(keep_good(docs, model), docs.where("doc_id < 2").collect())
     assert keep_good(docs_of(spark, []), model).isEmpty()
 

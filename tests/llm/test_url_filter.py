@@ -65,7 +65,7 @@ def test_held_out_urls_are_judged_by_their_spelling_without_python(spark, capsys
     def url(kind):
         name = "".join(rng.choices(["ta", "ro", "mi", "sen"], k=3))
         host = f"{rng.getrandbits(60):x}" if kind == "generated" else name
-        parameters = "&".join(f"p={name}" for _ in range(rng.randint(5, 9) if kind == "tracking" else rng.randint(0, 2)))
+        parameters = "&".join([f"p={name}"] * (rng.randint(5, 9) if kind == "tracking" else rng.randint(0, 2)))
         return f"https://{host}.{'test' if kind == 'suffix' else rng.choice(['home', 'corp'])}/{name}?{parameters}"
 
     kinds = rng.choices(["plain", "generated", "tracking", "suffix"], [7, 1, 1, 1], k=2500)
