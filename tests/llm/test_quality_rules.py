@@ -44,7 +44,7 @@ def test_limits_follow_the_source_and_a_small_source_follows_its_language(spark,
     unusual += [(junk(rng, "shouting"), "en", "web"), (" ".join(f"{n}" * 20 for n in range(99)), "en", "web")]
     docs = local_frame(spark, [(n, *row) for n, row in enumerate(unusual + usual)], DOCUMENTS)
     rejected = judge_quality(docs).where("NOT kept").select("doc_id", "outliers")
-    assert_rows(rejected, enumerate([*["word_length,symbols"] * 3, "capitals", "word_length"]))
+    assert_rows(rejected, enumerate([*["word_length,symbols"] * 2, "symbols", "capitals", "word_length"]))
 
 
 def test_rows_under_one_id_are_filtered_each_on_its_own(spark):
