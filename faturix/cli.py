@@ -2,6 +2,7 @@
 
 import argparse
 import logging
+import os
 import sys
 from collections.abc import Sequence
 
@@ -12,27 +13,30 @@ from faturix.operators import cleansing, dashboard
 from faturix.operators.star import Star
 from faturix.plans import loading, reporting
 from faturix.plans.dashboard import refresh
+from faturix.plans.repair import repair_warehouse
 from faturix.plans.validation import validate
-from faturix.runtime import files
 from faturix.runtime.session import build_session
-from faturix.schema import EXPECTED_YEARS, FACTS
+from faturix.schema import EXPECTED_YEARS
 from faturix.sources.database import Database
 from faturix.sources.statements import MalformedStatementError
-from faturix.sources.tables import read_star, table_path
 from faturix.sources.warehouse import Warehouse
 from faturix.streaming.ingestion import watch_statements
 
 FEE_GROUPS = {"batch": cleansing.FEE_GROUP, "file": cleansing.FEE_GROUP_PER_FILE, "card": cleansing.FEE_GROUP_PER_CARD}
 
 
-def _star(spark: SparkSession, location: str) -> Star:
-    """The star of a warehouse, or of a plain folder of the five Parquet tables."""
-    if files.FileSystem(spark, location).exists(table_path(location, FACTS)):
-        return read_star(spark, location)
-    warehouse = Warehouse(spark, location)
-    if not warehouse.version:
-        raise FileNotFoundError(f"There is no warehouse at {location}")
-    return warehouse.star()
+def _database(url: str | None = None) -> Database:
+    database = Database.from_environment({**os.environ, "DB_URL": url} if url else os.environ)
+    if database is None:
+        raise FileNotFoundError("Set DB_URL or DB_HOST to name the database.")
+    return database
+
+
+def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
+    """The star that a reading command is asked about: in a database, or in a warehouse."""
+    if args.warehouse is None:
+        return _database(args.database).read_star(spark)
+    return Warehouse.existing(spark, args.warehouse).star()
 
 
 def _show(title: str, rows: DataFrame, max_rows: int) -> None:
@@ -65,7 +69,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the quality checks. The exit code is 1 if any fails or cannot run."""
-    validation = validate(_star(spark, args.warehouse), years=tuple(args.years))
+    validation = validate(_star(spark, args), years=tuple(args.years))
     _show("Quality checks", validation.to_frame(spark), len(validation.findings))
     print("Passed" if validation.passed else "Failed")
     return 0 if validation.passed else 1
@@ -73,21 +77,19 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the quality checks, then one report or all. The exit code is 1 if a report cannot run."""
-    run = reporting.run_reports(_star(spark, args.warehouse), args.name, args.export, preview_rows=args.max_rows)
+    run = reporting.run_reports(_star(spark, args), args.name, args.export, preview_rows=args.max_rows)
     _show("Quality checks", run.validation.to_frame(spark), len(run.validation.findings))
     ran = [outcome for outcome in run.outcomes.values() if outcome.rows is not None]
     for outcome in ran:
         if outcome.preview is not None:
-            _show(outcome.name, outcome.preview, args.max_rows)
-    _show("Reports", run.to_frame(spark).drop("header"), len(run.outcomes))
+            _show(f"{outcome.name}: {outcome.description}", outcome.preview, args.max_rows)
+    _show("Reports", run.to_log(spark).where("kind = 'report'").drop("kind", "expected"), len(run.outcomes))
     return 0 if len(ran) == len(run.outcomes) else 1
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
     """Compute the dashboard's panels for one selection."""
-    refreshed = refresh(_star(spark, args.warehouse), args.holder, args.category, *args.years, args.top)
-    if args.publish:
-        refreshed.publish(args.publish)
+    refreshed = refresh(_star(spark, args), args.holder, args.category, *args.years, args.top, args.publish)
     _show("kpis", dashboard.kpi_cards(refreshed.panels["kpis"]).drop("id_filtro"), len(dashboard.KPI_CARDS))
     for name, rows in refreshed.panels.items():
         if name != "kpis":
@@ -97,17 +99,21 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run SQL over the five tables."""
-    _show("Result", _star(spark, args.warehouse).sql(args.text, dict(args.param)), args.max_rows)
+    _show("Result", _star(spark, args).sql(args.text, dict(args.param)), args.max_rows)
     return 0
 
 
 def _copy(spark: SparkSession, args: argparse.Namespace) -> int:
     """Copy the five tables to the database named by DB_URL, or by DB_HOST, DB_PORT and DB_NAME."""
-    database = Database.from_environment()
-    if database is None:
-        print("Set DB_URL or DB_HOST to name the database.", file=sys.stderr)
-        return 2
-    database.write_star(_star(spark, args.warehouse))
+    _database().write_star(Warehouse.existing(spark, args.warehouse).star())
+    return 0
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Move orphans, facts of other years, exact repeats and unused members to quarantine tables."""
+    repair = repair_warehouse(spark, args.warehouse, tuple(args.years))
+    _show("Rows", repair.outcomes().groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"), 20)
+    _show("Quality checks", repair.validation.to_frame(spark), len(repair.validation.findings))
     return 0
 
 
@@ -115,12 +121,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="faturix", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, *, reads_folder: bool = False, shows_rows: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, run, *, reads_folder: bool = False, only_reads: bool = False, shows_rows: bool = False
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         if reads_folder:
             options.add_argument("folder", help="where the Fatura_*.csv files are")
-        options.add_argument("warehouse", help="where the warehouse is")
+        if only_reads:
+            either = options.add_mutually_exclusive_group(required=True)
+            either.add_argument("warehouse", nargs="?", help="where the warehouse is")
+            either.add_argument(
+                "--database", nargs="?", const="", metavar="JDBC_URL", help="read this database, or the environment's"
+            )
+        else:
+            options.add_argument("warehouse", help="where the warehouse is")
         if shows_rows:
             options.add_argument("--max-rows", type=int, default=20, help="rows to print of each result")
         return options
@@ -135,14 +150,14 @@ def _parser() -> argparse.ArgumentParser:
     options = command("watch", _watch, reads_folder=True)
     options.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; by default, catch up and end")
 
-    options = command("validate", _validate)
-    options.add_argument("--years", default=EXPECTED_YEARS, help="in which purchases are expected", **years)
+    for options in (command("validate", _validate, only_reads=True), command("repair", _repair)):
+        options.add_argument("--years", default=EXPECTED_YEARS, help="in which purchases are expected", **years)
 
-    options = command("report", _report, shows_rows=True)
+    options = command("report", _report, only_reads=True, shows_rows=True)
     options.add_argument("--name", action="append", choices=reporting.REPORTS, help="a report to run; by default all")
     options.add_argument("--export", metavar="FOLDER", help="write each report there as CSV")
 
-    options = command("dashboard", _dashboard, shows_rows=True)
+    options = command("dashboard", _dashboard, only_reads=True, shows_rows=True)
     everything = dashboard.Selection()
     options.add_argument("--holder", action="append", default=[], help="a holder to include; by default all")
     options.add_argument("--category", action="append", default=[], help="a category to include; by default all")
@@ -150,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--top", type=int, default=everything.top_n, help="how many merchants to list")
     options.add_argument("--publish", metavar="LOCATION", help="store the panels and filter lists there")
 
-    options = command("sql", _sql, shows_rows=True)
+    options = command("sql", _sql, only_reads=True, shows_rows=True)
     options.add_argument("text", help="the query; :name stands for a parameter")
     options.add_argument("--param", action="append", nargs=2, default=[], metavar=("NAME", "VALUE"))
 

@@ -60,12 +60,7 @@ def alphabetical(name: str) -> list[Column]:
     return [F.collate(name, "UNICODE"), F.col(name)]
 
 
-def plain_words(name: Column) -> Column:
-    """The runs of letters in a name, upper-cased and without Portuguese accents."""
+def plain_words(name: Column, digits: bool = False) -> Column:
+    """The runs of letters, and of ``digits`` if asked, in a name, upper-cased and without Portuguese accents."""
     bare = F.translate(F.regexp_replace(F.upper(name), r"\p{M}+", ""), "ÁÀÂÃÉÊÍÓÔÕÚÜÇ", "AAAAEEIOOOUUC")
-    return F.regexp_extract_all(bare, F.lit(r"\p{L}+"), 0)
-
-
-def percent_decoded(uri: Column) -> Column:
-    """The path or file name behind a URI. Unlike in a web form, '+' stands for itself."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract_all(bare, F.lit(r"[\p{L}0-9]+" if digits else r"\p{L}+"), 0)

@@ -1,7 +1,8 @@
 """Learning which merchant descriptions are one business.
 
 1. Names are reduced to plain words, without accents, branch numbers and company forms.
-2. A prefix before ``*`` is taken for a payment processor's if it precedes several different names.
+2. A prefix before ``*`` is a payment processor's if it bills for other shops, or across many categories.
+   It is then dropped. Any other prefix is a brand, and what follows merely names its product.
 3. Names that are then equal, a typo apart, or alike but for one abbreviated word are linked, and
    chains of links form a business.
 4. A processor shortens the names it bills for. Such a name joins the one business whose names hold
@@ -10,7 +11,7 @@
 Each step is an aggregation or an equi-join on a key, so names are never compared pair by pair.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faturix.functions import money
@@ -21,13 +22,17 @@ from faturix.operators.ranking import running_total
 from faturix.operators.star import Star
 from faturix.runtime.scratch import materialize
 from faturix.runtime.session import shuffle_partitions
-from faturix.schema import CATEGORY, MERCHANT, NO_CATEGORY, TOTAL
+from faturix.schema import CATEGORY, MERCHANT, NO_CATEGORY, NO_MERCHANT, TOTAL
 
 # Words that tell a company's legal form or branch, not its identity.
 FILLER_WORDS = ("LTDA", "ME", "MEI", "EPP", "EIRELI", "SA", "CIA", "INC", "FILIAL", "MATRIZ")
 
-# A prefix seen before this many different names is a payment processor's.
-PROCESSOR_NAMES = 3
+# What ends the name of one branch among several, as in 'PADARIA SOL 02' or 'PADARIA SOL, LOJA 3'.
+BRANCH_NUMBER = r"(?<=\p{L})(?: LOJA| LJ| UNIDADE)? ?[0-9][0-9 ]*+$"
+
+# A prefix is a payment processor's with this much evidence: one point for each category in which its
+# names sell, and two for each name that also trades without it.
+PROCESSOR_EVIDENCE = 5
 
 
 def _described_merchants(star: Star) -> DataFrame:
@@ -44,42 +49,51 @@ def _described_merchants(star: Star) -> DataFrame:
     return star.members(MERCHANT).join(sales, MERCHANT.id, "left").withColumnRenamed(MERCHANT.id, "node")
 
 
-def _with_words(merchants: DataFrame, names: DataFrame) -> DataFrame:
+def _identifying_words(name: Column) -> Column:
+    words = F.filter(plain_words(name, digits=True), lambda word: ~word.isin(*FILLER_WORDS))
+    return F.regexp_extract_all(F.regexp_replace(F.array_join(words, " "), BRANCH_NUMBER, ""), F.lit("[^ ]+"), 0)
+
+
+def _with_words(merchants: DataFrame) -> DataFrame:
     """Add the identifying ``words`` of each name, and whether it was ``billed_by_processor``."""
-    parts = {
-        "prefix": F.regexp_extract("nome_estabelecimento", r"^([\p{L}\p{Nd}]+) *\*", 1),
-        "rest": F.regexp_replace("nome_estabelecimento", r"^[^*]*\*", ""),
-    }
+    name, prefixed = F.col("nome_estabelecimento"), r"^([\p{L}\p{Nd}]+) *\*"
+    rest = F.when(name != NO_MERCHANT, F.regexp_replace(name, prefixed, "")).otherwise("")
+    split = merchants.withColumns({"prefix": F.regexp_extract(name, prefixed, 1), "words": _identifying_words(rest)})
+    split = materialize(split).withColumn("ending", F.substring_index(F.array_join("words", " "), " ", -2))
+
+    shops = split.where("prefix = '' AND ending <> ''").selectExpr("ending", "ending AS shop").distinct()
+    evidence = F.count_distinct("category") + 2 * F.count_distinct("shop")
     processors = (
-        names.withColumns(parts)
-        .where("prefix <> ''")
+        lookup(split.where("prefix <> ''"), shops, ["ending"], "left")
         .groupBy("prefix")
-        .agg((F.count_distinct(plain_words(F.col("rest"))) >= PROCESSOR_NAMES).alias("billed_by_processor"))
+        .agg((evidence >= PROCESSOR_EVIDENCE).alias("billed_by_processor"))
     )
-    own_name = F.when(F.col("billed_by_processor"), F.col("rest")).otherwise(F.col("nome_estabelecimento"))
+    words = F.when(~F.col("billed_by_processor"), plain_words(F.col("prefix"), digits=True)).otherwise(F.col("words"))
     return (
-        lookup(merchants.withColumns(parts), processors, ["prefix"], "left", source=names.withColumns(parts))
+        lookup(split, measured(processors), ["prefix"], "left")
+        .withColumn("words", words)
         .fillna(False, ["billed_by_processor"])
-        .withColumn("words", F.filter(plain_words(own_name), lambda word: ~word.isin(*FILLER_WORDS)))
-        .drop(*parts)
+        .drop("prefix", "ending")
     )
 
 
 def _abbreviation_links(merchants: DataFrame) -> DataFrame:
     """Edges from each name to the one it abbreviates by cutting a word short, unless that is ambiguous."""
-    names = merchants.groupBy(F.array_join("words", " ").alias("name")).agg(F.min("node").alias("node"))
+    names = materialize(merchants.groupBy(F.array_join("words", " ").alias("name")).agg(F.min("node").alias("node")))
+    # Abbreviations travel as digests, or a name would cost the square of its length to shuffle.
     cut_short = (
         names.repartition(shuffle_partitions(names.sparkSession), "node")
-        .selectExpr("node", "name AS full", "explode(sequence(1, greatest(length(name), 1))) AS kept")
-        .selectExpr("node", "full", "left(full, kept) AS head", "substring(full, kept + 1) AS tail")
+        .selectExpr("node", "name", "explode(sequence(1, greatest(length(name), 1))) AS kept")
+        .selectExpr("node", "left(name, kept) AS head", "substring(name, kept + 1) AS tail")
         .where("length(substring_index(head, ' ', -1)) >= 2 AND tail <> '' AND NOT startswith(tail, ' ')")
-        .selectExpr("node", "full", "concat(head, substring(tail, instr(concat(tail, ' '), ' '))) AS name")
+        .selectExpr("node", "md5(concat(head, substring(tail, instr(concat(tail, ' '), ' ')))) AS digest")
     )
     distinctive = names.where(F.col("name").contains(" ") & (F.length("name") > MIN_TYPO_LENGTH))
-    expansions = lookup(cut_short, distinctive.withColumnRenamed("node", "a"), ["name"])
+    expansions = lookup(cut_short, distinctive.selectExpr("md5(name) AS digest", "node AS a"), ["digest"])
     return (
-        expansions.groupBy("a")
-        .agg(F.min_by("node", "full").alias("b"), F.startswith(F.max("full"), F.min("full")).alias("agree"))
+        expansions.join(names, "node")
+        .groupBy("a")
+        .agg(F.min_by("node", "name").alias("b"), F.startswith(F.max("name"), F.min("name")).alias("agree"))
         .where("agree")
         .drop("agree")
     )
@@ -117,9 +131,10 @@ def _adopt_short_names(merchants: DataFrame) -> DataFrame:
 def resolve_businesses(star: Star) -> DataFrame:
     """Every merchant with its business, and that business's spend and ``position`` among all.
 
-    A business has the smallest id of its merchants, and the name and category of its main one.
+    A business has the smallest id of its merchants, and the name and category of its main one. The
+    placeholder for unnamed merchants is no business: it joins none and has no position.
     """
-    merchants = materialize(_with_words(_described_merchants(star), star.members(MERCHANT)))
+    merchants = materialize(_with_words(_described_merchants(star)))
     spellings = merchants.select("node", F.array_join("words", "").alias("name"))
     links = spelling_links(spellings).unionByName(_abbreviation_links(merchants))
     members = materialize(_adopt_short_names(materialize(with_components(merchants, "node", links))))
@@ -132,8 +147,11 @@ def resolve_businesses(star: Star) -> DataFrame:
         F.count("*").alias("spellings"),
         money.sum_or_zero("spend").alias("business_spend_brl"),
     )
-    ranked = running_total(businesses, [F.desc("business_spend_brl"), "business_name"], "business_spend_brl")
-    return lookup(members, ranked.drop("running", "overall"), ["component"]).select(
+    is_real = F.col("business_name") != NO_MERCHANT
+    order = [F.desc("business_spend_brl"), "business_name"]
+    ranked = running_total(businesses.where(is_real), order, "business_spend_brl").drop("running", "overall")
+    listed = materialize(ranked.unionByName(businesses.where(~is_real), allowMissingColumns=True))
+    return lookup(members, listed, ["component"]).select(
         F.col("node").alias(MERCHANT.id),
         "nome_estabelecimento",
         money.or_zero("spend").alias("gasto_total_brl"),

@@ -9,6 +9,7 @@ merchant
 category, timing
     How rare the category and the weekday are among the card's other purchases.
 
+The installments of a purchase count once, at its whole price, and each of their lines gets its score.
 A purchase is left out of the habits it is compared with, and a card with few purchases leans on
 what all cards pay, so a short history is not suspicious in itself. Habits are aggregates that are
 joined back, so a company card's purchases never meet in one task.
@@ -17,9 +18,11 @@ joined back, so a company card's purchases never meet in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faturix.operators.joins import lookup, measured
+from faturix.operators.commitments import MAX_INSTALLMENTS
+from faturix.operators.joins import KeySource, lookup, measured
 from faturix.operators.star import NATURAL_KEYS, Star
-from faturix.schema import CARD, CATEGORY, DATE, FACTS, MERCHANT
+from faturix.runtime.scratch import materialize
+from faturix.schema import CARD, CATEGORY, DATE, DIMENSIONS, FACTS, MERCHANT
 
 # How many purchases' worth of trust a card's habits give to the expectation for any card.
 PRIOR_PURCHASES = 5
@@ -54,38 +57,58 @@ def _amount_surprise() -> Column:
     return excess * excess / 2
 
 
+def _as_purchases(lines: DataFrame) -> DataFrame:
+    """Add to each line the ``size`` of its whole purchase, and whether it is the one line that ``counts`` for it."""
+    in_parts = F.expr(f"coalesce(total_parcelas BETWEEN 2 AND {MAX_INSTALLMENTS}, false)")
+    at_once = lines.where(~in_parts).withColumns({"whole": F.col("valor_brl"), "first_id": F.col("id_transacao")})
+    parts = lines.where(in_parts).withColumn("plan", F.struct(*(each.id for each in DIMENSIONS), "total_parcelas"))
+    plans = parts.groupBy("plan").agg(
+        F.expr("max(valor_brl * total_parcelas) AS whole"), F.min("id_transacao").alias("first_id")
+    )
+    return at_once.unionByName(lookup(parts, plans, ["plan"]).drop("plan")).selectExpr(
+        "id_transacao",
+        *(each.id for each in DIMENSIONS),
+        "valor_brl",
+        # Decimal sizes add up to the same habits in any order.
+        "CAST(ln(whole) AS decimal(8, 6)) AS size",
+        "id_transacao = first_id AS counts",
+    )
+
+
 def _with_habits(star: Star) -> DataFrame:
-    """Every purchase with its members' names, and the counts and sums that describe its card."""
-    # Decimal sizes add up to the same habits in any order.
-    sized = star.replacing({FACTS: star.facts.withColumn("size", F.log("valor_brl").cast("decimal(8, 6)"))})
-    typical = sized.facts.groupBy(CATEGORY.id).agg(
+    """Every line with its members' names, and the counts and sums that describe its card."""
+    lines = star.replacing({FACTS: materialize(_as_purchases(star.facts))})
+    purchases = lines.where(F.col("counts"))
+    typical = purchases.facts.groupBy(CATEGORY.id).agg(
         F.expr("double(avg(size)) AS typical_size"),
         F.expr("sqrt(greatest(double(avg(size * size)) - power(avg(size), 2), 0)) AS spread"),
     )
-    per_merchant = star.facts.groupBy(CARD.id, MERCHANT.id).agg(
+    per_merchant = purchases.facts.groupBy(CARD.id, MERCHANT.id).agg(
         F.count("*").alias("merchant_purchases"), (F.min(DATE.id) == F.max(DATE.id)).alias("one_day")
     )
     roaming = per_merchant.groupBy(CARD.id).agg(F.expr("sum(if(one_day, merchant_purchases, 0)) AS one_day_purchases"))
     by_weekday = F.array(*[F.expr(f"count_if(weekday(data) = {day})") for day in range(7)])
     per_card = (
-        star.facts_with(DATE, how="left")
+        purchases.facts_with(DATE, how="left")
         .groupBy(CARD.id)
         .agg(F.count("*").alias("card_purchases"), by_weekday.alias("by_weekday"))
         .join(roaming, CARD.id)
         .join(star.members(CARD), CARD.id, "left")
     )
-    per_category = sized.facts.groupBy(CARD.id, CATEGORY.id).agg(
+    per_category = purchases.facts.groupBy(CARD.id, CATEGORY.id).agg(
         F.count("*").alias("category_purchases"), F.sum("size").alias("category_sizes")
     )
 
-    rows = sized.facts_with(DATE, CATEGORY, MERCHANT, how="left")
-    for habits, keys in (
+    lookups = [
+        *((star.members(each), [each.id]) for each in (DATE, CATEGORY, MERCHANT)),
         (measured(typical), [CATEGORY.id]),
         (per_merchant, [CARD.id, MERCHANT.id]),
         (per_category, [CARD.id, CATEGORY.id]),
         (measured(per_card), [CARD.id]),
-    ):
-        rows = lookup(rows, habits, keys, "left", source=star.facts)
+    ]
+    rows, source = lines.facts, KeySource(lines.facts, *(keys for _, keys in lookups))
+    for table, keys in lookups:
+        rows = lookup(rows, table, keys, "left", source=source)
     return rows
 
 

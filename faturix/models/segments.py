@@ -1,15 +1,14 @@
 """Spending profiles: k-means over each holder's shares of spend by category.
 
-Every iteration is one aggregation over the holders, from which only the centres return. Seeds are
-picked by hash and shares are added as decimals, so the segments don't depend on how the data is
-partitioned, as those of MLlib's k-means would.
+A profile is a map of only the categories in which its holder buys. Every iteration is one aggregation over
+the holders, from which only the centres return. Seeds are drawn by hash and shares are added as decimals, so
+the segments don't depend on how the data is partitioned, as those of MLlib's k-means would.
 """
 
 import json
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faturix.functions import money
@@ -19,102 +18,119 @@ from faturix.schema import CATEGORY, TOTAL
 
 SEGMENTS = 5
 
-# A profile has a number per category, so there must be a sane number of those.
-MAX_CATEGORIES = 10_000
-
 # Iterating ends once no more than this share of the holders would still change segment.
 SETTLED_SHARE = 0.01
-MAX_ITERATIONS = 200
 
-_SEED_CANDIDATES = 128
+# Squares of shares are counted in whole units of this size, so that taking some from their sum is exact.
+_UNIT = 2.0**-62
 
+Profile = dict[str, float]
 
-def _profiles(star: Star) -> DataFrame:
-    """Per holder, the total spend and the array ``profile`` of its shares by category."""
-    ids = star.members(CATEGORY).select(CATEGORY.id).orderBy(CATEGORY.id).take(MAX_CATEGORIES + 1)
-    if len(ids) > MAX_CATEGORIES:
-        raise ValueError(f"Cannot profile holders over more than {MAX_CATEGORIES} categories")
-    categories = F.from_json(F.lit(json.dumps([row[0] for row in ids])), "array<bigint>")
 
+def _profiles(star: Star) -> DataFrame:
+    """Per holder, the total spend and the ``profile`` of its shares by category."""
     total = F.sum("spent").over(Window.partitionBy("nome_titular")).cast(TOTAL)
-    shares = (
-        star.holder_totals(star.purchases.facts_with(CATEGORY), CATEGORY.id)
+    return (
+        star.holder_totals(star.purchases.facts_with(CATEGORY), "nome_categoria")
         .withColumnRenamed("gasto_total_brl", "spent")
         .withColumn("gasto_total_brl", total)
         .withColumn("share", money.ratio(F.col("spent"), F.col("gasto_total_brl")))
         .groupBy("nome_titular", "gasto_total_brl")
-        .agg(F.map_from_entries(F.collect_list(F.struct(CATEGORY.id, "share"))).alias("shares"))
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("nome_categoria", "share")))).alias("profile"))
     )
-    profile = F.transform(categories, lambda category: F.coalesce(F.try_element_at("shares", category), F.lit(0.0)))
-    return shares.select("nome_titular", "gasto_total_brl", profile.alias("profile"))
 
 
-def _placed(profiles: DataFrame, dividers: np.ndarray, centres: np.ndarray) -> DataFrame:
+def _squared_distances(centres: Sequence[Profile]) -> Column:
+    """From a row's profile to each centre. The centre's other categories count with their squares."""
+    described = []
+    for centre in centres:
+        parts = {name: {"share": share, "units": round(share * share / _UNIT)} for name, share in centre.items()}
+        described.append({"parts": parts, "units": sum(part["units"] for part in parts.values())})
+    layout = "array<struct<parts: map<string, struct<share: double, units: long>>, units: long>>"
+
+    def squared_distance(centre: Column) -> Column:
+        def add(sums: Column, entry: Column) -> Column:
+            part = F.try_element_at(centre["parts"], entry["key"])
+            apart = entry["value"] - F.coalesce(part["share"], F.lit(0.0))
+            units = sums["units"] - F.coalesce(part["units"], F.lit(0))
+            return F.struct((sums["own"] + apart * apart).alias("own"), units.alias("units"))
+
+        start = F.struct(F.lit(0.0).alias("own"), centre["units"].alias("units"))
+        return F.aggregate(F.map_entries("profile"), start, add, lambda sums: sums["own"] + sums["units"] * _UNIT)
+
+    return F.transform(F.from_json(F.lit(json.dumps(described)), layout), squared_distance)
+
+
+def _placed(profiles: DataFrame, dividers: Sequence[Profile], centres: Sequence[Profile]) -> DataFrame:
     """Add the nearest divider as ``segment``, the ``distance`` to that segment's centre, and the ``nearest`` centre."""
+    measured = profiles.withColumns({"dividers": _squared_distances(dividers), "centres": _squared_distances(centres)})
+    return measured.selectExpr(
+        *profiles.columns,
+        "int(array_position(dividers, array_min(dividers)) - 1) AS segment",
+        "sqrt(get(centres, segment)) AS distance",
+        "int(array_position(centres, array_min(centres)) - 1) AS nearest",
+    )
+
+
+def _seeds(profiles: DataFrame, k: int) -> list[Profile]:
+    """Up to ``k`` distinct profiles, each drawn from all in proportion to its squared distance from the earlier ones.
 
-    # Nested and self-contained, so that executors need only numpy and pandas and not this package.
-    @F.pandas_udf("segment int, distance double, nearest int")
-    def place(batch: pd.Series) -> pd.DataFrame:
-        points = np.stack(batch.to_list())
-        to_dividers, to_centres = (
-            np.stack([np.linalg.norm(points - target, axis=1) for target in targets]) for targets in (dividers, centres)
-        )
-        segment = to_dividers.argmin(axis=0)
-        distance = to_centres[segment, np.arange(len(points))]
-        return pd.DataFrame({"segment": segment, "distance": distance, "nearest": to_centres.argmin(axis=0)})
-
-    return profiles.withColumn("placed", place("profile")).select(*profiles.columns, "placed.*")
-
-
-def _seeds(profiles: DataFrame, k: int) -> np.ndarray:
-    """Up to ``k`` distinct profiles, picked greedily to lie close to a fixed number of candidates."""
-    drawn = profiles.select("profile").distinct().orderBy(F.xxhash64("profile"), "profile").take(_SEED_CANDIDATES)
-    candidates = np.array([row.profile for row in drawn])
-    if len(candidates) <= k:
-        return candidates
-    apart = np.array([((candidates - candidate) ** 2).sum(axis=1) for candidate in candidates])
-    nearest, chosen = np.full(len(candidates), np.inf), []
-    for _ in range(k):
-        costs = np.minimum(apart, nearest).sum(axis=1)
-        costs[chosen] = np.inf
-        chosen.append(int(costs.argmin()))
-        nearest = np.minimum(nearest, apart[chosen[-1]])
-    return candidates[chosen]
-
-
-def _iterate(profiles: DataFrame, earlier: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """The means and sizes of the segments around ``centres``, and how many holders ``earlier`` put elsewhere."""
+    This is k-means++ (Arthur and Vassilvitskii, 2007). A draw is a race of hashed exponential waiting times.
+    """
+    seeds = []
+    while len(seeds) < k:
+        weight = F.array_min(_squared_distances(seeds)) if seeds else F.lit(1.0)
+        uniform = (F.shiftrightunsigned(F.xxhash64("nome_titular", F.lit(len(seeds))), 12) + 0.5) / 2.0**52
+        racing = profiles.withColumn("wait", F.try_divide(-F.log(uniform), weight))
+        winner = racing.orderBy(F.asc_nulls_last("wait"), "nome_titular").first()
+        if winner is None or winner.wait is None:
+            break
+        seeds.append(winner.profile)
+    return seeds
+
+
+def _iterate(profiles: DataFrame, earlier: list[Profile], centres: list[Profile]) -> tuple[list[Profile], bool]:
+    """The means of the segments around ``centres``, empty without holders, and whether ``earlier`` divided alike."""
+    # The entry without a category stands for the holder as such.
+    entries = "inline(array_append(map_entries(profile), NULL)) AS (category, share)"
     sums = (
         _placed(profiles, earlier, centres)
-        .selectExpr("nearest", "nearest <> segment AS moved", "posexplode(profile) AS (category, share)")
+        .selectExpr("nearest", "nearest <> segment AS moved", entries)
         .groupBy("nearest", "category")
-        .agg(F.sum(F.col("share").cast("decimal(18, 17)")), F.count("*"), F.count_if("moved"))
+        .agg(F.expr("sum(CAST(share AS decimal(18, 17))) AS total"), F.expr("count(*) AS holders"), F.count_if("moved"))
+        .collect()
     )
-    means, sizes, moved = centres.copy(), np.zeros(len(centres), dtype=int), np.zeros(len(centres), dtype=int)
-    for segment, category, total, size, movers in sums.collect():
-        means[segment, category], sizes[segment], moved[segment] = total / size, size, movers
-    return means, sizes, int(moved.sum())
+    sizes = {row.nearest: row.holders for row in sums if row.category is None}
+    means, moved = [{} for _ in centres], 0
+    for segment, category, total, _, movers in sums:
+        if category is None:
+            moved += movers
+        else:
+            means[segment][category] = float(total / sizes[segment])
+    return means, moved <= SETTLED_SHARE * sum(sizes.values())
+
 
+def fit_centres(profiles: DataFrame, seeds: list[Profile]) -> tuple[list[Profile], list[Profile]]:
+    """Centres that divide the holders into settled segments, and the means of those segments.
 
-def fit_centres(profiles: DataFrame, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Centres that divide the holders into settled segments, and the means of those segments."""
+    Each iteration lowers the sum of squared distances, so no division comes twice and the loop ends.
+    """
     earlier, centres, are_means = seeds, seeds, False
-    for _ in range(MAX_ITERATIONS):
-        means, sizes, moved = _iterate(profiles, earlier, centres)
-        if are_means and moved <= SETTLED_SHARE * sizes.sum():
+    while True:
+        means, settled = _iterate(profiles, earlier, centres)
+        if are_means and settled:
             return earlier, centres
-        are_means = bool(sizes.all())
+        are_means = all(means)
         if not are_means:
             # An empty segment starts again from the profile that fits worst.
-            used = means[sizes > 0]
-            means[sizes.argmin()] = _placed(profiles, used, used).orderBy(F.desc("distance"), "profile").first().profile
+            used = [mean for mean in means if mean]
+            worst_first = F.desc("distance"), F.map_entries("profile")
+            means[means.index({})] = _placed(profiles, used, used).orderBy(*worst_first).first().profile
         earlier, centres = centres, means
-    raise RuntimeError(f"The segments did not settle in {MAX_ITERATIONS} iterations")
 
 
 def segment_holders(star: Star, k: int = SEGMENTS) -> DataFrame:
     """Each holder's ``segment``, from 0 to ``k - 1``, and ``distance`` from that segment's mean profile."""
     profiles = materialize(_profiles(star))
-    seeds = _seeds(profiles, k)
-    dividers, means = fit_centres(profiles, seeds) if len(seeds) else (seeds, seeds)
+    dividers, means = fit_centres(profiles, _seeds(profiles, k))
     return _placed(profiles, dividers, means).select("nome_titular", "gasto_total_brl", "segment", "distance")

@@ -179,15 +179,19 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.where(~is_kept()).select("original.*", "reason")
 
 
-def audit_counts() -> list[Column]:
-    """Aggregates over judged lines: rows read, rows dropped by each rule and rows kept."""
-    dropped = [F.count_if(F.col("reason") == reason).alias(name) for reason, name in AUDIT_COLUMNS.items()]
-    return [F.count("*").alias("rows_read"), *dropped, F.count_if(is_kept()).alias("rows_kept")]
+def audit_counts(lines: Column) -> list[Column]:
+    """Aggregates over judged rows that stand for so many ``lines``: those read, dropped by each rule and kept."""
+    conditions = {
+        "rows_read": F.lit(True),
+        **{name: F.col("reason") == reason for reason, name in AUDIT_COLUMNS.items()},
+        "rows_kept": is_kept(),
+    }
+    return [F.coalesce(F.sum(F.when(holds, lines)), F.lit(0)).alias(name) for name, holds in conditions.items()]
 
 
 def audit(judged: DataFrame) -> DataFrame:
     """One row of :func:`audit_counts`."""
-    return judged.agg(*audit_counts())
+    return judged.agg(*audit_counts(F.lit(1)))
 
 
 def clean_transactions(raw: DataFrame, fee_group: Sequence[str] = FEE_GROUP) -> DataFrame:

@@ -11,7 +11,7 @@ Contractions" (2018).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faturix.operators.joins import lookup
+from faturix.operators.joins import KeySource, lookup
 from faturix.runtime.scratch import materialize
 
 
@@ -28,10 +28,10 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, targets: DataFrame, *columns: str) -> DataFrame:
     """``rows`` with each node in ``columns`` replaced by its target, where it has one."""
-    moved = rows
+    moved, source = rows, KeySource(rows, *([column] for column in columns))
     for column in columns:
         moves = targets.selectExpr(f"node AS {column}", "component AS _target")
-        moved = lookup(moved, moves, [column], "left", source=rows)
+        moved = lookup(moved, moves, [column], "left", source=source)
         moved = moved.withColumn(column, F.coalesce("_target", column)).drop("_target")
     return moved
 

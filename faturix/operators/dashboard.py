@@ -6,6 +6,7 @@ just the standard reports with a filter: their names, labels and handling of nul
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from faturix.functions import money
 from faturix.functions.dates import weekday_number
 from faturix.functions.installments import band_label, band_number
 from faturix.functions.text import alphabetical
-from faturix.operators.joins import lookup
+from faturix.operators.joins import KeySource, lookup, measured
 from faturix.operators.ranking import top_per_group
 from faturix.operators.star import Star
 from faturix.runtime.frames import as_named_values, local_frame, union_all
-from faturix.schema import CARD, CATEGORY, DATE, LAYOUTS, MERCHANT, SELECTIONS, TOTAL
+from faturix.schema import CARD, CATEGORY, DATE, LAYOUTS, MERCHANT, SELECTIONS, TOTAL, Dimension
 
 # The installment bands as the dashboard names them, from "at once" upwards.
 BAND_LABELS = ("1x (À Vista)", "2-3x", "4-6x", "7-12x", "13x+")
@@ -35,11 +36,10 @@ KPI_CARDS = (
     ("Saldo Líquido", "saldo_liquido", money.format_money),
 )
 
-# The ``detail`` of ``slice_totals`` that the monthly, weekday, installment and merchant panels need.
+# The ``detail`` of ``slice_totals`` that the monthly, weekday and installment panels need.
 BY_MONTH = ("mes", "nome_mes")
 BY_WEEKDAY = ("dia_semana",)
 BY_INSTALLMENTS = ("total_parcelas",)
-BY_MERCHANT = (MERCHANT.id,)
 
 # How many categories the bar chart and the pie chart show.
 BAR_CATEGORIES = 10
@@ -66,12 +66,12 @@ def selections_frame(spark: SparkSession, *selections: Selection) -> DataFrame:
     return local_frame(spark, rows, LAYOUTS[SELECTIONS])
 
 
-def _in_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
+def _in_selections(rows: DataFrame, selections: DataFrame, cards: DataFrame | None = None) -> DataFrame:
     """``rows`` once for each selection that their holder, category and year fit, with its ``id_filtro``.
 
     A selection is listed under each holder it names, or under ``*`` if it names none, and a row
     looks under both its holder and ``*``. That is an equi-join: a row never meets the selections of
-    other holders.
+    other holders. Where each of ``cards`` has few rows, they stand in for the rows in a search for hot holders.
     """
     named = "transform(array_distinct(titulares), name -> concat('=', name))"
     listed = selections.selectExpr(
@@ -81,15 +81,37 @@ def _in_selections(rows: DataFrame, selections: DataFrame) -> DataFrame:
         "ano_inicio",
         "ano_fim",
     )
-    probes = rows.selectExpr("*", "stack(2, '*', concat('=', nome_titular)) AS listed_under")
+    probe = "stack(2, '*', concat('=', nome_titular)) AS listed_under"
+    source = KeySource((rows if cards is None else cards).selectExpr(probe), ["listed_under"])
     return (
-        lookup(probes, listed, ["listed_under"])
+        lookup(rows.selectExpr("*", probe), listed, ["listed_under"], source=source)
         .where("ano BETWEEN ano_inicio AND ano_fim")
         .where("if(size(categorias) > 0, array_contains(categorias, nome_categoria), true)")
         .drop("listed_under", "categorias", "ano_inicio", "ano_fim")
     )
 
 
+def _keeping(star: Star, dimension: Dimension, members: DataFrame) -> Star:
+    """The star with only these ``members``. Their range of ids lets the scan of the facts skip row groups."""
+    in_range = F.col(dimension.id).between(*members.agg(F.min(dimension.id), F.max(dimension.id)).first())
+    return star.where(in_range).replacing({dimension.table: members})
+
+
+def narrowed(star: Star, selections: DataFrame) -> Star:
+    """The star without what is in none of ``selections``, so that narrow selections are cheap ones.
+
+    Chosen cards are stored on their own, where they pass the broadcast check, and no fact is shuffled.
+    """
+    lists = {"categorias": CATEGORY, "titulares": CARD}
+    always_chosen = (F.expr(f"bool_and(coalesce(size({name}), 0) > 0)") for name in lists)
+    first_year, last_year, *limited = selections.agg(F.min("ano_inicio"), F.max("ano_fim"), *always_chosen).first()
+    star = _keeping(star, DATE, star.within_years((first_year, last_year)).members(DATE))
+    for name, dimension in compress(lists.items(), limited):
+        chosen = selections.select(F.explode(name).alias(dimension.natural_key[0]))
+        star = _keeping(star, dimension, measured(star.members(dimension).join(chosen, chosen.columns, "left_semi")))
+    return star
+
+
 def slice_facts(star: Star, selections: DataFrame) -> DataFrame:
     """One row per selection and fact in it, with the fact's date, card and category."""
     return _in_selections(star.facts_with(DATE, CATEGORY, CARD), selections)
@@ -98,12 +120,13 @@ def slice_facts(star: Star, selections: DataFrame) -> DataFrame:
 def slice_totals(star: Star, selections: DataFrame, *detail: str) -> DataFrame:
     """What the panels are made from: each slice's additive figures per card, category, year and ``detail``.
 
-    Facts are added up before they meet the cards' names and are repeated for the selections.
+    Facts are added up before they meet the cards' names and are repeated for the selections. That gains
+    nothing by merchant, where :func:`as_totals` saves a shuffle.
     """
-    totals = star.facts_with(DATE).groupBy(CARD.id, CATEGORY.id, "ano", *detail).agg(*money.additive_figures())
-    for dimension in (CATEGORY, CARD):
-        totals = lookup(totals, star.members(dimension), [dimension.id], source=star.facts)
-    return _in_selections(totals, selections)
+    groups = star.facts_with(DATE, CATEGORY).groupBy(CARD.id, CATEGORY.id, "nome_categoria", "ano", *detail)
+    totals = groups.agg(*money.additive_figures())
+    # A card has at most a few thousand totals, so none is a hot key.
+    return _in_selections(totals.join(star.members(CARD), CARD.id), selections, star.members(CARD))
 
 
 def as_totals(sliced_facts: DataFrame) -> DataFrame:

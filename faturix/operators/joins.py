@@ -1,6 +1,7 @@
 """Joining many rows to a keyed table when one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +33,31 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """A test that holds for every key with :data:`HOT_SHARE` of ``rows``, and for few others.
+class KeySource:
+    """The ``rows`` from which a chain of lookups starts, and the ``key_sets`` by which they join.
 
-    One pass with a fixed number of counters finds them, so at most ``1 / HOT_SHARE`` hashes return.
+    Keys are taken and counted here, so that no earlier lookup of the chain runs twice. A single pass with
+    a fixed number of counters finds the hot values of all key sets, when a lookup first needs any.
+    At most ``1 / HOT_SHARE`` hashes return for each.
     """
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hashes = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()[0]
-    return is_in(key_hash, [f"{value}L" for value in hashes])
+
+    def __init__(self, rows: DataFrame, *key_sets: Sequence[str]):
+        self.rows = rows
+        self._hashes = [_key_hash(keys) for keys in key_sets]
+
+    @cached_property
+    def _hot_values(self) -> dict[str, list[int]]:
+        hashed = self.rows.selectExpr(*(f"{key_hash} AS key_{n}" for n, key_hash in enumerate(self._hashes)))
+        return dict(zip(self._hashes, hashed.freqItems(hashed.columns, HOT_SHARE).first()))
+
+    def is_hot(self, keys: Sequence[str]) -> Column:
+        """A test that holds for every key with :data:`HOT_SHARE` of the rows, and for few others."""
+        key_hash = _key_hash(keys)
+        return is_in(key_hash, [f"{value}L" for value in self._hot_values[key_hash]])
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
 def _part_needed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame | None:
@@ -63,7 +81,7 @@ def lookup(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    source: DataFrame | None = None,
+    source: KeySource | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has few rows per key, without overloading any task.
 
@@ -72,23 +90,22 @@ def lookup(
     salted, and the table's rows for that key are repeated once per salt. The salt is the input
     partition, which separates even identical rows and is the same when a lost task is run again.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. ``source`` is the frame from which
-    earlier lookups made ``rows``, and must have all their keys. Keys are taken and counted there,
-    so that those lookups don't run twice.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Where earlier lookups made ``rows``,
+    ``source`` names what they started from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or drops rows of its left side; {how!r} does not")
     keys = list(keys)
-    source = rows if source is None else source
+    source = source or KeySource(rows, keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    if (needed := _part_needed(table, source, keys)) is not None:
+    if (needed := _part_needed(table, source.rows, keys)) is not None:
         return rows.join(needed, keys, how)
 
     if rows.isStreaming:
         hot, salts = F.lit(True), STREAM_SALTS
     else:
-        hot = _is_hot(source, keys)
+        hot = source.is_hot(keys)
         salts = min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
     salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faturix.functions.dates import calendar_columns
-from faturix.operators.joins import absent_from, lookup
+from faturix.operators.joins import KeySource, absent_from, lookup
 from faturix.operators.star import Star
 from faturix.runtime.frames import union_all
 from faturix.runtime.session import shuffle_partitions
-from faturix.schema import CARD, CATEGORY, DATE, LAYOUTS, MERCHANT, Dimension
+from faturix.schema import CARD, CATEGORY, DATE, DIMENSIONS, LAYOUTS, MERCHANT, Dimension
 
 LARGEST_ID = 2**63 - 1
 
@@ -74,13 +74,17 @@ def _in_buckets(members: DataFrame) -> Column:
     return (rank.cast("long") - 1) * buckets + bucket
 
 
-def unseen_members(transactions: DataFrame, stored: DataFrame, dimension: Dimension, ids: IdRange) -> DataFrame:
-    """Dimension rows, with ids from ``ids``, for the members of cleaned lines that ``stored`` lacks.
+def members_of(transactions: DataFrame, dimension: Dimension) -> DataFrame:
+    """The distinct natural keys that cleaned lines have in a dimension."""
+    return transactions.withColumnsRenamed(WAREHOUSE_NAMES).select(*dimension.natural_key).distinct()
+
+
+def unseen_members(members: DataFrame, stored: DataFrame, dimension: Dimension, ids: IdRange) -> DataFrame:
+    """Dimension rows, with ids from ``ids``, for the distinct ``members`` that ``stored`` lacks.
 
     The same input always gets the same ids. A date has its fixed place in the range, yyyymmdd, so
     that date ids are in calendar order and a period is a range of them.
     """
-    members = transactions.withColumnsRenamed(WAREHOUSE_NAMES).select(*dimension.natural_key).distinct()
     unseen = absent_from(stored, members)
     if dimension == DATE:
         unseen = unseen.withColumns(calendar_columns(F.col("data")))
@@ -98,14 +102,17 @@ def assign_ids(rows: DataFrame, number: str, name: str, ids: IdRange) -> DataFra
     return rows.withColumn(name, F.when(fits, F.col(number) + min(ids.first, LARGEST_ID)).otherwise(exhausted))
 
 
-def resolve_keys(transactions: DataFrame, star: Star) -> DataFrame:
+def resolve_keys(transactions: DataFrame, star: Star, made_from: DataFrame | None = None) -> DataFrame:
     """Cleaned lines with the ids of their four members in place of the values; null where unknown.
 
-    The card comes last, so that after a shuffle a statement's lines lie together in few files.
+    The card comes last, so that after a shuffle a statement's lines lie together in few files. Hot keys
+    are searched in ``made_from``, if the transactions are a part of those stored lines.
     """
-    lines = rows = transactions.withColumnsRenamed(WAREHOUSE_NAMES)
+    rows = transactions.withColumnsRenamed(WAREHOUSE_NAMES)
+    lines = rows if made_from is None else made_from.withColumnsRenamed(WAREHOUSE_NAMES)
+    source = KeySource(lines, *(dimension.natural_key for dimension in DIMENSIONS))
     for dimension in (DATE, CATEGORY, MERCHANT, CARD):
         key = dimension.natural_key
         ids = star.members(dimension).select(dimension.id, *key)
-        rows = lookup(rows, ids, key, "left", source=lines).drop(*key)
+        rows = lookup(rows, ids, key, "left", source=source).drop(*key)
     return rows

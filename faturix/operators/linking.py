@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faturix.functions import money
 from faturix.operators.components import connected_components, summarize_groups
-from faturix.operators.joins import lookup, measured
+from faturix.operators.joins import KeySource, lookup, measured
 from faturix.operators.star import Star
 from faturix.runtime.session import shuffle_partitions
 from faturix.schema import CARD, MERCHANT, Dimension
@@ -88,7 +88,8 @@ def linked_card_groups(star: Star) -> DataFrame:
     """
     sightings = star.facts.select("arquivo_origem", CARD.id).dropna()
     named_cards = star.members(CARD).where("nome_titular <> ''").select(CARD.id)
-    on_statements = lookup(sightings.distinct(), named_cards, [CARD.id], "left_semi", source=sightings)
+    source = KeySource(sightings, [CARD.id])
+    on_statements = lookup(sightings.distinct(), named_cards, [CARD.id], "left_semi", source=source)
     links = links_within(measured(on_statements), "arquivo_origem", CARD.id)
     members = with_components(members_with_spend(star, CARD), CARD.id, links)
     return summarize_groups(members.select(CARD.id, "component", "spend"), CARD.id, "spend").select(

@@ -22,14 +22,15 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
-def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def exact_median(rows: DataFrame, group: Sequence[str], value: str, times: str | None = None) -> DataFrame:
     """For each group, ``middle_sum``: the sum of its two middle values, so exactly twice its median.
 
     Values must be positive and group columns not null. A histogram of a few hundred logarithmic
     bands per group locates the middle; only the distinct values of that band are then ranked.
     Spark's own ``median`` would hold all of a group's distinct values in one task's memory.
+    A row counts once, or as often as its column ``times`` says.
     """
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("n"))
+    counts = rows.groupBy(*group, value).agg((F.sum(times) if times else F.count("*")).alias("n"))
     # A band that cannot be null adds no filter to the join, so both uses of the counts share a shuffle.
     counts = counts.withColumn("band", F.expr(f"coalesce(floor(ln({value}) * {_BANDS_PER_E}), 0)"))
 

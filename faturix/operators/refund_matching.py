@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faturix.functions import money
-from faturix.operators.joins import lookup, measured
+from faturix.operators.joins import KeySource, lookup, measured
 from faturix.operators.star import Star
 from faturix.schema import CARD, DATE, MERCHANT
 
@@ -43,7 +43,7 @@ def match_refunds(star: Star) -> DataFrame:
     credited = star.where(money.is_refund())
     refunds = credited.facts_with(DATE, how="left").withColumn("refund_brl", F.abs("valor_brl"))
     pairs = measured(credited.facts.select(*_PAIR).distinct())
-    purchases = lookup(star.purchases.facts_with(DATE), pairs, _PAIR, "left_semi", source=star.facts)
+    purchases = lookup(star.purchases.facts_with(DATE), pairs, _PAIR, "left_semi", source=KeySource(star.facts, _PAIR))
 
     largest = star.purchases.facts.agg(F.max("valor_brl")).first()[0]
     places = int((largest or 1) * 100).bit_length()

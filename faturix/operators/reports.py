@@ -14,9 +14,11 @@ from faturix.functions import money
 from faturix.functions.dates import weekday_number
 from faturix.functions.installments import band_label, band_number
 from faturix.functions.text import alphabetical
+from faturix.operators.joins import lookup
 from faturix.operators.ranking import exact_median
 from faturix.operators.star import Star
 from faturix.runtime.frames import as_named_values
+from faturix.runtime.scratch import materialize
 from faturix.schema import CARD, CATEGORY, DATE, MERCHANT, RATE, TOTAL
 
 # The installment bands as the report names them, from "at once" upwards.
@@ -129,18 +131,25 @@ def holder_comparison(star: Star) -> DataFrame:
 
     ``meses_ativos`` counts months of the year, so two Januaries are one.
     """
-    purchases = star.purchases.facts_with(DATE, CATEGORY, MERCHANT, CARD)
+    per_card = (
+        star.purchases.facts_with(DATE, CATEGORY, MERCHANT)
+        .groupBy(CARD.id, CATEGORY.id, MERCHANT.id, "valor_brl")
+        .agg(_count("times"), F.expr("bit_or(shiftleft(1, mes)) AS months"))
+    )
+    named = lookup(per_card, star.members(CARD), [CARD.id], source=star.purchases.keys)
+    # Stored, so that the figures and the median don't each repeat the joins.
+    purchases = materialize(named.drop(CARD.id, "final_cartao"))
     figures = purchases.groupBy("nome_titular").agg(
-        _count("qtd_transacoes"),
-        _spend(),
+        F.sum("times").alias("qtd_transacoes"),
+        F.expr("sum(valor_brl * times)").cast(TOTAL).alias("gasto_total_brl"),
         F.max("valor_brl").alias("maior_compra"),
         F.min("valor_brl").alias("menor_compra"),
-        F.expr("bigint(bit_count(bit_or(shiftleft(1, mes)))) AS meses_ativos"),
+        F.expr("bigint(bit_count(bit_or(months))) AS meses_ativos"),
         F.count_distinct(CATEGORY.id).alias("categorias_distintas"),
         F.count_distinct(MERCHANT.id).alias("estabelecimentos_distintos"),
     )
     return (
-        figures.join(exact_median(purchases, ["nome_titular"], "valor_brl"), "nome_titular")
+        figures.join(exact_median(purchases, ["nome_titular"], "valor_brl", "times"), "nome_titular")
         .select(
             "nome_titular",
             "qtd_transacoes",

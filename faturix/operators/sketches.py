@@ -1,5 +1,7 @@
 """Estimates from summaries of bounded size, for when exact answers would shuffle too much."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,6 @@ HLL_REGISTER_BITS = 15
 # A quantile's rank is off by at most the inverse of this.
 QUANTILE_ACCURACY = 2_000
 
-# With this many counters, a merchant's count is off by less than 0.03% of all purchases.
-FREQUENCY_COUNTERS = 10_000
-
 
 def monthly_activity(star: Star) -> DataFrame:
     """Per month, the number of facts and HyperLogLog sketches of their cards and merchants."""
@@ -69,17 +68,25 @@ def ticket_quantiles(star: Star) -> DataFrame:
 
 
 def frequent_merchants(star: Star, share: float = 0.005) -> DataFrame:
-    """The merchants with at least ``share`` of all purchases, with estimated counts.
+    """The merchants with at least ``share`` of all purchases, with their counts.
 
-    Each task keeps a fixed number of counters, and only those are merged. The cut lies a tenth below
-    ``share``, so that the estimate's error loses no merchant that reaches it.
+    Counting per id in each task shuffles less than giving every purchase its name for a sketch would,
+    so these figures are exact.
     """
-    if not 0.002 <= share <= 1:
-        raise ValueError(f"{FREQUENCY_COUNTERS} counters cannot tell a share of {share}")
-    cut = 0.9 * share
-    summary = star.purchases.facts_with(MERCHANT).selectExpr(
-        f"approx_top_k(nome_estabelecimento, {int(2 / cut)}, {FREQUENCY_COUNTERS}) AS leaders",
-        "count(*) AS all_purchases",
+    if not 0 < share <= 1:
+        raise ValueError(f"A share lies above 0 and up to 1, unlike {share}")
+    # The rollup's grand total sorts first, and at most 1 / share merchants can follow it.
+    leaders = (
+        star.purchases.facts.groupBy(MERCHANT.id)
+        .count()
+        .join(star.members(MERCHANT), MERCHANT.id)
+        .rollup("nome_estabelecimento")
+        .agg(F.sum("count").alias("purchases"))
+        .orderBy(F.desc("purchases"), "nome_estabelecimento")
+        .limit(math.ceil(1 / share) + 1)
+    )
+    return (
+        leaders.agg(F.collect_list(F.struct("*")).alias("rows"), F.max("purchases").alias("all_purchases"))
+        .select(F.inline("rows"), "all_purchases")
+        .where(F.col("nome_estabelecimento").isNotNull() & (F.col("purchases") / F.col("all_purchases") >= share))
     )
-    listed = summary.selectExpr("inline(leaders) AS (nome_estabelecimento, purchases)", "all_purchases")
-    return listed.where(F.col("purchases") >= F.col("all_purchases") * cut)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faturix.functions import dates, money
+from faturix.functions.statement_format import statement_date
 from faturix.operators.joins import lookup
 from faturix.operators.ranking import exact_median, running_total, top_per_group
 from faturix.operators.star import Star
@@ -152,3 +153,27 @@ def exchange_rate_outliers(star: Star, tolerance: Decimal = Decimal("0.05")) ->
             money.quotient(twice_median, F.lit(2), RATE.scale).alias("median_rate"),
         )
     )
+
+
+def spend_restatements(star: Star) -> DataFrame:
+    """How each purchase month's net spend builds up over the months of the statements that bill it.
+
+    Facts of a file without a date in its name are left out.
+    """
+    billed_on = statement_date(F.col("arquivo_origem"))
+    months = F.trunc("data", "month").alias("purchase_month"), F.trunc(billed_on, "month").alias("statement_month")
+    lag = dates.month_number(F.col("statement_month")) - dates.month_number(F.col("purchase_month"))
+    cells = star.facts_with(DATE).groupBy(*months).agg(
+        F.count("*").alias("facts"), money.sum_or_zero("valor_brl").alias("billed_brl")
+    )
+    whole = Window.partitionBy("purchase_month")
+    so_far = F.sum("billed_brl").over(whole.orderBy("statement_month")).cast(TOTAL)
+    return cells.where("statement_month IS NOT NULL").select(
+        "purchase_month",
+        "statement_month",
+        lag.alias("lag_months"),
+        "facts",
+        "billed_brl",
+        so_far.alias("cumulative_brl"),
+        money.unrounded_percentage(so_far, F.sum("billed_brl").over(whole).cast(TOTAL)).alias("pct_of_latest"),
+    )

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faturix.functions.money import is_purchase
-from faturix.operators.joins import lookup
+from faturix.operators.joins import KeySource, lookup
 from faturix.schema import CARD, DATE, DIMENSIONS, FACT_VALUES, FACTS, STAR_IDS, TOTAL, Dimension
 
 NATURAL_KEYS = tuple(column for dimension in DIMENSIONS for column in dimension.natural_key)
@@ -32,6 +33,11 @@ class Star:
     def facts(self) -> DataFrame:
         return self.table(FACTS)
 
+    @cached_property
+    def keys(self) -> KeySource:
+        """The facts' four keys, for lookups. Their hot values are searched once."""
+        return KeySource(self.facts, *([dimension.id] for dimension in DIMENSIONS))
+
     def members(self, dimension: Dimension) -> DataFrame:
         return self.table(dimension.table)
 
@@ -43,7 +49,7 @@ class Star:
         """This star with only the facts that meet ``condition``."""
         return self.replacing({FACTS: self.facts.where(condition)})
 
-    @property
+    @cached_property
     def purchases(self) -> Star:
         """This star with only the facts that charge a card."""
         return self.where(is_purchase())
@@ -60,7 +66,7 @@ class Star:
         """
         rows = self.facts
         for dimension in dimensions:
-            rows = lookup(rows, self.members(dimension), [dimension.id], how, source=self.facts)
+            rows = lookup(rows, self.members(dimension), [dimension.id], how, source=self.keys)
         return rows
 
     def holder_totals(self, rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -3,37 +3,30 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faturix.functions import money
 from faturix.functions.dates import month_label
 from faturix.operators import dashboard
 from faturix.operators.dashboard import Selection
-from faturix.operators.joins import measured
 from faturix.operators.star import Star
 from faturix.runtime.concurrency import run_together
 from faturix.runtime.frames import union_all
-from faturix.runtime.scratch import materialize
-from faturix.schema import CARD, CATEGORY, DATE, MERCHANT
+from faturix.runtime.scratch import materialize, workspace
+from faturix.schema import CARD, CATEGORY, MERCHANT
 from faturix.sources.table_set import TableSet
 
 FILTER_LISTS = "filtros"
 
-_PANEL_INPUT = (
-    "id_filtro",
-    CARD.id,
-    CATEGORY.id,
-    MERCHANT.id,
-    "nome_titular",
-    "nome_categoria",
-    "ano",
-    "mes",
-    "nome_mes",
-    "dia_semana",
-    "total_parcelas",
-    "valor_brl",
-)
+# The levels at which the panels need each slice added up.
+_BY_CARD = (CARD.id, "nome_titular")
+_BY_CATEGORY_AND_MONTH = (CATEGORY.id, "nome_categoria", "ano", *dashboard.BY_MONTH)
+_BY_WEEKDAY_AND_INSTALLMENTS = (*dashboard.BY_WEEKDAY, *dashboard.BY_INSTALLMENTS)
+_BY_MERCHANT = (MERCHANT.id,)
+_LEVELS = (_BY_CARD, _BY_CATEGORY_AND_MONTH, _BY_WEEKDAY_AND_INSTALLMENTS, _BY_MERCHANT)
 
 
 @dataclass(frozen=True)
@@ -74,36 +67,37 @@ class Dashboard:
         )
 
 
-def refresh_all(star: Star, selections: DataFrame) -> Dashboard:
-    """The dashboard for every row of ``selections``. The facts are read and joined only once.
+def _totals(star: Star, selections: DataFrame) -> DataFrame:
+    sliced = dashboard.slice_facts(dashboard.narrowed(star, selections), selections)
+    groups = sliced.groupingSets([["id_filtro", *level] for level in _LEVELS], "id_filtro", *chain(*_LEVELS))
+    return groups.agg(*money.additive_figures())
 
-    They are stored as they are, since totals fine enough for all seven panels would be as many.
-    """
-    sliced = dashboard.as_totals(materialize(dashboard.slice_facts(star, selections).select(*_PANEL_INPUT)))
-    panels = {
-        "kpis": dashboard.kpis(sliced, selections),
-        "evolucao_mensal": dashboard.monthly_trend(sliced),
-        "categorias": dashboard.categories(sliced),
-        "titulares": dashboard.holders(sliced),
-        "dia_semana": dashboard.weekdays(sliced),
-        "parcelamento": dashboard.installments(sliced),
-        "top_estabelecimentos": dashboard.top_merchants(sliced, selections, star.members(MERCHANT)),
+
+def _panels(totals: DataFrame, star: Star, selections: DataFrame) -> dict[str, DataFrame]:
+    by_card, by_month, by_weekday, by_merchant = (totals.where(F.col(level[0]).isNotNull()) for level in _LEVELS)
+    with_categories = by_card.unionByName(by_month.select("id_filtro", CATEGORY.id), allowMissingColumns=True)
+    return {
+        "kpis": dashboard.kpis(with_categories, selections),
+        "evolucao_mensal": dashboard.monthly_trend(by_month),
+        "categorias": dashboard.categories(by_month),
+        "titulares": dashboard.holders(by_card),
+        "dia_semana": dashboard.weekdays(by_weekday),
+        "parcelamento": dashboard.installments(by_weekday),
+        "top_estabelecimentos": dashboard.top_merchants(by_merchant, selections, star.members(MERCHANT)),
     }
-    return Dashboard(dashboard.filter_domains(star), panels)
 
 
-def narrowed(star: Star, selection: Selection) -> Star:
-    """The star without what cannot be in ``selection``, so that a narrow selection is a cheap one.
+def refresh_all(star: Star, selections: DataFrame, location: str | None = None) -> Dashboard:
+    """The dashboard for every row of ``selections``, lazily, or published at ``location``.
 
-    The years become a range of date ids, by which the scan skips row groups. The chosen cards are
-    stored on their own, where they pass the broadcast check, and no fact is shuffled.
+    To publish it, the facts are read and joined once. Only their totals are stored on the way, and removed again.
     """
-    dates = star.within_years((selection.first_year, selection.last_year)).members(DATE)
-    star = star.where(F.col(DATE.id).between(*dates.agg(F.min(DATE.id), F.max(DATE.id)).first()))
-    if not selection.holders:
-        return star
-    cards = star.members(CARD).where(F.col("nome_titular").isin(*selection.holders))
-    return star.replacing({CARD.table: measured(cards)})
+    filter_lists = dashboard.filter_domains(star)
+    if location is None:
+        return Dashboard(filter_lists, _panels(_totals(star, selections), star, selections))
+    with workspace(star.spark, "dashboard"):
+        totals = materialize(_totals(star, selections))
+        return Dashboard(filter_lists, _panels(totals, star, selections)).publish(location)
 
 
 def refresh(
@@ -113,8 +107,8 @@ def refresh(
     first_year: int = Selection.first_year,
     last_year: int = Selection.last_year,
     top_n: int = Selection.top_n,
+    location: str | None = None,
 ) -> Dashboard:
-    """The dashboard for one selection. No holders, or no categories, means all."""
+    """:func:`refresh_all` for one selection. No holders, or no categories, means all."""
     selection = Selection(holders, categories, first_year, last_year, top_n)
-    refreshed = refresh_all(narrowed(star, selection), dashboard.selections_frame(star.spark, selection))
-    return Dashboard(dashboard.filter_domains(star), refreshed.panels)
+    return refresh_all(star, dashboard.selections_frame(star.spark, selection), location)

@@ -1,6 +1,6 @@
 """Loading statements into the warehouse, fully or incrementally.
 
-A load cleans its lines once into a staging table, adds the unseen members of the four dimensions,
+A load converts its lines once into a staging table, adds the unseen members of the four dimensions,
 writes the facts and then publishes everything in one step. Until then the warehouse is as it was,
 so a load that fails or is stopped anywhere can simply be started again.
 """
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from faturix.operators import cleansing, keys
 from faturix.operators.joins import measured
 from faturix.operators.quality import load_summary
+from faturix.operators.star import NATURAL_KEYS
 from faturix.runtime import scratch
 from faturix.runtime.concurrency import run_together
-from faturix.schema import DATE, DIMENSIONS, FACTS, Dimension
-from faturix.sources.statements import StatementFolder, StatementSource, reading_errors
+from faturix.schema import CATEGORY, DATE, DIMENSIONS, FACTS, Dimension
+from faturix.sources.statements import StatementFolder, StatementSource
 from faturix.sources.table_set import TableSet
 from faturix.sources.warehouse import Warehouse
 
@@ -54,30 +55,48 @@ class LoadResult:
 
 @dataclass(frozen=True)
 class _CleanBatch:
-    """Staged transactions, each with a distinct ``number`` from 0 and below ``numbers``."""
+    """The ``staged`` lines, the ``transactions`` among them and the distinct ``members`` that those name.
 
+    Each transaction has a distinct ``number`` from 0 and below ``numbers``.
+    """
+
+    staged: DataFrame
     transactions: DataFrame
+    members: dict[Dimension, DataFrame]
     numbers: int
     audit: dict[str, int]
 
 
-def _clean(raw: DataFrame, fee_group: Sequence[str]) -> _CleanBatch:
-    """Judge the lines once. Their numbers are stored with them, so no retry can change a fact's id."""
-    judged = cleansing.judge_lines(raw, fee_group).drop("original")
-    placed = judged.withColumns({"task": F.spark_partition_id(), "row": F.monotonically_increasing_id() % 2**33})
-    staged = scratch.materialize(placed)
+def _for_staging(raw: DataFrame) -> DataFrame:
+    """The converted lines. Their places are stored with them, so no retry can change a fact's id."""
+    places = {"task": F.spark_partition_id(), "row": F.monotonically_increasing_id() % 2**33}
+    return cleansing.convert_lines(raw).drop("original").withColumns(places)
 
+
+def _clean(staged: DataFrame, fee_group: Sequence[str]) -> _CleanBatch:
+    """Judge the staged lines. One pass finds the audit's counts and the members of all four dimensions."""
+    judged = cleansing.mark_fees(staged, measured(cleansing.dollar_groups(staged, fee_group)))
+    groupings = [["reason", *dimension.natural_key] for dimension in DIMENSIONS]
+    summary = scratch.materialize(
+        judged.withColumnsRenamed(keys.WAREHOUSE_NAMES)
+        .groupingSets(groupings, "reason", *NATURAL_KEYS)
+        .agg(F.count("*").alias("lines"), F.max("task").alias("task"), F.max("row").alias("row"))
+    )
+    # Every line has a category, so these rows count each line once.
+    per_category = summary.where(F.col(CATEGORY.natural_key[0]).isNotNull())
     extents = [F.expr(f"coalesce(max({name}) + 1, 0) AS {name}s") for name in ("task", "row")]
-    audit = staged.agg(*cleansing.audit_counts(), *extents).first().asDict()
+    audit = per_category.agg(*cleansing.audit_counts(F.col("lines")), *extents).first().asDict()
     tasks, rows = audit.pop("tasks"), audit.pop("rows")
     log.info("Cleansing: %s", audit)
-    numbered = staged.where(cleansing.is_kept()).withColumn("number", F.col("row") * tasks + F.col("task"))
-    return _CleanBatch(numbered, tasks * rows, audit)
+
+    members = {each: summary.where(cleansing.is_kept()).select(*each.natural_key).dropna() for each in DIMENSIONS}
+    numbered = judged.where(cleansing.is_kept()).withColumn("number", F.col("row") * tasks + F.col("task"))
+    return _CleanBatch(staged, numbered, members, tasks * rows, audit)
 
 
-def _add_members(warehouse: Warehouse, dimension: Dimension, transactions: DataFrame) -> None:
+def _add_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> None:
     table = dimension.table
-    unseen = keys.unseen_members(transactions, warehouse.read(table), dimension, warehouse.free_ids(table))
+    unseen = keys.unseen_members(members, warehouse.read(table), dimension, warehouse.free_ids(table))
     added = warehouse.append(table, unseen).select(dimension.id)
     # Every date has its own place in the range, which therefore stays as it is.
     if dimension != DATE and (highest := added.orderBy(F.desc(dimension.id)).first()):
@@ -87,12 +106,13 @@ def _add_members(warehouse: Warehouse, dimension: Dimension, transactions: DataF
 def _store(warehouse: Warehouse, batch: _CleanBatch, named: DataFrame, progress: Progress) -> LoadResult:
     """Write and publish a clean batch, recording the files of ``named`` as loaded."""
     progress("cleaned")
-    additions = [partial(_add_members, warehouse, dimension, batch.transactions) for dimension in DIMENSIONS]
+    warehouse.adopt()
+    additions = [partial(_add_members, warehouse, *item) for item in batch.members.items()]
     run_together(warehouse.spark, [*additions, partial(warehouse.remember_files, named)])
     progress("dimensions")
 
     ids = warehouse.free_ids(FACTS)
-    resolved = keys.resolve_keys(batch.transactions, warehouse.star())
+    resolved = keys.resolve_keys(batch.transactions, warehouse.star(), made_from=batch.staged)
     # In date order within each file, so that a scan for some years can skip the rest.
     warehouse.append(FACTS, keys.assign_ids(resolved, "number", "id_transacao", ids).sortWithinPartitions(DATE.id))
     warehouse.take_ids(FACTS, ids.first + batch.numbers - 1)
@@ -125,36 +145,34 @@ def load_lines(
     spark = raw.sparkSession
     warehouse = Warehouse.open_or_start(spark, location)
     with scratch.workspace(spark, "load"):
-        jobs = [partial(_clean, raw, fee_group)]
+        batch = _clean(scratch.materialize(_for_staging(raw)), fee_group)
         if replace_reissued:
-            jobs.append(partial(warehouse.withdraw, FACTS, measured(raw.select("arquivo_origem").distinct())))
-        return _store(warehouse, run_together(spark, jobs)[0], raw, progress)
+            warehouse.adopt()
+            warehouse.rewrite_without(FACTS, measured(batch.staged.select("arquivo_origem").distinct()))
+        return _store(warehouse, batch, batch.staged, progress)
 
 
 def load_new_files(
     source: StatementSource,
-    names: DataFrame,
     location: str,
     *,
     fee_group: Sequence[str] = cleansing.FEE_GROUP,
     progress: Progress = _log_step,
 ) -> LoadResult:
-    """Add those of the source's files in ``names`` that the warehouse has not loaded."""
+    """Add those of the source's files that the warehouse has not loaded. No other file is opened."""
     warehouse = Warehouse.open_or_start(source.spark, location)
-    with scratch.workspace(source.spark, "load"), reading_errors():
-        new_files = measured(warehouse.not_loaded(names))
+    with scratch.workspace(source.spark, "load"):
+        new_files = measured(warehouse.not_loaded(source.names()))
         if new_files.isEmpty():
             log.info("No statement is new")
             return LoadResult(warehouse, changed=False)
-        raw = scratch.materialize(source.read(new_files))
-        return _store(warehouse, _clean(raw, fee_group), names, progress)
+        return _store(warehouse, _clean(source.read(new_files, _for_staging), fee_group), new_files, progress)
 
 
 def _reload(source: StatementSource, location: str, fee_group: Sequence[str], progress: Progress) -> LoadResult:
     warehouse = Warehouse.open_or_start(source.spark, location)
-    with scratch.workspace(source.spark, "load"), reading_errors():
-        raw = scratch.materialize(source.read())
-        batch = _clean(raw, fee_group)
+    with scratch.workspace(source.spark, "load"):
+        batch = _clean(source.read(convert=_for_staging), fee_group)
         if not batch.audit["rows_read"]:
             log.warning("The statements hold no line; the warehouse stays as it is")
             return LoadResult(warehouse, changed=False, audit=batch.audit)
@@ -181,7 +199,7 @@ def load_source(
     if mode == FULL:
         result = _reload(source, location, fee_group, progress)
     elif mode == INCREMENTAL:
-        result = load_new_files(source, source.names(), location, fee_group=fee_group, progress=progress)
+        result = load_new_files(source, location, fee_group=fee_group, progress=progress)
     else:
         raise ValueError(f"The load mode is {FULL!r} or {INCREMENTAL!r}, not {mode!r}")
     return _summarized(result) if result.changed and not skip_summary else result
@@ -199,7 +217,8 @@ def merge_dimension(tables: TableSet, dimension: Dimension, transactions: DataFr
     """
     stored = tables.read(dimension.table)
     ids = keys.free_ranges(keys.ids_in(stored, {dimension.table: dimension.id}))[dimension.table]
-    tables.append(dimension.table, keys.unseen_members(transactions, stored, dimension, ids))
+    members = keys.members_of(transactions, dimension)
+    tables.append(dimension.table, keys.unseen_members(members, stored, dimension, ids))
     tables.publish()
     member = F.col(dimension.id)
     previous = F.when(~member.between(*ids), member).alias("previous_id")

@@ -10,15 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from faturix.operators import reports
 from faturix.operators.quality import Check
 from faturix.operators.star import Star
-from faturix.plans.validation import ERROR, OK, Validation, validate
+from faturix.plans.validation import ERROR, OK, Validation, cause_of, validate
 from faturix.runtime.concurrency import run_together
 from faturix.runtime.frames import local_frame
-from faturix.sources.csv_export import export_csv, header_line, read_export
+from faturix.sources.csv_export import export_csv, read_export, read_header
 
 log = logging.getLogger(__name__)
 
 Report = Callable[[Star], DataFrame]
 
+
+def _labelled_kpis(star: Star) -> DataFrame:
+    """The warehouse's twelve headline figures."""
+    return reports.kpis(star).toDF("KPI", "Valor")
+
+
 # The standard reports, under the names by which users choose them and find their exports.
 REPORTS: dict[str, Report] = {
     "gasto_titular": reports.spend_by_card,
@@ -32,7 +38,7 @@ REPORTS: dict[str, Report] = {
     "dia_semana": reports.weekday_profile,
     "estornos": reports.refunds,
     "internacionais": reports.international_spend,
-    "kpis": lambda star: reports.kpis(star).toDF("KPI", "Valor"),
+    "kpis": _labelled_kpis,
 }
 
 
@@ -41,11 +47,13 @@ class ReportOutcome:
     """One report of a run: all its ``rows``, lazily, or None if it failed, and what was made of them."""
 
     name: str
+    description: str
     rows: DataFrame | None = None
     preview: DataFrame | None = None
     path: str | None = None
     header: str | None = None
     row_count: int | None = None
+    error: str | None = None
 
     @property
     def status(self) -> str:
@@ -65,6 +73,19 @@ class ReportRun:
         ]
         return local_frame(spark, rows, "report string, position int, header string, row_count long, status string")
 
+    def to_log(self, spark: SparkSession) -> DataFrame:
+        """One row per check and report: what it found or how many rows it exported, and why it failed."""
+        checks = [
+            ("check", name, None, found, expected, status, error)
+            for name, found, status, expected, error in self.validation.findings
+        ]
+        ran = [
+            ("report", each.name, each.description, each.path and str(each.row_count), None, each.status, each.error)
+            for each in self.outcomes.values()
+        ]
+        columns = ("kind", "name", "description", "resultado", "expected", "status", "error")
+        return local_frame(spark, checks + ran, ", ".join(f"{name} string" for name in columns))
+
 
 def _choose(names: Sequence[str] | None, extra_reports: Mapping[str, Report] | None) -> dict[str, Report]:
     known = {**REPORTS, **(extra_reports or {})}
@@ -80,15 +101,22 @@ def export_report(star: Star, name: str, folder: str) -> DataFrame:
     return read_export(star.spark, export_csv(rows, folder, name), rows.schema)
 
 
-def _deliver(name: str, rows: DataFrame, export_to: str | None, preview_rows: int) -> ReportOutcome:
+def _describe(name: str, report: Report) -> str:
+    """The first line of a report's docstring, or else its name."""
+    return (report.__doc__ or name).splitlines()[0]
+
+
+def _deliver(name: str, description: str, rows: DataFrame, export_to: str | None, preview_rows: int) -> ReportOutcome:
     spark = rows.sparkSession
     preview = local_frame(spark, rows.take(preview_rows), rows.schema) if preview_rows else None
     if export_to is None:
-        return ReportOutcome(name, rows, preview)
+        # A report's status must hold for all its rows, not just for those that someone has looked at.
+        rows.write.format("noop").mode("append").save()
+        return ReportOutcome(name, description, rows, preview)
     path = export_csv(rows, export_to, name)
     row_count = read_export(spark, path, rows.schema).count()
     log.info("Exported %d rows to %s", row_count, path)
-    return ReportOutcome(name, rows, preview, path, header_line(rows.columns), row_count)
+    return ReportOutcome(name, description, rows, preview, path, read_header(spark, path), row_count)
 
 
 def run_reports(
@@ -100,17 +128,17 @@ def run_reports(
     extra_reports: Mapping[str, Report] | None = None,
     extra_checks: Sequence[Check] = (),
 ) -> ReportRun:
-    """Validate, then run the reports in ``names``, or all, for an export, a preview of their first rows or both.
+    """Validate, then run the reports in ``names``, or all, with an export or a preview of their first rows if asked.
 
     Failed checks only warn, and a failing report stops no other.
     """
 
     def attempt(name: str, report: Report) -> ReportOutcome:
         try:
-            return _deliver(name, report(star), export_to, preview_rows)
-        except Exception:
+            return _deliver(name, _describe(name, report), report(star), export_to, preview_rows)
+        except Exception as error:
             log.exception("The report %s could not run", name)
-            return ReportOutcome(name)
+            return ReportOutcome(name, _describe(name, report), error=cause_of(error))
 
     chosen = _choose(names, extra_reports)
     validation = validate(star, extra_checks)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faturix.operators import commitments, linking, refund_matching, sketches, spending
+from faturix.operators import affinity, commitments, linking, refund_matching, sketches, spending
 from faturix.runtime.scratch import new_location
 from faturix.sources.table_set import publish_table
 from faturix.sources.tables import read_star
@@ -79,3 +79,13 @@ def merchant_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_card_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card with the household or company account that shared statements reveal, and its spend."""
     return linking.linked_card_groups(read_star(spark, data_dir))
+
+
+def merchant_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of merchants that five cards or more both use, and how much more often than by chance."""
+    return affinity.merchant_affinity(read_star(spark, data_dir))
+
+
+def spend_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase month's spend as later statements bring its installments, refunds and late lines."""
+    return spending.spend_restatements(read_star(spark, data_dir))

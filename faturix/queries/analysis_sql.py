@@ -1,5 +1,6 @@
 """The exact results of :mod:`faturix.queries.analysis`, stated independently in DuckDB's SQL."""
 
+from faturix.queries.cleansing_sql import statement_date_of
 from faturix.queries.reports_sql import PURCHASED, REFUNDED, facts_with, percentage, total
 
 _KEYED_PURCHASES = f"""
@@ -102,3 +103,26 @@ FROM (
     SELECT nome_estabelecimento, {total()} AS gasto_total_brl
     FROM {facts_with("estabelecimento")} WHERE valor_brl > 0 GROUP BY ALL
 ) WINDOW ranking AS (ORDER BY gasto_total_brl DESC, nome_estabelecimento)"""
+
+MERCHANT_AFFINITY = f"""
+WITH uses AS (
+    SELECT DISTINCT id_titular, nome_estabelecimento AS name FROM {facts_with("titular", "estabelecimento")}
+    WHERE valor_brl > 0 AND nome_titular <> '' AND nome_estabelecimento <> 'NÃO INFORMADO'
+), sized AS (SELECT *, count(*) OVER (PARTITION BY name) AS cards FROM uses)
+SELECT a.name AS merchant_a, b.name AS merchant_b, a.cards AS cards_a, b.cards AS cards_b, count(*) AS shared_cards,
+       shared_cards * (SELECT count(DISTINCT id_titular) FROM uses) / (cards_a * cards_b) AS lift
+FROM sized a JOIN sized b ON a.id_titular = b.id_titular AND a.name < b.name
+GROUP BY 1, 2, 3, 4 HAVING shared_cards >= 5"""
+
+SPEND_RESTATEMENTS = f"""
+WITH cells AS (
+    SELECT date_trunc('month', data)::DATE AS purchase_month,
+           date_trunc('month', {statement_date_of("arquivo_origem")})::DATE AS statement_month,
+           count(*) AS facts, coalesce({total()}, 0) AS billed_brl
+    FROM {facts_with("data")} WHERE statement_month IS NOT NULL GROUP BY ALL
+)
+SELECT purchase_month, statement_month, date_diff('month', purchase_month, statement_month)::INT AS lag_months,
+       facts, billed_brl,
+       (sum(billed_brl) OVER (PARTITION BY purchase_month ORDER BY statement_month))::DECIMAL(25, 2) AS cumulative_brl,
+       100 * cumulative_brl::DOUBLE / nullif(sum(billed_brl) OVER (PARTITION BY purchase_month), 0) AS pct_of_latest
+FROM cells"""

@@ -1,21 +1,25 @@
 """Queries over the raw batch ``statement_lines``: each cleansing step, the whole, and its accounts."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
-from faturix.operators import cleansing, reconciliation
+from faturix.operators import balances, cleansing, reconciliation
 from faturix.runtime.scratch import new_location
-from faturix.sources.table_set import publish_table
+from faturix.sources.table_set import TableSet, publish_table
 from faturix.sources.tables import read_lines
 
-log = logging.getLogger(__name__)
+JUDGED_LINES = "linhas_julgadas"
+AUDIT = "auditoria"
+
 
+def clean_transactions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Typed transactions, without blank rows, bad dates, bill payments and fees.
 
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed transactions, without blank rows, bad dates, bill payments and fees. The counts are logged."""
-    judged = cleansing.judge_lines(read_lines(spark, data_dir))
-    log.info("Cleansing: %s", cleansing.audit(judged).first().asDict())
+    The batch is judged once and stored, and :data:`AUDIT` beside it counts the rows read, dropped and kept.
+    """
+    tables = TableSet(spark, location or new_location(spark, "cleansing"))
+    judged = tables.replace(JUDGED_LINES, cleansing.judge_lines(read_lines(spark, data_dir)).drop("original"))
+    tables.replace(AUDIT, cleansing.audit(judged))
+    tables.publish()
     return cleansing.kept_lines(judged)
 
 
@@ -76,6 +80,11 @@ def statement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.statement_totals(read_lines(spark, data_dir))
 
 
+def carry_statement_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per statement, the one before it, what was paid and charged, and the balance carried forward."""
+    return balances.carry_balances(read_lines(spark, data_dir))
+
+
 def fee_drift_between_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per statement, how loading it alone differs from loading it with all the others."""
     return reconciliation.fee_drift(read_lines(spark, data_dir))

@@ -161,3 +161,34 @@ UNREADABLE_VALUES = rf"""{WITH_CLEANED_LINES}
 SELECT field, regexp_replace(translate(value, '012345678', '999999999'), '\pL+', 'A', 'g') AS shape,
        count(*) AS lines, count(DISTINCT arquivo_origem) AS files, min(value) AS example
 FROM ({_LOST}) WHERE value <> '' GROUP BY ALL"""
+
+CARRIED_BALANCES = f"""
+WITH RECURSIVE dated AS (
+    {WITH_CLEANED_LINES}
+    SELECT *, {statement_date_of("arquivo_origem")} AS statement_date FROM judged
+    WHERE data_compra IS NOT NULL AND statement_date IS NOT NULL
+), cards AS (
+    SELECT DISTINCT arquivo_origem, statement_date, nome_titular, final_cartao FROM dated
+    WHERE nome_titular <> '' AND final_cartao <> ''
+), sharing AS (
+    SELECT own.arquivo_origem, other.arquivo_origem AS candidate, count(*) AS shared,
+           abs(day(own.statement_date) - day(other.statement_date)) AS apart
+    FROM cards own JOIN cards other USING (nome_titular, final_cartao)
+    WHERE date_trunc('month', other.statement_date) + INTERVAL 1 MONTH = date_trunc('month', own.statement_date)
+    GROUP BY ALL
+), statements AS (
+    SELECT arquivo_origem, statement_date, previous_file,
+           -{total_where("reason = 'bill_payment'")} AS paid_brl,
+           {total_where("reason IS DISTINCT FROM 'bill_payment'")} AS charges_brl
+    FROM dated LEFT JOIN (
+        SELECT arquivo_origem, first(candidate ORDER BY shared DESC, apart, candidate) AS previous_file
+        FROM sharing GROUP BY ALL
+    ) USING (arquivo_origem)
+    GROUP BY ALL
+), chained AS (
+    SELECT *, 0::DECIMAL(25, 2) AS carried_brl FROM statements WHERE previous_file IS NULL
+    UNION ALL
+    SELECT own.*, (earlier.carried_brl + earlier.charges_brl - own.paid_brl)::DECIMAL(25, 2)
+    FROM statements own JOIN chained earlier ON own.previous_file = earlier.arquivo_origem
+)
+SELECT *, (carried_brl + charges_brl)::DECIMAL(25, 2) AS balance_brl FROM chained"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faturix.operators import dashboard
+from faturix.operators.star import Star
 from faturix.plans.dashboard import refresh_all
 from faturix.runtime.scratch import new_location
 from faturix.schema import MERCHANT, SELECTIONS
@@ -13,19 +14,28 @@ def _selections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SELECTIONS)
 
 
+def _narrowed(spark: SparkSession, data_dir: str, only_purchases: bool = False) -> tuple[Star, DataFrame]:
+    star, selections = read_star(spark, data_dir), _selections(spark, data_dir)
+    return dashboard.narrowed(star.purchases if only_purchases else star, selections), selections
+
+
 def _sliced(spark: SparkSession, data_dir: str, detail: tuple[str, ...] = ()) -> DataFrame:
-    return dashboard.slice_totals(read_star(spark, data_dir), _selections(spark, data_dir), *detail)
+    return dashboard.slice_totals(*_narrowed(spark, data_dir), *detail)
+
+
+def _sliced_purchases(spark: SparkSession, data_dir: str, detail: tuple[str, ...] = ()) -> DataFrame:
+    return dashboard.slice_totals(*_narrowed(spark, data_dir, only_purchases=True), *detail)
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the filter lists and all seven panels; return each panel row's label, count and amount."""
-    refreshed = refresh_all(read_star(spark, data_dir), _selections(spark, data_dir))
-    return refreshed.publish(location or new_location(spark, "dashboard")).overview()
+    location = location or new_location(spark, "dashboard")
+    return refresh_all(read_star(spark, data_dir), _selections(spark, data_dir), location).overview()
 
 
 def slice_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that fit each selection's holders, categories and years."""
-    return dashboard.slice_facts(read_star(spark, data_dir), _selections(spark, data_dir)).select(
+    return dashboard.slice_facts(*_narrowed(spark, data_dir)).select(
         "id_filtro", "id_transacao", "data", "nome_titular", "final_cartao", "nome_categoria", "valor_brl"
     )
 
@@ -42,29 +52,29 @@ def slice_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's purchases per category."""
-    return dashboard.categories(_sliced(spark, data_dir))
+    return dashboard.categories(_sliced_purchases(spark, data_dir))
 
 
 def slice_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's purchases and mean ticket per holder."""
-    return dashboard.holders(_sliced(spark, data_dir))
+    return dashboard.holders(_sliced_purchases(spark, data_dir))
 
 
 def slice_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's purchases per day of the week."""
-    return dashboard.weekdays(_sliced(spark, data_dir, dashboard.BY_WEEKDAY))
+    return dashboard.weekdays(_sliced_purchases(spark, data_dir, dashboard.BY_WEEKDAY))
 
 
 def slice_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's largest merchants, as many as it asks for."""
-    merchants = read_table(spark, data_dir, MERCHANT.table)
-    sliced = _sliced(spark, data_dir, dashboard.BY_MERCHANT)
-    return dashboard.top_merchants(sliced, _selections(spark, data_dir), merchants)
+    star, selections = _narrowed(spark, data_dir, only_purchases=True)
+    sliced = dashboard.as_totals(dashboard.slice_facts(star, selections))
+    return dashboard.top_merchants(sliced, selections, star.members(MERCHANT))
 
 
 def slice_installments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's purchases per installment band."""
-    return dashboard.installments(_sliced(spark, data_dir, dashboard.BY_INSTALLMENTS))
+    return dashboard.installments(_sliced_purchases(spark, data_dir, dashboard.BY_INSTALLMENTS))
 
 
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +94,5 @@ def formatted_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_detail_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each selection's tables by holder and by category, with amounts as they are displayed."""
-    sliced = _sliced(spark, data_dir)
+    sliced = _sliced_purchases(spark, data_dir)
     return dashboard.detail_tables(dashboard.holders(sliced), dashboard.categories(sliced))

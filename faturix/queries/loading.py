@@ -21,7 +21,7 @@ from faturix.schema import (
     STATEMENT_FILES,
     Dimension,
 )
-from faturix.sources.archive import unpack_archive
+from faturix.sources.folders import unpack_archive
 from faturix.sources.statements import StatementArchive, StatementFolder, read_statements
 from faturix.sources.table_set import TableSet
 from faturix.sources.tables import read_lines, read_star, read_table, table_path

@@ -1,6 +1,5 @@
 """Queries that fit a model to the warehouse and return what it finds."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 from faturix.models import businesses, categories, forecast, habits, segments
 from faturix.runtime.scratch import new_location
 from faturix.schema import CATEGORY, DATE, MERCHANT
-from faturix.sources.table_set import publish_table
+from faturix.sources.table_set import TableSet
 from faturix.sources.tables import read_star
 
-log = logging.getLogger(__name__)
+PREDICTIONS = "previsoes"
+ACCURACY = "acuracia"
 
 
 def predict_categories(
@@ -20,7 +20,7 @@ def predict_categories(
 ) -> DataFrame:
     """Train and store a category model, and apply it to the uncategorised facts and the later ones.
 
-    Facts from ``test_from`` on are held out of training; the accuracy on them is logged.
+    Facts from ``test_from`` on are held out of training; the table :data:`ACCURACY` tells how well they fare.
     """
     facts = read_star(spark, data_dir).facts_with(DATE, CATEGORY, MERCHANT)
     in_training = categories.is_labelled() & (F.col("data") < test_from)
@@ -28,8 +28,10 @@ def predict_categories(
     model = categories.CategoryModel.train(facts.where(in_training), location)
 
     columns = ["id_transacao", "nome_categoria", "seen_merchant", "predicted"]
-    predictions = publish_table(model.predict(facts.where(~in_training)).select(*columns), location, "previsoes")
-    log.info("Category model on held-out facts: %s", categories.accuracy(predictions).first().asDict())
+    tables = TableSet(spark, location)
+    predictions = tables.replace(PREDICTIONS, model.predict(facts.where(~in_training)).select(*columns))
+    tables.replace(ACCURACY, categories.accuracy(predictions))
+    tables.publish()
     return predictions
 
 

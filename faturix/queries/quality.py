@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from faturix.operators import quality
+from faturix.plans import repair
 from faturix.plans.validation import validate
+from faturix.queries.loading import warehouse_copy
 from faturix.sources.tables import read_star
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten standard checks, each with its result and its status: OK, FALHA, INFO or ERRO."""
-    return validate(read_star(spark, data_dir)).to_frame(spark)
+    return validate(read_star(spark, data_dir)).to_frame(spark).drop("expected", "error")
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +19,11 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_summary(read_star(spark, data_dir))
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the warehouse; return for each of its rows that it was kept, or why it was quarantined."""
+    return repair.repair_warehouse(spark, warehouse_copy(spark, data_dir).location).outcomes()
+
+
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys to repair: one row per fact and key that is null or missing from its dimension."""
     return quality.orphan_facts(read_star(spark, data_dir))

@@ -105,3 +105,24 @@ FROM (
     FROM fato_transacao JOIN dim_categoria USING (id_categoria) JOIN dim_estabelecimento USING (id_estabelecimento)
     WHERE nome_categoria <> 'Não Categorizado' GROUP BY ALL
 ) GROUP BY nome_estabelecimento HAVING count(*) > 1"""
+
+_MEMBER_OUTCOMES = " UNION ALL ".join(
+    f"""
+    SELECT 'dim_{name}', id_{name},
+           if(id_{name} IN (SELECT id_{name} FROM judged WHERE outcome = 'kept'), 'kept', 'unused') FROM dim_{name}"""
+    for name in _DIMENSIONS
+)
+_RESOLVES = " AND ".join(f"id_{name} IN (SELECT id_{name} FROM dim_{name})" for name in _DIMENSIONS)
+
+REPAIR_OUTCOMES = f"""
+WITH judged AS (
+    SELECT *, CASE
+        WHEN ({_RESOLVES}) IS NOT TRUE THEN 'orphan'
+        WHEN id_data NOT IN (SELECT id_data FROM dim_data WHERE ano BETWEEN 2025 AND 2026) THEN 'out_of_range'
+        WHEN id_transacao > min(id_transacao) OVER (
+            PARTITION BY id_data, id_titular, id_categoria, id_estabelecimento, valor_brl, valor_usd, cotacao,
+                         parcela_texto, num_parcela, total_parcelas, arquivo_origem) THEN 'repeat'
+        ELSE 'kept' END AS outcome
+    FROM fato_transacao
+)
+SELECT 'fato_transacao' AS table_name, id_transacao AS row_id, outcome FROM judged UNION ALL {_MEMBER_OUTCOMES}"""

@@ -3,8 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faturix.operators import reports
+from faturix.operators.quality import Check
+from faturix.operators.star import Star
 from faturix.plans import reporting
 from faturix.runtime.scratch import new_location
 from faturix.sources.database import Database
@@ -109,11 +112,28 @@ def warehouse_sql(
     return read_star(spark, data_dir).sql(text, parameters)
 
 
+def _through_database(spark: SparkSession, data_dir: str, database: Database | None) -> Star:
+    database = database or Database.from_environment() or Database.embedded(spark)
+    database.write_star(read_star(spark, data_dir))
+    return database.read_star(spark)
+
+
 def warehouse_database_copy(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Copy the star to a relational database, and return every fact with its members as read back.
 
     The database is the caller's, else the environment's, else one embedded in this process.
     """
-    database = database or Database.from_environment() or Database.embedded(spark)
-    database.write_star(read_star(spark, data_dir))
-    return database.read_star(spark).described_facts()
+    return _through_database(spark, data_dir, database).described_facts()
+
+
+def report_from_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, location: str | None = None
+) -> DataFrame:
+    """Copy the star to a database, then check it and export all reports from there; return the run's log.
+
+    One further check expects no rows in ``tabela_ausente``. Where that table is missing, the log says so.
+    """
+    star = _through_database(spark, data_dir, database)
+    absent = Check("Tabela ausente", lambda tables: tables.table("tabela_ausente"), F.count("*"), expected=0)
+    run = reporting.run_reports(star, export_to=location or new_location(spark, "reports"), extra_checks=[absent])
+    return run.to_log(spark)

@@ -34,7 +34,8 @@ def stream_load_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions table kept from a stream of raw lines, in which fees may precede their purchase."""
-    return _replayed(spark, data_dir, STATEMENT_LINES, ingestion.keep_transactions_clean).read(ingestion.TRANSACTIONS)
+    tables = _replayed(spark, data_dir, STATEMENT_LINES, ingestion.keep_transactions_clean)
+    return ingestion.current_transactions(tables)
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def stream_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per group of equal facts, kept from a stream of facts."""
-    alerts = _replayed(spark, data_dir, FACTS, monitors.alert_on_duplicates).read(monitors.ALERTS)
+    alerts = monitors.current_alerts(_replayed(spark, data_dir, FACTS, monitors.alert_on_duplicates))
     return alerts.select("first_id", "last_id", "grupo.*", "facts")
 
 

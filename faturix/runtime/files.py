@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
-
-_COPY_BUFFER_BYTES = 1 << 16
+from pyspark.sql import SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -18,27 +15,6 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
-def with_parents(paths: Iterable[str]) -> set[str]:
-    """``paths`` and all the folders above them."""
-    found = set()
-    for path in paths:
-        while "/" in path and path not in found:
-            found.add(path)
-            path = path.rsplit("/", 1)[0]
-    return found
-
-
-def from_uri(uri: str) -> str:
-    """The path behind one of the percent-encoded URIs by which Spark reports the files of a scan."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
-def input_files(scan: DataFrame) -> list[str]:
-    """The paths that Spark has listed for ``scan``, fetched in one call instead of one call each."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return [from_uri(uri) for uri in strings.join(" ", scan._jdf.inputFiles()).split(" ") if uri]
-
-
 def unique_name(label: str) -> str:
     """A file name that no other run will choose."""
     return f"{label}-{uuid.uuid4().hex}"
@@ -83,26 +59,19 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
-    def read(self, path: str) -> bytes:
-        """The content of a small file."""
+    def read(self, path: str, limit: int = 2**31 - 1) -> bytes:
+        """The content of a small file, or the first ``limit`` bytes of any."""
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readNBytes(limit))
         finally:
             stream.close()
 
-    def write(self, path: str, content: bytes, followed_by: Iterable[str] = ()) -> None:
-        """Create a new file of ``content`` and then the bytes of the files in ``followed_by``."""
-        copy = getattr(self._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    def write(self, path: str, content: bytes) -> None:
+        """Create a new, small file."""
         target = self._fs.create(self._path(path), False)
         try:
             target.write(content)
-            for other in followed_by:
-                source = self._fs.open(self._path(other))
-                try:
-                    copy(source, target, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
         finally:
             target.close()
 

@@ -45,9 +45,9 @@ def workspace(spark: SparkSession, label: str) -> Iterator[str]:
             _workspace.reset(outer)
 
 
-def _new_table_path(spark: SparkSession) -> str:
+def _new_table_path(spark: SparkSession, lasting: bool = False) -> str:
     folder = _workspace.get()
-    if folder is None:
+    if folder is None or lasting:
         parent = shared_folder(spark)
         folder = files.FileSystem(spark, parent).session_folder(parent, "step")
     return files.join(folder, files.unique_name("rows"))
@@ -58,12 +58,12 @@ def _store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal(path))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """Compute ``rows`` once and return them from storage, without their lineage.
 
-    The table lasts as long as the enclosing :func:`workspace`, or else as the application.
+    The table goes with the enclosing :func:`workspace`. Outside one, or if ``lasting``, it goes with the application.
     """
-    return _store(rows, _new_table_path(rows.sparkSession))
+    return _store(rows, _new_table_path(rows.sparkSession, lasting))
 
 
 def materialize_result(spark: SparkSession, label: str, job: Callable[[], DataFrame]) -> DataFrame:

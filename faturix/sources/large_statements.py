@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faturix.functions import statement_format as fmt
-from faturix.functions.text import percent_decoded
 from faturix.operators.joins import lookup
 from faturix.operators.statement_files import header_columns, lines_of_records, malformed
 from faturix.runtime.scratch import materialize
@@ -76,30 +75,12 @@ def _ends() -> Column:
     return F.when(F.col("starts_open"), F.col("ends_from_open")).otherwise(F.col("ends_from_closed"))
 
 
-def _text_lines(scan: DataFrame, names: DataFrame) -> DataFrame:
-    """Every line's bytes, with its line end, its place in its split, and whether its whole file is UTF-8."""
-    lines = scan.select(
-        percent_decoded(F.col("_metadata.file_name")).alias("arquivo_origem"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.col("_metadata.file_size"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").cast("binary").alias("bytes"),
-    )
-    lines = materialize(lines)
-    per_file = lines.groupBy("arquivo_origem").agg(
-        F.bool_and(fmt.is_utf8(F.col("bytes"))).alias("utf8"),
-        F.expr("max(file_size) - sum(length(bytes) + 1) AS unaccounted"),
-        F.expr("min(struct(split, line)) AS first_place"),
-        F.expr("max(struct(split, line)) AS last_place"),
-    )
-    per_file = materialize(per_file.join(names, "arquivo_origem", "left_semi"))
-
-    # The text source hides a byte order mark, which in a Latin-1 file is three characters, and
-    # whether the last line has an end. The file's size reveals both: 3 bytes more, or 1 less.
-    mark = F.when(F.expr("unaccounted > 0 AND NOT utf8 AND struct(split, line) = first_place"), F.lit(fmt.BOM))
-    end = F.expr("if(unaccounted IN (-1, 2) AND struct(split, line) = last_place, X'', X'0A')")
-    whole = F.concat(mark.otherwise(F.lit(b"")), "bytes", end)
-    return lookup(lines, per_file, ["arquivo_origem"]).select(*_SPLIT, "line", "utf8", whole.alias("bytes"))
+def _with_encoding(lines: DataFrame) -> DataFrame:
+    """Add to every line whether its whole file is UTF-8, and if so, drop the file's byte order mark."""
+    per_file = lines.groupBy("arquivo_origem").agg(F.bool_and(fmt.is_utf8(F.col("bytes"))).alias("utf8"))
+    is_marked = F.expr("utf8 AND split = 0 AND line = 0") & fmt.has_bom(F.col("bytes"))
+    unmarked = F.substr("bytes", F.when(is_marked, len(fmt.BOM)).otherwise(0) + 1)
+    return lookup(lines, materialize(per_file), ["arquivo_origem"]).withColumn("bytes", unmarked)
 
 
 def _records(lines: DataFrame) -> DataFrame:
@@ -114,12 +95,12 @@ def _records(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_in_splits(scan: DataFrame, names: DataFrame) -> DataFrame:
-    """The raw lines of the files in ``names``, from ``scan``, a text source that ends lines at LF only.
+def parse_in_splits(text_lines: DataFrame) -> DataFrame:
+    """The raw lines of files, from the ``bytes`` of each ``line`` of each ``split``, ended by LF only.
 
     The result is that of reading each file whole, but no task sees more than a split or a record.
     """
-    records = materialize(_records(materialize(_numbered_lines(_text_lines(scan, names)))))
+    records = materialize(_records(materialize(_numbered_lines(_with_encoding(materialize(text_lines))))))
     headers = records.groupBy("arquivo_origem").agg(
         F.min("number").alias("header_number"), fmt.column_names(F.min_by("record", "number")).alias("names")
     )

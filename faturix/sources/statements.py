@@ -3,38 +3,34 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faturix.functions.statement_format import NAME_PATTERN, is_statement_name
-from faturix.functions.text import percent_decoded
 from faturix.operators.statement_files import MALFORMED, parse_statements
 from faturix.runtime import files
-from faturix.runtime.frames import is_in, local_frame
+from faturix.runtime.scratch import materialize
 from faturix.runtime.session import scan_with
+from faturix.sources import folders
 from faturix.sources.large_statements import parse_in_splits
 
-# A file up to this size is parsed by one task, without a shuffle; a larger one in splits.
+# A file up to this size is parsed by one task; a larger one in splits of this size.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-# Up to this many wanted names go into the scan as a filter, so that no other file is opened.
-MAX_PUSHED_NAMES = 100_000
-
-# Spark counts every file as 4 MB or more, and so gives a task only 32 statements of a few kB each.
-_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": str(128 * 1024)}
+Conversion = Callable[[DataFrame], DataFrame]
 
 _BINARY_FILE_LAYOUT = "path string, modificationTime timestamp, length long, content binary"
-_NAME_OF_PATH = "substring_index(path, '/', -1) AS arquivo_origem"
 
-_SCAN_OPTIONS = {
+_STREAM_OPTIONS = {
     "pathGlobFilter": NAME_PATTERN,
+    "maxFileAge": "36500d",
     # The only way to stop Spark from taking subfolders for partitions. Their files are filtered out.
     "recursiveFileLookup": "true",
     # On a mounted folder, Hadoop would look for a checksum file and fail on any name with a colon.
@@ -71,95 +67,82 @@ class StatementSource(Protocol):
     def names(self) -> DataFrame:
         """The ``arquivo_origem`` of every statement, empty ones too. Raises if there is none."""
 
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The raw lines of all statements, or of those among :meth:`names` that are ``wanted``."""
+    def parse(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The raw lines of all statements, or of those among :meth:`names` that are ``wanted``, lazily."""
+
+    def read(self, wanted: DataFrame | None = None, convert: Conversion | None = None) -> DataFrame:
+        """The lines of :meth:`parse`, after ``convert``, read once and stored.
+
+        A malformed file of any size makes this call raise :class:`MalformedStatementError`.
+        """
+        with reading_errors():
+            lines = self.parse(wanted)
+            return materialize(convert(lines) if convert else lines)
 
 
 class StatementFolder(StatementSource):
     """The files named ``Fatura_*.csv`` directly inside ``path``.
 
-    The folder is listed once, so a file that arrives during a load is neither read nor recorded.
+    The folder is listed once, into a table, so a file that arrives during a load is neither read nor
+    recorded. With a ``listing`` of ``arquivo_origem`` and ``size``, such as a stream's batch or a store's
+    inventory, it is not listed at all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(
+        self, spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES, listing: DataFrame | None = None
+    ):
         self.spark = spark
         self.whole_file_bytes = whole_file_bytes
+        self._given_listing = listing
         storage = files.FileSystem(spark, path)
         self.path = storage.qualified(path)
         if not storage.is_folder(self.path):
             raise NoStatementsError(f"{path} is not a folder")
 
-    def _is_inside(self, path: Column) -> Column:
-        return path == F.concat(F.lit(files.join(self.path, "")), F.substring_index(path, "/", -1))
-
-    def _scan(self, kind: str, **options: str) -> DataFrame:
-        path, options = files.literal(self.path), {**_SCAN_OPTIONS, **options}
-        scan = scan_with(self.spark, _MANY_SMALL_FILES, lambda own: own.read.load(path, kind, **options))
-        return scan.where(self._is_inside(percent_decoded(F.col("_metadata.file_path"))))
-
     @cached_property
-    def _whole_files(self) -> DataFrame:
-        return self._scan("binaryFile")
-
-    @cached_property
-    def _names(self) -> DataFrame:
-        """Taken from Spark's own listing, which unlike a scan includes the empty files."""
-        inside = (path.removeprefix(files.join(self.path, "")) for path in files.input_files(self._whole_files))
-        names = [(name,) for name in inside if "/" not in name]
-        if not names:
+    def _listing(self) -> DataFrame:
+        is_statement = is_statement_name(F.col("arquivo_origem"))
+        if self._given_listing is not None:
+            return self._given_listing.where(is_statement)
+        listing = materialize(folders.list_files(self.spark, self.path).where(is_statement), lasting=True)
+        if listing.isEmpty():
             raise NoStatementsError(f"No file named {NAME_PATTERN} in {self.path}")
-        return local_frame(self.spark, names, "arquivo_origem string")
+        return listing
 
     def names(self) -> DataFrame:
-        return self._names
+        return self._listing.select("arquivo_origem")
 
     def arrivals(self, max_files: int | None = None) -> DataFrame:
-        """The names as a stream, ``max_files`` at a time. No file is too old to count."""
-        options = {**_SCAN_OPTIONS, "maxFileAge": "36500d", **({"maxFilesPerTrigger": max_files} if max_files else {})}
-        # Spark looks up each file of a batch anew, by default in a task of its own.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
+        """The listing as a stream, ``max_files`` at a time. No file is too old to count."""
+        options = {**_STREAM_OPTIONS, **({"maxFilesPerTrigger": max_files} if max_files else {})}
+        settings = {
+            # Spark looks up each file of a batch anew, by default in a task of its own, and counts it as 4 MB.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.files.openCostInBytes": str(128 * 1024),
+        }
         stream = scan_with(
             self.spark,
-            {**_MANY_SMALL_FILES, "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks},
+            settings,
             lambda own: own.readStream.load(files.literal(self.path), "binaryFile", _BINARY_FILE_LAYOUT, **options),
         )
-        arrived = stream.where(self._is_inside(F.col("path")))
-        return arrived.selectExpr(_NAME_OF_PATH)
-
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        names = self.names()
-        pushed, is_exact = (F.lit(True), True) if wanted is None else _name_filter(wanted)
-        candidates = self._whole_files.where(pushed)
-        is_large = F.col("_metadata.file_size") > self.whole_file_bytes
-
-        small = candidates.where(~is_large).selectExpr(_NAME_OF_PATH, "content AS conteudo")
-        lines = parse_statements(small if is_exact else small.join(wanted, "arquivo_origem", "left_semi"))
-        if candidates.where(is_large).isEmpty():
+        name = F.substring_index("path", "/", -1)
+        inside = stream.where(F.col("path") == F.concat(F.lit(files.join(self.path, "")), name))
+        return inside.select(name.alias("arquivo_origem"), F.col("length").alias("size"))
+
+    def parse(self, wanted: DataFrame | None = None) -> DataFrame:
+        chosen = self._listing if wanted is None else self._listing.join(wanted, "arquivo_origem", "left_semi")
+        is_large = F.col("size") > self.whole_file_bytes
+        lines = parse_statements(folders.read_files(chosen.where(~is_large), self.path))
+        if chosen.where(is_large).isEmpty():
             return lines
-        large = self._scan("text", lineSep="\n").where(pushed & is_large)
-        with reading_errors():
-            return lines.unionByName(parse_in_splits(large, names if wanted is None else wanted))
-
-
-def _name_filter(wanted: DataFrame) -> tuple[Column, bool]:
-    """A filter that Spark applies before it opens any file, and whether it passes only ``wanted``.
-
-    Up to :data:`MAX_PUSHED_NAMES` names are listed. More are narrowed down to their range, which
-    helps as names begin with a date, and a join has to do the rest.
-    """
-    name = "binary(url_decode(replace(_metadata.file_name, '+', '%2B')))"
-    in_hex = wanted.select(F.hex("arquivo_origem").alias("name"))
-    listed = in_hex.limit(MAX_PUSHED_NAMES + 1).agg(F.collect_list("name")).first()[0]
-    if len(listed) <= MAX_PUSHED_NAMES:
-        return is_in(name, [f"X'{each}'" for each in listed]), True
-    first, last = in_hex.agg(F.min("name"), F.max("name")).first()
-    return F.expr(f"{name} >= X'{first}' AND {name} <= X'{last}'"), False
+        in_splits = folders.read_lines_in_splits(chosen.where(is_large), self.path, self.whole_file_bytes)
+        return lines.unionByName(parse_in_splits(in_splits))
 
 
 class StatementArchive(StatementSource):
     """The statements among rows of ``arquivo_origem`` and ``conteudo``, one per file.
 
-    Spark lists a folder in one process, which limits it to some millions of files. A table of the
+    A folder is listed by one task, which limits it to some millions of files. A table of the
     same files has no such limit.
     """
 
@@ -172,7 +155,7 @@ class StatementArchive(StatementSource):
     def names(self) -> DataFrame:
         return self._statements.select("arquivo_origem")
 
-    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+    def parse(self, wanted: DataFrame | None = None) -> DataFrame:
         chosen = self._statements if wanted is None else self._statements.join(wanted, "arquivo_origem", "left_semi")
         return parse_statements(chosen)
 

@@ -17,13 +17,13 @@ from __future__ import annotations
 import json
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faturix.operators.joins import lookup
 from faturix.runtime import files
-from faturix.runtime.frames import local_frame
+from faturix.runtime.frames import local_frame, union_all
 
 _VERSIONS = "_versions"
 _RECENT_VERSION = "recent"
@@ -85,7 +85,7 @@ class TableSet:
         ]
 
     def paths(self, table: str) -> list[str]:
-        """The Parquet folders and files that make up ``table``."""
+        """The Parquet folders that make up ``table``, and whatever was attached to it."""
         listed = self._tables[table]["paths"] if table in self else []
         return [files.join(self.location, path[2:]) if path.startswith("./") else path for path in listed]
 
@@ -115,35 +115,16 @@ class TableSet:
         self.create(table, rows.schema)
         return self.append(table, rows)
 
-    def withdraw(self, table: str, keys: DataFrame, condition: Column | None = None) -> None:
-        """Take out the rows that meet ``condition`` and equal a row of the distinct ``keys``.
-
-        Only the files that hold such a row are rewritten; just their names leave the executors.
-        """
-        if not self.paths(table):
-            return
-        condition = F.lit(True) if condition is None else condition
-        candidates = self.read(table).where(condition).select(*keys.columns, "_metadata.file_path")
-        hits = lookup(candidates, keys, keys.columns, "left_semi").select("file_path").distinct()
-        touched = sorted(files.from_uri(row.file_path) for row in hits.collect())
-        if not touched:
+    def rewrite_without(self, table: str, keys: DataFrame) -> None:
+        """Write anew, less the rows that match ``keys``, those folders of ``table`` that hold any."""
+        paths = self.paths(table)
+        if not paths:
             return
-        affected = files.with_parents(touched)
-        whole = [path for path in self.paths(table) if path not in affected]
-        neighbours = files.input_files(self._scan(table, [path for path in self.paths(table) if path in affected]))
-        self._set_paths(table, [*whole, *sorted(set(neighbours) - affected)])
-
-        marked = lookup(self._scan(table, touched), keys.withColumn("_hit", F.lit(True)), keys.columns, "left")
-        self.append(table, marked.where(~F.coalesce(F.col("_hit") & condition, F.lit(False))))
-
-    def upsert(self, table: str, rows: DataFrame, key: list[str]) -> None:
-        """Add ``rows``, which have distinct keys, in place of stored rows with the same ``key``."""
-        earlier = self.paths(table)
-        written = self.replace(table, rows)
-        added = self.paths(table)
-        self._set_paths(table, earlier)
-        self.withdraw(table, written.select(*key))
-        self._set_paths(table, [*self.paths(table), *added])
+        tagged = union_all(self._scan(table, [path]).select(*keys.columns, F.lit(path).alias("path")) for path in paths)
+        hits = lookup(tagged, keys, keys.columns, "left_semi").select("path").distinct()
+        if touched := sorted(row.path for row in hits.collect()):
+            self._set_paths(table, [path for path in paths if path not in touched])
+            self.append(table, lookup(self._scan(table, touched), keys, keys.columns, "left_anti"))
 
     def _merge_small_batches(self, table: str) -> None:
         paths = self.paths(table)
@@ -166,7 +147,7 @@ class TableSet:
 
     def unused_folders(self) -> list[str]:
         """Folders of failed jobs and of older versions, for the storage's retention policy to expire."""
-        in_use = files.with_parents(path for table in self._tables for path in self.paths(table))
+        in_use = {path for table in self._tables for path in self.paths(table)}
         written = (
             files.join(self.location, table, name)
             for table in self._tables

@@ -10,7 +10,7 @@ from faturix.operators.joins import absent_from
 from faturix.operators.keys import IdRange, free_ranges, ids_in
 from faturix.operators.star import Star
 from faturix.runtime.concurrency import run_together
-from faturix.schema import DIMENSIONS, LAYOUTS, LOADED_FILES, STAR_IDS
+from faturix.schema import DIMENSIONS, FACTS, LAYOUTS, LOADED_FILES, STAR_IDS
 from faturix.sources.table_set import TableSet
 from faturix.sources.tables import table_path
 
@@ -18,39 +18,68 @@ _FREE_IDS = "free_ids"
 
 
 class Warehouse(TableSet):
-    """The warehouse at ``location``. Changes stay private until :meth:`publish`."""
+    """The warehouse at ``location``. Changes stay private until :meth:`publish`.
+
+    Where nothing is published yet, the five tables ``NAME.parquet`` in that folder are the warehouse. Their
+    files are never changed; loads add their own beside them.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        if not self.version and self._fs.exists(table_path(self.location, FACTS)):
+            self._attach_tables(self.location)
+
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Warehouse:
+        """The warehouse at ``location``, where there must be one."""
+        warehouse = cls(spark, location)
+        if FACTS not in warehouse:
+            raise FileNotFoundError(f"There is no warehouse at {location}")
+        return warehouse
 
     @classmethod
     def open_or_start(cls, spark: SparkSession, location: str) -> Warehouse:
-        """The warehouse at ``location``, or an empty one if nothing is published there."""
+        """The warehouse at ``location``, or an empty one if there is none."""
         warehouse = cls(spark, location)
-        if not warehouse.version:
+        if FACTS not in warehouse:
             warehouse.clear()
         return warehouse
 
     @classmethod
     def clone(cls, spark: SparkSession, data_dir: str, location: str) -> Warehouse:
-        """Publish at ``location`` a copy of the five tables of a data folder, with their ids.
-
-        It is a copy on write: the folder's files are shared and never changed. New ids will also
-        avoid the facts' dangling keys, so that no orphan is adopted by an unrelated member.
-        """
+        """Publish at ``location`` a copy on write of the five tables of a data folder, with their ids."""
         warehouse = cls(spark, location)
-        warehouse.clear()
+        warehouse._attach_tables(data_dir)
+        warehouse.adopt()
+        warehouse.publish()
+        return warehouse
+
+    def _attach_tables(self, data_dir: str) -> None:
+        self.clear()
+        del self.notes[_FREE_IDS]
         for table in STAR_IDS:
-            warehouse.attach(table, table_path(data_dir, table))
-        star = warehouse.star()
+            self.attach(table, table_path(data_dir, table))
+
+    def _files_of_facts(self) -> DataFrame:
+        return self.read(FACTS).select("arquivo_origem").dropna().distinct()
+
+    def adopt(self) -> None:
+        """Before the first change to tables that were filled by other means, note their files and free ids.
+
+        New ids also avoid the facts' dangling keys, so that no orphan is claimed by an unrelated member.
+        """
+        if _FREE_IDS in self.notes:
+            return
+        star = self.star()
         used = [ids_in(star.members(dimension), {dimension.table: dimension.id}) for dimension in DIMENSIONS]
         free, _ = run_together(
-            spark,
+            self.spark,
             [
                 partial(free_ranges, ids_in(star.facts, STAR_IDS), *used),
-                partial(warehouse.remember_files, star.facts),
+                partial(self.append, LOADED_FILES, self._files_of_facts()),
             ],
         )
-        warehouse.notes[_FREE_IDS] = {table: free[table] for table in STAR_IDS}
-        warehouse.publish()
-        return warehouse
+        self.notes[_FREE_IDS] = {table: free[table] for table in STAR_IDS}
 
     def clear(self) -> None:
         """Start every table anew."""
@@ -72,7 +101,7 @@ class Warehouse(TableSet):
 
     def not_loaded(self, names: DataFrame) -> DataFrame:
         """Those of the distinct file ``names`` that were never loaded."""
-        return absent_from(self.read(LOADED_FILES), names)
+        return absent_from(self.read(LOADED_FILES) if _FREE_IDS in self.notes else self._files_of_facts(), names)
 
     def remember_files(self, named: DataFrame) -> None:
         """Record each ``arquivo_origem`` of ``named`` as loaded, even if it left no fact."""

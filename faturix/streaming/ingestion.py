@@ -1,20 +1,16 @@
 """Loading and cleaning as statements arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faturix.functions import money
 from faturix.operators import cleansing
-from faturix.operators.joins import absent_from
 from faturix.plans.loading import load_new_files
-from faturix.runtime.frames import is_in
-from faturix.runtime.scratch import materialize
+from faturix.runtime.scratch import materialize, workspace
 from faturix.sources.statements import StatementFolder
 from faturix.sources.table_set import TableSet
 from faturix.streaming import sink
 
-TRANSACTIONS = "transacoes"
+_LINES = "transacoes"
 _DOLLAR_GROUPS = "grupos_em_dolar"
 
 
@@ -28,33 +24,38 @@ def watch_statements(
     """
 
     def on_batch(arrivals: DataFrame, _: int) -> None:
-        load_new_files(StatementFolder(spark, folder), arrivals, location, fee_group=cleansing.FEE_GROUP_PER_FILE)
+        with workspace(spark, "arrivals"):
+            arrived = StatementFolder(spark, folder, listing=materialize(arrivals))
+            load_new_files(arrived, location, fee_group=cleansing.FEE_GROUP_PER_FILE)
 
     arrivals = StatementFolder(spark, folder).arrivals(max_files)
     return sink.start(arrivals.writeStream.foreachBatch(on_batch), location, every)
 
 
-def _withdraw_fees(tables: TableSet, new_groups: DataFrame) -> None:
-    # Naming the days, which the calendar bounds, lets the scan skip the files of all others.
-    days = new_groups.agg(F.collect_set(F.col("data_compra").cast("string"))).first()[0]
-    on_those_days = is_in("data_compra", [f"DATE'{day}'" for day in days])
-    tables.withdraw(TRANSACTIONS, new_groups, on_those_days & money.has_no_dollars())
+def _append_lines(raw: DataFrame, tables: TableSet) -> None:
+    lines = materialize(cleansing.convert_lines(raw).drop("original"))
+    groups = tables.append(_DOLLAR_GROUPS, cleansing.dollar_groups(lines))
+    tables.append(_LINES, cleansing.mark_fees(lines, groups).where(cleansing.is_kept()))
 
 
-def _apply_lines(raw: DataFrame, tables: TableSet) -> None:
-    lines = materialize(cleansing.convert_lines(raw).drop("original"))
-    groups = cleansing.dollar_groups(lines)
-    if _DOLLAR_GROUPS in tables:
-        _withdraw_fees(tables, tables.append(_DOLLAR_GROUPS, absent_from(tables.read(_DOLLAR_GROUPS), groups)))
-    else:
-        tables.append(_DOLLAR_GROUPS, groups)
-    kept = cleansing.kept_lines(cleansing.mark_fees(lines, tables.read(_DOLLAR_GROUPS)))
-    tables.append(TRANSACTIONS, kept.hint("rebalance", "data_compra"))
+def _judged_lines(tables: TableSet) -> DataFrame:
+    return cleansing.mark_fees(tables.read(_LINES), tables.read(_DOLLAR_GROUPS).distinct())
+
+
+def _drop_fees(tables: TableSet) -> None:
+    tables.replace(_DOLLAR_GROUPS, tables.read(_DOLLAR_GROUPS).distinct())
+    tables.replace(_LINES, _judged_lines(tables).where(cleansing.is_kept()))
 
 
 def keep_transactions_clean(lines: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep :data:`TRANSACTIONS` equal to cleaning, as one batch, all the raw ``lines`` seen so far.
+    """Keep :func:`current_transactions` equal to cleaning, as one batch, all the raw ``lines`` seen so far.
 
-    A fee may come before its dollar purchase. It is then stored, and withdrawn when the purchase comes.
+    A batch only appends the lines that it keeps and its dollar groups, and reads nothing stored. A fee whose
+    purchase came in another batch is withdrawn on reading, and from storage at the next compaction.
     """
-    return sink.maintain(lines, location, _apply_lines, every=every)
+    return sink.maintain(lines, location, _append_lines, every=every, compact=_drop_fees)
+
+
+def current_transactions(tables: TableSet) -> DataFrame:
+    """The transactions in the tables that :func:`keep_transactions_clean` maintains."""
+    return cleansing.kept_lines(_judged_lines(tables))

@@ -18,8 +18,8 @@ from faturix.streaming.sink import maintain
 
 MONTHLY_TREND = "evolucao_mensal"
 ARRIVALS = "chegadas"
-ALERTS = "duplicatas"
 KPIS = "kpis"
+_ALERTS = "duplicatas"
 _COUNTED = "membros_contados"
 
 # A state of one row per day or month doesn't need a store, and its files, per shuffle partition.
@@ -55,19 +55,30 @@ def monitor_arrivals(files: DataFrame, location: str, every: str | None = None)
     return _keep_calendar_table(days, ARRIVALS, location, every)
 
 
-def _upsert_alerts(changed: DataFrame, tables: TableSet) -> None:
-    tables.upsert(ALERTS, changed, ["grupo"])
+def current_alerts(tables: TableSet) -> DataFrame:
+    """One row per group from the tables of :func:`alert_on_duplicates`. A group only grows, so extremes are current."""
+    extremes = [F.min("first_id").alias("first_id"), *(F.max(name).alias(name) for name in ("last_id", "facts"))]
+    return tables.read(_ALERTS).groupBy("grupo").agg(*extremes)
 
 
 def alert_on_duplicates(facts: DataFrame, location: str, every: str | None = None) -> StreamingQuery:
-    """Keep one row in :data:`ALERTS` per group of equal facts, however far apart they arrive.
+    """Keep one row in :func:`current_alerts` per group of equal facts, however far apart they arrive.
 
+    A batch appends the groups that it changed.
     The struct ``grupo`` holds what the facts share; as a struct, it lets null equal null.
     """
     groups = facts.groupBy(F.struct(*DUPLICATE_KEY).alias("grupo")).agg(
         F.min("id_transacao").alias("first_id"), F.max("id_transacao").alias("last_id"), F.count("*").alias("facts")
     )
-    return maintain(groups.where("facts > 1"), location, _upsert_alerts, "update", every, _LARGE_STATE)
+    return maintain(
+        groups.where("facts > 1"),
+        location,
+        lambda changed, tables: tables.append(_ALERTS, changed),
+        "update",
+        every,
+        _LARGE_STATE,
+        compact=lambda tables: tables.replace(_ALERTS, current_alerts(tables)),
+    )
 
 
 def _first_sightings(cells: DataFrame, tables: TableSet) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faturix.runtime import files, scratch
-from faturix.sources.archive import unpack_archive
+from faturix.sources.folders import unpack_archive
 
 DELIVERIES = 3
 

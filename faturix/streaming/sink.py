@@ -9,6 +9,8 @@ from faturix.runtime import files, scratch
 from faturix.runtime.session import session_settings
 from faturix.sources.table_set import TableSet
 
+FIRST_COMPACTION = 16
+
 _LAST_BATCH = "last_batch"
 
 
@@ -28,11 +30,15 @@ def maintain(
     output_mode: str = "append",
     every: str | None = None,
     settings: Mapping[str, str] | None = None,
+    compact: Callable[[TableSet], object] | None = None,
 ) -> StreamingQuery:
     """Let ``apply`` change the tables at ``location`` for each batch, and publish them after each.
 
     The batch's number is published with its changes, so one that Spark replays after a failure is
     recognised and changes nothing. The stream keeps ``settings`` for itself; the session does not.
+
+    ``compact`` may rewrite the tables. It runs whenever the number of batches has doubled, so that all
+    compactions together cost about as much as the batches themselves.
     """
     spark = stream.sparkSession
 
@@ -44,6 +50,8 @@ def maintain(
             return
         with scratch.workspace(spark, "batch"):
             apply(batch, tables)
+            if compact and number >= FIRST_COMPACTION and number.bit_count() == 1:
+                compact(tables)
         tables.notes[_LAST_BATCH] = number
         tables.publish()
 

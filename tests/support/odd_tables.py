@@ -4,8 +4,8 @@ import random
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
-from faturix.functions.statement_format import HEADERS
 from tests.support import plain
+from tests.support.plain import HEADERS
 
 HOLDERS = ["ANA LIMA", "ana lima", "ÁGATA SÁ", "RUI D'AVILA", "", "*", "=*", 'O "BOM"; \\', "A\r\nB", " PAD ", "NULL"]
 CATEGORIES = ["Não Categorizado", "não categorizado", "Gás e Galão d'Água", "Livros; Papelaria", "--", "Saúde", "Saude"]

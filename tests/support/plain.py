@@ -6,8 +6,22 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal
 from fnmatch import fnmatchcase
 
-from faturix.functions.dates import MONTHS, WEEKDAYS
-from faturix.functions.statement_format import HEADERS, MISSING_VALUES
+# The calendar's names, the issuers' headers and the markers of a missing value, stated apart from the library's.
+WEEKDAYS = "Segunda-feira Terça-feira Quarta-feira Quinta-feira Sexta-feira Sábado Domingo".split()
+MONTHS = "Janeiro Fevereiro Março Abril Maio Junho Julho Agosto Setembro Outubro Novembro Dezembro".split()
+HEADERS = {
+    "data_compra": ["data de compra"],
+    "nome_titular": ["nome no cartão", "nome no cartao"],
+    "final_cartao": ["final do cartão", "final do cartao"],
+    "categoria": ["categoria"],
+    "descricao": ["descrição", "descricao"],
+    "parcela": ["parcela"],
+    "valor_usd": ["valor (em us$)", "valor (em us|", "valor em us$"],
+    "cotacao": ["cotação (em r$)", "cotacao (em r$)", "cotação", "cotacao"],
+    "valor_brl": ["valor (em r$)", "valor em r$", "valor (em r|"],
+}
+MISSING_VALUES = ["NA", "N/A", "n/a", "#N/A", "#N/A N/A", "#NA", "<NA>", "NULL", "null", "None", "NaN", "nan", "-NaN"]
+MISSING_VALUES += ["-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 
 STANDARD_NAMES = {spelling: name for name, spellings in HEADERS.items() for spelling in spellings}
 

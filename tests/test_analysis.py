@@ -7,9 +7,11 @@ from itertools import combinations
 
 import pytest
 
+from faturix.operators.affinity import merchant_affinity
 from faturix.queries import analysis, analysis_sql
 from faturix.queries.reports_sql import facts_with
 from faturix.sources.table_set import TableSet
+from faturix.sources.tables import read_star
 from tests.support import plain
 from tests.support.build import fact, star_tables, table_rows, write_tables
 from tests.support.compare import assert_matches_sql, assert_rows, query
@@ -76,7 +78,7 @@ def test_frequent_merchants(spark, data_dir):
     assert_frequent_merchants(spark, data_dir)
 
 
-def test_frequent_merchants_among_many_more_merchants_than_counters(spark, tmp_path):
+def test_frequent_merchants_among_very_many(spark, tmp_path):
     names = [f"RARE {number}" for number in range(59_000)] + ["AT THE BAR"] * 300 + ["BELOW"] * 239 + ["HOT"] * 461
     random.Random(8).shuffle(names)
     assert_frequent_merchants(spark, one_purchase_each(tmp_path, names))
@@ -146,3 +148,13 @@ def test_refunds_of_one_busy_card_at_one_merchant(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, star_tables(facts))
     assert_matches_sql(analysis.match_refunds(spark, data_dir), data_dir, analysis_sql.MATCH_REFUNDS)
+
+
+@pytest.mark.parametrize("busy_merchants", [3, 12])
+def test_setting_busy_cards_aside_loses_no_pair_and_no_count(spark, tmp_path, busy_merchants):
+    rng = random.Random(9)
+    visits = [(card, shop) for card in range(25) for shop in rng.sample(range(30), rng.choice([2, 6, 10, 28]))]
+    data_dir = write_tables(tmp_path, star_tables([fact("1.00", holder=f"H{c}", merchant=f"M{m}") for c, m in visits]))
+    pairs = merchant_affinity(read_star(spark, data_dir), busy_merchants=busy_merchants)
+    assert not pairs.isEmpty()
+    assert_matches_sql(pairs, data_dir, analysis_sql.MERCHANT_AFFINITY)

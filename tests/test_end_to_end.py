@@ -1,5 +1,6 @@
 """Two made-up statements, from files to exports and the dashboard, against figures worked out by hand."""
 
+import shutil
 from datetime import date
 from decimal import Decimal as D
 
@@ -12,11 +13,15 @@ from faturix.plans.loading import load_statements
 from faturix.plans.reporting import REPORTS, run_reports
 from faturix.plans.validation import validate
 from faturix.queries import loading
+from faturix.runtime.scratch import shared_folder
+from faturix.schema import STAR_IDS
 from faturix.sources.database import Database
 from faturix.sources.table_set import TableSet
+from faturix.sources.tables import read_star
+from faturix.sources.warehouse import Warehouse
 from tests.support import plain
-from tests.support.build import archive_of, statement, write_folder
-from tests.support.compare import assert_rows
+from tests.support.build import archive_of, statement, stored_files, write_folder
+from tests.support.compare import assert_rows, rows_of
 
 FEBRUARY = statement(
     "06/01/2025;ANA LIMA;0123;Mercado;Mercado Sol;Única;0;0;100,00",
@@ -77,7 +82,9 @@ def test_two_januaries_are_one_active_month(star):
 
 def test_all_reports_are_exported(spark, star, tmp_path):
     run = run_reports(star, export_to=str(tmp_path / "new folder"))
-    exports = {path.stem: path.read_text("utf-8-sig").splitlines() for path in (tmp_path / "new folder").glob("*.csv")}
+    parts = list((tmp_path / "new folder").glob("*.csv/*.csv"))
+    assert len(parts) == len(REPORTS)
+    exports = {part.parent.stem: part.read_text("utf-8-sig").splitlines() for part in parts}
     expected = [(name, place + 1, exports[name][0], len(exports[name]) - 1, "OK") for place, name in enumerate(REPORTS)]
     assert_rows(run.to_frame(spark), expected, ordered=True)
 
@@ -121,6 +128,31 @@ def test_the_dashboard_for_one_selection(star):
     assert dashboard.category_table(refreshed.panels["categorias"]).columns[1:] == ["Categoria", *headings]
 
 
+def test_a_refresh_leaves_no_scratch_table(spark, star, tmp_path):
+    before = stored_files(shared_folder(spark))
+    for location in (None, str(tmp_path)):
+        assert refresh(star, categories=["Casa"], location=location).panels["titulares"].count() == 2
+    assert stored_files(shared_folder(spark)) == before
+
+
+def test_an_incremental_load_adds_to_five_plain_tables(spark, sample_dir, tmp_path, capsys):
+    location = write_folder(tmp_path / "tables", {})
+    for table in STAR_IDS:
+        shutil.copy(f"{sample_dir}/{table}.parquet", location)
+    before, copied = read_star(spark, sample_dir), stored_files(location)
+    folder = write_folder(tmp_path / "in", {before.facts.dropna().first().arquivo_origem: MARCH})
+    assert cli.main(["load", folder, location, "--incremental"]) == 0
+    assert stored_files(location) == copied
+
+    write_folder(tmp_path / "in", {"Fatura_new.csv": statement("06/01/2025;ANA;0123;Casa;Loja;1/2;0;0;7,00")})
+    assert cli.main(["load", folder, location, "--incremental"]) == 0
+    assert cli.main(["sql", location, "SELECT concat('facts=', count(*)) FROM fato_transacao"]) == 0
+    assert f"facts={before.facts.count() + 1}" in capsys.readouterr().out
+    for table in STAR_IDS:
+        after = rows_of(Warehouse(spark, location).read(table))
+        assert set(rows_of(before.table(table))) <= set(after) and len({row[0] for row in after}) == len(after)
+
+
 def test_an_archive_is_loaded_and_reported_in_one_run(spark, sample_dir):
     archive = archive_of(sample_dir)
     purchases = [(row[3], row[5]) for row in plain.facts_of(plain.read_folder(archive)) if row[5] and row[5] > 0]
@@ -144,14 +176,15 @@ def test_the_command_line(spark, loaded, tmp_path, capsys):
     assert run("validate", loaded.warehouse.location)[0] == 1
 
     code, printed = run("report", warehouse, "--name", "estornos", "--export", tmp_path / "out")
-    assert code == 0 and "40.00" in printed and (tmp_path / "out" / "estornos.csv").is_file()
+    assert code == 0 and "40.00" in printed and (tmp_path / "out" / "estornos.csv").is_dir()
+    assert reports.refunds.__doc__.splitlines()[0] in printed
     assert "R$ 1.534,56" in run("dashboard", warehouse, "--category", "Casa", "--publish", tmp_path / "panels")[1]
     assert TableSet(spark, str(tmp_path / "panels")).read("titulares").count() == 2
     question = "SELECT final_cartao FROM dim_titular WHERE nome_titular = :name"
     assert "8901" in run("sql", warehouse, question, "--param", "name", "RUI D'AVILA")[1]
 
 
-def test_the_command_line_copies_to_the_database_of_the_environment(spark, loaded, monkeypatch):
+def test_the_command_line_copies_to_the_database_of_the_environment(spark, loaded, monkeypatch, capsys):
     for name in ("DB_URL", "DB_HOST", "DB_USER", "DB_PASSWORD"):
         monkeypatch.delenv(name, raising=False)
     assert cli.main(["copy", loaded.warehouse.location]) == 2
@@ -160,3 +193,9 @@ def test_the_command_line_copies_to_the_database_of_the_environment(spark, loade
     monkeypatch.setenv("DB_URL", database.url)
     assert cli.main(["copy", loaded.warehouse.location]) == 0
     assert_rows(database.read_star(spark).facts, loaded.warehouse.star().facts.collect())
+
+    assert cli.main(["validate", "--database"]) == 1
+    assert "expected" in capsys.readouterr().out
+    monkeypatch.delenv("DB_URL")
+    assert cli.main(["report", "--database", database.url, "--name", "estornos"]) == 0
+    assert "40.00" in capsys.readouterr().out

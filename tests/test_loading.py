@@ -2,10 +2,11 @@
 
 import pytest
 
+from faturix import cli
 from faturix.operators import keys
-from faturix.operators.dashboard import Selection
-from faturix.plans.dashboard import narrowed
+from faturix.operators.dashboard import Selection, narrowed, selections_frame
 from faturix.plans.loading import INCREMENTAL, STEPS, load_lines, load_source, load_statements
+from faturix.plans.repair import QUARANTINES, repair_warehouse
 from faturix.queries import loading, streaming
 from faturix.runtime.frames import local_frame
 from faturix.schema import CARD, CATEGORY, DATE, DIMENSIONS, FACTS, MERCHANT, STAR_IDS
@@ -224,9 +225,24 @@ def test_date_ids_stay_in_calendar_order_so_that_years_reach_the_scan(spark, tmp
         star = load_lines(lines_frame(spark, [line(data_compra=day) for day in days]), str(tmp_path)).warehouse.star()
     assert_rows(star.facts.select(DATE.id), [(20251231,), (20260105,), (20260301,)])
 
-    narrowed(star, Selection(first_year=2026)).facts.explain("formatted")
+    narrowed(star, selections_frame(spark, Selection(first_year=2026))).facts.explain("formatted")
     assert "GreaterThanOrEqual(id_data,20260105), LessThanOrEqual(id_data,20260301)" in capsys.readouterr().out
-    assert narrowed(star, Selection(first_year=2026, last_year=2025)).facts.isEmpty()
+    assert narrowed(star, selections_frame(spark, Selection(first_year=2026, last_year=2025))).facts.isEmpty()
+
+
+def test_a_repair_quarantines_each_faulty_row_once(spark, tmp_path):
+    parts = [fact("5.00", installment=(number, 2)) for number in (1, 2, 2)]
+    tables = star_tables([*parts, fact("6.00", day="1999-01-01", merchant="ANTIGA")])
+    tables[FACTS].append((5, None, *tables[FACTS][0][2:]))
+    location = write_tables(tmp_path, tables)
+
+    assert cli.main(["repair", location]) == 0
+    repair = repair_warehouse(spark, location)
+    assert_rows(repair.warehouse.read(FACTS), tables[FACTS][:2])
+    removed = [(*row, reason) for row, reason in zip(tables[FACTS][2:], ("repeat", "out_of_range", "orphan"))]
+    assert_rows(repair.warehouse.read(QUARANTINES[FACTS]), removed)
+    assert_rows(repair.warehouse.read(QUARANTINES[MERCHANT.table]), [(2, "ANTIGA", "unused")])
+    assert [finding.check_name.split()[0] for finding in repair.validation.problems] == ["Duplicatas"]
 
 
 def test_free_ids_follow_the_largest_or_fill_the_widest_gap(spark):

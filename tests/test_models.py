@@ -18,7 +18,8 @@ from faturix.queries import models
 from faturix.queries.reports_sql import facts_with
 from faturix.runtime.frames import local_frame
 from faturix.runtime.session import session_settings
-from faturix.schema import CATEGORY, FACTS, MERCHANT, NO_CATEGORY
+from faturix.schema import CATEGORY, FACTS, MERCHANT, NO_CATEGORY, NO_MERCHANT
+from faturix.sources.table_set import TableSet
 from faturix.sources.tables import read_star
 from tests.support.build import fact, star_of, table_rows
 from tests.support.compare import assert_rows, query
@@ -33,7 +34,7 @@ def most_frequent(counts):
     return min(counts, key=lambda name: (-counts[name], name))
 
 
-def test_predicted_categories_beat_always_guessing_the_usual_one(spark, larger_dir):
+def test_predicted_categories_beat_always_guessing_the_usual_one(spark, larger_dir, tmp_path):
     tables = facts_with("data", "categoria", "estabelecimento")
     training, overall, held_out = defaultdict(Counter), Counter(), {}
     facts = query(larger_dir, f"SELECT id_transacao, data, nome_estabelecimento, nome_categoria FROM {tables}")
@@ -44,7 +45,7 @@ def test_predicted_categories_beat_always_guessing_the_usual_one(spark, larger_d
         else:
             held_out[key] = merchant, category
 
-    rows = models.predict_categories(spark, larger_dir).collect()
+    rows = models.predict_categories(spark, larger_dir, location=str(tmp_path)).collect()
     expected = [(key, category, name in training) for key, (name, category) in held_out.items()]
     assert_rows([row[:3] for row in rows], expected)
     assert {row.predicted for row in rows} <= set(overall)
@@ -55,6 +56,8 @@ def test_predicted_categories_beat_always_guessing_the_usual_one(spark, larger_d
         return (sum(row.predicted == row.nome_categoria for row in judged) - guessed) / len(judged)
 
     labelled = [row for row in rows if row.nome_categoria != NO_CATEGORY]
+    reported = TableSet(spark, str(tmp_path)).read(models.ACCURACY).first().accuracy
+    assert reported == pytest.approx(sum(row.predicted == row.nome_categoria for row in labelled) / len(labelled))
     assert gain(labelled) >= 0
     assert gain([row for row in labelled if not row.seen_merchant]) >= 0.3
 
@@ -124,9 +127,24 @@ def test_equal_profiles_share_a_segment(spark):
 
 
 def test_a_segment_that_falls_empty_starts_again(spark):
-    profiles = local_frame(spark, [([share, 1 - share],) for share in (0.0, 0.25, 1.0)], "profile array<double>")
-    _, means = fit_centres(profiles, seeds=np.array([[0.5, 0.5], [9.0, 9.0]]))
-    assert means.tolist() == [[0.125, 0.875], [1.0, 0.0]]
+    rows = [({"Y": 1.0},), ({"X": 0.25, "Y": 0.75},), ({"X": 1.0},)]
+    profiles = local_frame(spark, rows, "profile map<string, double>")
+    _, means = fit_centres(profiles, seeds=[{"X": 0.5, "Y": 0.5}, {"Z": 1.0}])
+    assert means == [{"X": 0.125, "Y": 0.875}, {"X": 1.0}]
+
+
+def test_a_lone_holder_unlike_a_thousand_others_is_a_segment(spark):
+    alike = [(f"H{n}", name, f"{10**6 + n * weight}.00") for n in range(1000) for weight, name in enumerate("XY")]
+    facts = [fact(amount, holder=holder, category=name) for holder, name, amount in [*alike, ("ALONE", "Z", "1.00")]]
+    segments = {row.nome_titular: row.segment for row in segment_holders(star_of(spark, facts)).collect()}
+    assert Counter(segments.values())[segments["ALONE"]] == 1
+
+
+def test_profiles_may_span_very_many_categories(spark):
+    facts = [fact("1.00", holder=f"H{number % 3}", category=f"C{number}") for number in range(10_002)]
+    rows = segment_holders(star_of(spark, facts)).collect()
+    assert sorted(row.segment for row in rows) == [0, 1, 2]
+    assert [row.distance for row in rows] == pytest.approx([0, 0, 0], abs=1e-9)
 
 
 def test_the_forecast_continues_the_line_but_not_below_zero(spark):
@@ -160,6 +178,16 @@ def test_planted_departures_score_highest_for_the_right_reason(spark):
     assert [row.id_transacao for row in rows if row.needs_review] == [1]
 
 
+def test_a_purchase_in_installments_scores_as_the_same_purchase_paid_at_once(spark):
+    mondays = [str(date(2025, 1, 6) + timedelta(weeks=week)) for week in range(50)]
+    habits = [fact(f"{40 + week % 20}.00", day, name) for week, day in enumerate(mondays) for name in ("ANA", "RUI")]
+    in_parts = [fact("500.00", holder="RUI", merchant="JOIAS", installment=(number, 10)) for number in range(1, 11)]
+    star = star_of(spark, [fact("5000.00", holder="ANA", merchant="JOIAS"), *in_parts, *habits])
+    flagged = score_unusual_purchases(star).where("needs_review").collect()
+    assert sorted(row.id_transacao for row in flagged) == list(range(1, 12))
+    assert len({row.score for row in flagged}) == 1
+
+
 def test_a_new_merchant_is_no_surprise_on_a_card_that_never_returns(spark):
     roaming = star_of(spark, [fact("50.00", merchant=f"POSTO {number}") for number in range(500)])
     assert_rows(score_unusual_purchases(roaming).agg(F.max("score")), [(0.0,)])
@@ -180,7 +208,7 @@ def test_variants_of_a_business_come_together_and_neighbours_stay_apart(spark):
             ["PADARIA ESTRELA DALVA", "PADARIA ESTRELA DALVA 02", "PAD. ESTRELA DALVA LTDA", "PAY*ESTRELA DALVA"],
         ),
         ("Padaria", ["PADARIA VILA NOVA", "PADARIA VILA-NOVAA", "PAY *VILA NOVA"]),
-        ("Carro", ["POSTO VILA NOVA", "POSTO VILA NOVA FILIAL 3"]),
+        ("Carro", ["POSTO VILA NOVA", "POSTO VILA NOVA FILIAL 3", "POSTO VILA NOVA, LOJA 3 02"]),
         ("Saúde", ["FARMÁCIA SÃO JOSÉ", "FARMACIA SAO JOSE ME"]),
         ("Lazer", ["PAY*CIRCO VOADOR"]),
         ("Carro", ["VELOZ *CORRIDAS"]),
@@ -188,6 +216,8 @@ def test_variants_of_a_business_come_together_and_neighbours_stay_apart(spark):
         ("Casa", ["COMERCIAL MARTINS"]),
         ("Casa", ["COMERCIAL MACHADO"]),
         ("Casa", ["COMERCIAL MA"]),
+        ("Carro", ["99 TAXI"]),
+        ("Carro", ["TAXI 24"]),
         ("Casa", ["123"]),
         ("Casa", ["456"]),
     ]
@@ -206,12 +236,21 @@ def test_variants_of_a_business_come_together_and_neighbours_stay_apart(spark):
     assert_rows(resolved.select(*columns), expected)
 
 
+def test_a_brand_is_no_processor_and_the_placeholder_no_business(spark):
+    sold = {"UBER": "Carro", "UBER *TRIP": "Carro", "UBER *EATS": "Comida", "UBER *ONE": "Assinaturas"}
+    sold |= {"GOOGLE *ONE": "Serviços", "GOOGLE *CLOUD": "Serviços", "GOOGLE *PLAY": "Lazer", NO_MERCHANT: "Casa"}
+    star = star_of(spark, [fact("1.00", merchant=name, category=category) for name, category in sold.items()])
+    expected = [(1, 1)] * 4 + [(5, 2)] * 3 + [(8, None)]
+    assert_rows(resolve_businesses(star).orderBy(MERCHANT.id).select("business_id", "position"), expected, ordered=True)
+
+
 def test_every_merchant_belongs_to_one_ranked_business(spark, odd_dir):
     resolved = models.resolve_merchant_businesses(spark, odd_dir)
     assert_rows(resolved.select(MERCHANT.id), [(row[MERCHANT.id],) for row in table_rows(odd_dir, MERCHANT.table)])
 
     totals = [F.min(MERCHANT.id), F.sum("gasto_total_brl"), F.count("*")]
-    per_business = resolved.groupBy("position", "business_id", "business_spend_brl", "spellings")
+    real = resolved.where(F.col("nome_estabelecimento") != NO_MERCHANT)
+    per_business = real.groupBy("position", "business_id", "business_spend_brl", "spellings")
     ranked = sorted(per_business.agg(*totals).collect())
     assert [row.position for row in ranked] == list(range(1, len(ranked) + 1))
     assert all(row[1:4] == row[4:] for row in ranked)

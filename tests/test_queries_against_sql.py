@@ -55,6 +55,7 @@ IN_ANY_ORDER = {
     cleansing.rejected_lines: cleansing_sql.REJECTED_LINES,
     cleansing.cleansing_audit: cleansing_sql.CLEANSING_AUDIT,
     cleansing.statement_totals: cleansing_sql.STATEMENT_TOTALS,
+    cleansing.carry_statement_balances: cleansing_sql.CARRIED_BALANCES,
     cleansing.fee_drift_between_loads: cleansing_sql.FEE_DRIFT_BETWEEN_LOADS,
     cleansing.foreign_purchase_costs: cleansing_sql.FOREIGN_PURCHASE_COSTS,
     cleansing.unreadable_values: cleansing_sql.UNREADABLE_VALUES,
@@ -65,6 +66,7 @@ IN_ANY_ORDER = {
     loading.reissued_statement_changes: loading_sql.REISSUED_STATEMENT_CHANGES,
     quality.quality_report: quality_sql.QUALITY_REPORT,
     quality.load_summary: quality_sql.LOAD_SUMMARY,
+    quality.repair_warehouse: quality_sql.REPAIR_OUTCOMES,
     quality.orphan_facts: quality_sql.ORPHAN_FACTS,
     quality.duplicate_fact_groups: quality_sql.DUPLICATE_FACT_GROUPS,
     quality.quality_by_file: quality_sql.QUALITY_BY_FILE,
@@ -92,6 +94,8 @@ IN_ANY_ORDER = {
     analysis.holder_monthly_change: analysis_sql.HOLDER_MONTHLY_CHANGE,
     analysis.top_merchants_per_holder: analysis_sql.TOP_MERCHANTS_PER_HOLDER,
     analysis.merchant_concentration: analysis_sql.MERCHANT_CONCENTRATION,
+    analysis.merchant_affinity: analysis_sql.MERCHANT_AFFINITY,
+    analysis.spend_restatements: analysis_sql.SPEND_RESTATEMENTS,
     models.forecast_category_spend: models_sql.FORECAST_CATEGORY_SPEND,
     streaming.stream_clean_transactions: cleansing_sql.CLEAN_TRANSACTIONS,
     streaming.stream_slice_kpis: dashboard_sql.SLICE_KPIS,

@@ -1,11 +1,14 @@
 """What keeps the queries fast on a large cluster, checked on their physical plans."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
+from faturix.operators.dashboard import Selection, narrowed, selections_frame, slice_totals
 from faturix.queries import analysis, cleansing, dashboard, loading, reports
 from faturix.runtime.session import session_settings
+from faturix.sources.tables import read_star
 
 LAZY_QUERIES = [
     loading.profile_statement_files,
@@ -58,6 +61,32 @@ def test_the_amount_filter_and_the_columns_reach_the_scan(plan_of):
     assert plan.count("fato_transacao.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "searches", "fact_scans"),
+    [(reports.holder_comparison, 1, 0), (analysis.approx_frequent_merchants, 0, 1), (dashboard.slice_kpis, 1, 1)],
+)
+def test_large_dimensions_cost_at_most_one_search_of_the_facts_for_hot_keys(
+    spark, plan_of, no_broadcast, query, searches, fact_scans
+):
+    frames = type(spark.range(0))
+    with patch.object(frames, "freqItems", autospec=True, side_effect=frames.freqItems) as search:
+        plan = plan_of(query)
+    of_facts = [call for call in search.call_args_list if "fato_transacao" in str(call.args[0].inputFiles())]
+    assert (len(of_facts), plan.count("fato_transacao.parquet")) == (searches, fact_scans)
+
+
+def test_narrow_selections_reach_the_scan_of_the_facts(plan_of):
+    def narrow_slices(spark, data_dir):
+        star = read_star(spark, data_dir)
+        names = [row.nome_categoria for row in star.table("dim_categoria").take(2)]
+        selections = selections_frame(spark, *(Selection(categories=[name], first_year=2026) for name in names))
+        return slice_totals(narrowed(star, selections), selections)
+
+    plan = plan_of(narrow_slices)
+    assert "GreaterThanOrEqual(id_data," in plan and "LessThanOrEqual(id_categoria," in plan
+    assert "GreaterThan(valor_brl,0.00)" in plan_of(dashboard.slice_top_merchants)
+
+
 def test_dollar_groups_are_found_from_three_columns(plan_of):
     plan = plan_of(cleansing.statement_totals)
     assert "ReadSchema: struct<data_compra:string,descricao:string,valor_usd:string>" in plan

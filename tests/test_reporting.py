@@ -1,7 +1,10 @@
 """Validation runs, report runs, CSV exports, SQL and the database copy."""
 
+import csv
+import io
 from datetime import date
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -13,6 +16,7 @@ from faturix.operators.star import Star
 from faturix.plans.reporting import REPORTS, export_report, run_reports
 from faturix.plans.validation import run_checks, validate
 from faturix.queries import reports as report_queries
+from faturix.runtime.files import FileSystem
 from faturix.runtime.frames import local_frame
 from faturix.runtime.session import session_settings
 from faturix.schema import STAR_IDS
@@ -46,18 +50,19 @@ def test_own_checks_are_judged_and_a_broken_one_stops_no_other(star):
         Check("broken", all_facts, F.max(F.raise_error("on purpose").cast("int"))),
     ]
     validation = validate(star, checks)
-    assert validation.findings[10:] == [
-        ("total", "50.00", "OK"),
-        ("rows", "5", "FALHA"),
-        ("largest", "10.00", "INFO"),
-        ("broken", None, "ERRO"),
+    assert [finding[:4] for finding in validation.findings[10:]] == [
+        ("total", "50.00", "OK", "50"),
+        ("rows", "5", "FALHA", "0"),
+        ("largest", "10.00", "INFO", None),
+        ("broken", None, "ERRO", None),
     ]
+    assert ["on purpose" in finding.error for finding in validation.findings if finding.error] == [True]
     assert [finding.check_name for finding in validation.problems] == ["rows", "broken"]
 
 
 def test_an_unreadable_dimension_fails_only_its_own_check(spark, star, tmp_path):
     broken = Star(spark, lambda name: spark.read.parquet(str(tmp_path)) if name == "dim_titular" else star.table(name))
-    assert validate(broken).problems == [("Fato sem id_titular (FK órfã)", None, "ERRO")]
+    assert [finding[:3] for finding in validate(broken).problems] == [("Fato sem id_titular (FK órfã)", None, "ERRO")]
 
 
 def test_expected_years_and_the_duplicate_key_are_parameters(spark):
@@ -95,7 +100,15 @@ def test_a_failing_report_stops_no_other_and_keeps_its_earlier_export(spark, sta
     outcomes = run.to_frame(spark).select("report", "row_count", "status")
     assert_rows(outcomes, [("broken", None, "ERRO"), ("cards", 5, "OK"), ("estornos", 0, "OK")], ordered=True)
     assert (tmp_path / "broken.csv").read_text() == "earlier"
-    assert not [path for path in tmp_path.iterdir() if path.is_dir()]
+    assert {path.name for path in tmp_path.iterdir()} == {"broken.csv", "cards.csv", "estornos.csv"}
+
+
+@pytest.mark.parametrize("preview_rows", [0, 1])
+def test_a_report_that_fails_on_its_last_row_has_failed_even_without_an_export(spark, star, preview_rows):
+    own = {"late": lambda star: spark.range(80).selectExpr("if(id < 79, id, raise_error('on purpose')) AS id")}
+    run = run_reports(star, ["late", "estornos"], preview_rows=preview_rows, extra_reports=own)
+    assert [outcome.status for outcome in run.outcomes.values()] == ["ERRO", "OK"]
+    assert "on purpose" in run.outcomes["late"].error
 
 
 def test_an_empty_warehouse_still_gets_every_header(spark, empty_dir):
@@ -115,25 +128,54 @@ def test_the_bytes_of_an_export(spark, tmp_path):
     rows = [('a;"b"\\', Decimal("-1234.50"), date(2025, 2, 1), 12345678.5), (" é ", None, None, 0.0001)]
     frame = local_frame(spark, rows, "`na.me` string, amount decimal(15,2), day date, mean double")
     for _ in range(2):
-        path = Path(export_csv(frame, str(tmp_path), "report"))
+        path = Path(export_csv(frame.coalesce(1), str(tmp_path), "report"))
     expected = 'na.me;amount;day;mean\n"a;""b""\\";-1234.50;2025-02-01;12345678.5\n é ;;;0.0001\n'
-    assert path.read_bytes() == expected.encode("utf-8-sig")
+    assert [part.read_bytes() for part in path.glob("*.csv")] == [expected.encode("utf-8-sig")]
     assert [each.name for each in tmp_path.iterdir() if not each.name.startswith(".")] == ["report.csv"]
 
 
-@pytest.mark.parametrize("single_file_bytes", [10**6, 10], ids=["one file", "a folder"])
-def test_an_export_reads_back_unchanged_and_keeps_its_order(spark, tmp_path, single_file_bytes):
+def test_every_part_of_an_export_has_the_header_and_together_they_keep_rows_and_order(spark, tmp_path):
     texts = ["", " ", "a\r\nb", "a\rb", "a\nb", '"', '\\"', "\\", "#x", "NULL", "a\0b", "🍋", "\N{BOM}x", "x" * 9_000]
     numbered = local_frame(spark, enumerate(texts * 20), "n long, text string")
     frame = numbered.repartition(5).orderBy("n").select("text", "n")
-    whole = Path(export_csv(frame, str(tmp_path), "report")).read_bytes()
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for _ in range(2):
-            path = Path(export_csv(frame, str(tmp_path), "report", single_file_bytes))
-
+            path = Path(export_csv(frame, str(tmp_path), "report"))
     assert_rows(read_export(spark, str(path), frame.schema), frame.collect())
-    parts = sorted(path.glob("[!._]*")) if single_file_bytes == 10 else [path]
-    assert b"".join(part.read_bytes() for part in parts) == whole
+
+    header = "\N{BOM}text;n\n"
+    parts = [part.read_bytes().decode() for part in sorted(path.glob("*.csv"))]
+    assert len(parts) > 1 and all(part.startswith(header) for part in parts)
+    records = io.StringIO("".join(part.removeprefix(header) for part in parts), newline="")
+    assert list(csv.reader(records, delimiter=";")) == [[text, str(n)] for n, text in enumerate(texts * 20)]
+
+
+def test_a_lone_empty_field_is_no_blank_line(spark, tmp_path):
+    frame = local_frame(spark, [("",), (None,), ("a",)], "text string")
+    assert_rows(read_export(spark, export_csv(frame, str(tmp_path), "report"), frame.schema), [("",), ("",), ("a",)])
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_an_export_that_stops_while_switching_leaves_the_earlier_one_whole(spark, tmp_path, monkeypatch, stop_at):
+    path, rename, renames = export_csv(spark.range(3), str(tmp_path), "report"), FileSystem.rename, count(1)
+
+    def stopping(*arguments):
+        if next(renames) == stop_at:
+            raise InterruptedError
+        rename(*arguments)
+
+    monkeypatch.setattr(FileSystem, "rename", stopping)
+    with pytest.raises(InterruptedError):
+        export_csv(spark.range(9), str(tmp_path), "report")
+    assert_rows(read_export(spark, path, spark.range(3).schema), [(0,), (1,), (2,)])
+
+
+def test_the_log_of_a_run_on_a_database(spark, sample_dir, tmp_path):
+    log = report_queries.report_from_database(spark, sample_dir, Database.embedded(spark, "logged")).collect()
+    expected = run_reports(read_star(spark, sample_dir), export_to=str(tmp_path)).to_log(spark).collect()
+    absent = log.pop(10)
+    assert log == expected and len({row.description for row in log if row.kind == "report"} - {None, ""}) == 12
+    assert absent[:6] == ("check", "Tabela ausente", None, None, "0", "ERRO") and "TABELA_AUSENTE" in absent.error
 
 
 def test_a_parameter_is_only_ever_a_value(star):

@@ -3,7 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
-from faturix.runtime import files, scratch
+from faturix.runtime import scratch
 from faturix.runtime.concurrency import run_together
 
 
@@ -25,7 +25,7 @@ def test_a_result_outlives_the_tables_it_was_made_from(spark):
         return steps[0].where("id > 0")
 
     assert scratch.materialize_result(spark, "test", job).count() == 3
-    assert not any(Path(files.from_uri(uri).removeprefix("file:")).exists() for uri in steps[0].inputFiles())
+    assert not any(Path(uri.removeprefix("file:")).exists() for uri in steps[0].inputFiles())
 
 
 def test_a_workspace_takes_its_tables_with_it_and_nothing_else(spark):

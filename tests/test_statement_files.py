@@ -8,22 +8,13 @@ from pyspark.sql import functions as F
 from faturix.operators import statement_files
 from faturix.queries import loading
 from faturix.runtime.frames import local_frame
-from faturix.runtime.session import session_settings
-from faturix.sources import statements
-from faturix.sources.archive import unpack_archive
-from faturix.sources.statements import (
-    MalformedStatementError,
-    NoStatementsError,
-    StatementFolder,
-    read_statements,
-    reading_errors,
-)
+from faturix.sources.folders import unpack_archive
+from faturix.sources.statements import MalformedStatementError, NoStatementsError, StatementFolder, read_statements
 from tests.support import odd_tables, plain
 from tests.support.build import archive_of, statement, write_folder
 from tests.support.compare import assert_rows
 
 RECORD = "06/01/2025;ANA;0123;Saúde;Farmácia;Única;0;0;1,00"
-TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
 
 def files_frame(spark, contents):
@@ -122,16 +113,15 @@ def test_large_files_are_read_in_splits_with_the_same_result(spark, tmp_path, no
     contents["Fatura_bare return.csv"] = statement(*[RECORD] * 9) + b"1;2\r"
     contents["Fatura_small.csv"] = statement(RECORD)
     folder = StatementFolder(spark, write_folder(tmp_path, contents), whole_file_bytes=300)
-    with session_settings(spark, TINY_SPLITS):
-        assert_rows(folder.read(), plain.read_folder(contents))
+    assert_rows(folder.read(), plain.read_folder(contents))
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10, 10_000], ids=["in splits", "whole"])
 @pytest.mark.parametrize(("record", "problem"), [(f"{RECORD};", "more fields"), ('1;"cut\noff', "never closed")])
-def test_a_malformed_file_is_named(spark, tmp_path, whole_file_bytes, record, problem):
+def test_a_malformed_file_of_any_size_is_named_by_the_call(spark, tmp_path, whole_file_bytes, record, problem):
     path = write_folder(tmp_path, {"Fatura_ok.csv": statement(RECORD), "Fatura_bad.csv": statement(RECORD, record)})
-    with pytest.raises(MalformedStatementError, match=f"Fatura_bad.csv: .*{problem}"), reading_errors():
-        StatementFolder(spark, path, whole_file_bytes).read().count()
+    with pytest.raises(MalformedStatementError, match=f"Fatura_bad.csv: .*{problem}"):
+        StatementFolder(spark, path, whole_file_bytes).read()
 
 
 def test_a_folder_without_statements_is_refused(spark, tmp_path):
@@ -140,15 +130,26 @@ def test_a_folder_without_statements_is_refused(spark, tmp_path):
             read_statements(spark, folder)
 
 
-@pytest.mark.parametrize("pushed_names", [0, 10])
-def test_only_wanted_files_are_parsed(spark, tmp_path, monkeypatch, pushed_names):
-    monkeypatch.setattr(statements, "MAX_PUSHED_NAMES", pushed_names)
+def test_only_wanted_files_are_opened(spark, tmp_path):
     wanted = {"Fatura_d'a +1.csv": statement(RECORD), "Fatura_large.csv": statement(*[RECORD] * 9)}
-    others = {"Fatura_bad.csv": b'"cut', "Fatura_bad and large.csv": b'"cut' + b"x" * 500}
+    others = {"Fatura_e.csv": b'"cut', "Fatura_f and large.csv": b'"cut' + b"x" * 500, "Fatura_g.csv": b""}
     folder = StatementFolder(spark, write_folder(tmp_path, wanted | others), whole_file_bytes=300)
+    assert_rows(folder.names(), [(name,) for name in wanted | others])
+    assert not folder.names().isLocal()
+
+    # Opening any of the others would now fail.
+    for name in others:
+        (tmp_path / name).unlink()
     assert_rows(folder.read(folder.names().where(F.col("arquivo_origem").isin(*wanted))), plain.read_folder(wanted))
 
 
+def test_with_a_listing_the_folder_is_not_listed(spark, tmp_path):
+    listed = {"Fatura_1.csv": statement(RECORD)}
+    path = write_folder(tmp_path, listed | {"Fatura_2.csv": b'"cut'})
+    listing = local_frame(spark, [("Fatura_1.csv", 200), ("notes.txt", 1)], "arquivo_origem string, size long")
+    assert_rows(StatementFolder(spark, path, listing=listing).read(), plain.read_folder(listed))
+
+
 def test_an_archive_unpacks_byte_for_byte(spark, tmp_path, odd_dir):
     contents = archive_of(odd_dir) | {"notes.gz": b"not compressed"}
     folder = tmp_path / "a b%20[c]"

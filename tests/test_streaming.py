@@ -1,20 +1,24 @@
 """Streams across restarts: tables are current after each batch, and a replayed batch counts once."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from faturix.schema import FACTS, LAYOUTS, STATEMENT_LINES
 from faturix.sources.table_set import TableSet
 from faturix.sources.warehouse import Warehouse
-from faturix.streaming import ingestion, monitors
-from tests.support.build import fact, line, lines_frame, star_of, statement, write_folder
+from faturix.streaming import ingestion, monitors, sink
+from tests.support.build import fact, line, lines_frame, star_of, statement, stored_files, write_folder
 from tests.support.compare import assert_rows
 
 
-@pytest.fixture(params=["before publishing", "after publishing"])
+@pytest.fixture(params=["before publishing", "after publishing", "after compacting"])
 def run_with_a_crash(request, monkeypatch):
     """Runs a job that dies at the moment of publishing, so that Spark replays its batch, and restarts it."""
     publish = TableSet.publish
+    if request.param == "after compacting":
+        monkeypatch.setattr(sink, "FIRST_COMPACTION", 1)
 
     def dying(tables):
         if request.param == "after publishing":
@@ -43,7 +47,7 @@ def test_a_stored_fee_is_withdrawn_when_its_purchase_arrives(spark, tmp_path, ru
         return ingestion.keep_transactions_clean(stream, location)
 
     def stored():
-        return TableSet(spark, location).read(ingestion.TRANSACTIONS).select("valor_brl")
+        return ingestion.current_transactions(TableSet(spark, location)).select("valor_brl")
 
     early = [line(valor_brl="2"), line(valor_brl="-3", valor_usd="-1"), line(valor_brl="4", descricao="Outra")]
     lines_frame(spark, early).write.mode("append").parquet(str(inbox))
@@ -65,7 +69,7 @@ def test_an_alert_grows_with_its_group(spark, tmp_path, run_with_a_crash):
         return monitors.alert_on_duplicates(stream, location)
 
     def alerts():
-        return TableSet(spark, location).read(monitors.ALERTS).select("first_id", "last_id", "facts")
+        return monitors.current_alerts(TableSet(spark, location)).select("first_id", "last_id", "facts")
 
     facts.where("id_transacao > 2").write.mode("append").parquet(str(inbox))
     start().awaitTermination()
@@ -76,6 +80,26 @@ def test_an_alert_grows_with_its_group(spark, tmp_path, run_with_a_crash):
     assert_rows(alerts(), [(1, 4, 3), (5, 6, 2)])
 
 
+@pytest.mark.parametrize("table", [STATEMENT_LINES, FACTS])
+def test_equal_batches_write_equally_much_although_each_changes_all_earlier_ones(spark, tmp_path, table):
+    inbox, location = tmp_path / "in", str(tmp_path / "out")
+    stream, stored_bytes = stream_from(spark, inbox, table), [0]
+    for batch in range(10):
+        fresh = [f"{batch}.{number:02d}" for number in range(100)]
+        earlier = [f"{other}.{batch:02d}" for other in range(batch)]
+        if table == FACTS:
+            job, rows = monitors.alert_on_duplicates, star_of(spark, list(map(fact, fresh * 2 + earlier))).facts
+        else:
+            lines = [line(descricao=name) for name in fresh] + [line(descricao=name, valor_usd="1") for name in earlier]
+            job, rows = ingestion.keep_transactions_clean, lines_frame(spark, lines)
+        rows.coalesce(1).write.mode("append").parquet(str(inbox))
+        job(stream, location).awaitTermination()
+        stored_bytes.append(sum(path.stat().st_size for path in stored_files(location) if path.suffix == ".parquet"))
+
+    written = [after - before for before, after in pairwise(stored_bytes)]
+    assert max(written) < 1.2 * min(written)
+
+
 def test_a_watched_file_is_loaded_once(spark, tmp_path, run_with_a_crash):
     folder = write_folder(tmp_path / "in", {"Fatura_a b.csv": statement("06/01/2025;ANA;0123;Casa;Loja;1/2;0;0;7,00")})
     write_folder(tmp_path / "in" / "old", {"Fatura_elsewhere.csv": statement()})

@@ -1,11 +1,10 @@
 """Tables that change together or not at all."""
 
 import shutil
+from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
-from faturix.runtime import files
 from faturix.sources.table_set import TIDY_EVERY, TableSet, publish_table
 from tests.support.build import stored_files
 
@@ -28,7 +27,7 @@ def test_changes_show_only_once_published_and_earlier_readers_keep_their_rows(sp
     draft.publish()
     assert ids(TableSet(spark, location).read("numbers")) == [5]
     assert ids(first) == [0, 1]
-    assert draft.unused_folders() == [files.input_files(first)[0].rsplit("/", 1)[0]]
+    assert [Path(folder).name for folder in draft.unused_folders()] == [Path(first.inputFiles()[0]).parent.name]
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
@@ -41,15 +40,16 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert ids(TableSet(spark, str(tmp_path)).read("numbers")) == [0]
 
 
-def test_withdrawing_rewrites_only_the_files_it_touches_and_removes_none(spark, tmp_path):
+def test_only_the_folders_with_a_match_are_rewritten_and_none_is_removed(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path / "a b+[c]"))
-    untouched = files.input_files(tables.append("numbers", spark.range(0, 3, numPartitions=1)))
-    tables.append("numbers", spark.range(3, 6, numPartitions=1))
-    before = stored_files(tables.location)
+    tables.append("numbers", spark.range(0, 3))
+    tables.append("numbers", spark.range(3, 6))
+    (untouched, touched), before = tables.paths("numbers"), stored_files(tables.location)
 
-    tables.withdraw("numbers", spark.range(2, 5), F.col("id") > 2)
+    tables.rewrite_without("numbers", spark.range(3, 5))
     assert ids(tables.read("numbers")) == [0, 1, 2, 5]
-    assert set(untouched) < set(files.input_files(tables.read("numbers")))
+    kept, rewritten = tables.paths("numbers")
+    assert kept == untouched and rewritten != touched and Path(rewritten.removeprefix("file:")).is_dir()
     assert before < stored_files(tables.location)
 
 
@@ -70,4 +70,4 @@ def test_a_copied_folder_stands_on_its_own(spark, tmp_path):
     shutil.copytree(tmp_path / "here", tmp_path / "there")
     copied = TableSet(spark, str(tmp_path / "there")).read("numbers")
     assert ids(copied) == [0, 1]
-    assert all("/there/" in path for path in files.input_files(copied))
+    assert all("/there/" in path for path in copied.inputFiles())
