@@ -1,5 +1,6 @@
 """Joining many rows to a keyed table when one key may hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -12,7 +13,10 @@ from faturix.runtime.session import shuffle_partitions
 
 # A key with at least this share of the rows is spread over several tasks.
 HOT_SHARE = 0.002
-MAX_SALTS = 512
+SALTS_PER_PARTITION = 8
+
+# With so many counters, a share is off by less than half of the hot share.
+_COUNTERS = 2000
 
 # A stream's hot keys cannot be known in advance, so all its keys are spread, but less widely.
 STREAM_SALTS = 16
@@ -46,20 +50,31 @@ class KeySource:
         self._hashes = [_key_hash(keys) for keys in key_sets]
 
     @cached_property
-    def _hot_values(self) -> dict[str, list[int]]:
-        hashed = self.rows.selectExpr(*(f"{key_hash} AS key_{n}" for n, key_hash in enumerate(self._hashes)))
-        return dict(zip(self._hashes, hashed.freqItems(hashed.columns, HOT_SHARE).first()))
+    def _hot_shares(self) -> dict[str, dict[int, float]]:
+        return dict(zip(self._hashes, hot_shares(self.rows, self._hashes)))
 
-    def is_hot(self, keys: Sequence[str]) -> Column:
-        """A test that holds for every key with :data:`HOT_SHARE` of the rows, and for few others."""
-        key_hash = _key_hash(keys)
-        return is_in(key_hash, [f"{value}L" for value in self._hot_values[key_hash]])
+    def salts(self, keys: Sequence[str]) -> Column:
+        """Over how many tasks to spread a row's key: 1 unless it is hot, and then in proportion to its share."""
+        key_hash, slots = _key_hash(keys), SALTS_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
+        salts = {f"{value}L": math.ceil(share * slots) for value, share in self._hot_shares[key_hash].items()}
+        salts = {value: n for value, n in salts.items() if n > 1}
+        if not salts:
+            return F.lit(1)
+        by_value = ", ".join(f"{value}, {n}" for value, n in salts.items())
+        return F.when(is_in(key_hash, list(salts)), F.expr(f"map({by_value})[{key_hash}]")).otherwise(1)
 
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
+def hot_shares(rows: DataFrame, expressions: Sequence[str]) -> list[dict[int, float]]:
+    """For each SQL expression, the values that about :data:`HOT_SHARE` of ``rows`` or more have, with their shares."""
+    sketches = (f"approx_top_k({expression}, {round(1 / HOT_SHARE)}, {_COUNTERS})" for expression in expressions)
+    total, *leaders = rows.selectExpr("count(*)", *sketches).first()
+    return [{value: n / total for value, n in own if n >= HOT_SHARE * total} for own in leaders]
+
+
 def _part_needed(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The rows of ``table`` that match ``rows``, found without a shuffle; None if ``rows`` are too many."""
     if rows.isStreaming or not fits_broadcast(rows):
@@ -102,11 +117,7 @@ def lookup(
     if (needed := _part_needed(table, source.rows, keys)) is not None:
         return rows.join(needed, keys, how)
 
-    if rows.isStreaming:
-        hot, salts = F.lit(True), STREAM_SALTS
-    else:
-        hot = source.is_hot(keys)
-        salts = min(MAX_SALTS, 4 * shuffle_partitions(rows.sparkSession))
-    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    salts = F.lit(STREAM_SALTS) if rows.isStreaming else source.salts(keys)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -5,6 +5,7 @@ from unittest.mock import patch
 
 import pytest
 
+from faturix.operators import joins
 from faturix.operators.dashboard import Selection, narrowed, selections_frame, slice_totals
 from faturix.queries import analysis, cleansing, dashboard, loading, reports
 from faturix.runtime.session import session_settings
@@ -66,10 +67,9 @@ def test_the_amount_filter_and_the_columns_reach_the_scan(plan_of):
     [(reports.holder_comparison, 1, 0), (analysis.approx_frequent_merchants, 0, 1), (dashboard.slice_kpis, 1, 1)],
 )
 def test_large_dimensions_cost_at_most_one_search_of_the_facts_for_hot_keys(
-    spark, plan_of, no_broadcast, query, searches, fact_scans
+    plan_of, no_broadcast, query, searches, fact_scans
 ):
-    frames = type(spark.range(0))
-    with patch.object(frames, "freqItems", autospec=True, side_effect=frames.freqItems) as search:
+    with patch.object(joins, "hot_shares", wraps=joins.hot_shares) as search:
         plan = plan_of(query)
     of_facts = [call for call in search.call_args_list if "fato_transacao" in str(call.args[0].inputFiles())]
     assert (len(of_facts), plan.count("fato_transacao.parquet")) == (searches, fact_scans)
