@@ -3,8 +3,9 @@
 No pairs are ever listed, so a bucket with a large share of the corpus costs about what its members do.
 
 1. Documents with equal sets become one *node*.
-2. Nodes that share a band key are a bucket, led by its smallest node. All buckets of one leader form a
-   *circle*. Every candidate pair lies within a circle, and a node is in few circles.
+2. Nodes that share a band key are a bucket. Its leader is the node whose buckets are fullest, which among
+   edited copies is their original. All buckets of one leader form a *circle*. Every candidate pair lies
+   within a circle, and a node is in few circles.
 3. A circle is dealt into blocks of bounded size, each with a copy of the leader. A task confirms the links
    within a block and returns only a spanning forest. This settles all circles of a single block, and
    connects nearly all of a large group of copies.
@@ -19,10 +20,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faturix.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, rows_of, struct_array
+from faturix.llm.columns import whole_text
 from faturix.llm.minhash import MinHash
 from faturix.llm.workers import map_texts, slices
 from faturix.operators.components import connected_components
@@ -31,12 +33,15 @@ from faturix.runtime.scratch import materialize, materialize_result
 from faturix.runtime.session import session_settings
 
 # A block holds about this many members, and fewer if their texts are long.
-BLOCK_MEMBERS = 256
+BLOCK_MEMBERS = 128
 _SHINGLES_PER_MEMBER = 4096
+_BLOCKS_PER_DELIVERY = 256
 
-# Rows, of 64 bits each, in the broadcast bitmap that keeps the texts of most other documents out of a shuffle.
+# Rows, of 64 bits each, in a broadcast bitmap that keeps most rows without a partner out of a join.
 _BITMAP_ROWS = 1 << 20
 
+_OWNER_COLUMNS = ["shingle", "n", "number", "size"]
+
 # Each step ends in a stored table, so its shuffle files need not wait for the garbage collector.
 _EARLY_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -85,45 +90,55 @@ def _spanning_links(scheme: MinHash, block: pa.Table) -> pa.Table:
     return pa.table({"a": before[moved], "b": after[moved]})
 
 
-def _shingle_owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of sets: each shingle once, the number of sets that hold it, and one of them."""
+def _shingle_owners(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per slice of texts: each shingle once, the number of sets that hold it, and one of them with its size."""
     for batch in batches:
-        owners = batch["number"].to_numpy()
-        for sets in slices(batch["shingles"]):
-            content, bounds = flat_bytes(sets)
-            shingles, first, n = np.unique(content.view(np.int64), return_index=True, return_counts=True)
-            owner = owners[rows_of(bounds // shingles.itemsize)[first]]
-            yield pa.record_batch({"shingle": shingles, "n": n, "number": owner})
-            owners = owners[len(sets) :]
+        numbers = batch["number"].to_numpy()
+        for texts in slices(batch["text"]):
+            all_shingles, bounds = scheme.shingle_sets(texts)
+            shingles, first, n = np.unique(all_shingles.view(np.int64), return_index=True, return_counts=True)
+            owners = rows_of(bounds)[first]
+            yield pa.record_batch([shingles, n, numbers[owners], np.diff(bounds)[owners]], _OWNER_COLUMNS)
+            numbers = numbers[len(texts) :]
+
+
+def _likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``wanted``, and a few others, found without shuffling the rows."""
+    slot = F.pmod(F.xxhash64(key), F.lit(_BITMAP_ROWS))
+    bit = F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
+    bitmap = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
 
 
 def _circles(nodes: DataFrame, block_members: int) -> DataFrame:
     """``leader`` and ``node`` for all members of circles, and the ``share`` of a block that each takes up."""
-    share = (1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER) / block_members
     postings = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    buckets = postings.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
-    members = lookup(postings, materialize(buckets.where("size > 1").drop("size")), ["band"])
-    return members.groupBy("leader", "node").agg(F.max(share).alias("share"))
+    buckets = materialize(postings.groupBy("band").count().where("count > 1"))
+    shared = lookup(materialize(_likely_among(postings, buckets, "band")), buckets, ["band"])
+    shared = materialize(shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
 
-
-def _texts_of(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of the documents that stand for ``members``."""
-    slot = F.pmod(F.xxhash64("node"), F.lit(_BITMAP_ROWS))
-    bit = F.expr("shiftleft(1L, pmod(hash(node), 64))")
-    bitmap = members.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
-    texts = docs.select(F.col("doc_id").alias("node"), "text")
-    likely = texts.join(F.broadcast(bitmap), (slot == bitmap.slot) & (bit.bitwiseAND(bitmap.bits) != 0), "left_semi")
-    return likely.distinct().join(members.select("node"), "node", "left_semi")
+    leaders = shared.groupBy("band").agg(F.expr("min_by(node, struct(-centrality, node)) AS leader"))
+    share = (1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER) / block_members
+    return lookup(shared, leaders, ["band"]).groupBy("leader", "node").agg(F.max(share).alias("share"))
 
 
-def _confirm(seats: DataFrame, evidence: DataFrame, scheme: MinHash) -> DataFrame:
-    """The components that result when the nodes with the same ``leader`` and ``block`` are compared."""
+def _confirm(seats: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """The components that result when the nodes with the same ``leader`` and one of their ``blocks`` are compared."""
 
     def link(block: pa.Table) -> pa.Table:
         return _spanning_links(scheme, block)
 
-    blocks = seats.join(evidence, "node").select(
-        "leader", F.explode("blocks").alias("block"), "component", "shingles", "signature"
+    evidence = map_texts(partial(_evidence, scheme), "text", "shingles binary, signature binary")
+    # A text is hashed once for all its circles. Only if it goes to very many blocks do several tasks share them.
+    deliveries = (
+        seats.select("*", F.posexplode("blocks").alias("place", "block"))
+        .groupBy("node", "component", F.expr(f"place DIV {_BLOCKS_PER_DELIVERY} AS part"))
+        .agg(F.collect_list(F.struct("leader", "block")).alias("addresses"))
+    )
+    blocks = (
+        lookup(materialize(deliveries), texts, ["node"])
+        .select("component", "addresses", evidence.alias("evidence"))
+        .select("component", "evidence.shingles", "evidence.signature", F.inline("addresses"))
     )
     return connected_components(blocks.groupBy("leader", "block").applyInArrow(link, "a long, b long"))
 
@@ -140,13 +155,14 @@ def _first_seats(members: DataFrame, crowded: DataFrame) -> DataFrame:
     return sized.select("leader", "node", F.col("node").alias("component"), blocks.alias("blocks"))
 
 
-def _linkable(evidence: DataFrame, scheme: MinHash) -> DataFrame:
-    """The nodes that have enough of their shingles in other sets to reach the threshold with one of them."""
-    owners = evidence.select("number", "shingles").mapInArrow(_shingle_owners, "shingle long, n long, number long")
-    holders = owners.groupBy("shingle").agg(F.sum("n").alias("n"), F.min("number").alias("number"))
-    private = holders.where("n = 1").groupBy("number").agg(F.count("*").alias("private"))
-    sizes = evidence.selectExpr("node", "number", "length(shingles) DIV 8 AS size").join(private, "number", "left")
-    return sizes.where(scheme.reaches_threshold(F.expr("size - coalesce(private, 0)"), F.col("size"))).select("node")
+def _linkable(texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """The ``texts`` that have enough of their shingles in the others to reach the threshold with one of them."""
+    numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+    owners = numbered.mapInArrow(partial(_shingle_owners, scheme), ", ".join(f"{name} long" for name in _OWNER_COLUMNS))
+    holders = owners.groupBy("shingle").agg(F.sum("n"), F.max("number"), F.max("size")).toDF(*_OWNER_COLUMNS)
+    private = holders.where("n = 1").groupBy("number", "size").count()
+    hopeless = private.where(~scheme.reaches_threshold(F.col("size") - F.col("count"), F.col("size")))
+    return numbered.join(hopeless, "number", "left_anti")
 
 
 def _second_seats(members: DataFrame) -> DataFrame:
@@ -180,21 +196,20 @@ def _group(docs: DataFrame, scheme: MinHash, block_members: int) -> DataFrame:
     nodes = materialize(nodes.where("node IS NOT NULL"))
 
     members = materialize(_circles(nodes, block_members))
-    sets = map_texts(partial(_evidence, scheme), "text", "shingles binary, signature binary")
-    evidence = _texts_of(docs, members).select("node", sets.alias("sets")).select("node", "sets.*")
-    evidence = materialize(evidence.withColumn("number", F.monotonically_increasing_id()))
+    worded = docs.where(F.col("text").rlike(r"\S")).withColumnRenamed("doc_id", "node")
+    texts = materialize(_likely_among(worded, members, "node").distinct())
 
     circles = members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("n_blocks"))
     crowded = materialize(circles.where("n_blocks > 1"))
-    components = _confirm(_first_seats(members, crowded), evidence, scheme)
+    components = _confirm(_first_seats(members, crowded), texts, scheme)
     grouped = _merged(nodes.select("digest", "node", F.col("node").alias("component")), components)
 
     if not crowded.isEmpty():
         crowd = lookup(members, crowded, ["leader"], "left_semi")
-        linkable = _linkable(evidence.join(crowd.select("node"), "node", "left_semi"), scheme)
+        linkable = materialize(_linkable(_likely_among(texts, crowd, "node"), scheme))
         crowd = crowd.join(linkable, "node", "left_semi").join(components, "node", "left")
         crowd = materialize(crowd.withColumn("component", F.coalesce("component", "node")))
-        grouped = _merged(grouped, _confirm(_second_seats(crowd), evidence, scheme))
+        grouped = _merged(grouped, _confirm(_second_seats(crowd), linkable, scheme))
 
     smallest = grouped.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(grouped, materialize(smallest.where("smallest <> component")), ["component"], "left")
@@ -211,6 +226,6 @@ def group_copies(docs: DataFrame, scheme: MinHash, block_members: int = BLOCK_ME
     same set, or else null. Different texts under one id may be connected through that id.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
     with session_settings(spark, _EARLY_CLEANUP):
         return materialize_result(spark, "copies", lambda: _group(docs, scheme, block_members))

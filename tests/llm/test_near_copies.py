@@ -1,12 +1,13 @@
 """Fingerprints and near-duplicate removal against comparing all pairs of shingle sets."""
 
 import random
+from unittest.mock import DEFAULT, patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from faturix.llm import queries, queries_sql
+from faturix.llm import copy_groups, queries, queries_sql
 from faturix.llm.fingerprints import fingerprint, fingerprint_documents, likeness, match_documents
 from faturix.llm.minhash import MinHash
 from faturix.llm.near_dedup import BBitMinHash, drop_near_duplicates, find_near_duplicates
@@ -90,14 +91,25 @@ def test_no_link_is_lost_in_groups_much_larger_than_a_block(spark, no_broadcast)
     assert_rows(found, expected_verdicts(texts, 3, "0.85"))
 
 
+def test_copies_that_are_linked_only_through_their_original_need_no_second_look(spark):
+    rng = random.Random(21)
+    original = numbered_words(0, 150)
+    docs = docs_of(spark, [*(edited(rng, original, 3) for _ in range(3000)), original])
+    with patch.object(copy_groups, "_confirm", wraps=copy_groups._confirm) as confirm:
+        seats = []
+        confirm.side_effect = lambda rows, *_: seats.append(rows.selectExpr("explode(blocks)").count()) or DEFAULT
+        assert {row.component_id for row in find_near_duplicates(docs).collect()} == {0}
+    assert seats[0] > 3000 and sum(seats[1:]) == 0
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = numbered_words(0, 200)
     rows = [(5, text), (5, text), (9, text), (7, f"{text} more"), (None, "no id"), (None, "no id"), (1, ""), (2, None)]
-    ids, texts = zip(*rows)
+    ids, texts = zip(*rows, (5, " "))
     docs = with_clashing(docs_of(spark, texts, ids), "row", "digest", "place", "kept")
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert_rows(kept.select("doc_id", "text"), [(5, text), (None, "no id"), (1, ""), (2, None)])
+    assert_rows(kept.select("doc_id", "text"), [(5, text), (5, " "), (None, "no id"), (1, ""), (2, None)])
 
 
 def test_no_documents_give_no_verdicts(spark):
