@@ -7,7 +7,7 @@ looks up the place of each number.
 
 import functools
 import os
-from itertools import chain
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from faturix.llm.arrays import TokenCache, Words, binary_array
+from faturix.llm.arrays import TokenCache, Words, binary_array, flat_bytes
 from faturix.llm.packing_plan import Placement, plan_packing
 from faturix.llm.workers import map_texts, tokenizer_file
 from faturix.runtime.frames import local_frame
@@ -28,11 +28,31 @@ CAPACITY = 4096
 END_ID = 1
 ID_BYTES = 4
 
-_PROBE = "One  word,\nthen\tthe next 2 words. "
+_PROBE = "One  word, Two\twords.\nThen The 2 next. "
+_WORDS_PER_CALL = 2048
+
+
+def _plain_words(texts: pa.Array) -> Words:
+    """The words of ``texts`` in few spellings: without a capital at the start, and apart from a stop or comma.
+
+    Only ASCII letters beside other ASCII characters are touched, which Unicode normalisation never combines.
+    """
+    content, bounds = flat_bytes(texts)
+    is_small = (content >= ord("a")) & (content <= ord("z"))
+    capitals = 1 + np.flatnonzero((content[1:-1] >= ord("A")) & (content[1:-1] <= ord("Z")))
+    lowered = content.copy()
+    lowered[capitals[(content[capitals - 1] <= ord(" ")) & is_small[capitals + 1]]] += ord("a") - ord("A")
+    stops = 1 + np.flatnonzero(is_small[:-1] & ((content[1:] == ord(".")) | (content[1:] == ord(","))))
+    spaced = binary_array(np.insert(lowered, stops, ord(" ")), bounds + np.searchsorted(stops, bounds))
+    return Words.split(spaced.view(pa.string()))
+
+
+def _whole_texts(texts: pa.Array) -> Words:
+    return Words.encode(texts, np.arange(len(texts) + 1))
 
 
 class _DocumentTokenizer:
-    """A ``tokenizers`` model. If it drops white space, each distinct word is tokenised only once."""
+    """A ``tokenizers`` model that tokenises each distinct word only once, if a probe shows that it may."""
 
     def __init__(self, definition: bytes):
         # A task has one core; Spark provides the parallelism.
@@ -40,16 +60,18 @@ class _DocumentTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *words = self._ids([_PROBE, *_PROBE.split()])
-        self._by_word = whole == list(chain.from_iterable(words))
         self._cache = TokenCache(self._ids)
+        (expected,) = self._ids([_PROBE])
+        ways = (_plain_words, Words.split, _whole_texts)
+        self._split = next(way for way in ways if self._cache.ids(way(pa.array([_PROBE])))[0].tolist() == expected)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        for start in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[start : start + _WORDS_PER_CALL]
+            yield from (encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
-        words = Words.split(texts) if self._by_word else Words.encode(texts, np.arange(len(texts) + 1))
-        ids, bounds = self._cache.ids(words)
+        ids, bounds = self._cache.ids(self._split(texts))
         return binary_array(np.insert(ids, bounds[1:], end_id).astype("<u4"), bounds + np.arange(len(bounds)))
 
 
