@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faturix.llm.arrays import TokenCache, binary_array, bounds_of, flat_bytes, list_array, struct_array
+from faturix.llm.columns import whole_text
 from faturix.llm.pretokenizer import split_pieces
 from faturix.llm.workers import map_slices, map_texts, tokenizer_file
 
@@ -109,3 +110,13 @@ class ByteBpe:
 def encode_documents(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
     """``doc_id``, ``ids`` and ``offsets`` for every row, repeated ones and those without an id included."""
     return docs.select("doc_id", tokenizer.encode("text").alias("tokens")).select("doc_id", "tokens.*")
+
+
+def decode_span(text: Column | str, offsets: Column | str, start: Column, end: Column) -> Column:
+    """The bytes of the tokens from ``start`` to before ``end``, cut out of the text by its retained ``offsets``.
+
+    This equals decoding those ids, without a vocabulary or a Python worker. Tokens count from 0.
+    """
+    content = whole_text(text).cast("binary")
+    first, last = (F.coalesce(F.get(offsets, token), F.length(content)) for token in (start, end))
+    return F.substr(content, first + 1, last - first)
