@@ -18,6 +18,7 @@ from faturix.functions.text import alphabetical
 from faturix.operators.joins import KeySource, lookup, measured
 from faturix.operators.ranking import top_per_group
 from faturix.operators.star import Star
+from faturix.runtime.concurrency import run_together
 from faturix.runtime.frames import as_named_values, local_frame, union_all
 from faturix.schema import CARD, CATEGORY, DATE, LAYOUTS, MERCHANT, SELECTIONS, TOTAL, Dimension
 
@@ -91,9 +92,10 @@ def _in_selections(rows: DataFrame, selections: DataFrame, cards: DataFrame | No
     )
 
 
-def _keeping(star: Star, dimension: Dimension, members: DataFrame) -> Star:
-    """The star with only these ``members``. Their range of ids lets the scan of the facts skip row groups."""
-    in_range = F.col(dimension.id).between(*members.agg(F.min(dimension.id), F.max(dimension.id)).first())
+def _keeping(star: Star, dimension: Dimension, members: DataFrame, ids: Sequence[int | None]) -> Star:
+    """The star with only these ``members``. The range of their ``ids`` lets the scan of the facts skip row groups."""
+    known = set(ids) - {None}
+    in_range = F.col(dimension.id).between(min(known, default=None), max(known, default=None))
     return star.where(in_range).replacing({dimension.table: members})
 
 
@@ -103,12 +105,17 @@ def narrowed(star: Star, selections: DataFrame) -> Star:
     Chosen cards are stored on their own, where they pass the broadcast check, and no fact is shuffled.
     """
     lists = {"categorias": CATEGORY, "titulares": CARD}
-    always_chosen = (F.expr(f"bool_and(coalesce(size({name}), 0) > 0)") for name in lists)
-    first_year, last_year, *limited = selections.agg(F.min("ano_inicio"), F.max("ano_fim"), *always_chosen).first()
-    star = _keeping(star, DATE, star.within_years((first_year, last_year)).members(DATE))
+    always_chosen = (f"bool_and(coalesce(size({name}), 0) > 0)" for name in lists)
+    outline = selections.selectExpr("coalesce(min(ano_inicio), 1)", "coalesce(max(ano_fim), 0)", *always_chosen)
+    calendar = star.members(DATE).groupBy("ano").agg(F.min(DATE.id), F.max(DATE.id))
+    (first_year, last_year, *limited), years = run_together(star.spark, [outline.first, calendar.collect])
+
+    date_ids = [date_id for year, *ends in years if first_year <= year <= last_year for date_id in ends]
+    star = _keeping(star, DATE, star.within_years((first_year, last_year)).members(DATE), date_ids)
     for name, dimension in compress(lists.items(), limited):
         chosen = selections.select(F.explode(name).alias(dimension.natural_key[0]))
-        star = _keeping(star, dimension, measured(star.members(dimension).join(chosen, chosen.columns, "left_semi")))
+        members = measured(star.members(dimension).join(chosen, chosen.columns, "left_semi"))
+        star = _keeping(star, dimension, members, members.agg(F.min(dimension.id), F.max(dimension.id)).first())
     return star
 
 
@@ -123,8 +130,8 @@ def slice_totals(star: Star, selections: DataFrame, *detail: str) -> DataFrame:
     Facts are added up before they meet the cards' names and are repeated for the selections. That gains
     nothing by merchant, where :func:`as_totals` saves a shuffle.
     """
-    groups = star.facts_with(DATE, CATEGORY).groupBy(CARD.id, CATEGORY.id, "nome_categoria", "ano", *detail)
-    totals = groups.agg(*money.additive_figures())
+    totals = star.facts_with(DATE).groupBy(CARD.id, CATEGORY.id, "ano", *detail).agg(*money.additive_figures())
+    totals = lookup(totals, star.members(CATEGORY), [CATEGORY.id], source=star.keys)
     # A card has at most a few thousand totals, so none is a hot key.
     return _in_selections(totals.join(star.members(CARD), CARD.id), selections, star.members(CARD))
 

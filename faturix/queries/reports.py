@@ -13,18 +13,26 @@ from faturix.runtime.scratch import new_location
 from faturix.sources.database import Database
 from faturix.sources.tables import read_star
 
-# A question for ``Star.sql``: activity per quarter within a period, leaving out one category. It
-# adds the facts up before it joins the two dimensions that grow, so a busy card shuffles few rows.
+# A question for ``Star.sql``: activity per quarter within a period, leaving out one category. It adds the
+# facts up before it joins the two dimensions that grow, and salts the busiest merchants by card.
 QUARTERLY_ACTIVITY = """
-WITH totals AS (
-    SELECT ano, trimestre, id_titular, id_estabelecimento, count(*) AS facts, sum(valor_brl) AS net
+WITH busiest AS (
+    SELECT id_estabelecimento, 256 AS salts FROM fato_transacao
+    GROUP BY id_estabelecimento ORDER BY count(*) DESC, id_estabelecimento LIMIT 100
+), totals AS (
+    SELECT ano, trimestre, id_titular, id_estabelecimento, pmod(hash(id_titular), coalesce(salts, 1)) AS salt,
+           count(*) AS facts, sum(valor_brl) AS net
     FROM fato_transacao JOIN dim_data USING (id_data) JOIN dim_categoria USING (id_categoria)
+    LEFT JOIN busiest USING (id_estabelecimento)
     WHERE data BETWEEN :inicio AND :fim AND nome_categoria <> :excluida
-    GROUP BY ano, trimestre, id_titular, id_estabelecimento
+    GROUP BY ano, trimestre, id_titular, id_estabelecimento, salts
+), merchants AS (
+    SELECT id_estabelecimento, nome_estabelecimento, explode(sequence(0, coalesce(salts, 1) - 1)) AS salt
+    FROM dim_estabelecimento LEFT JOIN busiest USING (id_estabelecimento)
 )
 SELECT ano, trimestre, sum(facts) AS total_transacoes, count(DISTINCT nome_titular) AS holders,
        count(DISTINCT nome_estabelecimento) AS merchants, CAST(sum(net) AS DECIMAL(25, 2)) AS net_brl
-FROM totals JOIN dim_titular USING (id_titular) JOIN dim_estabelecimento USING (id_estabelecimento)
+FROM totals JOIN dim_titular USING (id_titular) JOIN merchants USING (id_estabelecimento, salt)
 GROUP BY ano, trimestre
 """
 

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark counts every file as 4 MB more than it is, so it would give a task few small files and split none.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Loads and streams run the same few hundred generated classes again and again; keep them compiled.
