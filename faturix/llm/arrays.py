@@ -1,8 +1,6 @@
 """Many texts at once as flat arrays. ``bounds`` are the ``n + 1`` places at which ``n`` rows begin and end."""
 
-from array import array
 from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -87,30 +85,41 @@ class Words(NamedTuple):
 
 
 class TokenCache:
-    """Remembers the token ids that ``tokenize`` gave for up to ``capacity`` short words.
+    """Remembers the token ids that ``tokenize`` gave for words, in a table of fixed size.
 
-    A full cache forgets its newer half, since the words met first are mostly the frequent ones.
+    A word's 128-bit hash picks its slot, where it displaces any other. Words of many ids are not kept.
     """
 
-    LONGEST_WORD = 64
+    _IDS_PER_SLOT = 8
+    _NO_ID = -1
 
-    def __init__(self, tokenize: Callable[[list], Iterable[Sequence[int]]], capacity: int = 600_000):
+    def __init__(self, tokenize: Callable[[list], Iterable[Sequence[int]]], slots: int = 1 << 20):
         self._tokenize = tokenize
-        self._capacity = capacity
-        self._known: dict[str | bytes, bytes] = {}
+        self._hashes = np.zeros((slots, 2), np.uint64)
+        self._ids = np.zeros((slots, self._IDS_PER_SLOT), np.int32)
+
+    def _remember(self, slots: np.ndarray, hashes: np.ndarray, ids: pa.Array) -> None:
+        short = np.flatnonzero(pc.list_value_length(ids).to_numpy() <= self._IDS_PER_SLOT)
+        chosen = short[np.unique(slots[short], return_index=True)[1]]
+        padded = pc.list_slice(ids.take(chosen), 0, self._IDS_PER_SLOT, return_fixed_size_list=True).flatten()
+        self._hashes[slots[chosen]] = hashes[chosen]
+        self._ids[slots[chosen]] = padded.fill_null(self._NO_ID).to_numpy().reshape(-1, self._IDS_PER_SLOT)
 
     def ids(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in order, and the bounds of each text's ids."""
-        distinct = python_list(words.distinct)
-        packed = list(map(self._known.get, distinct))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(missing, self._tokenize([distinct[place] for place in missing]), strict=True):
-            packed[place] = array("i", ids).tobytes()
-            if len(distinct[place]) <= self.LONGEST_WORD:
-                self._known[distinct[place]] = packed[place]
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-
-        content, word_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(words.codes))
+        digests = map(xxhash.xxh3_128_digest, python_list(words.distinct.cast(pa.large_binary())))
+        hashes = np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
+        slots = hashes[:, 0] % len(self._hashes)
+        is_known = (self._hashes[slots] == hashes).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+
+        stored = self._ids[slots[known]]
+        filled = stored != self._NO_ID
+        fresh = pa.array(self._tokenize(python_list(words.distinct.take(new))), pa.list_(pa.int32()))
+        self._remember(slots[new], hashes[new], fresh)
+
+        lengths = np.concatenate([filled.sum(axis=1), np.diff(fresh.offsets)])
+        by_word = binary_array(np.concatenate([stored[filled], fresh.values]), bounds_of(lengths))
+        content, word_bounds = flat_bytes(by_word.take(np.argsort(np.concatenate([known, new]))[words.codes]))
         ids = content.view(np.int32)
         return ids, word_bounds[words.bounds] // ids.itemsize
