@@ -24,8 +24,7 @@ from pyspark.sql.types import StructType
 
 from faturix.llm.byte_bpe import ByteBpe
 from faturix.llm.columns import whole_text
-from faturix.llm.workers import SLICE_BYTES, slices
-from faturix.runtime.shipping import ship_package
+from faturix.llm.workers import SLICE_BYTES, prepare_workers, slices
 
 TURN_START = "### "
 ROLE_END = ": "
@@ -156,7 +155,7 @@ def format_conversations(turns: DataFrame, tokenizer: ByteBpe, budget: WindowBud
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are turns like any other. Rows without ``conv_id`` form one conversation. No rows give no windows.
     """
-    ship_package(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     layout = StructType.fromDDL(_WINDOW_LAYOUT)
     arrow_layout = to_arrow_schema(layout)
 

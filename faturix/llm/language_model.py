@@ -27,17 +27,15 @@ from pyspark.sql import functions as F
 from faturix.llm.arrays import Words, bounds_of, extend_hash, flat_bytes, list_array, rows_of, struct_array
 from faturix.llm.columns import whole_text
 from faturix.llm.log_bilinear import LogBilinear, Trainer
-from faturix.llm.workers import SLICE_BYTES, map_texts, slices
+from faturix.llm.workers import BATCH_BYTES, SLICE_BYTES, map_texts, prepare_workers, slices
 from faturix.operators.joins import lookup
 from faturix.runtime.scratch import materialize
-from faturix.runtime.shipping import ship_package
 
 SMOOTHING = 0.1
 
 _END_CLASS = 0
 _ENDING_BYTES = 3
 _LONGEST_FREQUENT_WORD = 64
-_COUNTING_SLICE_BYTES = 8 * SLICE_BYTES
 _SUMS_LAYOUT = "n_tokens long, n_known long, count_score double, class_score double, rare array<string>"
 
 
@@ -116,7 +114,7 @@ class LanguageModel:
 
 def _count_words(ending_classes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in slices(batch["text"], _COUNTING_SLICE_BYTES):
+        for texts in slices(batch["text"], BATCH_BYTES):
             words = Words.split(pc.ascii_lower(texts))
             endings = _endings(words.distinct, ending_classes)
             yield pa.record_batch({"word": words.distinct, "ending": endings, "n": np.bincount(words.codes)})
@@ -175,7 +173,7 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     Counts don't depend on how the rows are partitioned; the network does, slightly. Without rows, all
     classes are equally likely.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(whole_text("text").alias("text"))
     partial_counts = texts.mapInArrow(partial(_count_words, settings.ending_classes), "word string, ending long, n long")
     counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from faturix.llm.columns import whole_text
 from faturix.runtime.shipping import ship_package
 
-# A task's working memory is a small multiple of this, or of its longest text.
+# A task holds one batch and works on one slice of it, so it needs a small multiple of these, or of its longest text.
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
@@ -30,13 +33,19 @@ def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Arra
         yield values[start:end]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give Python workers this library, and small batches unless the session has chosen their size."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def map_slices(compute: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
     """A column of ``result_type``, for which ``compute`` gives one result per value of each slice."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, slices(batch))
+    def apply(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(part) for part in slices(batch)])
 
     return F.arrow_udf(apply, result_type)(values)
 
