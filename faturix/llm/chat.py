@@ -151,7 +151,7 @@ def format_conversations(turns: DataFrame, tokenizer: ByteBpe, budget: WindowBud
     assistant texts to learn, in code points from 0; ``n_tokens``; and ``n_repeated``, the number of opening
     turns that an earlier window holds too. The system turn is a conversation's first with that role.
 
-    A turn is never cut: one that exceeds the budget gets a window of its own, which ``n_tokens`` reveals.
+    A turn is never cut: one that exceeds the budget, with the system turn, gets a window whose ``n_tokens`` say so.
     Null roles and texts are empty. Turns without a number come last, ties are ordered by role and text, and
     repeated rows are turns like any other. Rows without ``conv_id`` form one conversation. No rows give no windows.
     """
@@ -176,7 +176,8 @@ def format_conversations(turns: DataFrame, tokenizer: ByteBpe, budget: WindowBud
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     ).withColumn("segment", F.expr(f"turn DIV {budget.segment_turns} - int(turn % {budget.segment_turns} < 0)"))
-    rendered = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit(ROLE_END), escape(F.col("text")), F.lit(TURN_END))
+    header = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit(ROLE_END))
+    rendered = F.concat(header, escape(F.col("text")), F.lit(TURN_END))
     return (
         _with_borrowed_turns(numbered, budget)
         .repartition("conv_id", "segment")

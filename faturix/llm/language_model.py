@@ -175,7 +175,8 @@ def train_language_model(docs: DataFrame, settings: Training = Training()) -> La
     """
     prepare_workers(docs.sparkSession)
     texts = docs.select(whole_text("text").alias("text"))
-    partial_counts = texts.mapInArrow(partial(_count_words, settings.ending_classes), "word string, ending long, n long")
+    count_words = partial(_count_words, settings.ending_classes)
+    partial_counts = texts.mapInArrow(count_words, "word string, ending long, n long")
     counts = materialize(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n")))
     by_ending = counts.groupBy("ending").agg(F.sum("n"), F.count("*")).collect()
     n_texts = texts.count()
@@ -215,12 +216,13 @@ class _Scorer:
         is_rare = ~is_frequent[words.codes]
         rare_bounds = bounds_of(is_rare)[words.bounds]
         count_scores = (np.log10(counts + SMOOTHING) * is_frequent)[words.codes]
-        class_scores = self.network.log_probabilities(contexts, classes, self.log_normalizers) - self.log_masses[classes]
+        class_scores = self.network.log_probabilities(contexts, classes, self.log_normalizers)
+        end_score = np.log10(self.n_texts + SMOOTHING)
         return struct_array(
             n_tokens=np.diff(bounds),
             n_known=np.diff(words.bounds - rare_bounds) + (self.n_texts > 0),
-            count_score=np.bincount(rows_of(words.bounds), count_scores, len(texts)) + np.log10(self.n_texts + SMOOTHING),
-            class_score=np.add.reduceat(class_scores, bounds[:-1]) / np.log(10),
+            count_score=np.bincount(rows_of(words.bounds), count_scores, len(texts)) + end_score,
+            class_score=np.add.reduceat(class_scores - self.log_masses[classes], bounds[:-1]) / np.log(10),
             rare=list_array(words.distinct.take(words.codes[is_rare]), rare_bounds),
         )
 
@@ -232,8 +234,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     counts alone, without context. A token is known if training met it. A null or empty text is just the end
     token. Repeated rows and rows without an id are scored like any other, and no rows give no scores.
     """
+    normalizers = model.network.log_normalizers()
     scorer = docs.sparkSession.sparkContext.broadcast(
-        _Scorer(model.lexicon, model.network, model.network.log_normalizers(), np.log(model.class_masses), model.n_texts)
+        _Scorer(model.lexicon, model.network, normalizers, np.log(model.class_masses), model.n_texts)
     )
     sums = map_texts(lambda texts: scorer.value.sums(texts), "text", _SUMS_LAYOUT)
     rows = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
