@@ -22,6 +22,8 @@ from faturix.llm.workers import map_slices, map_texts, tokenizer_file
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+_TOKENS_LAYOUT = "ids array<int>, offsets array<int>"
+
 
 def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one piece: the neighbours of lowest rank merge first, and the leftmost among equals.
@@ -76,6 +78,10 @@ class Vocabulary:
         content, token_bounds = flat_bytes(tokens)
         return binary_array(content, token_bounds[bounds_of(pc.list_value_length(ids).to_numpy())])
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids, offsets = self.encode(texts).flatten()
+        return struct_array(ids=ids, offsets=offsets, decoded=self.decode(ids))
+
 
 @functools.lru_cache(maxsize=1)
 def _vocabulary(rank_file: bytes) -> Vocabulary:
@@ -97,7 +103,11 @@ class ByteBpe:
 
         Null and empty texts have no ids. The spelling of a special token is ordinary text.
         """
-        return map_texts(lambda texts: self.vocabulary().encode(texts), text, "ids array<int>, offsets array<int>")
+        return map_texts(lambda texts: self.vocabulary().encode(texts), text, _TOKENS_LAYOUT)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """The struct of :meth:`encode`, and the bytes ``decoded`` from its ids. One worker does both."""
+        return map_texts(lambda texts: self.vocabulary().round_trip(texts), text, f"{_TOKENS_LAYOUT}, decoded binary")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes of ``ids``; none for null. An id outside the vocabulary is an error.
@@ -107,9 +117,13 @@ class ByteBpe:
         return map_slices(lambda lists: self.vocabulary().decode(lists), F.coalesce(ids, F.array()), "binary")
 
 
-def encode_documents(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """``doc_id``, ``ids`` and ``offsets`` for every row, repeated ones and those without an id included."""
-    return docs.select("doc_id", tokenizer.encode("text").alias("tokens")).select("doc_id", "tokens.*")
+def encode_documents(docs: DataFrame, tokenizer: ByteBpe, decode_again: bool = False) -> DataFrame:
+    """``doc_id``, ``ids`` and ``offsets`` for every row, repeated ones and those without an id included.
+
+    ``decode_again`` adds the bytes ``decoded`` from the ids, to prove that nothing was lost.
+    """
+    tokens = tokenizer.round_trip("text") if decode_again else tokenizer.encode("text")
+    return docs.select("doc_id", tokens.alias("tokens")).select("doc_id", "tokens.*")
 
 
 def decode_span(text: Column | str, offsets: Column | str, start: Column, end: Column) -> Column:

@@ -28,11 +28,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of byte-level tokens and the SHA-256 of its ids and of their decoded bytes."""
     tokenizer = byte_bpe.ByteBpe(spark)
-    return byte_bpe.encode_documents(read_corpus_table(spark, data_dir), tokenizer).select(
+    return byte_bpe.encode_documents(read_corpus_table(spark, data_dir), tokenizer, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
