@@ -107,7 +107,8 @@ def narrowed(star: Star, selections: DataFrame) -> Star:
     lists = {"categorias": CATEGORY, "titulares": CARD}
     always_chosen = (f"bool_and(coalesce(size({name}), 0) > 0)" for name in lists)
     outline = selections.selectExpr("coalesce(min(ano_inicio), 1)", "coalesce(max(ano_fim), 0)", *always_chosen)
-    calendar = star.members(DATE).groupBy("ano").agg(F.min(DATE.id), F.max(DATE.id))
+    # The calendar bounds the dates, so one task can sum them up without a shuffle.
+    calendar = star.members(DATE).coalesce(1).groupBy("ano").agg(F.min(DATE.id), F.max(DATE.id))
     (first_year, last_year, *limited), years = run_together(star.spark, [outline.first, calendar.collect])
 
     date_ids = [date_id for year, *ends in years if first_year <= year <= last_year for date_id in ends]
