@@ -30,6 +30,8 @@ ID_BYTES = 4
 
 _PROBE = "One  word, Two\twords.\nThen The 2 next. "
 _WORDS_PER_CALL = 2048
+_STRIPES_PER_PARTITION = 32
+_ROW_OVERHEAD_IDS = 16
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -109,12 +111,13 @@ def cut_documents(
 def _rank_within_length(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     """Add a ``rank`` from 0 among the pieces of the same length.
 
-    A frequent length is split into stripes, each numbered on its own and shifted by the earlier ones.
-    There is a stripe per length and at most four more per shuffle partition, which bounds both broadcasts.
+    A length with many ids is split into stripes, each numbered on its own and shifted by the earlier ones.
+    There is a stripe per length and a few more per shuffle partition, which bounds both broadcasts.
     """
     spark = pieces.sparkSession
-    stripe_size = sum(counts.values()) // (4 * shuffle_partitions(spark)) + 1
-    stripes = [(length, -(-n // stripe_size)) for length, n in counts.items()]
+    weights = {length: n * (length + _ROW_OVERHEAD_IDS) for length, n in counts.items()}
+    stripe_weight = sum(weights.values()) // (_STRIPES_PER_PARTITION * shuffle_partitions(spark)) + 1
+    stripes = [(length, -(-weight // stripe_weight)) for length, weight in weights.items()]
     striped = pieces.join(F.broadcast(local_frame(spark, stripes, "length long, stripes long")), "length")
     striped = striped.withColumn("stripe", F.pmod(F.xxhash64("number"), "stripes"))
 
@@ -124,7 +127,9 @@ def _rank_within_length(pieces: DataFrame, counts: dict[int, int]) -> DataFrame:
     return striped.join(F.broadcast(shifts), ["length", "stripe"]).withColumn("rank", F.col("earlier") + place - 1)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3, groups: int = 256) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, large_share: float = 1 / 3, groups: int = 256
+) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there; a sequence is filled from 0 without gaps.
 
     Pieces over ``large_share`` of the capacity are rounded into ``groups`` sizes for the optimiser. Every

@@ -48,10 +48,10 @@ class Training:
 
 
 class _Bag(NamedTuple):
-    """The distinct buckets of one text, and the share of its features in each."""
+    """The distinct buckets of one text, and the number of its features in each, in the smallest type that fits."""
 
     buckets: np.ndarray
-    shares: np.ndarray
+    counts: np.ndarray
 
 
 def _word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -89,7 +89,7 @@ def _bags(texts: pa.Array) -> Iterator[_Bag]:
     keys, counts = np.unique(rows * BUCKETS + buckets, return_counts=True)
     cuts = np.searchsorted(keys, np.arange(1, len(texts)) * BUCKETS)
     for own, n in zip(np.split(keys % BUCKETS, cuts), np.split(counts, cuts)):
-        yield _Bag(own.astype(np.int32), (n / n.sum()).astype(np.float32))
+        yield _Bag(own.astype(np.int32), n.astype(np.min_scalar_type(n.max(initial=0))))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -131,7 +131,8 @@ def _descend(bags: Sequence[_Bag], labels: Sequence[int], settings: Training) ->
     epochs = max(settings.epochs, -(-settings.min_steps // max(len(bags), 1)))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, example in enumerate(order):
-        buckets, shares = bags[example]
+        buckets, counts = bags[example]
+        shares = np.divide(counts, counts.sum(), dtype=np.float32)
         rate = settings.embedding_rate * (1 - step / len(order))
         vectors = embeddings.take(buckets, axis=0)
         mean = shares @ vectors

@@ -41,7 +41,7 @@ def test_retried_tasks_neither_lose_nor_double_facts_or_ids(spark, odd_dir, tmp_
     # A process of its own, as the shared session allows no retries.
     program = f"from {__name__} import load_with_failing_tasks as load; load({odd_dir!r}, {str(tmp_path)!r})"
     environment = {**os.environ, "PYTHONPATH": os.pathsep.join([str(Path(__file__).parents[1]), *sys.path])}
-    subprocess.run([sys.executable, "-c", program], env=environment, check=True, timeout=600)
+    subprocess.run([sys.executable, "-c", program], env=environment, cwd=tmp_path, check=True, timeout=600)
 
     star = Warehouse(spark, str(tmp_path)).star()
     lines = [tuple(row.values()) for row in table_rows(odd_dir, "statement_lines")]
