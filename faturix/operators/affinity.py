@@ -1,9 +1,12 @@
 """Merchants that share customers.
 
-Pairs come from the merchants of each card, so a fleet card that buys everywhere would make nearly all of them.
-But a pair that ``n`` cards share is still found if each merchant sets aside its ``n - 1`` busiest cards: the
-least busy of the shared cards remains for both (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). The
-cards set aside are then looked up for just the pairs that they could lift to ``n``, which keeps counts exact.
+Each pair is counted at its *owner*, the merchant with fewer cards. A card sends every owner one list of its
+more popular merchants, so pairs arise only inside the task that counts them, and the many that few cards
+share are never shuffled or stored.
+
+A fleet card that buys everywhere would still make nearly all pairs. But a pair that ``n`` cards share is found
+even if its owner sets aside its ``n - 1`` busiest cards (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+The cards set aside are then looked up for just the pairs that they could lift to ``n``, which keeps counts exact.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from faturix.operators.joins import KeySource, lookup
 from faturix.operators.ranking import top_per_group
 from faturix.operators.star import Star
+from faturix.runtime.frames import union_all
 from faturix.runtime.scratch import materialize, materialize_result
 from faturix.runtime.session import shuffle_partitions
 from faturix.schema import CARD, MERCHANT, NO_MERCHANT
@@ -21,6 +25,12 @@ MIN_SHARED_CARDS = 5
 # A card with more merchants than this is worth setting aside. Where it must stay, tasks share its pairs.
 BUSY_MERCHANTS = 256
 
+# So many pairs can be counted in a task's memory.
+_PAIRS_PER_TASK = 1_000_000
+
+# A merchant with more than this share of all uses has too many lists for one task.
+_CROWDED_SHARE = 0.002
+
 
 def _uses(star: Star) -> DataFrame:
     """Each ``card`` with each ``merchant`` at which it has a purchase, without the placeholders of either."""
@@ -32,15 +42,36 @@ def _uses(star: Star) -> DataFrame:
     return purchases.selectExpr(f"{CARD.id} AS card", f"{MERCHANT.id} AS merchant").distinct()
 
 
-def _count_pairs(uses: DataFrame, busy_merchants: int) -> DataFrame:
-    """``a``, ``b`` and the ``count`` of cards that have both in ``uses``."""
-    blocks = uses.groupBy("card").agg(F.ceil(F.count("*") / busy_merchants).alias("blocks"))
-    dealt = materialize(lookup(uses, materialize(blocks), ["card"]))
-    firsts = dealt.selectExpr("card", "merchant AS a", "explode(sequence(0L, blocks - 1)) AS block")
-    seconds = dealt.selectExpr("card", "merchant AS b", "pmod(xxhash64(merchant), blocks) AS block")
-    # The join multiplies its input, which Spark cannot foresee when it sizes tasks.
-    spread = firsts.repartition(shuffle_partitions(uses.sparkSession), "card", "block")
-    return spread.join(seconds, ["card", "block"]).where("a < b").groupBy("a", "b").count()
+def _baskets(uses: DataFrame) -> DataFrame:
+    """Each card's ``merchants`` in blocks of bounded size, and as ``owners`` those that have not set it aside."""
+    return uses.groupBy("card", "blocks", F.expr("pmod(xxhash64(merchant), blocks) AS block")).agg(
+        F.expr("sort_array(collect_list(struct(cards, merchant))) AS merchants"),
+        F.expr("collect_list(struct(cards, merchant, unchecked)) FILTER (WHERE NOT is_aside) AS owners"),
+    )
+
+
+def _count_pairs(baskets: DataFrame) -> DataFrame:
+    """Owner ``a``, partner ``b`` and the ``count`` of their shared cards, but for ``unchecked`` cards set aside."""
+    sizes = baskets.selectExpr("sum(size(merchants))", "sum(blocks * size(owners) * size(merchants)) DIV 2")
+    n_uses, n_pairs = (size or 0 for size in sizes.first())
+    # Lists and pairs multiply their input, which Spark cannot foresee when it sizes tasks.
+    ways = shuffle_partitions(baskets.sparkSession)
+    counting_ways = max(ways, n_pairs // _PAIRS_PER_TASK)
+
+    firsts = baskets.where("size(owners) > 0").selectExpr("card", "owners", "explode(sequence(0L, blocks - 1)) block")
+    spread = firsts.repartition(ways, "card", "block").join(baskets.drop("owners"), ["card", "block"])
+    owners = spread.select("merchants", F.inline("owners"))
+
+    later = "other.cards > cards OR other.cards = cards AND other.merchant > merchant"
+    lists = ["merchant AS a", "unchecked", f"filter(merchants, other -> {later}).merchant AS partners"]
+    # Crowded merchants are few and own pairs only with each other, so every task can count all of those.
+    is_crowded = F.col("cards") > _CROWDED_SHARE * n_uses
+    crowded = owners.where(is_crowded).selectExpr(*lists)
+    ordinary = owners.where(~is_crowded).selectExpr(*lists).repartition(counting_ways, "a")
+    return union_all(
+        part.withColumn("b", F.explode("partners")).groupBy("a", "b", "unchecked").count()
+        for part in (ordinary, crowded)
+    )
 
 
 def _affinity(star: Star, min_cards: int, busy_merchants: int) -> DataFrame:
@@ -48,31 +79,37 @@ def _affinity(star: Star, min_cards: int, busy_merchants: int) -> DataFrame:
     all_cards = all_uses.select("card").distinct().count()
     customers = all_uses.groupBy("merchant").agg(F.count("*").alias("cards"))
     popular = materialize(customers.where(F.col("cards") >= min_cards))
-    uses = materialize(lookup(all_uses, popular, ["merchant"], "left_semi"))
+    uses = materialize(lookup(all_uses, popular, ["merchant"]))
 
     busy = materialize(uses.groupBy("card").count().where(F.col("count") > busy_merchants))
-    aside = top_per_group(lookup(uses, busy, ["card"]), ["merchant"], [F.desc("count"), "card"], min_cards - 1)
-    aside = materialize(aside.select("card", "merchant"))
-    pairs = materialize(_count_pairs(materialize(uses.join(aside, ["card", "merchant"], "left_anti")), busy_merchants))
+    busiest = top_per_group(lookup(uses, busy, ["card"]), ["merchant"], [F.desc("count"), "card"], min_cards - 1)
+    aside = materialize(busiest.groupBy("merchant").agg(F.collect_list("card").alias("aside")))
+    source = KeySource(uses, ["merchant"], ["card"])
+    marked = lookup(lookup(uses, aside, ["merchant"], "left", source=source), busy, ["card"], "left", source=source)
+    marked = marked.selectExpr(
+        *uses.columns,
+        f"coalesce(ceil(count / {busy_merchants}), 1) AS blocks",
+        "coalesce(array_size(aside), 0) AS unchecked",
+        "coalesce(array_contains(aside, card), false) AS is_aside",
+    )
+    pairs = _count_pairs(materialize(_baskets(marked)))
+    hopeful = materialize(pairs.where(F.col("count") + F.col("unchecked") >= min_cards))
+
+    unsure = lookup(hopeful.where("unchecked > 0"), aside.withColumnRenamed("merchant", "a"), ["a"])
+    probes = materialize(unsure.selectExpr("a", "b AS merchant", "explode(aside) AS card"))
+    found = lookup(probes, uses, ["card", "merchant"], "left_semi")
+    more = found.groupBy("a", F.col("merchant").alias("b")).agg(F.count("*").alias("more"))
+    shared = hopeful.join(materialize(more), ["a", "b"], "left").selectExpr("a", "b", "count + nvl(more, 0) AS shared")
+    shared = materialize(shared.where(F.col("shared") >= min_cards))
 
     names = star.members(MERCHANT).selectExpr(f"{MERCHANT.id} AS merchant", "nome_estabelecimento AS name")
-    lists = aside.groupBy("merchant").agg(F.collect_list("card").alias("aside"))
-    merchants = materialize(popular.join(names, "merchant").join(lists, "merchant", "left"))
-    described, source = pairs, KeySource(pairs, ["a"], ["b"])
+    merchants = materialize(popular.join(names, "merchant"))
+    described, source = shared, KeySource(shared, ["a"], ["b"])
     for side in "ab":
-        about = f"struct(name, cards, coalesce(aside, array()) AS aside) AS about_{side}"
-        described = lookup(described, merchants.selectExpr(f"merchant AS {side}", about), [side], source=source)
-    described = described.withColumn("unchecked", F.array_union("about_a.aside", "about_b.aside"))
-    hopeful = materialize(described.where(F.col("count") + F.size("unchecked") >= min_cards))
-
-    probes = hopeful.withColumn("card", F.explode("unchecked")).selectExpr(
-        "a", "b", "card", "if(array_contains(about_a.aside, card), b, a) AS merchant"
-    )
-    found = lookup(probes, uses, ["card", "merchant"], "left_semi").groupBy("a", "b").agg(F.count("*").alias("more"))
-    shared = hopeful.join(found, ["a", "b"], "left").selectExpr(
-        "least(about_a, about_b) AS one", "greatest(about_a, about_b) AS other", "count + coalesce(more, 0) AS shared"
-    )
-    return shared.where(F.col("shared") >= min_cards).selectExpr(
+        about = merchants.selectExpr(f"merchant AS {side}", f"struct(name, cards) AS about_{side}")
+        described = lookup(described, about, [side], source=source)
+    ordered = described.selectExpr("least(about_a, about_b) AS one", "greatest(about_a, about_b) AS other", "shared")
+    return ordered.selectExpr(
         "one.name AS merchant_a",
         "other.name AS merchant_b",
         "one.cards AS cards_a",

@@ -15,6 +15,7 @@ from faturix.sources.tables import read_star
 from tests.support import plain
 from tests.support.build import fact, star_tables, table_rows, write_tables
 from tests.support.compare import assert_matches_sql, assert_rows, query
+from tests.support.traffic import rows_moved
 
 
 @pytest.fixture(params=["larger_dir", "odd_dir", "empty_dir"])
@@ -158,3 +159,15 @@ def test_setting_busy_cards_aside_loses_no_pair_and_no_count(spark, tmp_path, bu
     pairs = merchant_affinity(read_star(spark, data_dir), busy_merchants=busy_merchants)
     assert not pairs.isEmpty()
     assert_matches_sql(pairs, data_dir, analysis_sql.MERCHANT_AFFINITY)
+
+
+def test_pairs_that_few_cards_share_are_neither_shuffled_nor_stored(spark, tmp_path):
+    rng = random.Random(10)
+    visits = [(card, shop) for card in range(60) for shop in ["chain", "market", *rng.sample(range(2000), 200)]]
+    visits += [("fleet", shop) for shop in range(0, 2000, 5)]
+    data_dir = write_tables(tmp_path, star_tables([fact("1.00", holder=f"H{c}", merchant=f"M{m}") for c, m in visits]))
+
+    def check():
+        assert_matches_sql(merchant_affinity(read_star(spark, data_dir)), data_dir, analysis_sql.MERCHANT_AFFINITY)
+
+    assert len(visits) < rows_moved(spark, check) < 25 * len(visits)
