@@ -28,7 +28,7 @@ from faturix.llm.columns import whole_text
 from faturix.llm.minhash import MinHash
 from faturix.llm.workers import map_texts, slices
 from faturix.operators.components import connected_components
-from faturix.operators.joins import lookup
+from faturix.operators.joins import likely_among, lookup
 from faturix.runtime.scratch import materialize, materialize_result
 from faturix.runtime.session import session_settings
 
@@ -37,9 +37,6 @@ BLOCK_MEMBERS = 128
 _SHINGLES_PER_MEMBER = 4096
 _BLOCKS_PER_DELIVERY = 256
 
-# Rows, of 64 bits each, in a broadcast bitmap that keeps most rows without a partner out of a join.
-_BITMAP_ROWS = 1 << 20
-
 _OWNER_COLUMNS = ["shingle", "n", "number", "size"]
 
 # Each step ends in a stored table, so its shuffle files need not wait for the garbage collector.
@@ -102,19 +99,11 @@ def _shingle_owners(scheme: MinHash, batches: Iterator[pa.RecordBatch]) -> Itera
             numbers = numbers[len(texts) :]
 
 
-def _likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` is in ``wanted``, and a few others, found without shuffling the rows."""
-    slot = F.pmod(F.xxhash64(key), F.lit(_BITMAP_ROWS))
-    bit = F.expr(f"shiftleft(1L, pmod(hash({key}), 64))")
-    bitmap = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
-    return rows.join(F.broadcast(bitmap), (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
-
-
 def _circles(nodes: DataFrame, block_members: int) -> DataFrame:
     """``leader`` and ``node`` for all members of circles, and the ``share`` of a block that each takes up."""
     postings = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     buckets = materialize(postings.groupBy("band").count().where("count > 1"))
-    shared = lookup(materialize(_likely_among(postings, buckets, "band")), buckets, ["band"])
+    shared = lookup(materialize(likely_among(postings, buckets, "band")), buckets, ["band"])
     shared = materialize(shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node"))))
 
     leaders = shared.groupBy("band").agg(F.expr("min_by(node, struct(-centrality, node)) AS leader"))
@@ -197,7 +186,7 @@ def _group(docs: DataFrame, scheme: MinHash, block_members: int) -> DataFrame:
 
     members = materialize(_circles(nodes, block_members))
     worded = docs.where(F.col("text").rlike(r"\S")).withColumnRenamed("doc_id", "node")
-    texts = materialize(_likely_among(worded, members, "node").distinct())
+    texts = materialize(likely_among(worded, members, "node").distinct())
 
     circles = members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("n_blocks"))
     crowded = materialize(circles.where("n_blocks > 1"))
@@ -206,7 +195,7 @@ def _group(docs: DataFrame, scheme: MinHash, block_members: int) -> DataFrame:
 
     if not crowded.isEmpty():
         crowd = lookup(members, crowded, ["leader"], "left_semi")
-        linkable = materialize(_linkable(_likely_among(texts, crowd, "node"), scheme))
+        linkable = materialize(_linkable(likely_among(texts, crowd, "node"), scheme))
         crowd = crowd.join(linkable, "node", "left_semi").join(components, "node", "left")
         crowd = materialize(crowd.withColumn("component", F.coalesce("component", "node")))
         grouped = _merged(grouped, _confirm(_second_seats(crowd), linkable, scheme))

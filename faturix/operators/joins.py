@@ -21,6 +21,9 @@ _COUNTERS = 2000
 # A stream's hot keys cannot be known in advance, so all its keys are spread, but less widely.
 STREAM_SALTS = 16
 
+# Rows, of 64 bits each, in a broadcast bitmap that keeps most rows without a partner out of a join.
+_BITMAP_ROWS = 1 << 20
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -90,6 +93,14 @@ def absent_from(table: DataFrame, candidates: DataFrame) -> DataFrame:
     return candidates.join(table if needed is None else needed, keys, "left_anti")
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose ``keys`` are in ``wanted``, and a few others, found without shuffling the rows."""
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_BITMAP_ROWS))
+    bit = F.expr(f"shiftleft(1L, pmod(hash({', '.join(keys)}), 64))")
+    bitmap = wanted.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(bitmap), (slot == F.col("slot")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

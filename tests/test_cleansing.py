@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from faturix.functions import money, text
 from faturix.functions.dates import purchase_date
-from faturix.operators import cleansing
+from faturix.operators import cleansing, reconciliation
 from faturix.runtime.frames import local_frame
 from faturix.runtime.session import session_settings
 from faturix.schema import RATE
 from tests.support import plain
 from tests.support.build import line, lines_frame
 from tests.support.compare import assert_rows
+from tests.support.traffic import rows_moved
 
 
 def converted(spark, convert, values, kind="string"):
@@ -154,3 +155,18 @@ def test_a_mean_is_the_double_nearest_to_the_exact_one(spark):
     totals = [Decimal(cents) / 100 for cents in range(1, 3_000)] + [Decimal("987654321098765432.10")]
     means = converted(spark, lambda total: money.quotient(total, F.lit(6)), totals, "decimal(25,2)")
     assert means == {total: int(total * 100) / 600 for total in totals}
+
+
+def test_fee_drift_moves_only_the_lines_that_may_be_fees(spark, no_broadcast):
+    domestic = [line(arquivo_origem="a", descricao=f"Loja {number}") for number in range(3_000)]
+    others = [
+        line(arquivo_origem="a", valor_usd="5"),
+        line(arquivo_origem="a", valor_brl="1,00"),
+        *[line(arquivo_origem="b", valor_brl="2,00")] * 2,
+        line(arquivo_origem="b", valor_brl=None, valor_usd=None),
+        line(arquivo_origem="b", valor_usd="-5"),
+        line(arquivo_origem="c", data_compra="Total"),
+    ]
+    raw = lines_frame(spark, domestic + others)
+    expected = [("a", 3_001, 3_001, 0, 0), ("b", 4, 1, 3, 4), ("c", 0, 0, 0, 0)]
+    assert 0 < rows_moved(spark, lambda: assert_rows(reconciliation.fee_drift(raw), expected)) < len(domestic) / 10
