@@ -1,10 +1,10 @@
 """A Spark session with the settings that these jobs are tuned for."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 # Results never depend on these; any session will do.
 SETTINGS = {
@@ -55,15 +55,3 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-def scan_with(
-    spark: SparkSession, settings: Mapping[str, str], open_scan: Callable[[SparkSession], DataFrame]
-) -> DataFrame:
-    """A file scan of ``spark`` with listing and splitting ``settings`` that no other query sees.
-
-    Spark offers these per session only, and a scan takes them from the session that opened it.
-    """
-    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
-    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
-    return DataFrame(datasets.ofRows(spark._jsparkSession, open_scan(own)._jdf.logicalPlan()), spark)

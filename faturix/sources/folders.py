@@ -23,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 Work = Callable[[FileSystem, str, Batches], Batches]
 
 _NAME = "arquivo_origem"
+_LISTING_LAYOUT = f"{_NAME} string, size long"
 _BATCH_BYTES = 16 * 1024 * 1024
 _BATCH_NAMES = 50_000
 _READ_AHEAD_BYTES = 64 * 1024
@@ -49,7 +50,13 @@ def _list(store: FileSystem, root: str, _: Batches) -> Batches:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``arquivo_origem`` and ``size`` of the files directly inside ``folder``, empty ones too."""
-    return _in_tasks(spark.range(1, numPartitions=1), folder, _list, f"{_NAME} string, size long")
+    return _in_tasks(spark.range(1, numPartitions=1), folder, _list, _LISTING_LAYOUT)
+
+
+def poll_files(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`list_files` as a stream: a task lists the folder anew at each trigger."""
+    triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return _in_tasks(triggers, folder, _list, _LISTING_LAYOUT)
 
 
 def _read_whole(store: FileSystem, root: str, batches: Batches) -> Batches:

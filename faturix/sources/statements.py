@@ -17,7 +17,6 @@ from faturix.functions.statement_format import NAME_PATTERN, is_statement_name
 from faturix.operators.statement_files import MALFORMED, parse_statements
 from faturix.runtime import files
 from faturix.runtime.scratch import materialize
-from faturix.runtime.session import scan_with
 from faturix.sources import folders
 from faturix.sources.large_statements import parse_in_splits
 
@@ -26,18 +25,6 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 Conversion = Callable[[DataFrame], DataFrame]
 
-_BINARY_FILE_LAYOUT = "path string, modificationTime timestamp, length long, content binary"
-
-_STREAM_OPTIONS = {
-    "pathGlobFilter": NAME_PATTERN,
-    "maxFileAge": "36500d",
-    # The only way to stop Spark from taking subfolders for partitions. Their files are filtered out.
-    "recursiveFileLookup": "true",
-    # On a mounted folder, Hadoop would look for a checksum file and fail on any name with a colon.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 
 class NoStatementsError(FileNotFoundError):
     """There is no file with a statement's name."""
@@ -112,22 +99,14 @@ class StatementFolder(StatementSource):
     def names(self) -> DataFrame:
         return self._listing.select("arquivo_origem")
 
-    def arrivals(self, max_files: int | None = None) -> DataFrame:
-        """The listing as a stream, ``max_files`` at a time. No file is too old to count."""
-        options = {**_STREAM_OPTIONS, **({"maxFilesPerTrigger": max_files} if max_files else {})}
-        settings = {
-            # Spark looks up each file of a batch anew, by default in a task of its own, and counts it as 4 MB.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(self.spark.sparkContext.defaultParallelism),
-            "spark.sql.files.openCostInBytes": str(128 * 1024),
-        }
-        stream = scan_with(
-            self.spark,
-            settings,
-            lambda own: own.readStream.load(files.literal(self.path), "binaryFile", _BINARY_FILE_LAYOUT, **options),
-        )
-        name = F.substring_index("path", "/", -1)
-        inside = stream.where(F.col("path") == F.concat(F.lit(files.join(self.path, "")), name))
-        return inside.select(name.alias("arquivo_origem"), F.col("length").alias("size"))
+    def arrivals(self) -> DataFrame:
+        """The listing as a stream: each statement once, when first seen with content. No file is too old to count.
+
+        Spark's file source would list the folder, and hold every name it has seen, in the session's own process.
+        Here the names seen are the stream's state, spread over the executors and stored with its progress.
+        """
+        listed = folders.poll_files(self.spark, self.path).where("size > 0")
+        return listed.where(is_statement_name(F.col("arquivo_origem"))).dropDuplicates(["arquivo_origem"])
 
     def parse(self, wanted: DataFrame | None = None) -> DataFrame:
         chosen = self._listing if wanted is None else self._listing.join(wanted, "arquivo_origem", "left_semi")

@@ -1,10 +1,14 @@
 """Loading and cleaning as statements arrive."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from faturix.operators import cleansing
+from faturix.operators.ranking import running_total
 from faturix.plans.loading import load_new_files
+from faturix.runtime import files
 from faturix.runtime.scratch import materialize, workspace
 from faturix.sources.statements import StatementFolder
 from faturix.sources.table_set import TableSet
@@ -12,6 +16,18 @@ from faturix.streaming import sink
 
 _LINES = "transacoes"
 _DOLLAR_GROUPS = "grupos_em_dolar"
+_WATCH_PROGRESS = "_arrivals"
+
+
+def _portions(listing: DataFrame, max_files: int | None) -> Iterator[DataFrame]:
+    """The listed files, at most ``max_files`` at a time; nothing if there is none."""
+    n_files = listing.count()
+    if max_files and n_files > max_files:
+        numbered = materialize(running_total(listing, ["arquivo_origem"], "size"))
+        for done in range(0, n_files, max_files):
+            yield numbered.where(numbered["position"].between(done + 1, done + max_files)).select(*listing.columns)
+    elif n_files:
+        yield listing
 
 
 def watch_statements(
@@ -20,16 +36,22 @@ def watch_statements(
     """Load each new statement of ``folder`` into the warehouse at ``location`` exactly once.
 
     A file's facts are published together with its name, so a replayed batch finds nothing to load.
-    The fee rule is confined to each file, so it doesn't matter which files arrive together.
+    The fee rule is confined to each file, so it doesn't matter which files arrive together. With
+    ``max_files``, no more than that many are loaded and published at a time.
     """
 
     def on_batch(arrivals: DataFrame, _: int) -> None:
-        with workspace(spark, "arrivals"):
-            arrived = StatementFolder(spark, folder, listing=materialize(arrivals))
-            load_new_files(arrived, location, fee_group=cleansing.FEE_GROUP_PER_FILE)
-
-    arrivals = StatementFolder(spark, folder).arrivals(max_files)
-    return sink.start(arrivals.writeStream.foreachBatch(on_batch), location, every)
+        with workspace(spark, "arrivals") as scratch:
+            path = files.join(scratch, "listing")
+            arrivals.write.parquet(path)
+            # Read by the caller's session, since that of a stream with state has no adaptive execution.
+            listing = spark.read.schema(arrivals.schema).parquet(files.literal(path))
+            for portion in _portions(listing, max_files):
+                arrived = StatementFolder(spark, folder, listing=portion)
+                load_new_files(arrived, location, fee_group=cleansing.FEE_GROUP_PER_FILE)
+
+    arrivals = StatementFolder(spark, folder).arrivals()
+    return sink.start(arrivals.writeStream.foreachBatch(on_batch), files.join(location, _WATCH_PROGRESS), every)
 
 
 def _append_lines(raw: DataFrame, tables: TableSet) -> None:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from faturix.schema import FACTS, LAYOUTS, STATEMENT_LINES
+from faturix.sources.statements import StatementFolder
 from faturix.sources.table_set import TableSet
 from faturix.sources.warehouse import Warehouse
 from faturix.streaming import ingestion, monitors, sink
@@ -109,3 +110,30 @@ def test_a_watched_file_is_loaded_once(spark, tmp_path, run_with_a_crash):
     warehouse = Warehouse(spark, location)
     assert_rows(warehouse.star().facts.select("arquivo_origem", "valor_brl"), [("Fatura_a b.csv", 7)])
     assert_rows(warehouse.read("arquivos_carregados"), [("Fatura_a b.csv",)])
+
+
+def test_arrivals_come_once_across_restarts_and_executors_keep_the_names_seen(spark, tmp_path):
+    def deliver(contents):
+        names = []
+        arrivals = StatementFolder(spark, write_folder(tmp_path / "in", contents)).arrivals()
+        writer = arrivals.writeStream.foreachBatch(lambda batch, _: names.extend(row[0] for row in batch.collect()))
+        stream = sink.start(writer, str(tmp_path / "out"), None)
+        stream.awaitTermination()
+        return sorted(names), [state.numRowsTotal for state in stream.lastProgress.stateOperators]
+
+    first = {"Fatura_1.csv": statement(), "Fatura_2.csv": b"", "notes.csv": statement()}
+    assert deliver(first) == (["Fatura_1.csv"], [1])
+    assert deliver({}) == ([], [1])
+    later = ["Fatura_2.csv", "Fatura_3 10:15.csv"]
+    assert deliver(dict.fromkeys(later, statement())) == (later, [3])
+
+
+def test_watched_files_are_published_in_portions_of_the_size_asked_for(spark, tmp_path):
+    names = [f"Fatura_{number}.csv" for number in range(3)]
+    folder = write_folder(tmp_path / "in", dict.fromkeys(names, statement("06/01/2025;ANA;0123;Casa;Loja;1/2;0;0;7")))
+    location = str(tmp_path / "warehouse")
+    ingestion.watch_statements(spark, folder, location, max_files=2).awaitTermination()
+
+    warehouse = Warehouse(spark, location)
+    assert warehouse.version == 2
+    assert_rows(warehouse.star().facts.select("arquivo_origem"), [(name,) for name in names])
