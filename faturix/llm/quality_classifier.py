@@ -5,8 +5,9 @@ through a softmax layer, and both are learnt by stochastic gradient descent on a
 labelled documents. Scoring is a map over all whole texts, with a broadcast table of fixed size.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,9 @@ CUTOFF = 0.5
 _CLASSES = 2
 _BLANK = ord(" ")
 
+# Counting a slice's features takes over a hundred times its size, which the process would keep afterwards.
+_TRAINING_SLICE_BYTES = 32 << 10
+
 
 @dataclass(frozen=True)
 class Training:
@@ -92,6 +96,17 @@ def _bags(texts: pa.Array) -> Iterator[_Bag]:
         yield _Bag(own.astype(np.int32), n.astype(np.min_scalar_type(n.max(initial=0))))
 
 
+def _packed(bags: Iterable[_Bag]) -> list[_Bag]:
+    """``bags`` in one block of memory. Unlike thousands of small arrays, it returns to the system after use."""
+    block, layouts = bytearray(), []
+    for part in chain.from_iterable(bags):
+        block += bytes(-len(block) % part.itemsize)
+        layouts.append((part.dtype, len(part), len(block)))
+        block += part.tobytes()
+    parts = [np.frombuffer(block, *layout) for layout in layouts]
+    return list(map(_Bag, parts[::2], parts[1::2]))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     weights = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return weights / weights.sum(axis=-1, keepdims=True)
@@ -146,7 +161,7 @@ def _descend(bags: Sequence[_Bag], labels: Sequence[int], settings: Training) ->
 
 
 def _sample(docs: DataFrame, labels: DataFrame, settings: Training) -> pa.Table:
-    """``text`` and ``label`` of the documents whose ids have the smallest hashes, within both bounds."""
+    """``text`` and ``label`` of the documents whose ids have the smallest hashes, ``draw``, within both bounds."""
     votes = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
     agreed = votes.agg(F.min("quality").alias("label"), F.max("quality").alias("highest")).where("label = highest")
     present = agreed.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -161,7 +176,7 @@ def _sample(docs: DataFrame, labels: DataFrame, settings: Training) -> pa.Table:
                 room -= size
             else:
                 too_long.append(f"{draw}L")
-        return examples.where(~is_in("draw", too_long)).toArrow().sort_by("draw")
+        return examples.where(~is_in("draw", too_long)).toArrow()
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> QualityModel:
@@ -171,8 +186,10 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: Training =
     example the model gives every text one half, and so keeps it.
     """
     sample = _sample(docs, labels, settings)
-    bags = [bag for texts in slices(sample["text"].combine_chunks()) for bag in _bags(texts)]
-    return _descend(bags, sample["label"].to_pylist(), settings)
+    parts = (texts for chunk in sample["text"].chunks for texts in slices(chunk, _TRAINING_SLICE_BYTES))
+    bags = _packed(chain.from_iterable(map(_bags, parts)))
+    order = np.argsort(sample["draw"].to_numpy(), kind="stable")
+    return _descend([bags[example] for example in order], sample["label"].to_numpy()[order].tolist(), settings)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -1,6 +1,7 @@
 """The quality classifier on held-out documents and on odd rows."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -77,3 +78,16 @@ def test_empty_texts_can_be_learnt_from(spark):
     docs = docs_of(spark, [None, "", "some good words"])
     model = train_quality_model(docs, local_frame(spark, enumerate([0, 0, 1]), LABELS))
     assert_rows(score_quality(docs, model).drop("score"), enumerate([0, 0, 1]))
+
+
+def test_training_takes_little_memory_beyond_the_model_and_its_examples(spark):
+    rng = random.Random(15)
+    docs = docs_of(spark, [prose(rng, 1000) for _ in range(300)])
+    labels = local_frame(spark, [(doc_id, doc_id % 2) for doc_id in range(300)], LABELS)
+    tracemalloc.start()
+    try:
+        train_quality_model(docs, labels)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 << 20
